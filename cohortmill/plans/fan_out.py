@@ -1,0 +1,57 @@
+"""Curating all saved segments in one pass over the results."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortmill.assessments import describe
+from cohortmill.functions.dates import PARTITION_KEYS, parse_run_date
+from cohortmill.operators.checks import quality_report
+from cohortmill.operators.sizing import broadcast_if_small, cached, pin
+from cohortmill.plans.request_log import FILTER_COLUMNS, requested_segment, with_filters
+from cohortmill.segments.membership import tag_segments
+from cohortmill.sources.snapshots import write_snapshots
+from cohortmill.sources.storage import join_path, read_folder
+
+
+def segment_root(root: str, segment_id: int) -> str:
+    """The snapshot root of one segment, from which it can be published like any other."""
+    return join_path(root, f"segment_id={segment_id}")
+
+
+def curate_segments(
+    results: DataFrame, degrees: DataFrame, saved: DataFrame, root: str, run_date: str | date
+) -> DataFrame:
+    """Write the snapshot of every saved segment that is valid, has rows and passes its own gate.
+
+    Returns one row per saved segment. Its ``status`` is 'written', 'invalid', 'empty' or 'quality_failure', and
+    ``row_count`` and ``gender_label`` describe the new snapshot as read back.
+    """
+    day = parse_run_date(run_date)
+    requests = pin(with_filters(saved.select("segment_id", "payload")))
+    with cached(tag_segments(results, requests.where("valid").drop("valid"))) as tagged:
+        report = quality_report(tagged, requested_segment().gate(), by=["segment_id", *FILTER_COLUMNS])
+        verdicts = pin(report.groupBy("segment_id").agg(F.bool_and("passed").alias("passed")))
+        accepted = tagged.join(broadcast_if_small(verdicts.where("passed")), "segment_id", "left_semi")
+        curated = describe(accepted.drop(*FILTER_COLUMNS), degrees).hint("rebalance", "segment_id")
+        write_snapshots(curated.withColumn("run_date", F.lit(day)), root, "run_date", outer=["segment_id"])
+
+    stored = (
+        read_folder(results.sparkSession, root, "gender string, segment_id bigint, year int, month int, day int")
+        .where(F.make_date(*PARTITION_KEYS) == day)
+        .groupBy("segment_id")
+        .agg(F.count("*").alias("stored_rows"), F.min("gender").alias("stored_gender"))
+    )
+    passed = F.col("passed")
+    status = F.when(~F.col("valid"), "invalid").when(passed, "written").when(~passed, "quality_failure")
+    return (
+        requests.join(verdicts, "segment_id", "left")
+        .join(stored, "segment_id", "left")
+        .select(
+            "segment_id",
+            status.otherwise("empty").alias("status"),
+            F.when(passed, F.col("stored_rows")).otherwise(0).alias("row_count"),
+            F.when(passed, F.col("stored_gender")).alias("gender_label"),
+        )
+    )

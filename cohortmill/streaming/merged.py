@@ -1,0 +1,54 @@
+"""A keyed table that a stream merges into, without rewriting all of it for every batch."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cohortmill.operators.summaries import union_all
+from cohortmill.sources.storage import exists, join_path, list_folder, make_folder, no_rows
+from cohortmill.streaming.runtime import read_batch, write_batch
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """Parquet layers below ``root``, from which ``resolve`` keeps the winning rows of each key.
+
+    Every batch writes one layer, merged with earlier ones as a binary counter carries: the 2nd takes in the 1st,
+    the 4th all before it, the 6th the 5th. Over n batches a row is thus rewritten at most log2(n) times, and a
+    reader combines at most that many layers. A layer counts once its marker exists and never changes after that,
+    so readers always see whole batches. Layers that were taken in are left to the storage's retention rules.
+    """
+
+    root: str
+    schema: str
+    resolve: Callable[[DataFrame], DataFrame]
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge in the next batch. A batch that was merged before is skipped."""
+        spark, marker = rows.sparkSession, join_path(self.root, "complete", str(batch_id))
+        if exists(spark, marker):
+            return
+        taken_in = set(_live_layers(batch_id - 1)) - set(_live_layers(batch_id))
+        merged = self.resolve(union_all([rows, *(self._layer(spark, layer) for layer in sorted(taken_in))]))
+        write_batch(merged, join_path(self.root, "layers"), batch_id)
+        make_folder(spark, marker)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of the last complete batch."""
+        last = max(map(int, list_folder(spark, join_path(self.root, "complete"))), default=-1)
+        layers = [self._layer(spark, layer) for layer in _live_layers(last)]
+        if len(layers) > 1:
+            return self.resolve(union_all(layers))
+        return layers[0] if layers else no_rows(spark, self.schema)
+
+    def _layer(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return read_batch(spark, join_path(self.root, "layers"), batch_id, self.schema)
+
+
+def _live_layers(last_batch_id: int) -> Iterator[int]:
+    """The layers that together hold all batches up to this one: one per set bit of the number of batches."""
+    batches = last_batch_id + 1
+    while batches:
+        yield batches - 1
+        batches &= batches - 1
