@@ -23,17 +23,23 @@ _SEAL = "_seal"
 def json_object(payload: ColumnOrName, keys: Sequence[str]) -> Column:
     """The named top-level values of a JSON object, as a struct of text; null for any other payload.
 
-    ``from_json`` alone is too forgiving in two ways. It rewrites numbers (30.50 becomes 30.5), so they are
-    put in quotes first. It also ignores whatever follows the first value, so the payload is read as the
-    first element of a list whose second is its own checksum, and counts only if that arrives intact.
+    ``from_json`` alone is too forgiving. It rewrites numbers (30.50 becomes 30.5), so they are put in quotes first.
+    It reads on after an error inside a nested value, which ``json_object_keys`` does not. And both ignore whatever
+    follows the object, so it is read as the first element of a list whose second is its own checksum, and counts
+    only if that arrives intact.
     """
     payload = as_column(payload)
     seal = F.xxhash64(payload).cast("string")
     quoted = F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"')
     sealed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
     element = StructType([StructField(key, StringType()) for key in (*keys, _SEAL)])
-    parsed = F.array(F.from_json(sealed, ArrayType(element), _STRICT))
-    return F.transform(parsed, lambda pair: F.when(F.get(pair, 1)[_SEAL] == seal, F.get(pair, 0)))[0]
+
+    def unseal(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)[_SEAL] == seal, F.get(pair, 0).dropFields(_SEAL))
+
+    # Transforming a list of one parses the text once for both uses of the pair.
+    values = F.transform(F.array(F.from_json(sealed, ArrayType(element), _STRICT)), unseal)[0]
+    return F.when(F.json_object_keys(payload).isNotNull(), values)
 
 
 def finite_number(text: ColumnOrName) -> Column:

@@ -7,21 +7,27 @@ replaying a load replaces only what that load wrote.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.plans.curate import even_files
+from cohortmill.operators.sizing import even_files
 from cohortmill.sources.datasets import RESULT_SCHEMA
 from cohortmill.sources.snapshots import read_snapshots, write_snapshots
-from cohortmill.sources.storage import replace_partitions
+from cohortmill.sources.storage import join_path
 
+_SCHEMA = f"{RESULT_SCHEMA}, load_id bigint"
 
-def archive_delivery(delivery: DataFrame, load_id: int, root: str, undated_root: str) -> None:
-    """File a delivery's rows under the date of ``taken_at``, and those without one below ``undated_root``."""
-    rows = delivery.withColumn("load_id", F.lit(load_id))
-    dated = rows.where("taken_at IS NOT NULL").withColumn("test_day", F.col("taken_at").cast("date"))
-    # Rebalancing gathers a day into few files, and splits a day that is too large for one task.
-    write_snapshots(dated.hint("rebalance", "test_day"), root, "test_day", inner=["load_id"])
-    replace_partitions(even_files(rows.where("taken_at IS NULL")), undated_root, "load_id")
+
+def archive_delivery(delivery: DataFrame, load_id: int, root: str) -> None:
+    """File a delivery's rows under the date of ``taken_at``. Rows without one go to a shelf of their own."""
+    day = F.col("taken_at").cast("date")
+    shelf = F.when(day.isNull(), "undated").otherwise("dated")
+    rows = delivery.withColumns({"shelf": shelf, "test_day": day, "load_id": F.lit(load_id)})
+    write_snapshots(even_files(rows, "test_day"), root, "test_day", outer=["shelf"], inner=["load_id"])
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """All archived results, with their ``test_day`` and the ``load_id`` that brought them."""
-    return read_snapshots(spark, root, f"{RESULT_SCHEMA}, load_id bigint").withColumnRenamed("run_date", "test_day")
+    """All dated results, with their ``test_day`` and the ``load_id`` that brought them."""
+    return read_snapshots(spark, join_path(root, "shelf=dated"), _SCHEMA).withColumnRenamed("run_date", "test_day")
+
+
+def read_undated(spark: SparkSession, root: str) -> DataFrame:
+    """The results that were set aside for lack of a test day, with their ``load_id``."""
+    return read_snapshots(spark, join_path(root, "shelf=undated"), _SCHEMA).drop("run_date")

@@ -14,21 +14,19 @@ from cohortmill.history.archive import archive_delivery, read_archive
 from cohortmill.history.profiles import profile_versions
 from cohortmill.operators.compare import differences
 from cohortmill.operators.segments import select_segment
-from cohortmill.operators.sizing import materialize
-from cohortmill.plans.curate import curate, even_files
+from cohortmill.operators.sizing import even_files, materialize
+from cohortmill.plans.curate import curate
 from cohortmill.plans.sandbox import Sandbox, aborts_logged
 from cohortmill.sources.datasets import RESULT_SCHEMA, read_changes, read_degrees, read_results
 from cohortmill.sources.snapshots import read_snapshots, write_snapshot, write_snapshots
-from cohortmill.sources.tables import ensure_table, read_table, refresh_table
+from cohortmill.sources.tables import ensure_table, read_table
 
 
 def table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all results into a table, merge the change feed into it, and read it back."""
-    sandbox, results = Sandbox(spark), read_results(spark, data_dir)
-    ensure_table(spark, sandbox.table, results.schema, sandbox.location)
-    refresh_table(results, sandbox.table)
-    corrections.merge_changes(sandbox.table, read_changes(spark, data_dir))
-    return read_table(spark, sandbox.table)
+    table = Sandbox(spark).load_table(read_results(spark, data_dir))
+    corrections.merge_changes(table, read_changes(spark, data_dir))
+    return read_table(spark, table)
 
 
 def segment_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,17 +57,17 @@ def point_in_time_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dates = ["2025-12-01", "2026-01-01", "2026-02-01", "2026-03-01"]
     results, changes, root = read_results(spark, data_dir), read_changes(spark, data_dir), Sandbox(spark).root
     known = corrections.segment_as_known(results, changes, DEFAULT_SEGMENT, run_dates)
-    write_snapshots(known.hint("rebalance", "run_date"), root, "run_date")
+    write_snapshots(even_files(known, "run_date"), root, "run_date")
     return read_snapshots(spark, root, RESULT_SCHEMA)
 
 
 def dated_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the results received before February, then the rest, replay that second load, and size each day."""
-    sandbox, results = Sandbox(spark), read_results(spark, data_dir)
+    root, results = Sandbox(spark).path("archive"), read_results(spark, data_dir)
     early = is_true(F.col("received_at") < day_start(date(2026, 2, 1)))
     for load_id, delivered in [(1, early), (2, ~early), (2, ~early)]:
-        archive_delivery(results.where(delivered), load_id, sandbox.path("archive"), sandbox.path("undated"))
-    days = read_archive(spark, sandbox.path("archive")).groupBy("test_day")
+        archive_delivery(results.where(delivered), load_id, root)
+    days = read_archive(spark, root).groupBy("test_day")
     sized = days.agg(F.count("*").alias("row_count"), F.count_if(F.col("load_id") == 2).alias("second_load_rows"))
     return sized.select(dated_folder("test_day").alias("folder"), "row_count", "second_load_rows")
 

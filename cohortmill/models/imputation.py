@@ -20,14 +20,14 @@ PSEUDO_ROWS = {"decade": 1, "gender": 2000, "country": 2000, "score_band": 200}
 
 
 def _features() -> dict[str, Column]:
-    """The value of each feature as text; null where it is unknown."""
+    """The value of each feature, hashed to a common key type. Being unknown is a value too."""
     # Bands of equal ratio suit every subtest, whatever its scale.
-    score_band = F.concat_ws(":", "subtest_id", F.floor(8 * F.log1p("raw_score")))
+    score_band = F.when(has_real_score(), F.floor(8 * F.log1p("raw_score")))
     return {
-        "decade": F.floor(as_number("age") / 10).cast("string"),
-        "gender": F.col("gender"),
-        "country": F.col("country"),
-        "score_band": F.when(has_real_score(), score_band),
+        "decade": F.xxhash64(F.floor(as_number("age") / 10)),
+        "gender": F.xxhash64("gender"),
+        "country": F.xxhash64("country"),
+        "score_band": F.xxhash64("subtest_id", score_band),
     }
 
 
@@ -39,42 +39,37 @@ class EducationModel:
     evidence: DataFrame
 
     def predict(self, results: DataFrame) -> DataFrame:
-        """Append the most likely ``predicted_code``. Unknown and unseen values count for nothing."""
-        if not self.shares:
-            return results.withColumn("predicted_code", F.lit(None).cast("int"))
-        rows = results
+        """Append the most likely ``predicted_code``. Values not seen in training count for nothing."""
+        if len(self.shares) < 2:
+            return results.withColumn("predicted_code", F.lit(next(iter(self.shares), None)).cast("int"))
+        rows = results.withColumns({f"_for_{code}": F.lit(math.log(share)) for code, share in self.shares.items()})
+        weighed = {f"_for_{code}": F.expr(f"_for_{code} + coalesce(odds_{code}, 0)") for code in self.shares}
         for feature, value in _features().items():
-            table = self.evidence.where(F.col("feature") == feature).select("value", "odds").toDF("_value", f"_{feature}")
-            rows = rows.join(broadcast_if_small(table), value == F.col("_value"), "left").drop("_value")
-        likelihoods = [
-            math.log(share) + sum_of(F.coalesce(F.col(f"_{feature}")[place], F.lit(0.0)) for feature in PSEUDO_ROWS)
-            for place, share in enumerate(self.shares.values())
-        ]
-        best = F.array_position("_likelihoods", F.array_max("_likelihoods")).cast("int")
-        predicted = F.element_at(F.lit(list(self.shares)), best).alias("predicted_code")
-        return rows.withColumn("_likelihoods", F.array(*likelihoods)).select(*results.columns, predicted)
+            table = broadcast_if_small(self.evidence.where(F.col("feature") == feature))
+            rows = rows.join(table, value == F.col("value"), "left").withColumns(weighed).drop(*table.columns)
+        rows = rows.withColumn("_best", F.greatest(*weighed))
+        predicted = F.coalesce(*(F.when(F.expr(f"_for_{code} = _best"), code) for code in self.shares))
+        return rows.select(*results.columns, predicted.alias("predicted_code"))
 
 
 def train(labelled: DataFrame) -> EducationModel:
     """Fit the model in one counting pass over rows whose education level is one of ``SCHOOLING_CODES``."""
     pairs = [part for feature, value in _features().items() for part in (F.lit(feature), value)]
+    per_code = [F.expr(f"count_if(education_level = {code}) AS code_{code}") for code in SCHOOLING_CODES]
     counts = pin(
-        labelled.select(
-            int_code("education_level").alias("code"), F.stack(F.lit(len(PSEUDO_ROWS)), *pairs).alias("feature", "value")
-        )
+        labelled.select("education_level", F.stack(F.lit(len(PSEUDO_ROWS)), *pairs).alias("feature", "value"))
         .groupBy("feature", "value")
-        .agg(F.count("*").alias("rows"), *(F.expr(f"count_if(code = {code}) AS code_{code}") for code in SCHOOLING_CODES))
+        .agg(F.count("*").alias("rows"), *per_code)
     )
-    # Every row has exactly one decade, if only a null one.
     totals = counts.where("feature = 'decade'").agg(*(F.sum(f"code_{code}") for code in SCHOOLING_CODES)).first()
     shares = {code: total / sum(totals) for code, total in zip(SCHOOLING_CODES, totals) if total}
 
     pseudo_rows = F.coalesce(*(F.when(F.col("feature") == feature, rows) for feature, rows in PSEUDO_ROWS.items()))
     odds = [
-        F.log((F.col(f"code_{code}") / share + pseudo_rows) / (F.col("rows") + pseudo_rows))
+        F.log((F.col(f"code_{code}") / share + pseudo_rows) / (F.col("rows") + pseudo_rows)).alias(f"odds_{code}")
         for code, share in shares.items()
     ]
-    return EducationModel(shares, counts.select("feature", "value", F.array(*odds).alias("odds")))
+    return EducationModel(shares, counts.select("feature", "value", *odds))
 
 
 def impute_education(results: DataFrame, train_before: date) -> DataFrame:

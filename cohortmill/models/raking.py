@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.assessments import GENDER_LABELS, SCHOOLING_CODES, age_band, has_real_age
 from cohortmill.functions.codes import int_code
-from cohortmill.operators.sizing import pin
+from cohortmill.operators.sizing import materialize
 
 MARGINS = ("gender", "age_band", "education_code")
 
@@ -20,7 +20,7 @@ def rake(results: DataFrame, sweeps: int = 10) -> DataFrame:
     eight codes). Countries are independent, and all sweeps share one shuffle.
     """
     usable = F.col("gender").isin(*GENDER_LABELS) & has_real_age() & F.col("education_level").isin(*SCHOOLING_CODES)
-    cells = pin(
+    cells = materialize(
         results.where(usable & F.col("country").isNotNull())
         .groupBy("country", "gender", age_band().alias("age_band"), int_code("education_level").alias("education_code"))
         .agg(F.count("*").alias("row_count"))

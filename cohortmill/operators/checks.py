@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.errors import DataQualityError, EmptySegmentError
 from cohortmill.functions.columns import as_column
-from cohortmill.functions.predicates import as_number, is_missing, is_true
+from cohortmill.functions.predicates import above, as_number, is_missing, is_true
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,9 @@ class Check:
     measure: Callable[[DataFrame], Column]
     floor: float | Column | None = None
 
+    def accepts(self, observed: float | Column) -> bool | Column:
+        return observed == 0 if self.floor is None else observed > self.floor
+
 
 def non_empty() -> Check:
     return Check("non_empty", None, lambda _: F.count("*"), floor=0)
@@ -45,47 +48,48 @@ def quality_report(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] =
 
     Values and bounds of the checks may be columns among ``by``, which holds each group to its own rules.
     """
-    measured = rows.groupBy(*by).agg(
-        *(check.measure(rows).cast("double").alias(f"_check_{number}") for number, check in enumerate(checks, 1))
-    )
     outcomes = F.array(*(_outcome(number, check) for number, check in enumerate(checks, 1)))
     return (
-        measured.select(*by, outcomes.alias("_outcomes"))
+        _measure(rows, checks, by)
+        .select(*by, outcomes.alias("_outcomes"))
         .select(*by, F.array_position("_outcomes.passed", False).alias("_first_failed"), F.inline_outer("_outcomes"))
         .withColumn("first_failure", F.col("check_order") == F.col("_first_failed"))
         .drop("_first_failed")
     )
 
 
+def enforce(rows: DataFrame, checks: Sequence[Check]) -> int:
+    """Raise for the first check that fails; otherwise return the number of rows.
+
+    A failed ``non_empty`` raises ``EmptySegmentError``, any other check ``DataQualityError``.
+    """
+    row_count, *measured = _measure(rows, [non_empty(), *checks]).first()
+    for check, observed in zip(checks, measured):
+        if observed is not None and check.accepts(observed):
+            continue
+        if check.column is None:
+            raise EmptySegmentError(f"check {check.name} failed: 0 rows")
+        failed = f"check {check.name} on {check.column} failed"
+        if check.floor is None:
+            raise DataQualityError(f"{failed} on {observed:.0f} rows")
+        offenders = rows.where(~is_true(above(check.column, check.floor))).count()
+        raise DataQualityError(f"{failed} on {offenders} rows: the minimum {observed} is not above {check.floor}")
+    return row_count
+
+
+def _measure(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+    return rows.groupBy(*by).agg(
+        *(check.measure(rows).alias(f"_check_{number}") for number, check in enumerate(checks, 1))
+    )
+
+
 def _outcome(number: int, check: Check) -> Column:
-    observed = F.col(f"_check_{number}")
-    threshold = F.lit(0 if check.floor is None else check.floor).cast("double")
+    observed = F.col(f"_check_{number}").cast("double")
     return F.struct(
         F.lit(number).alias("check_order"),
         F.lit(check.name).alias("check_name"),
         F.lit(check.column).cast("string").alias("column_name"),
         observed.alias("observed"),
-        threshold.alias("threshold"),
-        is_true(observed == 0 if check.floor is None else observed > threshold).alias("passed"),
+        F.lit(0 if check.floor is None else check.floor).cast("double").alias("threshold"),
+        is_true(check.accepts(observed)).alias("passed"),
     )
-
-
-def enforce(rows: DataFrame, checks: Sequence[Check]) -> list[Row]:
-    """Raise for the first check that fails; otherwise return the report, one row per check.
-
-    No rows at all raise ``EmptySegmentError``, any other failure ``DataQualityError``.
-    """
-    report = quality_report(rows, checks).collect()
-    for outcome in report:
-        if not outcome.first_failure:
-            continue
-        if outcome.check_name == "non_empty":
-            raise EmptySegmentError("check non_empty failed: 0 rows")
-        failed = f"check {outcome.check_name} on {outcome.column_name} failed"
-        if outcome.check_name == "floor":
-            offenders = rows.where(~is_true(as_number(outcome.column_name) > outcome.threshold)).count()
-            raise DataQualityError(
-                f"{failed} on {offenders} rows: the minimum {outcome.observed} is not above {outcome.threshold}"
-            )
-        raise DataQualityError(f"{failed} on {outcome.observed:.0f} rows")
-    return report

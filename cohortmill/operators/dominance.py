@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.predicates import as_number
 from cohortmill.operators.ordered import count_smaller, ordered, sum_before
-from cohortmill.operators.sizing import is_small, materialize, pin
+from cohortmill.operators.sizing import gather, is_small, materialize, pin
 
 
 def count_above(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """For each distinct row of ``bounds``, count the rows with equal ``keys`` that exceed it in all ``values``.
 
-    Both inputs use the same column names, and ``bounds`` should be stored, not derived. The result has these
-    columns and ``matching_rows``; bounds that no row exceeds are left out. Null and NaN never match.
+    Both inputs use the same column names. The result has these columns and ``matching_rows``; bounds that no row
+    exceeds are left out. Null and NaN never match.
     """
     points = rows.select(*keys, *(as_number(name).alias(name) for name in values)).dropna()
-    bounds = bounds.select(*keys, *values).dropna().distinct()
+    bounds = pin(bounds.select(*keys, *values).dropna().distinct())
     rank = _rank_by_search if is_small(bounds) else _rank_by_merging
     cells, ranked_bounds, top_ranks = rank(points, bounds, keys, values)
 
@@ -54,7 +54,8 @@ def _rank_by_search(
     points: DataFrame, bounds: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[int]]:
     """Few bounds: broadcast them as sorted lists, so that rows become cells before anything is shuffled."""
-    ladders = pin(bounds.groupBy(*keys).agg(*(F.sort_array(F.collect_set(v)).alias(f"_steps_{v}") for v in values)))
+    bounds = gather(bounds)
+    ladders = bounds.groupBy(*keys).agg(*(F.sort_array(F.collect_set(v)).alias(f"_steps_{v}") for v in values))
     top_ranks = [size or 0 for size in ladders.agg(*(F.max(F.size(f"_steps_{v}")) for v in values)).first()]
 
     def ranked(side: DataFrame) -> DataFrame:

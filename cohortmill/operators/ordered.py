@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortmill.functions.columns import ColumnOrName, as_column
-from cohortmill.operators.sizing import is_small, join_groups, materialize, pin
+from cohortmill.operators.sizing import has_small_input, join_groups, materialize, pin
 
 BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 32
@@ -116,14 +116,15 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column per scan."""
-        rows, block = self.blocked, self.by
+        rows, partition = self.blocked, self.by
         carried = dict.fromkeys(scans, F.lit(None))
         if self.has_blocks:
-            block = (*self.by, _BLOCK)
             # One row per block of a cut group: bounded by the number of shuffle partitions, not by the data.
-            rows = join_groups(rows, F.broadcast(self._carry(scans)), block, "left")
+            rows = join_groups(rows, F.broadcast(self._carry(scans)), (*self.by, _BLOCK), "left")
             carried = {name: F.col(f"_carried_{name}") for name in scans}
-        window = Window.partitionBy(*block).orderBy(*self.order)
+            # With the flag among the keys, the summaries for a later scan read only the groups that were cut.
+            partition = (*self.by, _BLOCK, _SPLIT)
+        window = Window.partitionBy(*partition).orderBy(*self.order)
         added = [scan.combine(scan.over(scan.value, window), carried[name]).alias(name) for name, scan in scans.items()]
         return replace(self, blocked=rows.select(*map(as_column, self.blocked.columns), *added))
 
@@ -131,7 +132,7 @@ class OrderedGroups:
         sort_key = F.struct(*self.order)
         summaries = (
             self.blocked.where(_SPLIT)
-            .groupBy(*self.by, _BLOCK)
+            .groupBy(_BLOCK, *self.by)
             .agg(*(scan.summary(scan.value, sort_key).alias(name) for name, scan in scans.items()))
         )
         blocks = Window.partitionBy(*self.by).orderBy(_BLOCK)
@@ -142,9 +143,9 @@ class OrderedGroups:
 def ordered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Prepare scans over the groups ``by``, each ascending by ``order``, which must be unique in its group."""
     by, order = tuple(by), tuple(order)
-    if not is_small(rows):
+    if not has_small_input(rows):
         rows = materialize(rows)
-    if is_small(rows):
+    if has_small_input(rows):
         return OrderedGroups(rows, by, order, has_blocks=False)
 
     cuts = pin(_cut_points(rows, by, order))

@@ -13,14 +13,32 @@ from cohortmill.sources.storage import join_path, scratch_folder
 PINNED_ROWS = 10_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, from the sizes of the files behind the rows. It runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def _small_bytes(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files, or other stored data, that the rows are computed from."""
+    inputs = _plan(rows).collectLeaves()
+    return sum(_bytes(inputs.apply(number)) for number in range(inputs.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows fit the session's ``spark.sql.autoBroadcastJoinThreshold``, and so any single task."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark's estimate of the rows fits ``spark.sql.autoBroadcastJoinThreshold``. It runs no job."""
+    return _bytes(_plan(rows)) <= _small_bytes(rows)
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether all that the rows are computed from is small, although joins on the way inflate Spark's estimate."""
+    return input_bytes(rows) <= _small_bytes(rows)
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -70,11 +88,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work. A large one has enough splits."""
-    if rows.isStreaming or not is_small(rows):
+    if not has_small_input(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def even_files(rows: DataFrame, *folder_keys: str) -> DataFrame:
+    """Arrange rows to be written as files of the advisory partition size, not as a sliver per input split.
+
+    The rows of one output folder are brought together, and a folder too large for one task is split.
+    """
+    if folder_keys and has_small_input(rows):
+        # Rebalancing would leave a single task to create all the folders one after another.
+        return spread(rows, *folder_keys)
+    return rows.hint("rebalance", *folder_keys)
+
+
 def gather(summary: DataFrame) -> DataFrame:
     """Put a small stored summary in one partition, so that repeated passes over it need no shuffles."""
     return summary.coalesce(1) if is_small(summary) else summary

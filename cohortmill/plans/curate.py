@@ -12,7 +12,7 @@ from cohortmill.assessments import describe
 from cohortmill.functions.dates import parse_run_date
 from cohortmill.operators.checks import enforce, not_null
 from cohortmill.operators.segments import Segment, select_segment
-from cohortmill.operators.sizing import cached
+from cohortmill.operators.sizing import cached, even_files
 from cohortmill.sources.snapshots import write_snapshot
 
 logger = logging.getLogger(__name__)
@@ -29,11 +29,6 @@ class Curated:
     joined_rows: int
 
 
-def even_files(rows: DataFrame) -> DataFrame:
-    """Pack rows into files of the advisory partition size, rather than a sliver for each input split."""
-    return rows.hint("rebalance")
-
-
 def curate(
     results: DataFrame,
     degrees: DataFrame,
@@ -51,7 +46,7 @@ def curate(
     """
     day = parse_run_date(run_date)
     with cached(select_segment(results, segment)) as selected:
-        filtered_rows = int(enforce(selected, segment.gate())[0].observed)
+        filtered_rows = enforce(selected, segment.gate())
         described = describe(selected, degrees, segment.value_of("gender"))
         if require_description:
             enforce(described, [not_null("description")])

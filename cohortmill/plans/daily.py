@@ -9,7 +9,7 @@ from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.errors import ReconciliationError
 from cohortmill.plans.curate import Curated, curate
@@ -19,6 +19,7 @@ from cohortmill.sources.csv_files import read_csv
 
 logger = logging.getLogger(__name__)
 
+Inputs = tuple[DataFrame, DataFrame]
 Outcome = TypeVar("Outcome")
 
 
@@ -33,28 +34,37 @@ def run(
     spark: SparkSession,
     deployment: Deployment,
     event: str | Mapping,
+    *,
     now: datetime | None = None,
+    inputs: Inputs | None = None,
     require_description: bool = False,
     evolve: bool = False,
 ) -> RunReport:
     """Carry out one request. A timer event has no overrides and so gives today's default segment.
 
-    Raises a ``RefusedError`` if the request is invalid, the segment is empty or a check fails; the earlier
-    snapshot and table then stay as they were. Reruns and backfills are requests with an ``executionDate``.
+    Reruns and backfills are requests with an ``executionDate``. ``inputs`` are results and a lookup to use
+    instead of the CSV files that the request names. Raises a ``RefusedError`` if the request is invalid, the
+    segment is empty or a check fails; the earlier snapshot and table then stay as they were.
     """
     request = resolve_request(event, deployment, now)
     wait = deployment.retry_wait_seconds
-    curated = with_one_retry(lambda: curate_request(spark, deployment, request, require_description), wait)
+    curated = with_one_retry(lambda: curate_request(spark, deployment, request, inputs, require_description), wait)
     published_rows = with_one_retry(lambda: publish_request(spark, deployment, request, evolve), wait)
     return RunReport(request, curated, published_rows)
 
 
 def curate_request(
-    spark: SparkSession, deployment: Deployment, request: RunRequest, require_description: bool = False
+    spark: SparkSession,
+    deployment: Deployment,
+    request: RunRequest,
+    inputs: Inputs | None = None,
+    require_description: bool = False,
 ) -> Curated:
     """The first half of a run."""
-    results = read_csv(spark, request.results_path, deployment.results_schema, **deployment.csv_options)
-    degrees = read_csv(spark, request.degrees_path, deployment.degrees_schema, **deployment.csv_options)
+    results, degrees = inputs or (
+        read_csv(spark, request.results_path, deployment.results_schema, **deployment.csv_options),
+        read_csv(spark, request.degrees_path, deployment.degrees_schema, **deployment.csv_options),
+    )
     return curate(results, degrees, request.segment, request.snapshot_root, request.run_date, require_description)
 
 

@@ -1,4 +1,4 @@
-"""Curating all saved segments in one pass over the results."""
+"""Curating all saved segments together, with one gate and one write however many there are."""
 
 from datetime import date
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortmill.assessments import describe
 from cohortmill.functions.dates import PARTITION_KEYS, parse_run_date
 from cohortmill.operators.checks import quality_report
-from cohortmill.operators.sizing import broadcast_if_small, cached, pin
+from cohortmill.operators.sizing import broadcast_if_small, even_files, pin
 from cohortmill.plans.request_log import FILTER_COLUMNS, requested_segment, with_filters
 from cohortmill.segments.membership import tag_segments
 from cohortmill.sources.snapshots import write_snapshots
@@ -30,12 +30,13 @@ def curate_segments(
     """
     day = parse_run_date(run_date)
     requests = pin(with_filters(saved.select("segment_id", "payload")))
-    with cached(tag_segments(results, requests.where("valid").drop("valid"))) as tagged:
-        report = quality_report(tagged, requested_segment().gate(), by=["segment_id", *FILTER_COLUMNS])
-        verdicts = pin(report.groupBy("segment_id").agg(F.bool_and("passed").alias("passed")))
-        accepted = tagged.join(broadcast_if_small(verdicts.where("passed")), "segment_id", "left_semi")
-        curated = describe(accepted.drop(*FILTER_COLUMNS), degrees).hint("rebalance", "segment_id")
-        write_snapshots(curated.withColumn("run_date", F.lit(day)), root, "run_date", outer=["segment_id"])
+    tagged = tag_segments(results, requests.where("valid").drop("valid"))
+    # Together the segments can outnumber the results, so a second scan of five columns is cheaper than a cache.
+    report = quality_report(tagged, requested_segment().gate(), by=["segment_id", *FILTER_COLUMNS])
+    verdicts = pin(report.groupBy("segment_id").agg(F.bool_and("passed").alias("passed")))
+    accepted = tagged.join(broadcast_if_small(verdicts.where("passed")), "segment_id", "left_semi")
+    curated = even_files(describe(accepted.drop(*FILTER_COLUMNS), degrees), "segment_id")
+    write_snapshots(curated.withColumn("run_date", F.lit(day)), root, "run_date", outer=["segment_id"])
 
     stored = (
         read_folder(results.sparkSession, root, "gender string, segment_id bigint, year int, month int, day int")

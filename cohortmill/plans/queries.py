@@ -10,8 +10,9 @@ from cohortmill.errors import RefusedError
 from cohortmill.operators import summaries
 from cohortmill.operators.compare import reconcile
 from cohortmill.operators.segments import select_segment, select_segments
+from cohortmill.operators.sizing import even_files
 from cohortmill.plans import daily
-from cohortmill.plans.curate import curate, even_files
+from cohortmill.plans.curate import curate
 from cohortmill.plans.fan_out import curate_segments
 from cohortmill.plans.request_log import resolve_requests, snapshot_folders
 from cohortmill.plans.requests import resolve_request
@@ -82,12 +83,11 @@ def daily_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a new date and then three older ones, and size each snapshot and the table, which holds the last."""
     sandbox = Sandbox(spark)
-    results, degrees = read_results(spark, data_dir), read_degrees(spark, data_dir)
+    inputs = read_results(spark, data_dir), read_degrees(spark, data_dir)
     for run_date, score_min in [("2026-01-02", 300), ("2025-12-30", 350), ("2026-01-01", 250), ("2025-12-31", 200)]:
-        request = resolve_request({"executionDate": run_date, "filterRawScoreMin": score_min}, sandbox.deployment)
         with aborts_logged():
-            curate(results, degrees, request.segment, request.snapshot_root, request.run_date)
-            daily.publish_request(spark, sandbox.deployment, request)
+            event = {"executionDate": run_date, "filterRawScoreMin": score_min}
+            daily.run(spark, sandbox.deployment, event, inputs=inputs)
 
     snapshots = read_snapshots(spark, sandbox.root, CURATED_SCHEMA)
     stored = snapshots.select(F.col("run_date").cast("string").alias("store"), "raw_score").unionByName(
@@ -106,11 +106,12 @@ def aborted_run(spark: SparkSession, data_dir: str) -> DataFrame:
         ({"filterRawScoreMin": 200}, True),
     ]
     sandbox = Sandbox(spark)
-    deployment = sandbox.land(read_results(spark, data_dir), read_degrees(spark, data_dir))
+    inputs = read_results(spark, data_dir), read_degrees(spark, data_dir)
     outcomes = []
     for run_no, (overrides, strict) in enumerate(attempts, 1):
+        event = {"executionDate": RUN_DATE, **overrides}
         try:
-            daily.run(spark, deployment, {"executionDate": RUN_DATE, **overrides}, require_description=strict)
+            daily.run(spark, sandbox.deployment, event, inputs=inputs, require_description=strict)
             status = "succeeded"
         except RefusedError as refusal:
             status = refusal.status

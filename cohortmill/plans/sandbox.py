@@ -1,48 +1,59 @@
 """A throwaway deployment, in which jobs that write can be run on a folder of datasets without side effects."""
 
+import atexit
 import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortmill.errors import DataQualityError, EmptySegmentError, EmptySnapshotError
 from cohortmill.plans.publish import publish
-from cohortmill.plans.requests import Deployment, resolve_request
+from cohortmill.plans.requests import REQUEST_DEFAULTS, Deployment
 from cohortmill.sources.csv_files import write_csv
 from cohortmill.sources.snapshots import has_snapshot, read_snapshot
 from cohortmill.sources.storage import join_path, no_rows, scratch_folder
-from cohortmill.sources.tables import ensure_database, has_table, read_table
+from cohortmill.sources.tables import ensure_database, ensure_table, has_table, read_table, refresh_table
 
 logger = logging.getLogger(__name__)
 
 
 class Sandbox:
-    """A bucket in the shared working folder and a database of its own, laid out by the request defaults."""
+    """A bucket in the shared working folder and a database of its own, both gone when the application ends."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.deployment = Deployment(
-            bucket=scratch_folder(spark, "sandbox"),
-            defaults={"databaseName": f"assessment_db_{uuid.uuid4().hex}"},
-            retry_wait_seconds=0,
-        )
-        self._defaults = resolve_request({}, self.deployment)
-        self.root = self._defaults.snapshot_root
-        self.table = self._defaults.table
-        self.location = self._defaults.table_location
-        self.database = self.table.partition(".")[0]
-        ensure_database(spark, self.database, self.path("database"))
+        self.bucket = scratch_folder(spark, "sandbox")
+        self.root = self.path(REQUEST_DEFAULTS["curatedPrefix"])
+        self.location = self.path(REQUEST_DEFAULTS["icebergPrefix"], REQUEST_DEFAULTS["tableName"])
+
+    def path(self, *names: str) -> str:
+        return join_path(self.bucket, *names)
+
+    @cached_property
+    def database(self) -> str:
+        name = f"{REQUEST_DEFAULTS['databaseName']}_{uuid.uuid4().hex}"
+        ensure_database(self.spark, name, self.path("database"))
+        if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_database, name)
+        return name
+
+    @property
+    def table(self) -> str:
+        return f"{self.database}.{REQUEST_DEFAULTS['tableName']}"
 
-    def path(self, name: str) -> str:
-        return join_path(self.deployment.bucket, name)
+    @property
+    def deployment(self) -> Deployment:
+        return Deployment(self.bucket, defaults={"databaseName": self.database}, retry_wait_seconds=0)
 
     def land(self, results: DataFrame, degrees: DataFrame) -> Deployment:
         """Put both inputs in the raw zone as CSV files, and return the deployment that reads them."""
-        options = write_csv(results, self._defaults.results_path) | write_csv(degrees, self._defaults.degrees_path)
+        options = write_csv(results, self.path(REQUEST_DEFAULTS["rawKey"]))
+        options |= write_csv(degrees, self.path(REQUEST_DEFAULTS["degreesKey"]))
         return replace(
             self.deployment,
             results_schema=results.schema.toDDL(),
@@ -50,10 +61,16 @@ class Sandbox:
             csv_options=options,
         )
 
-    def publish(self, run_date: str, evolve: bool = False) -> None:
+    def load_table(self, rows: DataFrame) -> str:
+        """Make these rows, even if there are none, the contents of the default table, and return its name."""
+        ensure_table(self.spark, self.table, rows.schema, self.location)
+        refresh_table(rows, self.table)
+        return self.table
+
+    def publish(self, run_date: str) -> None:
         """Publish a snapshot to the default table, if there is one for that date."""
         with aborts_logged():
-            publish(self.spark, self.root, run_date, self.table, self.location, evolve=evolve)
+            publish(self.spark, self.root, run_date, self.table, self.location)
 
     def snapshot_rows(self, run_date: str, schema: StructType | str) -> DataFrame:
         """A stored snapshot, or no rows of ``schema`` if none was written."""
@@ -67,6 +84,12 @@ class Sandbox:
         return read_table(self.spark, table) if has_table(self.spark, table) else no_rows(self.spark, schema)
 
 
+def _drop_database(name: str) -> None:
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
 @contextmanager
 def aborts_logged() -> Iterator[None]:
     """Go on after a job that stopped, before writing, for lack of rows or a failed check."""

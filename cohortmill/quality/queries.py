@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.assessments import DEFAULT_SEGMENT, KEY_COLUMNS
-from cohortmill.plans.curate import even_files
+from cohortmill.operators.sizing import even_files
 from cohortmill.plans.sandbox import Sandbox
 from cohortmill.quality import audit, cleaning, profile
 from cohortmill.quality.outliers import clip_outliers

@@ -7,7 +7,13 @@ from pyspark.sql.types import StructType
 from cohortmill.functions.columns import any_of, as_column
 
 _DIALECT = {"header": "true", "escape": '"'}
-_KEEP_PADDING = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# By default the writer trims text and drops microseconds.
+_LOSSLESS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
@@ -31,8 +37,5 @@ def write_csv(rows: DataFrame, path: str) -> dict[str, str]:
         as_column(name).contains(mark) for name, kind in rows.dtypes if kind == "string" for mark in "\r\n"
     )
     seen = Observation()
-    observed = rows.observe(seen, F.count_if(breaks).alias("broken_lines"))
-    # Spark's own rendering of timestamps would drop the microseconds.
-    as_text = observed.select(*(as_column(name).cast("string").alias(name) for name in rows.columns))
-    as_text.write.options(**_DIALECT, **_KEEP_PADDING).csv(path)
+    rows.observe(seen, F.count_if(breaks).alias("broken_lines")).write.options(**_DIALECT, **_LOSSLESS).csv(path)
     return {"multiLine": "true", "lineSep": "\n"} if seen.get["broken_lines"] else {}

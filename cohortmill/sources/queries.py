@@ -36,35 +36,28 @@ def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load a table, then ask for it again with other columns, which changes nothing."""
-    segment = select_segment(read_results(spark, data_dir), DEFAULT_SEGMENT)
-    sandbox = _with_table(segment)
-    tables.ensure_table(spark, sandbox.table, segment.select("result_id").schema, sandbox.location)
-    return tables.read_table(spark, sandbox.table)
+    sandbox, segment = Sandbox(spark), select_segment(read_results(spark, data_dir), DEFAULT_SEGMENT)
+    table = sandbox.load_table(segment)
+    tables.ensure_table(spark, table, segment.select("result_id").schema, sandbox.location)
+    return tables.read_table(spark, table)
 
 
 def table_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a table with the women's segment and replace every row with the men's."""
     results = read_results(spark, data_dir)
-    sandbox = _with_table(select_segment(results, DEFAULT_SEGMENT))
-    tables.refresh_table(select_segment(results, assessment_segment(gender="m")), sandbox.table)
-    return tables.read_table(spark, sandbox.table)
+    table = Sandbox(spark).load_table(select_segment(results, DEFAULT_SEGMENT))
+    tables.refresh_table(select_segment(results, assessment_segment(gender="m")), table)
+    return tables.read_table(spark, table)
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all results into a table and read them by its qualified name."""
-    return tables.read_table(spark, _with_table(read_results(spark, data_dir)).table)
+    return tables.read_table(spark, Sandbox(spark).load_table(read_results(spark, data_dir)))
 
 
 def table_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage properties of a table, which survive a load and a second request to create it differently."""
-    segment = select_segment(read_results(spark, data_dir), DEFAULT_SEGMENT)
-    sandbox = _with_table(segment)
-    tables.ensure_table(spark, sandbox.table, segment.schema, sandbox.location, properties={"format-version": "1"})
-    return tables.table_properties(spark, sandbox.table).where(F.col("property_key").isin(*tables.TABLE_PROPERTIES))
-
-
-def _with_table(rows: DataFrame) -> Sandbox:
-    sandbox = Sandbox(rows.sparkSession)
-    tables.ensure_table(rows.sparkSession, sandbox.table, rows.schema, sandbox.location)
-    tables.refresh_table(rows, sandbox.table)
-    return sandbox
+    sandbox, segment = Sandbox(spark), select_segment(read_results(spark, data_dir), DEFAULT_SEGMENT)
+    table = sandbox.load_table(segment)
+    tables.ensure_table(spark, table, segment.schema, sandbox.location, properties={"format-version": "1"})
+    return tables.table_properties(spark, table).where(F.col("property_key").isin(*tables.TABLE_PROPERTIES))

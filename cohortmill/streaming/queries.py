@@ -1,4 +1,4 @@
-"""The streaming jobs, fed a folder of datasets in several deliveries with a restart after each.
+"""The streaming jobs, fed a folder of datasets in several deliveries with a restart before the last.
 
 Every function returns what its job has stored, in a sandbox, once the last delivery is through.
 """
@@ -11,7 +11,7 @@ from cohortmill.plans.sandbox import Sandbox
 from cohortmill.segments.membership import valid_segments
 from cohortmill.sources.datasets import read_changes, read_dataset, read_degrees, read_results
 from cohortmill.sources.storage import read_folder
-from cohortmill.sources.tables import ensure_table, read_table, refresh_table
+from cohortmill.sources.tables import read_table
 from cohortmill.streaming import alerts
 from cohortmill.streaming.replay import Replay
 from cohortmill.streaming.results import CorrectedResults, curate_continuously, drop_repeats, summarize_continuously
@@ -37,10 +37,8 @@ def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results after the change feed has been applied to them batch by batch."""
-    replay, sandbox, results = Replay(spark), Sandbox(spark), read_results(spark, data_dir)
-    ensure_table(spark, sandbox.table, results.schema, sandbox.location)
-    refresh_table(results, sandbox.table)
-    corrected = CorrectedResults(sandbox.table, sandbox.path("corrections"))
+    replay, sandbox = Replay(spark), Sandbox(spark)
+    corrected = CorrectedResults(sandbox.load_table(read_results(spark, data_dir)), sandbox.path("corrections"))
     changes = replay.stream(read_changes(spark, data_dir), "received_at")
     replay.run(lambda runner: corrected.follow(runner, changes))
     return corrected.read(spark)

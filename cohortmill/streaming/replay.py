@@ -1,7 +1,8 @@
 """Feeding stored datasets to a streaming job in their order of arrival, to rebuild its output from history."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortmill.functions.columns import sum_of
 from cohortmill.functions.predicates import is_true
-from cohortmill.operators.sizing import estimated_bytes
+from cohortmill.operators.sizing import input_bytes
 from cohortmill.sources.storage import exists, join_path, make_folder, move, scratch_folder
 from cohortmill.streaming.runtime import StreamRunner
 
@@ -19,8 +20,7 @@ BYTES_PER_STATE_PARTITION = 1 << 20
 class Replay:
     """Cuts datasets into deliveries, and lands these one at a time in the folders that a job watches.
 
-    The job is started afresh for each delivery and stopped after it, so every batch but the first resumes from
-    the checkpoint.
+    The job is stopped before the last delivery and started again, so that batch resumes from the checkpoint.
     """
 
     def __init__(self, spark: SparkSession, deliveries: int = 3):
@@ -40,24 +40,39 @@ class Replay:
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(join_path(feed, "waiting"))
 
         self._feeds.append(feed)
-        self._bytes += estimated_bytes(rows)
+        self._bytes += input_bytes(rows)
         inbox = make_folder(self.spark, join_path(feed, "inbox"))
         return self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)
 
     def run(self, start_job: Callable[[StreamRunner], Sequence[StreamingQuery]]) -> None:
         """Deliver everything to the streams that ``start_job`` starts."""
         most_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        state_partitions = min(most_partitions, math.ceil((self._bytes + 1) / BYTES_PER_STATE_PARTITION))
+        state_partitions = min(most_partitions, 1 + self._bytes // BYTES_PER_STATE_PARTITION)
         runner = StreamRunner(join_path(self._folder, "checkpoint"), state_partitions=state_partitions)
-        for number in range(self.deliveries):
-            for feed in self._feeds:
-                waiting = join_path(feed, "waiting", f"delivery={number}")
-                if exists(self.spark, waiting):
-                    move(self.spark, waiting, join_path(feed, "inbox", f"delivery-{number}"))
-            streams = start_job(runner)
-            try:
-                for stream in streams:
-                    stream.awaitTermination()
-            finally:
+
+        self._deliver(0)
+        with _stopping(start_job(replace(runner, trigger={"processingTime": "0 seconds"}))) as streams:
+            for number in range(self.deliveries - 1):
+                self._deliver(number)
                 for stream in streams:
-                    stream.stop()
+                    stream.processAllAvailable()
+        self._deliver(self.deliveries - 1)
+        with _stopping(start_job(runner)) as streams:
+            for stream in streams:
+                stream.awaitTermination()
+
+    def _deliver(self, number: int) -> None:
+        """Land a delivery of each feed, unless it is empty or has landed already."""
+        for feed in self._feeds:
+            waiting = join_path(feed, "waiting", f"delivery={number}")
+            if exists(self.spark, waiting):
+                move(self.spark, waiting, join_path(feed, "inbox", f"delivery-{number}"))
+
+
+@contextmanager
+def _stopping(streams: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQuery]]:
+    try:
+        yield streams
+    finally:
+        for stream in streams:
+            stream.stop()

@@ -10,7 +10,7 @@ from cohortmill.assessments import RESULT_CHANGES, describe, summarize_results
 from cohortmill.errors import EmptySegmentError
 from cohortmill.operators.checks import enforce
 from cohortmill.operators.segments import Segment, select_segment
-from cohortmill.operators.sizing import cached, materialize
+from cohortmill.operators.sizing import cached, even_files, materialize
 from cohortmill.segments.membership import tag_segments
 from cohortmill.sources.datasets import SCHEMAS
 from cohortmill.sources.tables import ensure_table, read_table, refresh_table
@@ -31,7 +31,7 @@ def curate_continuously(
                 return
             curated = describe(batch, degrees, segment.value_of("gender"))
             dated = curated.withColumn("arrival_date", F.col("received_at").cast("date"))
-            write_batch(dated.hint("rebalance", "arrival_date"), root, batch_id, "arrival_date")
+            write_batch(even_files(dated, "arrival_date"), root, batch_id, "arrival_date")
 
     return [runner.for_each_batch("curate", select_segment(results, segment), curate_batch)]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortmill.operators.sizing import broadcast_if_small, cached
+from cohortmill.operators.sizing import broadcast_if_small, cached, pin
 from cohortmill.streaming.merged import MergedTable
 from cohortmill.streaming.runtime import StreamRunner, write_batch
 from cohortmill.uploads.reader import UPLOAD_VERSION, current_uploads, read_uploads
@@ -31,10 +31,11 @@ def ingest_uploads(runner: StreamRunner, uploads: DataFrame, root: str, quaranti
     columns = StructType.fromDDL(LINE_SCHEMA).names
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(verdicts(batch).select("upload_id", F.col("verdict").alias("reason"))) as judged:
-            screened = batch.join(broadcast_if_small(judged), "upload_id")
-            write_batch(screened.where(F.col("reason") != PASSED), quarantine_root, batch_id)
-            lines = read_uploads(screened.where(F.col("reason") == PASSED), keep=["object_key", *UPLOAD_VERSION])
-            line_table(root).merge(lines.select(columns), batch_id)
+        rejections = pin(verdicts(batch).where(F.col("verdict") != PASSED).selectExpr("upload_id", "verdict AS reason"))
+        rejections = broadcast_if_small(rejections)
+        write_batch(batch.join(rejections, "upload_id"), quarantine_root, batch_id)
+        accepted = batch.join(rejections, "upload_id", "left_anti")
+        with cached(read_uploads(accepted, keep=["object_key", *UPLOAD_VERSION]).select(columns)) as lines:
+            line_table(root).merge(lines, batch_id)
 
     return [runner.for_each_batch("uploads", uploads, ingest_batch)]

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.operators.segments import Segment
-from cohortmill.operators.sizing import cached
-from cohortmill.plans.curate import Curated, curate, even_files
+from cohortmill.operators.sizing import cached, even_files
+from cohortmill.plans.curate import Curated, curate
 from cohortmill.sources.snapshots import write_snapshot
 from cohortmill.uploads.reader import current_uploads, read_uploads
 

@@ -44,3 +44,8 @@ def nothing_is_small(spark):
 def either_size(request):
     if request.param == "large":
         request.getfixturevalue("nothing_is_small")
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def either_dir(request):
+    return request.getfixturevalue(request.param)

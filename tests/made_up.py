@@ -152,13 +152,13 @@ def _upload(rng: random.Random, upload_id: int) -> dict:
         for _ in range(rng.randrange(6))
     ]
     ending = rng.choice(["\n", "\r\n", "\n\r\n"])
-    text = rng.choice(["", "﻿", "﻿\r\n"]) + ending.join(lines) + rng.choice(["", ending])
+    text = rng.choice(["", "\ufeff", "\ufeff\r\n"]) + ending.join(lines) + rng.choice(["", ending])
     return {
         "upload_id": upload_id,
         "site": _mostly(rng, "main", "a", "b"),
         "object_key": f"raw/{_mostly(rng, rng.randrange(40), 0)}.csv",
         "uploaded_at": _moment(rng),
-        "csv_text": _mostly(rng, text, text, "", "﻿", "\n\n"),
+        "csv_text": _mostly(rng, text, text, "", "\ufeff", "\n\n"),
     }
 
 
