@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     request = argparse.ArgumentParser(add_help=False)
     request.add_argument("--bucket", required=True, help="the URI below which all paths of a request lie")
     request.add_argument("--event", default="{}", help="a JSON object of overrides")
+    request.add_argument("--catalog", help="the catalog that holds the table, if not the session's current one")
     request.add_argument("--provider", default="parquet", help="the format of a table that has to be created")
     request.add_argument("--evolve", action="store_true", help="allow columns to be added to or omitted from the table")
 
@@ -70,6 +71,7 @@ def _run(options: argparse.Namespace) -> None:
         options.bucket,
         results_schema=options.results_schema,
         csv_options={"nullValue": options.null_value} if options.null_value else {},
+        catalog=options.catalog,
         table_provider=options.provider,
     )
     spark = build_session()
@@ -80,7 +82,7 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _publish(options: argparse.Namespace) -> None:
-    deployment = Deployment(options.bucket, table_provider=options.provider)
+    deployment = Deployment(options.bucket, catalog=options.catalog, table_provider=options.provider)
     request = resolve_request(options.event, deployment)
     daily.publish_request(build_session(), deployment, request, options.evolve)
 

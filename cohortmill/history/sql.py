@@ -48,7 +48,8 @@ WITH instants AS (
     FROM assessments
     WHERE user_id IS NOT NULL AND taken_at IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY user_id, taken_at ORDER BY gender DESC NULLS LAST, country DESC NULLS LAST, education DESC NULLS LAST
+        PARTITION BY user_id, taken_at ORDER BY gender DESC NULLS LAST, country DESC NULLS LAST,
+        education DESC NULLS LAST
     ) = 1
 ),
 starts AS (

@@ -20,7 +20,9 @@ def fit_abilities(results: DataFrame, iterations: int = 10) -> DataFrame:
         .select("sitting_id", "taken", F.inline("scores"))
         .withColumn("log_score", F.log1p("score"))
     )
-    pooled = scores.groupBy("taken", "subtest_id").agg(F.count("*").alias("size"), F.avg("log_score").alias("log_score"))
+    pooled = scores.groupBy("taken", "subtest_id").agg(
+        F.count("*").alias("size"), F.avg("log_score").alias("log_score")
+    )
     levels = _fit_levels(gather(materialize(pooled)), iterations)
 
     abilities = (

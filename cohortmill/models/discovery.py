@@ -30,11 +30,11 @@ def propose_segments(
     proposed, so no two proposals share a row.
     """
     scored = results.where(has_real_score())
-    scales = pin(scored.groupBy("subtest_id").agg(F.avg("raw_score").alias("mean"), F.stddev_pop("raw_score").alias("sd")))
+    scales = scored.groupBy("subtest_id").agg(F.avg("raw_score").alias("mean"), F.stddev_pop("raw_score").alias("sd"))
     profile = ["gender", "country", "age", "education_level"]
     cells = (
         scored.where(has_real_age() & (F.col("gender") != "") & (F.col("country") != ""))
-        .join(broadcast_if_small(scales.where("sd > 0")), "subtest_id")
+        .join(broadcast_if_small(pin(scales.where("sd > 0"))), "subtest_id")
         .groupBy(*profile, "user_id")
         .agg(F.avg(F.expr("(raw_score - mean) / sd")).alias("level"))
         .groupBy(*profile)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cohortmill.assessments import SCHOOLING_CODES, has_real_score
 from cohortmill.functions.codes import int_code
-from cohortmill.functions.columns import sum_of
 from cohortmill.functions.dates import day_start
 from cohortmill.functions.predicates import as_number, is_missing, is_true
 from cohortmill.operators.sizing import broadcast_if_small, pin
@@ -81,7 +80,8 @@ def impute_education(results: DataFrame, train_before: date) -> DataFrame:
     labelled = F.col("education_level").isin(*SCHOOLING_CODES)
     early = is_true(F.col("taken_at") < day_start(train_before))
     role = F.when(is_missing(results, "education_level"), "missing").when(labelled & ~early, "holdout")
-    return train(results.where(labelled & early)).predict(results.withColumn("row_role", role).dropna(subset="row_role"))
+    model = train(results.where(labelled & early))
+    return model.predict(results.withColumn("row_role", role).dropna(subset="row_role"))
 
 
 def holdout_accuracy(predictions: DataFrame) -> float | None:

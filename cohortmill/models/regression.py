@@ -33,7 +33,7 @@ def fit_norms(results: DataFrame) -> DataFrame:
         F.expr("min(age) + max(age) AS age_sum"),
         F.expr("sum(rows * scatter) AS noise"),
         *(F.expr(f"sum(rows * {a}) / sum(rows) AS mean_{a}") for a in _TERMS),
-        *(F.expr(f"sum(rows * {a} * {b}) - sum(rows * {a}) * sum(rows * {b}) / sum(rows) AS {a}{b}") for a, b in _PRODUCTS),
+        *(_centred_product(a, b).alias(a + b) for a, b in _PRODUCTS),
     )
     subtests = genders.groupBy("subtest_id").agg(
         _is_determined().alias("determined"),
@@ -53,6 +53,10 @@ def fit_norms(results: DataFrame) -> DataFrame:
     )
 
 
+def _centred_product(a: str, b: str) -> Column:
+    return F.expr(f"sum(rows * {a} * {b}) - sum(rows * {a}) * sum(rows * {b}) / sum(rows)")
+
+
 def _is_determined() -> Column:
     """Whether a subtest's fit is unique, decided by counting rather than by a tolerance on the determinant.
 

@@ -31,13 +31,15 @@ _ALTERNATIONS = ",".join(
     f"""
     fit_{number + 1} AS MATERIALIZED (
         SELECT *, avg(y - level) OVER (PARTITION BY sitting_id) AS ability
-        FROM (SELECT sitting_id, subtest_id, y, avg(y - ability) OVER (PARTITION BY subtest_id) AS level FROM fit_{number})
+        FROM (SELECT sitting_id, subtest_id, y, avg(y - ability) OVER (PARTITION BY subtest_id) AS level
+            FROM fit_{number})
     )"""
     for number in range(10)
 )
 
 ABILITY_DIFFICULTY_FIT = f"""
 WITH fit_0 AS (SELECT *, ln(1 + score) AS y, 0 AS ability FROM ({SITTING_SCORES})), {_ALTERNATIONS}
-SELECT 'subtest' AS kind, subtest_id AS entity_id, count(*) AS scores, exp(max(level)) AS factor FROM fit_10 GROUP BY ALL
+SELECT 'subtest' AS kind, subtest_id AS entity_id, count(*) AS scores, exp(max(level)) AS factor
+FROM fit_10 GROUP BY ALL
 UNION ALL SELECT 'sitting', sitting_id, count(*), exp(max(ability)) FROM fit_10 GROUP BY ALL
 """

@@ -11,7 +11,9 @@ ALARM_PERIOD_SECONDS = 300
 ALARM_THRESHOLD = 1
 
 
-def count_failures(events: DataFrame, period: int = ALARM_PERIOD_SECONDS, threshold: int = ALARM_THRESHOLD) -> DataFrame:
+def count_failures(
+    events: DataFrame, period: int = ALARM_PERIOD_SECONDS, threshold: int = ALARM_THRESHOLD
+) -> DataFrame:
     """Finished and failed runs per workflow and period with any, and whether the period is ``breaching``."""
     closings = (
         events.where(is_event(*CLOSING_EVENTS))

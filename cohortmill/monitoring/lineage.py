@@ -54,7 +54,8 @@ def overwritten_snapshots(requests: DataFrame, events: DataFrame) -> DataFrame:
     paired = ordered(writes, folder, ["written_at", "run_id"]).scan(
         replaced_run_id=previous("run_id"), replaced_filters=previous(filters)
     )
-    return paired.rows.where(filters != F.col("replaced_filters")).select("run_id", *folder, "written_at", "replaced_run_id")
+    overwrites = paired.rows.where(filters != F.col("replaced_filters"))
+    return overwrites.select("run_id", *folder, "written_at", "replaced_run_id")
 
 
 def table_history(requests: DataFrame, events: DataFrame) -> DataFrame:
@@ -74,7 +75,9 @@ def _step_succeeded(step_name: str) -> Column:
     return is_event("STEP_SUCCEEDED") & (F.col("step_name") == step_name)
 
 
-def _with_last_event(requests: DataFrame, events: DataFrame, wanted: Column, name: str, how: str = "inner") -> DataFrame:
+def _with_last_event(
+    requests: DataFrame, events: DataFrame, wanted: Column, name: str, how: str = "inner"
+) -> DataFrame:
     """Each request once, with the time of its run's last wanted event. Both sides have one row per run."""
     times = events.where(wanted).groupBy("run_id").agg(F.max("event_at").alias(name))
     return requests.dropDuplicates(["run_id"]).join(times, "run_id", how)

@@ -14,10 +14,11 @@ JOB = ["workflow", "step_name"]
 
 def outcomes(events: DataFrame) -> DataFrame:
     """One row per run: its status by the last closing event, or 'OPEN', its duration, retries and failing step."""
+    turn = ("event_at", "event_id")
     runs = events.groupBy("workflow", "run_id").agg(
         F.min(time_of("RUN_STARTED")).alias("started_at"),
-        F.max(F.when(is_event(*CLOSING_EVENTS), F.struct("event_at", "event_id", "event_type"))).alias("closing"),
-        F.max(F.when(is_event("STEP_FAILED"), F.struct("event_at", "event_id", "step_name", "error_name"))).alias("fault"),
+        F.max(F.when(is_event(*CLOSING_EVENTS), F.struct(*turn, "event_type"))).alias("closing"),
+        F.max(F.when(is_event("STEP_FAILED"), F.struct(*turn, "step_name", "error_name"))).alias("fault"),
         F.count_distinct(F.when(F.col("attempt") > 1, F.col("step_name"))).cast("int").alias("retried_steps"),
     )
     closed_by, ended_at = F.col("closing.event_type"), F.col("closing.event_at")

@@ -16,7 +16,8 @@ def windows_of(events: str) -> str:
 
 def transitions_of(events: str) -> str:
     return f"""
-        WITH breaches AS (SELECT *, window_start + INTERVAL 5 MINUTE AS window_end FROM ({windows_of(events)}) WHERE breaching),
+        WITH breaches AS (SELECT *, window_start + INTERVAL 5 MINUTE AS window_end FROM ({windows_of(events)})
+            WHERE breaching),
         starts AS (SELECT workflow, window_start AS changed_at FROM breaches),
         ends AS (SELECT workflow, window_end FROM breaches)
         SELECT *, 'ALARM' AS new_state FROM (FROM starts EXCEPT FROM ends)
@@ -57,20 +58,24 @@ RUN_OUTCOMES = f"""
 WITH runs AS (
     SELECT workflow, run_id,
            coalesce(last(event_type[5:] ORDER BY event_at, event_id) FILTER ({IS_CLOSING}), 'OPEN') AS status,
-           min(event_at) FILTER (event_type = 'RUN_STARTED') AS started_at, max(event_at) FILTER ({IS_CLOSING}) AS ended_at,
+           min(event_at) FILTER (event_type = 'RUN_STARTED') AS started_at,
+           max(event_at) FILTER ({IS_CLOSING}) AS ended_at,
            CAST(count(DISTINCT step_name) FILTER (attempt > 1) AS INT) AS retried_steps,
            last([step_name, error_name] ORDER BY event_at, event_id) FILTER (event_type = 'STEP_FAILED') AS fault
     FROM run_events GROUP BY workflow, run_id
 )
-SELECT workflow, run_id, status, started_at, ended_at, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_seconds,
-       retried_steps, if(status = 'FAILED', fault[1], NULL) AS failed_step, if(status = 'FAILED', fault[2], NULL) AS error_name
+SELECT workflow, run_id, status, started_at, ended_at,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_seconds,
+       retried_steps, if(status = 'FAILED', fault[1], NULL) AS failed_step,
+       if(status = 'FAILED', fault[2], NULL) AS error_name
 FROM runs
 """
 
 STEP_RELIABILITY = f"""
 WITH attempts AS (
     SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS seconds,
-           max(attempt) FILTER (outcome = 'STEP_SUCCEEDED') OVER (PARTITION BY workflow, run_id, step_name) AS last_success
+           max(attempt) FILTER (outcome = 'STEP_SUCCEEDED') OVER (PARTITION BY workflow, run_id, step_name)
+               AS last_success
     FROM ({_ATTEMPTS})
 )
 SELECT workflow, step_name, count(*) AS attempts, count(*) FILTER (outcome = 'STEP_FAILED') AS failed_attempts,
@@ -97,7 +102,8 @@ HAVING others_running >= 1
 
 BACKFILL_PLAN = f"""
 WITH due AS (
-    SELECT workflow, unnest(generate_series(min(requested_at::DATE), max(requested_at::DATE), INTERVAL 1 DAY))::DATE AS run_date
+    SELECT workflow, unnest(generate_series(min(requested_at::DATE), max(requested_at::DATE), INTERVAL 1 DAY))::DATE
+           AS run_date
     FROM run_requests GROUP BY workflow
 ),
 tried AS (

@@ -12,7 +12,9 @@ from cohortmill.operators.summaries import union_all
 def count_copies(sources: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
     """Each distinct combination of ``columns`` with, under each source's name, how often that source holds it."""
     keys = [as_column(name) for name in columns]
-    tagged = union_all(rows.select(*keys, F.lit(number).alias("_source")) for number, rows in enumerate(sources.values()))
+    tagged = union_all(
+        rows.select(*keys, F.lit(number).alias("_source")) for number, rows in enumerate(sources.values())
+    )
     return tagged.groupBy(*keys).agg(
         *(F.count_if(F.col("_source") == number).alias(name) for number, name in enumerate(sources))
     )

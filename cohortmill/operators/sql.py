@@ -51,7 +51,8 @@ def _gate(condition: str, check_name: str = "%") -> str:
         measured(place, check_name, column_name, observed, threshold) AS ({measured}),
         judged AS (
             SELECT CAST(row_number() OVER (ORDER BY place) AS INTEGER) AS check_order, * EXCLUDE (place),
-                   coalesce(if(check_name IN ('non_empty', 'floor'), observed > threshold, observed = 0), false) AS passed
+                   coalesce(if(check_name IN ('non_empty', 'floor'), observed > threshold, observed = 0), false)
+                       AS passed
             FROM measured WHERE check_name LIKE '{check_name}'
         )
         SELECT *, check_order IS NOT DISTINCT FROM min(check_order) FILTER (NOT passed) OVER () AS first_failure

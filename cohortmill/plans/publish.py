@@ -25,7 +25,9 @@ def publish(
     return publish_rows(read_snapshot(spark, root, run_date), table, location, provider, evolve)
 
 
-def publish_rows(snapshot: DataFrame, table: str, location: str, provider: str = "parquet", evolve: bool = False) -> int:
+def publish_rows(
+    snapshot: DataFrame, table: str, location: str, provider: str = "parquet", evolve: bool = False
+) -> int:
     """Replace the table's rows, first creating it at ``location`` from the snapshot's schema if it is absent.
 
     An empty snapshot is refused, and the stored rows are counted against the snapshot's.

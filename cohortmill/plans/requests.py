@@ -44,7 +44,8 @@ class Deployment:
 
     ``bucket`` is any URI that Spark can read and write; all paths of a request lie below it. ``defaults``
     replaces entries of ``REQUEST_DEFAULTS``. The two schemas declare the types of the CSV inputs, which are
-    otherwise inferred, and ``csv_options`` go to the CSV reader.
+    otherwise inferred, and ``csv_options`` go to the CSV reader. Tables are created with ``table_provider`` in
+    ``catalog``, or in the session's current catalog.
     """
 
     bucket: str
@@ -52,6 +53,7 @@ class Deployment:
     results_schema: str | None = None
     degrees_schema: str | None = None
     csv_options: Mapping[str, str] = field(default_factory=dict)
+    catalog: str | None = None
     table_provider: str = "parquet"
     retry_wait_seconds: float = 30
 
@@ -98,7 +100,7 @@ def resolve_request(event: str | Mapping, deployment: Deployment, now: datetime
         results_path=_path(given, "rawKey"),
         degrees_path=_path(given, "degreesKey"),
         snapshot_root=_path(given, "curatedPrefix"),
-        table=f"{_name(given, 'databaseName')}.{table_name}",
+        table=".".join(filter(None, [deployment.catalog, _name(given, "databaseName"), table_name])),
         table_location=join_path(_path(given, "icebergPrefix"), table_name),
     )
 

@@ -23,7 +23,8 @@ def with_filters(table: str) -> str:
                    {_bound("filterEducationMin", 6)} AS education_min,
                    {_bound("filterRawScoreMin", 300)} AS score_min
             FROM (
-                SELECT DISTINCT *, if(json_valid(payload) AND regexp_matches(payload, '^\\s*[{{]'), payload, NULL) AS body
+                SELECT DISTINCT *, if(json_valid(payload) AND regexp_matches(payload, '^\\s*[{{]'), payload, NULL)
+                       AS body
                 FROM {table}
             )
         )
@@ -35,7 +36,9 @@ gender = wanted_gender AND country = wanted_country AND {number("age")} > age_mi
 AND {number("education_level")} > education_min AND {number("raw_score")} > score_min
 """
 
-TAGGED_RESULTS = f"SELECT segment_id, r.* FROM assessments r JOIN ({with_filters('saved_segments')}) ON {MATCHES_FILTERS}"
+TAGGED_RESULTS = f"""
+SELECT segment_id, r.* FROM assessments r JOIN ({with_filters("saved_segments")}) ON {MATCHES_FILTERS}
+"""
 
 DATED_REQUESTS = f"""
 SELECT *, CASE WHEN regexp_full_match(date_text, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')

@@ -25,7 +25,8 @@ COLUMN_PROFILE = " UNION ALL ".join(map(_profile, _TEXTS + _DOUBLES + _OTHERS))
 
 DAILY_QUALITY_TREND = f"""
 WITH days AS (
-    SELECT unnest(generate_series(min(received_at::DATE), max(received_at::DATE), INTERVAL 1 DAY))::DATE AS received_date
+    SELECT unnest(generate_series(min(received_at::DATE), max(received_at::DATE), INTERVAL 1 DAY))::DATE
+           AS received_date
     FROM assessments
 ),
 counted AS (
@@ -57,10 +58,12 @@ QUALIFY row_number() OVER (
 QUARANTINE_LOAD = f"""
 WITH screened AS (
     SELECT *, nullif(concat_ws(',',
-        if(gender IS NULL, 'gender', NULL), if({number("age")} IS NULL, 'age', NULL), if(country IS NULL, 'country', NULL),
+        if(gender IS NULL, 'gender', NULL), if({number("age")} IS NULL, 'age', NULL),
+        if(country IS NULL, 'country', NULL),
         if({number("education_level")} IS NULL, 'education_level', NULL),
         if({number("raw_score")} IS NULL, 'raw_score', NULL),
-        if(EXISTS (FROM degree_codes d(code, text) WHERE code = {EDUCATION_CODE} AND text IS NOT NULL), NULL, 'description')
+        if(EXISTS (FROM degree_codes d(code, text) WHERE code = {EDUCATION_CODE} AND text IS NOT NULL), NULL,
+            'description')
     ), '') AS reasons
     FROM assessments
 )

@@ -29,10 +29,10 @@ def demographic_totals(results: DataFrame) -> DataFrame:
             F.count(score).alias("scored"),
         )
     )
-    kept = {
-        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(reversed(DIMENSIONS))
-    }
-    merged = [F.min("min_score").alias("min_score"), *(F.sum(name).alias(name) for name in ("records", "total", "scored"))]
+    bits = enumerate(reversed(DIMENSIONS))
+    kept = {name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name)) for bit, name in bits}
+    merged = [F.sum(name).alias(name) for name in ("records", "total", "scored")]
+    merged.append(F.min("min_score").alias("min_score"))
     return (
         per_cell.repartition("user_id")
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))))

@@ -28,7 +28,8 @@ def sitting_scores(results: DataFrame) -> DataFrame:
 
     def slot(subtest_id: int) -> Column:
         best = F.max(F.when(F.col("subtest_id") == subtest_id, F.col("raw_score")))
-        return F.when(best.isNotNull(), F.struct(F.lit(subtest_id).cast("long").alias("subtest_id"), best.alias("score")))
+        entry = F.struct(F.lit(subtest_id).cast("long").alias("subtest_id"), best.alias("score"))
+        return F.when(best.isNotNull(), entry)
 
     return scored.groupBy("sitting_id").agg(user, F.array_compact(F.array(*map(slot, subtests))).alias("scores"))
 

@@ -31,7 +31,8 @@ GROUP BY ALL
 
 SCORE_PERCENTILE_RANKS = f"""
 SELECT *, 100 * (rank() OVER (peers ORDER BY raw_score) - 1
-                 + count(*) OVER (PARTITION BY subtest_id, age_band, raw_score) / 2) / count(*) OVER peers AS percentile_rank
+                 + count(*) OVER (PARTITION BY subtest_id, age_band, raw_score) / 2) / count(*) OVER peers
+                     AS percentile_rank
 FROM (SELECT result_id, subtest_id, {AGE_BAND} AS age_band, raw_score FROM assessments WHERE {REAL_SCORE})
 WHERE age_band IS NOT NULL
 WINDOW peers AS (PARTITION BY subtest_id, age_band)
@@ -47,7 +48,8 @@ WITH sides AS (
 )
 SELECT * EXCLUDE (v1, v2),
        (segment_mean - rest_mean)
-           / nullif(sqrt(((segment_rows - 1) * v1 + (rest_rows - 1) * v2) / (segment_rows + rest_rows - 2)), 0) AS cohens_d,
+           / nullif(sqrt(((segment_rows - 1) * v1 + (rest_rows - 1) * v2) / (segment_rows + rest_rows - 2)), 0)
+               AS cohens_d,
        (segment_mean - rest_mean) / nullif(sqrt(v1 / segment_rows + v2 / rest_rows), 0) AS welch_t
 FROM sides
 """

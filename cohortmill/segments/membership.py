@@ -36,8 +36,8 @@ def top_scorers(tagged: DataFrame, places: int = 10) -> DataFrame:
     )
     # Spark applies a limit on row_number before the shuffle too, so each task sends only its own leaders.
     ranking = Window.partitionBy("segment_id", "subtest_id").orderBy(F.desc("best_score"), "user_id")
-    placed = best.select("segment_id", "subtest_id", F.row_number().over(ranking).alias("place"), "user_id", "best_score")
-    return placed.where(F.col("place") <= places)
+    leaders = best.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    return leaders.select("segment_id", "subtest_id", "place", "user_id", "best_score")
 
 
 def overlap(tagged: DataFrame) -> DataFrame:

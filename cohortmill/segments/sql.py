@@ -15,7 +15,8 @@ FROM ({TAGGED_RESULTS}) GROUP BY ALL
 
 SEGMENT_TOP_SCORERS = f"""
 SELECT segment_id, subtest_id,
-       CAST(row_number() OVER (PARTITION BY segment_id, subtest_id ORDER BY max(raw_score) DESC, user_id) AS INT) AS place,
+       CAST(row_number() OVER (PARTITION BY segment_id, subtest_id ORDER BY max(raw_score) DESC, user_id) AS INT)
+           AS place,
        user_id, max(raw_score) AS best_score
 FROM ({TAGGED_RESULTS})
 WHERE user_id IS NOT NULL AND subtest_id IS NOT NULL
@@ -46,13 +47,15 @@ SELECT step_no, column_name,
        (SELECT count(*) FROM failed WHERE coalesce(failures[1], 6) > step_no) AS remaining,
        (SELECT count(*) FROM failed WHERE outcomes[step_no] IS NULL) AS missing,
        (SELECT count(*) FROM failed WHERE failures = [step_no]) AS lost_only_here
-FROM (VALUES (1, 'gender'), (2, 'age'), (3, 'country'), (4, 'education_level'), (5, 'raw_score')) t(step_no, column_name)
+FROM (VALUES (1, 'gender'), (2, 'age'), (3, 'country'), (4, 'education_level'), (5, 'raw_score')) t(step_no,
+    column_name)
 """
 
 REQUEST_DRY_RUN = f"""
 SELECT run_id, CASE WHEN NOT valid THEN 'invalid' WHEN size = 0 THEN 'empty' ELSE 'ok' END AS status,
        if(valid, size, NULL) AS matching_rows
-FROM (SELECT *, (SELECT count(*) FROM assessments WHERE {MATCHES_FILTERS}) AS size FROM ({with_filters("run_requests")}))
+FROM (SELECT *, (SELECT count(*) FROM assessments WHERE {MATCHES_FILTERS}) AS size
+    FROM ({with_filters("run_requests")}))
 """
 
 THRESHOLD_SWEEP = f"""

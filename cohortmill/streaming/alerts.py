@@ -41,7 +41,8 @@ def _closings(events: DataFrame) -> DataFrame:
 def _watermarked_closings(events: DataFrame) -> DataFrame:
     return (
         _closings(events)
-        .select("workflow", "event_id", is_event("RUN_FAILED").alias("failed"), utc_instant("event_at").alias("instant"))
+        .withColumns({"failed": is_event("RUN_FAILED"), "instant": utc_instant("event_at")})
+        .select("workflow", "event_id", "failed", "instant")
         .withWatermark("instant", f"{ALLOWED_DELAY_SECONDS} seconds")
     )
 
@@ -96,7 +97,7 @@ def watch_deadlines(runner: StreamRunner, requests: DataFrame, events: DataFrame
 
     A request is decided once both streams have moved more than ``DECIDED_AFTER_SECONDS`` past it. Each batch hands
     the requests and closings after that horizon on to the next, beside the checkpoint. A stream-to-stream join
-    would round the horizon to milliseconds and hold all events of a run in one task.
+    would cut the horizon to milliseconds and hold all events of a run in one task.
     """
     marks = requests.selectExpr("true AS is_request", "run_id", "workflow", "requested_at AS moment").unionByName(
         _closings(events).selectExpr("false AS is_request", "run_id", "event_at AS moment"), allowMissingColumns=True
@@ -107,7 +108,8 @@ def watch_deadlines(runner: StreamRunner, requests: DataFrame, events: DataFrame
         carried = read_batch(batch.sparkSession, undecided_root, batch_id - 1, batch.schema)
         with cached(_thinned(batch.unionByName(carried))) as known:
             decided = _behind_horizon(known)
-            write_batch(_overdue(known.where(F.col("is_request") & decided), known.where("NOT is_request")), root, batch_id)
+            overdue = _overdue(known.where(F.col("is_request") & decided), known.where("NOT is_request"))
+            write_batch(overdue, root, batch_id)
             write_batch(known.where(~decided), undecided_root, batch_id)
 
     return [runner.for_each_batch("deadlines", marks, decide)]
@@ -134,8 +136,7 @@ def _behind_horizon(marks: DataFrame) -> Column:
 
 
 def _overdue(requests: DataFrame, closings: DataFrame) -> DataFrame:
-    due = requests.select(
-        "run_id", "workflow", F.col("moment").alias("requested_at"), plus_seconds("moment", DEADLINE_SECONDS).alias("deadline")
-    )
+    deadline = plus_seconds("moment", DEADLINE_SECONDS).alias("deadline")
+    due = requests.select("run_id", "workflow", F.col("moment").alias("requested_at"), deadline)
     ended = closings.selectExpr("run_id AS ended_run", "moment AS ended_at")
     return due.join(ended, F.expr("run_id = ended_run AND ended_at BETWEEN requested_at AND deadline"), "left_anti")

@@ -52,7 +52,9 @@ class StreamRunner:
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
         return self._start(name, stream.sparkSession, writer, settings or {})
 
-    def _start(self, name: str, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
+    def _start(
+        self, name: str, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]
+    ) -> StreamingQuery:
         if self.state_partitions:
             settings = {**settings, "spark.sql.shuffle.partitions": str(self.state_partitions)}
         # A stream takes a copy of the session's settings as it starts.

@@ -6,7 +6,9 @@ from cohortmill.operators.sql import SUMMARY_FIGURES
 from cohortmill.plans.sql import CURATED_DEFAULT, TAGGED_RESULTS
 from cohortmill.uploads.sql import CSV_SCAN, UPLOAD_QUALITY_GATE
 
-_USED = f"used AS (FROM run_events WHERE {IS_CLOSING} AND received_at BETWEEN event_at AND event_at + INTERVAL 10 MINUTE)"
+_USED = f"""
+used AS (FROM run_events WHERE {IS_CLOSING} AND received_at BETWEEN event_at AND event_at + INTERVAL 10 MINUTE)
+"""
 _LAST_CLOSED_START = "(SELECT max(event_at) - INTERVAL 15 MINUTE FROM used)"
 
 CURATE_STREAM = f"SELECT *, received_at::DATE AS arrival_date FROM ({CURATED_DEFAULT})"

@@ -24,7 +24,7 @@ def line_table(root: str) -> MergedTable:
 
 
 def ingest_uploads(runner: StreamRunner, uploads: DataFrame, root: str, quarantine_root: str) -> list[StreamingQuery]:
-    """Judge each upload whole. Merge those that pass into ``line_table`` and quarantine the others with a reason.
+    """Gate each upload whole. Merge those that pass into ``line_table`` and quarantine the others with a reason.
 
     Uploads may arrive in any order: a file's stored lines give way only to a newer version that passed.
     """

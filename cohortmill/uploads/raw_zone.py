@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmill.functions.dates import utc_clock
 from cohortmill.operators.segments import Segment
 from cohortmill.operators.sizing import cached, even_files
 from cohortmill.plans.curate import Curated, curate
@@ -17,6 +18,19 @@ CURATED_UPLOAD_SCHEMA = (
 )
 
 
+def uploads_in_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The ``.csv`` files anywhere below a folder, as uploads. A file's site is the folder that holds it."""
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    key, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return files.select(
+        F.xxhash64(key, modified).alias("upload_id"),
+        F.element_at(F.split(key, "/"), -2).alias("site"),
+        key.alias("object_key"),
+        utc_clock(modified).alias("uploaded_at"),
+        F.col("value").alias("csv_text"),
+    )
+
+
 def curate_raw_zone(
     uploads: DataFrame, degrees: DataFrame, segment: Segment, root: str, malformed_root: str, run_date: str | date
 ) -> Curated:

@@ -1,4 +1,4 @@
-"""Judging uploaded files before their lines may enter the raw data."""
+"""Screening uploaded files before their lines may enter the raw data."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -31,7 +31,8 @@ files AS (
 split AS (
     SELECT upload_id, line_no,
            CASE WHEN regexp_full_match(line, '{_FIELD}(,{_FIELD})*')
-                THEN [if(f[2] = '"', replace(f[3:-2], '""', '"'), f[2:]) FOR f IN regexp_extract_all(',' || line, ',{_FIELD}')]
+                THEN [if(f[2] = '"', replace(f[3:-2], '""', '"'), f[2:])
+                    FOR f IN regexp_extract_all(',' || line, ',{_FIELD}')]
            END AS fields
     FROM (SELECT upload_id, unnest(lines) AS line, unnest(range(len(lines)))::INT AS line_no FROM files)
 ),
@@ -52,16 +53,20 @@ FROM data
 
 CSV_SCHEMA_INFERENCE = f"""
 WITH {_PARSED},
-names AS (SELECT upload_id, unnest(range(1, len(header) + 1))::INT AS column_no, unnest(header) AS column_name FROM headers),
+names AS (SELECT upload_id, unnest(range(1, len(header) + 1))::INT AS column_no, unnest(header) AS column_name
+    FROM headers),
 cells AS (
     SELECT upload_id, column_no, column_name, nullif(fields[column_no], '') AS cell
     FROM names LEFT JOIN data USING (upload_id)
 )
 SELECT upload_id, column_no, column_name, count(cell) AS value_count,
        CASE WHEN count(cell) = 0 THEN 'string'
-            WHEN bool_and(regexp_full_match(cell, '-?[0-9]+')) AND count(TRY_CAST(cell AS INTEGER)) = count(cell) THEN 'int'
-            WHEN bool_and(regexp_full_match(cell, '-?[0-9]+')) AND count(TRY_CAST(cell AS BIGINT)) = count(cell) THEN 'bigint'
-            WHEN bool_and(regexp_full_match(cell, 'NaN|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
+            WHEN bool_and(regexp_full_match(cell, '-?[0-9]+')) AND count(TRY_CAST(cell AS INTEGER)) = count(cell)
+                THEN 'int'
+            WHEN bool_and(regexp_full_match(cell, '-?[0-9]+')) AND count(TRY_CAST(cell AS BIGINT)) = count(cell)
+                THEN 'bigint'
+            WHEN bool_and(regexp_full_match(cell, 'NaN|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))
+                THEN 'double'
             ELSE 'string' END AS inferred_type
 FROM cells
 GROUP BY upload_id, column_no, column_name
@@ -95,8 +100,10 @@ paired AS (
     WINDOW turn AS (PARTITION BY site ORDER BY uploaded_at, upload_id)
 )
 SELECT upload_id, site, previous_upload_id,
-       coalesce(array_to_string(list_sort(list_distinct([n FOR n IN header IF NOT list_has(earlier, n)])), ','), '') AS added,
-       coalesce(array_to_string(list_sort(list_distinct([n FOR n IN earlier IF NOT list_has(header, n)])), ','), '') AS dropped,
+       coalesce(array_to_string(list_sort(list_distinct([n FOR n IN header IF NOT list_has(earlier, n)])), ','), '')
+           AS added,
+       coalesce(array_to_string(list_sort(list_distinct([n FOR n IN earlier IF NOT list_has(header, n)])), ','), '')
+           AS dropped,
        list_filter(header, lambda n, i: list_has(earlier, n) AND list_position(header, n) = i)
            <> list_filter(earlier, lambda n, i: list_has(header, n) AND list_position(earlier, n) = i) AS reordered
 FROM paired

@@ -145,7 +145,8 @@ def _upload(rng: random.Random, upload_id: int) -> dict:
     usual = ["result_id", "gender", "age", "country", "education_level", "raw_score", "remarks"]
     header = _mostly(rng, usual, usual[::-1], usual[:4], [*usual, "age"], ["Age", "", "user_id", *usual], ['a"b'])
     good = {"gender": "f", "country": '"US"', "age": "41.5", "education_level": "8", "raw_score": "0350"}
-    odd = ["", '""', "NaN", '"41,5"', "1e3", " 7", "-3", "9" * 19, "3000000000", '"a ""b"""', '"cut', 'a"b', "\\", "x,y"]
+    odd = ["", '""', "NaN", '"41,5"', "1e3", " 7", "-3", "9" * 19, "3000000000"]
+    odd += ['"a ""b"""', '"cut', 'a"b', "\\", "x,y"]
     noise = rng.choice([0, 0, 0.15])
     lines = [",".join(header)] + [
         ",".join(rng.choice(odd) if rng.random() < noise else good.get(name, str(rng.randrange(99))) for name in header)

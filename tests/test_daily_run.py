@@ -91,7 +91,7 @@ def test_the_log_is_resolved_as_each_request_was(spark, awkward_dir):
     for request in requests.collect():
         if resolved[request.run_id]["readable"]:
             parameters = request_parameters(request.payload, BUCKET, request.requested_at)
-            assert {column_of(key): value for key, value in parameters.items()}.items() <= resolved[request.run_id].items()
+            assert parameters == {key: resolved[request.run_id][column_of(key)] for key in parameters}
         else:
             with pytest.raises(InvalidRequestError):
                 request_parameters(request.payload, BUCKET)
@@ -160,7 +160,7 @@ def test_each_saved_segment_gets_a_snapshot_root_of_its_own(spark, tmp_path):
 
 
 def test_command_line(spark, deployment, small_dir, tmp_path, capsys):
-    request = ["--bucket", deployment.bucket, "--event"]
+    request = ["--bucket", deployment.bucket, "--catalog", "spark_catalog", "--event"]
     event = {**deployment.defaults, "executionDate": "2026-01-15"}
     assert cli.main(["run", "--null-value", "NA", *request, json.dumps(event)]) == 0
     assert "Female" in capsys.readouterr().out

@@ -105,7 +105,8 @@ def test_json_object_keeps_numbers_as_written_and_the_last_of_a_repeated_key(spa
 
 def test_json_object_agrees_with_a_strict_parser_on_damaged_payloads(spark):
     rng = random.Random(0)
-    whole = ['{"a": 1.50, "b": [1, {"a": -2e3}], "c": "x\\ny"}', ' {"b": true, "a": "\\u00f6: 7"}\n', "{}", '{"a":{"b":[]}}']
+    whole = ['{"a": 1.50, "b": [1, {"a": -2e3}], "c": "x\\ny"}', ' {"b": true, "a": "\\u00f6: 7"}\n', "{}"]
+    whole += ['{"a":{"b":[]}}', '{"a":[1,"x"],"b":2}']
     pieces = [*"{}[],:\"'\\ \t\n\f0-.ex", "null", "NaN", "//", '"a"', "{}", "\ufeff", ""]
     payloads = ["", "null", "1", "[]", "{},{}", "{}]", '{},{"_seal":"0"}]', "{'a': 1}", "{a: 1}", "{1: 1}"]
     for _ in range(5000):

@@ -53,7 +53,8 @@ def least_squares(results) -> list[tuple]:
 
 
 def test_regression_equals_least_squares(spark, either_dir):
-    assert_same_rows(queries.regression_norms(spark, either_dir).collect(), least_squares(read_results(spark, either_dir)))
+    expected = least_squares(read_results(spark, either_dir))
+    assert_same_rows(queries.regression_norms(spark, either_dir).collect(), expected)
 
 
 def test_regression_is_null_exactly_where_it_is_not_unique(spark):
@@ -98,7 +99,10 @@ def test_factors_of_constant_scores_explain_nothing(spark):
 def test_correlations_of_a_battery_too_large_to_pivot(spark):
     rng = random.Random(0)
     subtests = range(PIVOTED_SUBTESTS + 8)
-    rows = [{"sitting_id": n % 90, "subtest_id": rng.choice(subtests), "raw_score": rng.uniform(0, 999)} for n in range(3000)]
+    rows = [
+        {"sitting_id": n % 90, "subtest_id": rng.choice(subtests), "raw_score": rng.uniform(0, 999)}
+        for n in range(3000)
+    ]
     results = made_up.results(spark, *rows)
     expected = best_scores(results).corr()
     assert_same_rows(
@@ -126,7 +130,7 @@ def test_clusters_are_settled_and_tighter_than_groups_by_level(spark, either_dir
 @pytest.mark.parametrize("rare_scores", [[], [401.0], [400.001, 400.002, 999.0]])
 def test_rare_profiles_fill_clusters_that_would_be_empty(spark, rare_scores):
     scores = [400.0] * 20_000 + rare_scores
-    results = made_up.results(spark, *({"sitting_id": number, "raw_score": score} for number, score in enumerate(scores)))
+    results = made_up.results(spark, *({"sitting_id": n, "raw_score": score} for n, score in enumerate(scores)))
     assert cluster_sittings(results).select("cluster_no").distinct().count() == 1 + len(rare_scores)
 
 
@@ -160,9 +164,11 @@ def test_discovery_finds_a_planted_group_and_is_not_fooled_by_a_busy_account(spa
     for user_id in range(4000):
         person = {"gender": rng.choice("fm"), "country": rng.choice(["US", "CA"])}
         person |= {"user_id": user_id, "age": float(rng.randint(18, 80)), "education_level": float(rng.randint(1, 8))}
-        planted = (person["gender"], person["country"]) == ("m", "CA") and person["age"] > 50 and person["education_level"] > 4
+        planted = (person["gender"], person["country"]) == ("m", "CA")
+        planted &= person["age"] > 50 and person["education_level"] > 4
         rows.append({**person, "raw_score": rng.gauss(400 if planted else 300, 20)})
-    results = made_up.results(spark, *rows, *[{"user_id": -1, "age": 75.0, "education_level": 8.0, "raw_score": 600.0}] * 300)
+    busy_account = [{"user_id": -1, "age": 75.0, "education_level": 8.0, "raw_score": 600.0}] * 300
+    results = made_up.results(spark, *rows, *busy_account)
 
     proposals = propose_segments(results).collect()
     best = proposals[0]

@@ -45,7 +45,7 @@ def test_operators_work_on_any_schema(spark):
     schema = "`shop.kind` string, `net price` int, tags map<string,int>"
     rows = report_rows(spark, [("web", 5, [("a", 1)]), ("web", 1, []), ("store", 5, [])], schema)
     segment = Segment((Equals("shop.kind", "web"), Above("net price", 2)))
-    lookup = report_rows(spark, [("5.0", "five"), ("5.5", "not a code"), ("n/a", "no code")], "price string, name string")
+    lookup = report_rows(spark, [("5.0", "five"), ("5.5", "fraction"), ("n/a", "text")], "price string, name string")
     selected = select_segment(rows, segment)
     assert enforce(selected, segment.gate()) == 1
     assert enrich(selected, lookup, "net price", "price").collect() == [("web", 5, {"a": 1}, "five")]
@@ -103,8 +103,8 @@ def skewed_rows():
     """Two groups, one of them null, hold a third of the rows each, and half of all rows share one time."""
     rng = random.Random(0)
     return [
-        (rng.choice([None, 0, rng.randrange(200)]), rng.choice([5, rng.randrange(50)]), tie, rng.choice([None, tie % 17]))
-        for tie in range(3000)
+        (rng.choice([None, 0, rng.randrange(200)]), rng.choice([5, rng.randrange(50)]), n, rng.choice([None, n % 17]))
+        for n in range(3000)
     ]
 
 

@@ -74,7 +74,8 @@ def test_a_side_too_large_to_broadcast_is_joined_with_its_hot_key_split(spark, s
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
     with session_settings(spark, scaled_down):
-        for joined in (enrich(rows, read_degrees(spark, small_dir), "education_level"), RESULT_CHANGES.untouched(rows, latest)):
+        described = enrich(rows, read_degrees(spark, small_dir), "education_level")
+        for joined in (described, RESULT_CHANGES.untouched(rows, latest)):
             joined.toArrow()
             text = plan_of(joined)
             assert "skew=true" in text and "Broadcast" not in text

@@ -45,7 +45,8 @@ class Inbox:
         self.stream = spark.readStream.schema(SCHEMAS[dataset]).parquet(str(self.folder))
 
     def land(self, rows):
-        pq.write_table(made_up.arrow_table(self.dataset, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        number = len(list(self.folder.iterdir()))
+        pq.write_table(made_up.arrow_table(self.dataset, rows), self.folder / f"{number}.parquet")
 
     def feed(self, rows, start_job, crash=True):
         """Have the job take in one batch; by default it crashes on its first try."""
@@ -72,9 +73,9 @@ def closing(event_id, at, workflow="a", event_type="RUN_SUCCEEDED", delay=0):
 
 
 def test_curating_appends_each_row_once_despite_crashes(spark, tmp_path, out):
-    inbox = Inbox(spark, tmp_path, "assessments")
+    inbox, degrees = Inbox(spark, tmp_path, "assessments"), made_up.degrees(spark)
     for rows in ([MEMBER, MEMBER], [{**MEMBER, "gender": "m"}], [MEMBER, {**MEMBER, "received_at": None}]):
-        inbox.feed(rows, lambda runner: curate_continuously(runner, inbox.stream, made_up.degrees(spark), DEFAULT_SEGMENT, out))
+        inbox.feed(rows, lambda runner: curate_continuously(runner, inbox.stream, degrees, DEFAULT_SEGMENT, out))
     stored = read_batches(spark, out, f"{CURATED_SCHEMA}, arrival_date date").select("gender", "arrival_date")
     assert_same_rows(stored.collect(), [("Female", NOON.date())] * 3 + [("Female", None)])
 
@@ -91,14 +92,16 @@ def test_summary_is_current_after_each_batch_despite_crashes(spark, tmp_path, ou
     inbox, table = Inbox(spark, tmp_path, "assessments"), Sandbox(spark).table
     segments = valid_segments(made_up.frame(spark, "saved_segments", [{"segment_id": 1, "payload": "{}"}]))
     for records, age in [(1, 50.0), (2, 40.0)]:
-        inbox.feed([{**MEMBER, "age": age}], lambda runner: summarize_continuously(runner, inbox.stream, segments, table, out))
+        rows = [{**MEMBER, "age": age}]
+        inbox.feed(rows, lambda runner: summarize_continuously(runner, inbox.stream, segments, table, out))
         assert read_table(spark, table).collect() == [(1, records, age, 400.0, 7)]
 
 
 def test_late_changes_neither_undo_newer_ones_nor_revive_a_result(spark, tmp_path, out):
     def change(change_id, result_id, at, raw_score=None):
         kind = "upsert" if raw_score else "delete"
-        return dict(change_id=change_id, change_type=kind, changed_at=minute(at), result_id=result_id, raw_score=raw_score)
+        version = {"change_id": change_id, "changed_at": minute(at)}
+        return {**version, "change_type": kind, "result_id": result_id, "raw_score": raw_score}
 
     inbox = Inbox(spark, tmp_path, "assessment_changes")
     corrected = CorrectedResults(Sandbox(spark).load_table(made_up.results(spark, {}, {}, {})), out)
@@ -168,7 +171,7 @@ def test_undecided_requests_survive_crashes_until_both_streams_have_moved_on(spa
         ({1: 0, 2: 0, 3: 0, 4: 90}, [closing(1, 15), closing(2, 16), closing(9, 30)], []),
         ({4: 90}, [closing(10, a_microsecond_later)], [(2,), (3,)]),
     ]:
-        requests.land([{"run_id": run_id, "workflow": "a", "requested_at": minute(at)} for run_id, at in requested.items()])
+        requests.land([{"run_id": run, "workflow": "a", "requested_at": minute(at)} for run, at in requested.items()])
         events.feed(closings, lambda runner: alerts.watch_deadlines(runner, requests.stream, events.stream, out))
         assert_same_rows(read_batches(spark, out, "run_id bigint").collect(), expected)
 
