@@ -1,10 +1,11 @@
 """The failure alarm of each workflow, worked out from the whole event log."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.dates import period_number, period_start, plus_seconds
 from cohortmill.monitoring.events import CLOSING_EVENTS, is_event
+from cohortmill.operators.ordered import ordered, position
 
 # The alarm rule: at least this many failed runs within one epoch-aligned period.
 ALARM_PERIOD_SECONDS = 300
@@ -30,13 +31,13 @@ def count_failures(
 def transitions(events: DataFrame, period: int = ALARM_PERIOD_SECONDS, threshold: int = ALARM_THRESHOLD) -> DataFrame:
     """Each change to 'ALARM' and back to 'OK', with the failed runs of that whole alarm.
 
-    A period without data is OK, so an alarm is a stretch of adjacent breaching periods. However many events a
-    workflow has, the window below sees at most one row per period of it.
+    A period without data is OK, so an alarm is a stretch of adjacent breaching periods. Going back one period
+    per breach so far leads all periods of a stretch to the same time, which identifies it.
     """
     breaches = count_failures(events.where(is_event("RUN_FAILED")), period, threshold).where("breaching")
-    breach_no = F.row_number().over(Window.partitionBy("workflow").orderBy("window_start")).cast("long")
+    numbered = ordered(breaches, ["workflow"], ["window_start"]).scan(breach_no=position()).rows
     alarms = (
-        breaches.withColumn("stretch", plus_seconds("window_start", -period * breach_no))
+        numbered.withColumn("stretch", plus_seconds("window_start", -period * F.col("breach_no")))
         .groupBy("workflow", "stretch")
         .agg(
             F.min("window_start").alias("ALARM"),

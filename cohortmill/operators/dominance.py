@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.functions.columns import quote_name
 from cohortmill.functions.predicates import as_number
 from cohortmill.operators.ordered import count_smaller, ordered, sum_before
 from cohortmill.operators.sizing import gather, is_small, materialize, pin
@@ -31,9 +32,9 @@ def count_above(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], values:
     node = [*keys, *map(_rank_of, values)]
     for name, top_rank in zip(values, top_ranks):
         column = _rank_of(name)
-        cells = cells.withColumn(column, F.explode(_prefixes(F.col(column), top_rank, last_bit=1)))
+        cells = cells.withColumn(column, F.explode(_prefixes(column, top_rank, last_bit=1)))
         cells = cells.groupBy(*node).agg(F.sum("_rows").alias("_rows"))
-        ranked_bounds = ranked_bounds.withColumn(column, F.explode(_prefixes(F.col(column), top_rank, last_bit=0)))
+        ranked_bounds = ranked_bounds.withColumn(column, F.explode(_prefixes(column, top_rank, last_bit=0)))
     return ranked_bounds.join(cells, node).groupBy(*keys, *values).agg(F.sum("_rows").alias("matching_rows"))
 
 
@@ -41,13 +42,11 @@ def _rank_of(name: str) -> str:
     return f"_rank_{name}"
 
 
-def _prefixes(rank: Column, top_rank: int, last_bit: int) -> Column:
+def _prefixes(rank: str, top_rank: int, last_bit: int) -> Column:
     """The prefixes of a rank that end in ``last_bit``, each with that bit set and zeros after it."""
-    prefixes = []
-    for bit in range(max(top_rank, 1).bit_length()):
-        head = F.shiftright(rank, bit)
-        prefixes.append(F.when(head.bitwiseAND(1) == last_bit, F.shiftleft(head.bitwiseOR(1), bit)))
-    return F.array_compact(F.array(*prefixes))
+    rank, highest_bit = quote_name(rank), max(top_rank, 1).bit_length() - 1
+    bits = f"filter(sequence(0, {highest_bit}), bit -> bit_get({rank}, bit) = {last_bit})"
+    return F.expr(f"transform({bits}, bit -> shiftleft(shiftright({rank}, bit) | 1, bit))")
 
 
 def _rank_by_search(
@@ -61,7 +60,7 @@ def _rank_by_search(
     def ranked(side: DataFrame) -> DataFrame:
         side = side.join(F.broadcast(ladders), list(keys))
         for name, top_rank in zip(values, top_ranks):
-            side = count_smaller(side, _rank_of(name), F.col(f"_steps_{name}"), F.col(name), top_rank)
+            side = count_smaller(side, _rank_of(name), f"_steps_{name}", name, top_rank)
         return side
 
     cells = ranked(points).groupBy(*keys, *map(_rank_of, values)).agg(F.count("*").alias("_rows"))

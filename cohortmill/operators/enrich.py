@@ -82,8 +82,8 @@ def _search_history(keyed: DataFrame, history: DataFrame) -> DataFrame:
         .select("_code", F.col("_timeline._at").alias("_starts"), F.col("_timeline._revision").alias("_revisions"))
     )
     just_after = F.col("_at") + F.expr("INTERVAL 1 MICROSECOND")
-    joined = keyed.join(F.broadcast(timelines), "_code", "left")
-    searched = count_smaller(joined, "_begun", F.col("_starts"), just_after, longest=history.count())
+    joined = keyed.join(F.broadcast(timelines), "_code", "left").withColumn("_just_after", just_after)
+    searched = count_smaller(joined, "_begun", "_starts", "_just_after", longest=history.count())
     return searched.withColumn("_revision", F.get("_revisions", F.col("_begun") - 1))
 
 

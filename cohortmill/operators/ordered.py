@@ -14,8 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortmill.functions.columns import ColumnOrName, as_column
-from cohortmill.operators.sizing import has_small_input, join_groups, materialize, pin
+from cohortmill.functions.columns import ColumnOrName, as_column, quote_name
+from cohortmill.operators.sizing import has_small_input, join_groups, materialize, pin, shuffle_partitions
 
 BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 32
@@ -153,14 +153,15 @@ def ordered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordered
     if not most_cuts:
         return OrderedGroups(rows, by, order, has_blocks=False)
     # About BLOCKS_PER_PARTITION cuts per shuffle partition in all, whatever the number of rows.
-    marked = join_groups(rows, F.broadcast(cuts), by, "left").withColumn(_SPLIT, F.col("_cuts").isNotNull())
-    blocked = count_smaller(marked, _BLOCK, F.col("_cuts"), F.struct(*order), most_cuts).drop("_cuts")
+    marked = join_groups(rows, F.broadcast(cuts), by, "left")
+    marked = marked.withColumns({_SPLIT: F.col("_cuts").isNotNull(), "_sort_key": F.struct(*order)})
+    blocked = count_smaller(marked, _BLOCK, "_cuts", "_sort_key", most_cuts).drop("_cuts", "_sort_key")
     return OrderedGroups(blocked, by, order, has_blocks=True)
 
 
 def _cut_points(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each group larger than a block, the sort keys at which to cut it, as ``_cuts``."""
-    blocks = BLOCKS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     block_rows = max(rows.count() / blocks, 2)
     samples = min(SAMPLES_PER_BLOCK, int(block_rows))
     return (
@@ -173,13 +174,14 @@ def _cut_points(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     )
 
 
-def count_smaller(rows: DataFrame, name: str, ascending: Column, value: Column, longest: int) -> DataFrame:
+def count_smaller(rows: DataFrame, name: str, ascending: str, value: str, longest: int) -> DataFrame:
     """Add ``name``: how many elements of a sorted array of at most ``longest`` lie strictly below ``value``.
 
     This is a binary search with one projection per step, which keeps it in generated code.
     """
+    found, ascending, value = map(quote_name, (name, ascending, value))
     rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(longest.bit_length())):
-        further = F.col(name) + (1 << bit)
-        rows = rows.withColumn(name, F.when(F.get(ascending, further - 1) < value, further).otherwise(F.col(name)))
+    for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
+        lies_further = f"get({ascending}, {found} + {step - 1}) < {value}"
+        rows = rows.withColumn(name, F.expr(f"{found} + if({lies_further}, {step}, 0)"))
     return rows

@@ -10,7 +10,7 @@ from cohortmill.operators.sizing import broadcast_if_small, gather, materialize,
 from cohortmill.operators.summaries import union_all
 
 # A value exactly on the limit stays, even if rounding puts it a hair outside.
-_LEEWAY = 1 + 1e-12
+_LEEWAY = 1 + 1e-11
 
 
 def clip_outliers(rows: DataFrame, group: str, value: str, sigmas: float = 3) -> DataFrame:
@@ -22,48 +22,36 @@ def clip_outliers(rows: DataFrame, group: str, value: str, sigmas: float = 3) ->
     """
     usable = rows.where(F.col(group).isNotNull() & is_finite(value))
     counts = gather(materialize(usable.groupBy(group, F.col(value).alias("value")).agg(F.count("*").alias("copies"))))
-    limits = pin(
-        counts.groupBy(group).agg(
-            F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"), _mean(F.col("value")).alias("mean")
-        )
-    )
-    history = []
+    kept, history = counts, []
     for number in count(1):
-        limits = pin(_narrow(counts, limits, group, sigmas))
+        limits = pin(_narrower_limits(kept, group, sigmas))
         history.append(limits.select(group, F.struct(F.lit(number).alias("number"), "low", "high").alias("step")))
         if limits.isEmpty():
             break
-
-    steps = pin(union_all(history).groupBy(group).agg(F.sort_array(F.collect_list("step")).alias("_steps")))
+        kept = counts.join(broadcast_if_small(limits), group).where("value BETWEEN low AND high")
 
     def outside(step: Column) -> Column:
         return ~F.col(value).between(step["low"], step["high"])
 
+    steps = pin(gather(union_all(history)).groupBy(group).agg(F.sort_array(F.collect_list("step")).alias("_steps")))
     removed = usable.join(broadcast_if_small(steps), group).where(outside(F.element_at("_steps", -1)))
     return removed.select(*rows.columns, F.filter("_steps", outside)[0]["number"].alias("round_no"))
 
 
-def _mean(term: Column) -> Column:
-    return F.sum(term * F.col("copies")) / F.sum("copies")
-
-
-def _narrow(counts: DataFrame, limits: DataFrame, group: str, sigmas: float) -> DataFrame:
-    """The next limits of the groups that they cost a value. The other groups are finished."""
-    # Measuring from the last mean keeps the variance accurate in a single pass.
-    offset = F.col("value") - F.col("mean")
-    moments = (
-        counts.join(broadcast_if_small(limits), group)
-        .where("value BETWEEN low AND high")
-        .groupBy(group, "low", "high", "mean")
-        .agg(
-            _mean(offset).alias("shift"),
-            _mean(offset * offset).alias("square"),
-            F.min("value").alias("least"),
-            F.max("value").alias("most"),
-        )
+def _narrower_limits(kept: DataFrame, group: str, sigmas: float) -> DataFrame:
+    """The next ``low`` and ``high`` of each group that they cost a value. The other groups are finished."""
+    centres = kept.groupBy(group).agg(
+        F.expr("sum(value * copies) / sum(copies) AS mean"),
+        F.expr("min(value) AS smallest"),
+        F.expr("max(value) AS largest"),
+    )
+    # Deviations are taken from the finished mean, in units of the range. Squaring the values themselves would let
+    # one absurd entry swamp the precision, or overflow.
+    deviation = F.expr("sqrt(sum(power((value - mean) / (largest - smallest), 2) * copies) / sum(copies))")
+    return (
+        kept.join(centres.where("smallest < largest"), group)
+        .groupBy(*centres.columns)
+        .agg((deviation * F.expr("largest - smallest") * (sigmas * _LEEWAY)).alias("reach"))
+        .where(is_finite("reach") & F.expr("smallest < mean - reach OR largest > mean + reach"))
+        .selectExpr(group, "greatest(smallest, mean - reach) AS low", "least(largest, mean + reach) AS high")
     )
-    mean = F.expr("mean + shift")
-    reach = F.expr("sqrt(greatest(square - shift * shift, 0))") * (sigmas * _LEEWAY)
-    low, high = F.greatest("low", mean - reach), F.least("high", mean + reach)
-    loses_values = F.expr("least < most") & is_finite(reach) & ((F.col("least") < low) | (F.col("most") > high))
-    return moments.where(loses_values).select(group, low.alias("low"), high.alias("high"), mean.alias("mean"))

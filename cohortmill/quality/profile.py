@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.columns import any_of, as_column
-from cohortmill.functions.predicates import as_number, is_missing
+from cohortmill.functions.predicates import is_missing
 from cohortmill.operators.segments import Segment
 from cohortmill.operators.sizing import pin
 from cohortmill.operators.summaries import fill_calendar, union_all
@@ -22,25 +22,19 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def _profile_column(rows: DataFrame, name: str, kind: str) -> DataFrame:
-    values = rows.groupBy(as_column(name).alias("value")).agg(F.count("*").alias("copies"))
-    value, floating = F.col("value"), kind in ("double", "float")
-    is_nan = F.isnan(value) if floating else F.lit(False)
-    number = as_number(value) if floating else F.lit(None).cast("double")
-    length = F.length(value) if kind == "string" else F.lit(None).cast("int")
-
-    def rows_where(condition):
-        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
-
-    return values.agg(
-        F.lit(name).alias("column_name"),
-        rows_where(F.lit(True)).alias("row_count"),
-        rows_where(value.isNull()).alias("null_count"),
-        rows_where(is_nan).alias("nan_count"),
-        F.count_if(value.isNotNull() & ~is_nan).alias("distinct_count"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-        F.max(length).alias("max_length"),
+    number = "CAST(value AS DOUBLE)" if kind in ("double", "float") else "CAST(NULL AS DOUBLE)"
+    text = "value" if kind == "string" else "CAST(NULL AS STRING)"
+    values = rows.groupBy(as_column(name)).count().toDF("value", "copies")
+    figures = values.selectExpr(
+        "coalesce(sum(copies), 0) AS row_count",
+        "coalesce(sum(copies) FILTER (WHERE value IS NULL), 0) AS null_count",
+        f"coalesce(sum(copies) FILTER (WHERE isnan({number})), 0) AS nan_count",
+        f"count(value) - count_if(isnan({number})) AS distinct_count",
+        f"min(nanvl({number}, NULL)) AS min_value",
+        f"max(nanvl({number}, NULL)) AS max_value",
+        f"max(length({text})) AS max_length",
     )
+    return figures.select(F.lit(name).alias("column_name"), "*")
 
 
 def daily_trend(results: DataFrame, segment: Segment) -> DataFrame:

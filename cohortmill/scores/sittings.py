@@ -1,6 +1,6 @@
 """Scores per sitting, which is one visit in which a respondent takes several subtests."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.assessments import has_real_score
@@ -26,12 +26,11 @@ def sitting_scores(results: DataFrame) -> DataFrame:
         scores = F.sort_array(F.collect_list(F.struct("subtest_id", "score")))
         return best.groupBy("sitting_id").agg(user, scores.alias("scores"))
 
-    def slot(subtest_id: int) -> Column:
-        best = F.max(F.when(F.col("subtest_id") == subtest_id, F.col("raw_score")))
-        entry = F.struct(F.lit(subtest_id).cast("long").alias("subtest_id"), best.alias("score"))
-        return F.when(best.isNotNull(), entry)
-
-    return scored.groupBy("sitting_id").agg(user, F.array_compact(F.array(*map(slot, subtests))).alias("scores"))
+    slots = ", ".join(
+        f"struct({subtest}L AS subtest_id, max(if(subtest_id = {subtest}L, raw_score, NULL)) AS score)"
+        for subtest in subtests
+    )
+    return scored.groupBy("sitting_id").agg(user, F.expr(f"filter(array({slots}), s -> s.score IS NOT NULL) AS scores"))
 
 
 def subtest_scales(sittings: DataFrame) -> DataFrame:

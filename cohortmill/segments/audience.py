@@ -56,8 +56,11 @@ def reach(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     ``by`` may be any subset of the columns that the sketches were made for.
     """
     periods = F.array(F.date_format("month_start", "yyyy-MM"), F.lit("all"))
+    # Until a sketch has been merged, its estimate depends on the order in which it saw the rows.
+    estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
     return (
         sketches.withColumn("period", F.explode(periods))
         .groupBy(*by, "period")
-        .agg(F.sum("records").alias("records"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("respondents"))
+        .agg(F.sum("records").alias("records"), F.hll_union_agg("sketch").alias("sketch"))
+        .select(*by, "period", "records", estimate.alias("respondents"))
     )

@@ -1,6 +1,7 @@
 """How large segments would be, answered without curating them."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate, product
 from operator import and_
 
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.assessments import KEY_COLUMNS
-from cohortmill.functions.columns import all_of, sum_of
+from cohortmill.functions.columns import all_of, quote_name, sum_of
 from cohortmill.functions.predicates import above, is_missing, is_true
 from cohortmill.operators.dominance import count_above
 from cohortmill.operators.segments import Segment
@@ -80,31 +81,35 @@ def sweep(results: DataFrame, by: Sequence[str], grid: Mapping[str, Sequence[int
         passed.withColumn("is_row", F.lit(True))
         .unionByName(respondents.withColumn("is_row", F.lit(False)))
         .groupBy(*by, *chunks)
-        .agg(F.count_if("is_row").alias("rows"), F.count_if(~F.col("is_row")).alias("people"))
+        .agg(F.count_if("is_row").alias("matching_rows"), F.count_if(~F.col("is_row")).alias("respondents"))
     )
 
-    point = F.col("point")
-    word = F.get(F.array(*chunks), (point / _WORD_BITS).cast("int"))
-    bounds, stride = [], len(points)
-    for name, values in grid.items():
-        stride //= len(values)
-        bounds.append(F.get(F.lit(values), (point / stride).cast("int") % len(values)).alias(name))
+    totals = [F.sum(name).alias(name) for name in ("matching_rows", "respondents")]
     return (
-        sets.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(len(points) - 1))))
-        .where(F.bit_get(word, point % _WORD_BITS) == 1)
-        .groupBy(*by, point)
-        .agg(F.sum("rows").alias("matching_rows"), F.sum("people").alias("respondents"))
-        .select(*by, *bounds, "matching_rows", "respondents")
+        sets.select("*", F.posexplode(F.array(*chunks)).alias("word_no", "word"))
+        .groupBy(*by, "word_no", "word")
+        .agg(*totals)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where("bit_get(word, bit) = 1")
+        .groupBy(*by, (F.col("word_no") * _WORD_BITS + F.col("bit")).alias("point"))
+        .agg(*totals)
+        .select(*by, *_bounds_of_point(grid), "matching_rows", "respondents")
     )
 
 
 def _points_passed(grid: Mapping[str, Sequence[int]], points: Sequence[tuple[int, ...]]) -> Column:
     """A word with one bit for each of these grid points, set if the row exceeds all of that point's bounds."""
-    word = F.lit(-1)
+    allowed_by_column = []
     for axis, (name, bounds) in enumerate(grid.items()):
-        allowed = F.lit(0)
-        for bound in bounds:
-            bits = sum(1 << bit for bit, point in enumerate(points) if point[axis] <= bound)
-            allowed = F.when(F.col(name) > bound, bits).otherwise(allowed)
-        word = word.bitwiseAND(allowed.cast("long"))
-    return word
+        bits = {bound: sum(1 << bit for bit, point in enumerate(points) if point[axis] <= bound) for bound in bounds}
+        cases = " ".join(f"WHEN {quote_name(name)} > {bound} THEN {bits[bound]}L" for bound in reversed(bounds))
+        allowed_by_column.append(f"CASE {cases} ELSE 0L END")
+    return F.expr(" & ".join(allowed_by_column))
+
+
+def _bounds_of_point(grid: Mapping[str, Sequence[int]]) -> Iterator[Column]:
+    """Each column's bound at the grid point with the number ``point``, in which the last column runs fastest."""
+    stride = math.prod(map(len, grid.values()))
+    for name, bounds in grid.items():
+        stride //= len(bounds)
+        yield F.expr(f"array({', '.join(map(str, bounds))})[point DIV {stride} % {len(bounds)}]").alias(name)

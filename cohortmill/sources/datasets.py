@@ -27,8 +27,12 @@ SCHEMAS = {
 }
 
 
+def dataset_path(data_dir: str, name: str) -> str:
+    return join_path(data_dir, f"{name}.parquet")
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
+    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
 
 
 def read_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,12 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files at or anywhere below a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside ``spark.checkpoint.dir`` that lasts until the application ends."""
     path = join_path(_shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")

@@ -119,6 +119,8 @@ def refresh_table(rows: DataFrame, table: str, evolve: bool = False, expected_ro
 
 def _align(rows: DataFrame, target: StructType, evolve: bool) -> tuple[DataFrame, list[StructField]]:
     """The rows in the table's column order and types, followed by the new columns, and those new columns."""
+    if rows.schema == target:
+        return rows, []
     unplaced = {field.name.lower(): field for field in rows.schema}
     columns, omitted = [], []
     for wanted in target:

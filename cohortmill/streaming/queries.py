@@ -22,7 +22,7 @@ from cohortmill.streaming.uploads import ingest_uploads, line_table
 def curate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default segment, curated as the results arrive and filed by arrival date."""
     replay, root, degrees = Replay(spark), Sandbox(spark).root, read_degrees(spark, data_dir)
-    results = replay.stream(read_results(spark, data_dir), "received_at")
+    results = replay.stream_unordered(data_dir, "assessments", "received_at")
     replay.run(lambda runner: curate_continuously(runner, results, degrees, DEFAULT_SEGMENT, root))
     return read_batches(spark, root, f"{CURATED_SCHEMA}, arrival_date date")
 
@@ -30,7 +30,7 @@ def curate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct delivery once. Rows that differ only in their arrival time are the same delivery."""
     replay, root = Replay(spark), Sandbox(spark).path("distinct")
-    deliveries = replay.stream(read_results(spark, data_dir), "received_at").drop("received_at")
+    deliveries = replay.stream_unordered(data_dir, "assessments", "received_at").drop("received_at")
     replay.run(lambda runner: drop_repeats(runner, deliveries, root))
     return read_batches(spark, root, deliveries.schema)
 
@@ -48,7 +48,7 @@ def segment_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and minimums of every saved segment, kept current while the results arrive."""
     replay, sandbox = Replay(spark), Sandbox(spark)
     segments = pin(valid_segments(read_dataset(spark, data_dir, "saved_segments")))
-    results = replay.stream(read_results(spark, data_dir).select(*KEY_COLUMNS, "received_at"), "received_at")
+    results = replay.stream_unordered(data_dir, "assessments", "received_at", [*KEY_COLUMNS, "received_at"])
     replay.run(lambda runner: summarize_continuously(runner, results, segments, sandbox.table, sandbox.location))
     return read_table(spark, sandbox.table)
 
@@ -56,7 +56,7 @@ def segment_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the newest good version of every uploaded file."""
     replay, sandbox = Replay(spark), Sandbox(spark)
-    uploads = replay.stream(read_dataset(spark, data_dir, "csv_uploads"), "uploaded_at")
+    uploads = replay.stream_unordered(data_dir, "csv_uploads", "uploaded_at")
     replay.run(lambda runner: ingest_uploads(runner, uploads, sandbox.path("lines"), sandbox.path("quarantine")))
     lines = line_table(sandbox.path("lines")).read(spark)
     return lines.select("object_key", "line_no", "upload_id", "result_id", *KEY_COLUMNS)

@@ -1,5 +1,6 @@
 """Feeding stored datasets to a streaming job in their order of arrival, to rebuild its output from history."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -10,11 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortmill.functions.columns import sum_of
 from cohortmill.functions.predicates import is_true
-from cohortmill.operators.sizing import input_bytes
-from cohortmill.sources.storage import exists, join_path, make_folder, move, scratch_folder
+from cohortmill.operators.sizing import input_bytes, shuffle_partitions
+from cohortmill.sources.datasets import SCHEMAS, dataset_path, read_dataset
+from cohortmill.sources.storage import count_files, exists, join_path, make_folder, move, scratch_folder
 from cohortmill.streaming.runtime import StreamRunner
 
 BYTES_PER_STATE_PARTITION = 1 << 20
+MIN_FILES_PER_BATCH = 4
 
 
 class Replay:
@@ -44,10 +47,22 @@ class Replay:
         inbox = make_folder(self.spark, join_path(feed, "inbox"))
         return self.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox)
 
+    def stream_unordered(self, data_dir: str, name: str, arrival: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """A stream of a dataset, for a job to which the order does not matter.
+
+        A dataset with enough files to make up the batches is read where it lies. Only one with few is copied.
+        """
+        path, rows = dataset_path(data_dir, name), read_dataset(self.spark, data_dir, name).select(*columns)
+        files_per_batch = math.ceil(count_files(self.spark, path) / self.deliveries)
+        if files_per_batch < MIN_FILES_PER_BATCH:
+            return self.stream(rows, arrival)
+        self._bytes += input_bytes(rows)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(path).select(*columns)
+
     def run(self, start_job: Callable[[StreamRunner], Sequence[StreamingQuery]]) -> None:
         """Deliver everything to the streams that ``start_job`` starts."""
-        most_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        state_partitions = min(most_partitions, 1 + self._bytes // BYTES_PER_STATE_PARTITION)
+        state_partitions = min(shuffle_partitions(self.spark), 1 + self._bytes // BYTES_PER_STATE_PARTITION)
         runner = StreamRunner(join_path(self._folder, "checkpoint"), state_partitions=state_partitions)
 
         self._deliver(0)

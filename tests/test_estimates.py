@@ -31,10 +31,15 @@ def test_reach_is_within_five_percent(spark, either_dir):
         assert row.respondents == pytest.approx(len(set(users[row[:3]])), rel=0.05, abs=2)
 
 
-def test_reach_counts_a_respondent_of_several_months_once(spark):
+def test_reach_counts_a_respondent_once_whatever_the_months_repeats_and_row_order(spark):
     month = F.expr("make_timestamp_ntz(2026, 1 + id DIV 100000, 1, 0, 0, 0)")
     results = spark.range(300_000).select((F.col("id") % 150_000).alias("user_id"), month.alias("taken_at"))
-    estimates = {row.period: row.respondents for row in reach(monthly_sketches(results, []), []).collect()}
+
+    def estimate(rows):
+        return {row.period: row.respondents for row in reach(monthly_sketches(rows, []), []).collect()}
+
+    estimates = estimate(results.coalesce(1))
+    assert estimates == estimate(results.union(results).repartition(5))
     assert estimates == pytest.approx({"2026-01": 1e5, "2026-02": 1e5, "2026-03": 1e5, "all": 1.5e5}, rel=0.05)
 
 
@@ -85,11 +90,11 @@ def test_audit_sample_is_even_and_ignores_row_order(spark):
 
 def test_clipping_uncovers_hidden_outliers_and_spares_those_on_the_limit(spark):
     groups = {
-        "layered": [9.0, 10.0, 11.0] * 20 + [25.0, 1e6, 1e12, NAN, INFINITY, None],
+        "layered": [9.0, 10.0, 11.0] * 20 + [25.0, 1e15, 1e300, NAN, INFINITY, None],
         "exactly three sigmas": [700.1] * 9 + [700.2],
         "constant": [0.1] * 30,
     }
     rows = report_rows(spark, [(name, x) for name, values in groups.items() for x in values], "name string, x double")
     assert_same_rows(
-        clip_outliers(rows, "name", "x").collect(), [("layered", 1e12, 1), ("layered", 1e6, 2), ("layered", 25.0, 3)]
+        clip_outliers(rows, "name", "x").collect(), [("layered", 1e300, 1), ("layered", 1e15, 2), ("layered", 25.0, 3)]
     )

@@ -176,6 +176,16 @@ def test_undecided_requests_survive_crashes_until_both_streams_have_moved_on(spa
         assert_same_rows(read_batches(spark, out, "run_id bigint").collect(), expected)
 
 
+def test_dataset_of_many_files_is_streamed_in_place_in_several_batches(spark, tmp_path):
+    results = made_up.results(spark, *[{}] * 100)
+    results.repartition(12).write.parquet(str(tmp_path / "assessments.parquet"))
+    replay, batches = Replay(spark), []
+    files = replay.stream_unordered(str(tmp_path), "assessments", "received_at").select("_metadata.file_path")
+    replay.run(lambda runner: [runner.for_each_batch("files", files, lambda batch, _: batches.append(batch.collect()))])
+    assert len(batches) == 3 and sum(map(len, batches)) == 100
+    assert all(str(tmp_path) in row.file_path for batch in batches for row in batch)
+
+
 def test_alarms_do_not_depend_on_the_number_of_batches(spark, awkward_dir, out):
     replay = Replay(spark, deliveries=9)
     events = replay.stream(read_dataset(spark, awkward_dir, "run_events"), "received_at")
