@@ -1,62 +1,56 @@
-"""Proposing segments: demographic groups that score unusually high, written as requests."""
+"""Subgroup discovery: demographic groups that score unusually high, each with the request that covers it."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.assessments import SCORE_RANGE, has_real_age, has_real_score
 from cohortmill.functions.predicates import above
 from cohortmill.operators.changes import newest
-from cohortmill.operators.sizing import broadcast_if_small, pin
+from cohortmill.operators.sizing import broadcast_if_small, materialize, pin
 
+# The exclusive lower bounds that are tried. Each is also tried as an inclusive upper bound.
 AGE_BOUNDS = (17, 25, 30, 35, 40, 45, 50, 60, 70)
-EDUCATION_BOUNDS = (0, 1, 2, 3, 4, 5, 6, 7)
+EDUCATION_BOUNDS = (0, 1, 2, 3, 4, 5, 6, 7, 8)
+
+_POPULATION = ["gender", "country"]
+_RANGES = ["age_min", "age_max", "education_min", "education_max"]
+_REQUEST = [*_POPULATION, "age_min", "education_min"]
 
 
 def propose_segments(
-    results: DataFrame,
-    proposals: int = 5,
-    min_respondents: int = 20,
-    standard_errors: float = 3,
-    age_bounds: Sequence[int] = AGE_BOUNDS,
-    education_bounds: Sequence[int] = EDUCATION_BOUNDS,
+    results: DataFrame, proposals: int = 5, min_share: float = 0.005, min_z_score: float = 3
 ) -> DataFrame:
-    """The best few combinations of gender, country, age bound and education bound, each with a request ``payload``.
+    """The best few groups, each a gender and country with a range of ages and a range of education codes.
+
+    A group's ``lift`` is how far its respondents' mean standard score lies above everyone's. Groups are ranked by
+    ``z_score``, the lift in standard errors, and must hold ``min_share`` of the respondents, so that neither chance
+    nor a mistyped code wins. Only the best group of each gender and country is proposed, so no two share a row.
 
-    A group's ``lift`` is the mean standard score of its respondents. Each respondent counts once per profile, so
-    that a busy account cannot carry a group. Groups are ranked by ``assured_lift``, the lift less some standard
-    errors, which keeps small groups from winning by chance. Only the best group of each gender and country is
-    proposed, so no two proposals share a row.
+    A request has no upper bounds, so its ``payload`` selects more than the group unless ``age_max`` and
+    ``education_max`` are null. ``request_respondents`` and ``request_lift`` say what it really selects, and a group
+    is proposed only if that is still above average.
     """
-    scored = results.where(has_real_score())
-    scales = scored.groupBy("subtest_id").agg(F.avg("raw_score").alias("mean"), F.stddev_pop("raw_score").alias("sd"))
-    profile = ["gender", "country", "age", "education_level"]
-    cells = (
-        scored.where(has_real_age() & (F.col("gender") != "") & (F.col("country") != ""))
-        .join(broadcast_if_small(pin(scales.where("sd > 0"))), "subtest_id")
-        .groupBy(*profile, "user_id")
-        .agg(F.avg(F.expr("(raw_score - mean) / sd")).alias("level"))
-        .groupBy(*profile)
-        .agg(F.count("*").alias("size"), F.sum("level").alias("total"), F.sum(F.col("level") ** 2).alias("squares"))
-    )
-    standard_error = F.expr("sqrt(abs(mean_square - lift * lift) / (respondents - 1))")
-    candidates = (
-        cells.withColumn("age_min", F.explode(F.lit(list(age_bounds))))
-        .where(above("age", F.col("age_min")))
-        .withColumn("education_min", F.explode(F.lit(list(education_bounds))))
-        .where(above("education_level", F.col("education_min")))
-        .groupBy("gender", "country", "age_min", "education_min")
-        .agg(
-            F.sum("size").alias("respondents"),
-            F.expr("sum(total) / sum(size) AS lift"),
-            F.expr("sum(squares) / sum(size) AS mean_square"),
+    cells = materialize(_respondent_cells(results))
+    everyone, mean, mean_square = cells.selectExpr(
+        "coalesce(sum(size), 0)", "sum(total) / sum(size)", "sum(squares) / sum(size)"
+    ).first()
+    spread = F.sqrt(F.abs(F.lit(mean_square) - F.lit(mean) ** 2))
+
+    groups = cells.where("gender != '' AND country != ''")
+    for name, bounds in [("age", AGE_BOUNDS), ("education", EDUCATION_BOUNDS)]:
+        groups = _sum_over_ranges(groups.drop("squares"), name, bounds)
+    groups = materialize(
+        groups.where(F.col("size") >= min_share * everyone).select(
+            *_POPULATION,
+            *_RANGES,
+            F.col("size").alias("respondents"),
+            (F.col("total") / F.col("size") - F.lit(mean)).alias("lift"),
         )
-        .where((F.col("respondents") >= max(min_respondents, 2)) & (F.col("lift") > 0))
-        .withColumn("assured_lift", F.col("lift") - standard_errors * standard_error)
-        .drop("mean_square")
     )
-    distinct = newest(candidates, ["gender", "country"], version=["assured_lift", "age_min", "education_min"])
+
     payload = F.struct(
         F.col("gender").alias("filterGender"),
         F.col("country").alias("filterCountry"),
@@ -64,5 +58,51 @@ def propose_segments(
         F.col("education_min").alias("filterEducationMin"),
         F.lit(SCORE_RANGE[0] - 1).alias("filterRawScoreMin"),
     )
-    best = distinct.orderBy(F.desc("assured_lift"), "gender", "country").limit(proposals)
-    return best.withColumn("payload", F.to_json(payload))
+    requests = groups.where("age_max IS NULL AND education_max IS NULL AND lift > 0").select(
+        *_REQUEST,
+        F.to_json(payload).alias("payload"),
+        F.col("respondents").alias("request_respondents"),
+        F.col("lift").alias("request_lift"),
+    )
+    rated = groups.withColumn("z_score", F.try_divide(F.col("lift") * F.sqrt("respondents"), spread))
+    candidates = rated.where(F.col("z_score") >= min_z_score).join(requests, _REQUEST)
+    best = newest(candidates, _POPULATION, version=["z_score", *_RANGES])
+    leading = best.orderBy(F.desc("z_score"), *_POPULATION).limit(proposals)
+    return leading.select(*rated.columns, "payload", "request_respondents", "request_lift")
+
+
+def _respondent_cells(results: DataFrame) -> DataFrame:
+    """Per gender, country and step of the two grids, the ``size``, ``total`` and ``squares`` of respondents' levels.
+
+    A level is a mean standard score. A respondent counts once per cell, so a busy account cannot carry a group.
+    """
+    scored = results.where(has_real_score())
+    scales = scored.groupBy("subtest_id").agg(F.avg("raw_score").alias("mean"), F.stddev_pop("raw_score").alias("sd"))
+    steps = {"age_step": _step("age", AGE_BOUNDS), "education_step": _step("education_level", EDUCATION_BOUNDS)}
+    return (
+        scored.where(has_real_age())
+        .join(broadcast_if_small(pin(scales.where("sd > 0"))), "subtest_id")
+        .withColumns(steps)
+        .groupBy(*_POPULATION, *steps, "user_id")
+        .agg(F.expr("avg((raw_score - mean) / sd) AS level"))
+        .groupBy(*_POPULATION, *steps)
+        .agg(F.count("*").alias("size"), F.sum("level").alias("total"), F.expr("sum(level * level) AS squares"))
+    )
+
+
+def _step(column: str, bounds: Sequence[int]) -> Column:
+    """The greatest bound that the value exceeds."""
+    return F.coalesce(*(F.when(above(column, bound), bound) for bound in reversed(bounds)))
+
+
+def _sum_over_ranges(cells: DataFrame, name: str, bounds: Sequence[int]) -> DataFrame:
+    """Replace ``<name>_step`` by every range, ``<name>_min`` to ``<name>_max`` or open, that holds it, and add up."""
+    step, low, high = f"{name}_step", f"{name}_min", f"{name}_max"
+    ranges = ", ".join(f"struct({a} AS {low}, int({b}) AS {high})" for a, b in combinations([*bounds, "NULL"], 2))
+    others = [column for column in cells.columns if column not in (step, "size", "total")]
+    return (
+        cells.selectExpr("*", f"inline(array({ranges}))")
+        .where(f"{step} >= {low} AND ({step} < {high} OR {high} IS NULL)")
+        .groupBy(*others, low, high)
+        .agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
+    )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from cohortmill.functions.columns import all_of, as_column
 from cohortmill.sources.storage import join_path, scratch_folder
 
+SMALL_BYTES_SETTING = "spark.cohortmill.smallBytes"
+DEFAULT_SMALL_BYTES = 10 * 2**20
 PINNED_ROWS = 10_000
 
 
@@ -21,8 +23,9 @@ def _bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
-def _small_bytes(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def small_bytes(spark: SparkSession) -> int:
+    """The most that may be broadcast or left to a single task."""
+    return int(spark.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -36,13 +39,13 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows fits ``spark.sql.autoBroadcastJoinThreshold``. It runs no job."""
-    return _bytes(_plan(rows)) <= _small_bytes(rows)
+    """Whether Spark's estimate of the rows is within ``small_bytes``. It comes from file sizes and runs no job."""
+    return _bytes(_plan(rows)) <= small_bytes(rows.sparkSession)
 
 
 def has_small_input(rows: DataFrame) -> bool:
     """Whether all that the rows are computed from is small, although joins on the way inflate Spark's estimate."""
-    return input_bytes(rows) <= _small_bytes(rows)
+    return input_bytes(rows) <= small_bytes(rows.sparkSession)
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:

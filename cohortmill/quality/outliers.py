@@ -49,7 +49,7 @@ def _narrower_limits(kept: DataFrame, group: str, sigmas: float) -> DataFrame:
     # one absurd entry swamp the precision, or overflow.
     deviation = F.expr("sqrt(sum(power((value - mean) / (largest - smallest), 2) * copies) / sum(copies))")
     return (
-        kept.join(centres.where("smallest < largest"), group)
+        kept.join(broadcast_if_small(pin(centres.where("smallest < largest"))), group)
         .groupBy(*centres.columns)
         .agg((deviation * F.expr("largest - smallest") * (sigmas * _LEEWAY)).alias("reach"))
         .where(is_finite("reach") & F.expr("smallest < mean - reach OR largest > mean + reach"))

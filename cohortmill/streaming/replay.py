@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortmill.functions.columns import sum_of
 from cohortmill.functions.predicates import is_true
-from cohortmill.operators.sizing import input_bytes, shuffle_partitions
+from cohortmill.operators.sizing import input_bytes, shuffle_partitions, small_bytes
 from cohortmill.sources.datasets import SCHEMAS, dataset_path, read_dataset
 from cohortmill.sources.storage import count_files, exists, join_path, make_folder, move, scratch_folder
 from cohortmill.streaming.runtime import StreamRunner
@@ -62,8 +62,11 @@ class Replay:
 
     def run(self, start_job: Callable[[StreamRunner], Sequence[StreamingQuery]]) -> None:
         """Deliver everything to the streams that ``start_job`` starts."""
-        state_partitions = min(shuffle_partitions(self.spark), 1 + self._bytes // BYTES_PER_STATE_PARTITION)
-        runner = StreamRunner(join_path(self._folder, "checkpoint"), state_partitions=state_partitions)
+        runner = StreamRunner(
+            join_path(self._folder, "checkpoint"),
+            state_partitions=min(shuffle_partitions(self.spark), 1 + self._bytes // BYTES_PER_STATE_PARTITION),
+            state_on_disk=self._bytes > small_bytes(self.spark),
+        )
 
         self._deliver(0)
         with _stopping(start_job(replace(runner, trigger={"processingTime": "0 seconds"}))) as streams:

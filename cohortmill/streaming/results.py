@@ -15,7 +15,7 @@ from cohortmill.segments.membership import tag_segments
 from cohortmill.sources.datasets import SCHEMAS
 from cohortmill.sources.tables import ensure_table, read_table, refresh_table
 from cohortmill.streaming.merged import MergedTable
-from cohortmill.streaming.runtime import LARGE_STATE, StreamRunner, write_batch
+from cohortmill.streaming.runtime import StreamRunner, write_batch
 
 
 def curate_continuously(
@@ -52,7 +52,7 @@ def drop_repeats(runner: StreamRunner, rows: DataFrame, root: str) -> list[Strea
     def append_new(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where("_is_new").drop("_is_new"), root, batch_id)
 
-    return [runner.for_each_batch("distinct", batches_seen, append_new, mode="update", settings=LARGE_STATE)]
+    return [runner.for_each_batch("distinct", batches_seen, append_new, mode="update")]
 
 
 def summarize_continuously(

@@ -13,8 +13,7 @@ from cohortmill.sources.storage import join_path, read_folder, replace_partition
 
 BATCH_ID = "batch_id"
 
-# For state that outgrows the executors' memory: keep it on disk, and checkpoint only what changed.
-LARGE_STATE = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,34 +28,29 @@ class StreamRunner:
 
     ``checkpoint`` must lie on shared storage. The default ``trigger`` works through what has arrived and
     stops; ``{"processingTime": "1 minute"}`` keeps going. ``state_partitions`` is fixed at the first start and
-    defaults to the session's number of shuffle partitions.
+    defaults to the session's number of shuffle partitions. So is ``state_on_disk``, which keeps state in RocksDB,
+    where it can outgrow the executors' memory.
     """
 
     checkpoint: str
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
     state_partitions: int | None = None
+    state_on_disk: bool = True
 
     def append(self, name: str, stream: DataFrame, path: str) -> StreamingQuery:
         """Append a stream to a Parquet folder, each row exactly once."""
-        return self._start(name, stream.sparkSession, stream.writeStream.format("parquet").option("path", path), {})
+        return self._start(name, stream.sparkSession, stream.writeStream.format("parquet").option("path", path))
 
     def for_each_batch(
-        self,
-        name: str,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        mode: str = "append",
-        settings: Mapping[str, str] | None = None,
+        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch to ``handle``, which gets it again if the job stops before the batch is recorded."""
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-        return self._start(name, stream.sparkSession, writer, settings or {})
+        return self._start(name, stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
-    def _start(
-        self, name: str, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]
-    ) -> StreamingQuery:
+    def _start(self, name: str, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        settings = dict(_STATE_ON_DISK) if self.state_on_disk else {}
         if self.state_partitions:
-            settings = {**settings, "spark.sql.shuffle.partitions": str(self.state_partitions)}
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A stream takes a copy of the session's settings as it starts.
         with session_settings(spark, settings):
             return writer.option("checkpointLocation", join_path(self.checkpoint, name)).trigger(**self.trigger).start()

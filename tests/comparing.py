@@ -7,8 +7,12 @@ from collections.abc import Iterable, Sequence
 import duckdb
 from pyspark.sql import DataFrame, Row
 
+from cohortmill.operators.sizing import SMALL_BYTES_SETTING
 from cohortmill.sources.datasets import SCHEMAS
 
+# Makes every size check fail, so that tiny inputs take the paths meant for huge ones.
+NOTHING_IS_SMALL = {SMALL_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def connect(data_dir: str):
     """A DuckDB connection, inside this process, with a view for each dataset of a folder."""

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from cohortmill.session import build_session, session_settings
+from tests.comparing import NOTHING_IS_SMALL
 from tests.made_up import awkward_datasets, write_datasets
 
 
@@ -35,8 +36,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Makes every size check fail, so that tiny inputs take the paths meant for huge ones."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NOTHING_IS_SMALL):
         yield
 
 

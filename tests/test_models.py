@@ -165,19 +165,19 @@ def test_discovery_finds_a_planted_group_and_is_not_fooled_by_a_busy_account(spa
         person = {"gender": rng.choice("fm"), "country": rng.choice(["US", "CA"])}
         person |= {"user_id": user_id, "age": float(rng.randint(18, 80)), "education_level": float(rng.randint(1, 8))}
         planted = (person["gender"], person["country"]) == ("m", "CA")
-        planted &= person["age"] > 50 and person["education_level"] > 4
+        planted &= 30 < person["age"] <= 50 and person["education_level"] > 4
         rows.append({**person, "raw_score": rng.gauss(400 if planted else 300, 20)})
     busy_account = [{"user_id": -1, "age": 75.0, "education_level": 8.0, "raw_score": 600.0}] * 300
     results = made_up.results(spark, *rows, *busy_account)
 
     proposals = propose_segments(results).collect()
     best = proposals[0]
-    assert (best.gender, best.country) == ("m", "CA") and best.age_min >= 50 and best.education_min >= 4
+    assert best[:6] == ("m", "CA", 30, 50, 4, 8)
     assert len({(row.gender, row.country) for row in proposals}) == len(proposals)
     selected = select_segment(results, resolve_request(best.payload, Deployment("bucket")).segment)
-    assert selected.agg(F.count_distinct("user_id")).first()[0] == best.respondents
+    assert selected.agg(F.count_distinct("user_id")).first()[0] == best.request_respondents > best.respondents
 
 
 def test_discovery_proposes_groups_above_average_on_sample_data(spark, medium_dir):
     proposals = queries.segment_discovery(spark, medium_dir).collect()
-    assert 1 <= len(proposals) <= 5 and all(row.lift > 0 for row in proposals)
+    assert 1 <= len(proposals) <= 5 and all(row.lift >= row.request_lift > 0 for row in proposals)

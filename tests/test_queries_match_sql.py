@@ -1,12 +1,13 @@
 """Every query that has an SQL statement of its result returns exactly that."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cohortmill.registry import named_queries
 from cohortmill.session import session_settings
-from tests.comparing import assert_matches_sql
+from tests.comparing import NOTHING_IS_SMALL, assert_matches_sql
 
 # These have no result that SQL can state, and are tested by their properties elsewhere.
 WITHOUT_SQL = {
@@ -19,19 +20,37 @@ WITHOUT_SQL = {
     "stratified_audit_sample",
     "subtest_factors",
 }
-QUERIES = [pytest.param(query, id=name) for name, query in named_queries().items() if name not in WITHOUT_SQL]
+QUERIES = {name: query for name, query in named_queries().items() if name not in WITHOUT_SQL}
+
+# The session settings under which each folder of datasets is queried.
+SETTINGS = {
+    "small_dir": {},
+    "awkward_dir": {**NOTHING_IS_SMALL, "spark.sql.session.timeZone": "Asia/Kathmandu"},
+}
 
 
-def sql_of(query) -> str:
-    return getattr(importlib.import_module(query.__module__.replace(".queries", ".sql")), query.__name__.upper())
+def compare(spark, query, data_dir, settings):
+    sql = getattr(importlib.import_module(query.__module__.replace(".queries", ".sql")), query.__name__.upper())
+    session = spark.newSession()
+    with session_settings(session, settings):
+        assert_matches_sql(query(session, data_dir), sql, data_dir)
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_sample_data(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), sql_of(query), small_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Runs the selected cases a few at a time, because one query on tiny data leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["data"]): pool.submit(
+            compare, spark, QUERIES[case["name"]], request.getfixturevalue(case["data"]), SETTINGS[case["data"]]
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_awkward_rows_treated_as_huge_in_another_time_zone(spark, awkward_dir, nothing_is_small, query):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("data", SETTINGS)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
