@@ -4,7 +4,8 @@ Values and bounds are first replaced by their rank among the distinct bounds, wh
 counted cells. A value exceeds a bound exactly if its rank is greater, and two different ranks have exactly one
 highest bit in which they differ. Listing the bit prefixes at which that can happen, for cells and for bounds,
 turns the inequality into an equality, as in a range tree (Bentley, "Multidimensional divide-and-conquer", 1980).
-The work grows with cells plus bounds, times one logarithm per dimension.
+The last dimension needs only a running total from the top down. The work grows with cells plus bounds, times one
+logarithm for each of the other dimensions.
 """
 
 from collections.abc import Sequence
@@ -29,13 +30,19 @@ def count_above(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], values:
     rank = _rank_by_search if is_small(bounds) else _rank_by_merging
     cells, ranked_bounds, top_ranks = rank(points, bounds, keys, values)
 
-    node = [*keys, *map(_rank_of, values)]
-    for name, top_rank in zip(values, top_ranks):
-        column = _rank_of(name)
+    *branching, last = map(_rank_of, values)
+    for column, top_rank in zip(branching, top_ranks):
         cells = cells.withColumn(column, F.explode(_prefixes(column, top_rank, last_bit=1)))
-        cells = cells.groupBy(*node).agg(F.sum("_rows").alias("_rows"))
         ranked_bounds = ranked_bounds.withColumn(column, F.explode(_prefixes(column, top_rank, last_bit=0)))
-    return ranked_bounds.join(cells, node).groupBy(*keys, *values).agg(F.sum("_rows").alias("matching_rows"))
+    node = [*keys, *branching]
+    entries = (
+        cells.groupBy(*node, last)
+        .agg(F.sum("_rows").alias("_rows"))
+        .unionByName(ranked_bounds.select(*node, last, *values, F.lit(0).alias("_rows")), allowMissingColumns=True)
+        .withColumn(last, -F.col(last))
+    )
+    swept = ordered(entries, node, [last, "_rows", *values]).scan(_above=sum_before("_rows")).rows
+    return swept.where("_rows = 0 AND _above > 0").groupBy(*keys, *values).agg(F.sum("_above").alias("matching_rows"))
 
 
 def _rank_of(name: str) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, DecimalType, NullType, StructField, Stru
 
 from cohortmill.errors import ReconciliationError, SchemaChangeError
 from cohortmill.functions.columns import as_column, quote_name
-from cohortmill.sources.storage import join_path, make_folder
+from cohortmill.sources.storage import full_path, join_path, make_folder
 
 # The storage properties that a published table is created with.
 TABLE_PROPERTIES = {"format-version": "2", "write.format.default": "parquet"}
@@ -70,6 +70,7 @@ def ensure_table(
     database = table.rpartition(".")[0]
     if database:
         ensure_database(spark, database)
+    location = full_path(spark, location)
     if provider in _FILE_FORMATS:
         properties = {**properties, _LOAD_ROOT: make_folder(spark, location), _LOAD_FORMAT: provider}
     settings = ", ".join(f"{_sql_text(key)} = {_sql_text(value)}" for key, value in properties.items())

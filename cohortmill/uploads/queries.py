@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmill.assessments import DEFAULT_SEGMENT
-from cohortmill.operators.sizing import spread
 from cohortmill.plans.sandbox import Sandbox, aborts_logged
 from cohortmill.sources.datasets import read_dataset, read_degrees
 from cohortmill.uploads import screening
@@ -28,7 +27,7 @@ def upload_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads with which a site added, dropped or reordered columns."""
-    return screening.header_changes(read_dataset(spark, data_dir, "csv_uploads"))
+    return screening.header_changes(_uploads(spark, data_dir))
 
 
 def curate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +40,4 @@ def curate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_dataset(spark, data_dir, "csv_uploads"), "upload_id")
+    return read_dataset(spark, data_dir, "csv_uploads")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.columns import evaluated_once
 from cohortmill.functions.csv_text import non_empty_text, plain_decimal, split_fields, text_lines, whole_number
+from cohortmill.functions.predicates import is_true
 from cohortmill.operators.changes import newest
+from cohortmill.operators.sizing import has_small_input, shuffle_partitions, spread
 
 # The columns of an upload, each with the rule by which its text is read.
 UPLOAD_COLUMNS = {
@@ -23,6 +25,9 @@ UPLOAD_COLUMNS = {
 }
 UPLOAD_VERSION = ("uploaded_at", "upload_id")
 
+LONG_FILE_BYTES = 2**20
+PIECE_LINES = 5000
+
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
     """The newest version of each file. The choice is made without reading or shuffling the texts."""
@@ -37,22 +42,40 @@ def upload_lines(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> Da
     quoting is broken or it has another number of fields than the header. ``places`` holds the position of each
     known column in the header, which is looked up once per file.
     """
-    places = F.struct(*((F.array_position("header", name).cast("int") - 1).alias(name) for name in UPLOAD_COLUMNS))
     carried = [*keep, "header", "places"]
+    line_no = F.col("piece_no") * PIECE_LINES + F.coalesce("line_in_piece", F.lit(0))
     return (
-        uploads.select(*keep, text_lines("csv_text").alias("lines"))
-        .withColumn("header", split_fields(F.get("lines", 0)))
-        .withColumn("places", places)
-        .select(*carried, F.posexplode_outer("lines").alias("line_no", "line"))
-        .select(*carried, "line_no", evaluated_once(split_fields("line")).alias("fields"))
-        .select(
-            *carried,
-            F.coalesce("line_no", F.lit(0)).alias("line_no"),
-            F.when(F.array_size("fields") == F.array_size("header"), F.col("fields")).alias("fields"),
-        )
+        _dealt_pieces(uploads, keep)
+        .select(*carried, "piece_no", F.posexplode_outer("piece").alias("line_in_piece", "line"))
+        .select(*carried, line_no.alias("line_no"), evaluated_once(split_fields("line")).alias("fields"))
+        .withColumn("fields", F.when(F.array_size("fields") == F.array_size("header"), F.col("fields")))
     )
 
 
+def _dealt_pieces(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The files in pieces of ``PIECE_LINES`` lines, each with its header, spread so that no task parses a huge file.
+
+    Among many files only the long ones are moved; the rest are parsed where they were read.
+    """
+    places = F.struct(*((F.array_position("header", name).cast("int") - 1).alias(name) for name in UPLOAD_COLUMNS))
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size("lines"), F.lit(1)), F.lit(PIECE_LINES))
+    slices = F.transform(starts, lambda start: F.slice("lines", start, PIECE_LINES))
+
+    def pieces(files: DataFrame) -> DataFrame:
+        return (
+            files.select(*keep, text_lines("csv_text").alias("lines"))
+            .withColumn("header", split_fields(F.get("lines", 0)))
+            .withColumn("places", places)
+            .select(*keep, "header", "places", F.posexplode_outer(slices).alias("piece_no", "piece"))
+        )
+
+    if has_small_input(uploads):
+        return spread(pieces(uploads), *keep, "piece_no")
+    is_long = is_true(F.octet_length("csv_text") > LONG_FILE_BYTES)
+    moved = pieces(uploads.where(is_long)).repartition(shuffle_partitions(uploads.sparkSession), *keep, "piece_no")
+    return pieces(uploads.where(~is_long)).unionByName(moved)
+
+
 def has_column(name: str) -> Column:
     """For a row of ``upload_lines``, whether its file has the column."""
     return F.coalesce(F.col("places")[name], F.lit(-1)) >= 0

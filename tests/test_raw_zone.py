@@ -1,14 +1,17 @@
 """Curating real files of differing layouts. The broken lines are made up for the test."""
 
+from pyspark.sql import functions as F
+
 from cohortmill.assessments import DEFAULT_SEGMENT
 from cohortmill.sources.snapshots import read_snapshot
 from cohortmill.uploads.raw_zone import curate_raw_zone, uploads_in_folder
+from cohortmill.uploads.reader import LONG_FILE_BYTES, read_uploads
 from tests import made_up
 from tests.comparing import assert_same_rows
 
 FILES = {
     "north": "gender,age,country,education_level,raw_score\nf,40,US,7,400\nf,40,US\n",
-    "south": '﻿raw_score,device,"country",education_level,age,gender\r\n500,"a, b",US,7.0,50,f\r\n',
+    "south": '\ufeffraw_score,device,"country",education_level,age,gender\r\n500,"a, b",US,7.0,50,f\r\n',
 }
 
 
@@ -26,3 +29,12 @@ def test_each_file_is_read_by_its_own_header_and_broken_lines_are_set_aside(spar
     assert_same_rows(curated.select("site", "age", "raw_score").collect(), expected)
     malformed = read_snapshot(spark, malformed_root, "2026-03-01").join(uploads, "upload_id")
     assert malformed.select("site", "line_no").collect() == [("north", 2)]
+
+
+def test_a_long_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(spark, either_size):
+    count = LONG_FILE_BYTES // 20
+    texts = ["result_id\n" + "\n".join(f"{number:020d}" for number in range(1, size + 1)) for size in (count, 2)]
+    uploads = made_up.frame(spark, "csv_uploads", [{"upload_id": n, "csv_text": text} for n, text in enumerate(texts)])
+    lines = read_uploads(uploads).withColumn("task", F.spark_partition_id())
+    per_task = [row["count"] for row in lines.where("result_id = line_no").groupBy("task").count().collect()]
+    assert sum(per_task) == count + 2 and max(per_task) < count / 2

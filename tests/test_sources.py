@@ -1,5 +1,6 @@
 """Files, snapshots and tables: round trips, and what a failed or refused write leaves behind."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -129,6 +130,12 @@ def test_table_takes_any_types_names_and_location(spark, sandbox, provider):
     assert properties.items() <= dict(tables.table_properties(spark, sandbox.table).collect()).items()
 
 
+def test_table_location_may_be_relative(spark, sandbox, tmp_path):
+    tables.ensure_table(spark, sandbox.table, spark.range(1).schema, os.path.relpath(tmp_path))
+    tables.refresh_table(spark.range(2), sandbox.table)
+    assert ids(tables.read_table(spark, sandbox.table)) == [0, 1]
+
+
 def test_table_made_elsewhere_is_overwritten_in_place_by_name(spark, sandbox):
     spark.sql(f"CREATE TABLE {sandbox.table} USING parquet AS SELECT 1 AS a, 2 AS b")
     tables.refresh_table(report_rows(spark, [(5, 4, 3)], "c int, b int, a int"), sandbox.table, True, expected_rows=1)
