@@ -1,5 +1,6 @@
 """Data-quality checks. However many there are, they are measured together in one aggregation."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from cohortmill.errors import DataQualityError, EmptySegmentError
 from cohortmill.functions.columns import as_column
 from cohortmill.functions.predicates import above, as_number, is_missing, is_true
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Check:
@@ -66,6 +69,7 @@ def enforce(rows: DataFrame, checks: Sequence[Check]) -> int:
     row_count, *measured = _measure(rows, [non_empty(), *checks]).first()
     for check, observed in zip(checks, measured):
         if observed is not None and check.accepts(observed):
+            logger.info("check %s on %s passed, observing %s", check.name, check.column or "the rows", observed)
             continue
         if check.column is None:
             raise EmptySegmentError(f"check {check.name} failed: 0 rows")

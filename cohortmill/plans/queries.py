@@ -13,7 +13,6 @@ from cohortmill.operators.segments import select_segment, select_segments
 from cohortmill.operators.sizing import even_files
 from cohortmill.plans import daily
 from cohortmill.plans.curate import curate
-from cohortmill.plans.fan_out import curate_segments
 from cohortmill.plans.request_log import resolve_requests, snapshot_folders
 from cohortmill.plans.requests import resolve_request
 from cohortmill.plans.sandbox import Sandbox, aborts_logged
@@ -158,13 +157,6 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def multi_segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate every saved segment into a snapshot of its own, and report what became of each."""
-    results, degrees = read_results(spark, data_dir), read_degrees(spark, data_dir)
-    saved = read_dataset(spark, data_dir, "saved_segments")
-    return curate_segments(results, degrees, saved, Sandbox(spark).root, RUN_DATE)
-
-
 def request_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of every logged run, for a deployment whose bucket is 'data-bucket'."""
     return resolve_requests(read_dataset(spark, data_dir, "run_requests"), bucket="data-bucket")

@@ -1,6 +1,6 @@
 """What the queries of this package return, stated in DuckDB SQL for the tests to compare with."""
 
-from cohortmill.operators.sql import EDUCATION_CODE, GENDER_LABEL, SUMMARY_FIGURES, curated, in_segment, number
+from cohortmill.operators.sql import SUMMARY_FIGURES, curated, in_segment, number
 
 
 def parameter(key: str, default: str) -> str:
@@ -125,17 +125,6 @@ FROM (
 )
 """
 
-MULTI_SEGMENT_SNAPSHOTS = f"""
-WITH stored AS (
-    SELECT segment_id, count(*) AS stored_rows, min({GENDER_LABEL}) AS gender_label
-    FROM ({TAGGED_RESULTS}) LEFT JOIN degree_codes d(code, description) ON code = {EDUCATION_CODE}
-    GROUP BY segment_id
-)
-SELECT segment_id, CASE WHEN NOT valid THEN 'invalid' WHEN stored_rows > 0 THEN 'written' ELSE 'empty' END AS status,
-       coalesce(stored_rows, 0) AS row_count, gender_label
-FROM ({with_filters("saved_segments")}) LEFT JOIN stored USING (segment_id)
-"""
-
 REQUEST_RESOLUTION = f"""
 SELECT run_id, body IS NOT NULL AS readable, if(body IS NOT NULL, 'data-bucket', NULL) AS raw_bucket,
        {parameter("rawKey", "'raw/battery14_df.csv'")} AS raw_key,

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmill.assessments import DEFAULT_SEGMENT, KEY_COLUMNS
 from cohortmill.operators.segments import select_segment
 from cohortmill.operators.sizing import materialize
+from cohortmill.plans.sandbox import Sandbox
 from cohortmill.segments import audience, membership, what_if
-from cohortmill.sources.datasets import read_dataset, read_results
+from cohortmill.segments.fan_out import curate_segments
+from cohortmill.sources.datasets import read_dataset, read_degrees, read_results
 
 # The lower bounds that teams usually choose between.
 BOUND_GRID = {
@@ -21,6 +23,13 @@ def multi_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tagged(spark, data_dir).select("segment_id", "result_id", "user_id", "subtest_id", *KEY_COLUMNS)
 
 
+def multi_segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate every saved segment into a snapshot of its own, and report what became of each."""
+    results, degrees = read_results(spark, data_dir), read_degrees(spark, data_dir)
+    saved = read_dataset(spark, data_dir, "saved_segments")
+    return curate_segments(results, degrees, saved, Sandbox(spark).root, "2026-01-15")
+
+
 def segment_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gender, country, least age and least score of every saved segment that has rows."""
     return membership.spot_check(_tagged(spark, data_dir))

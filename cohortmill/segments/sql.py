@@ -1,6 +1,6 @@
 """What the queries of this package return, stated in DuckDB SQL for the tests to compare with."""
 
-from cohortmill.operators.sql import in_segment, number
+from cohortmill.operators.sql import EDUCATION_CODE, GENDER_LABEL, in_segment, number
 from cohortmill.plans.sql import MATCHES_FILTERS, TAGGED_RESULTS, with_filters
 
 MULTI_SEGMENT = f"""
@@ -8,6 +8,17 @@ SELECT segment_id, result_id, user_id, subtest_id, gender, age, country, educati
 FROM ({TAGGED_RESULTS})
 """
 
+MULTI_SEGMENT_SNAPSHOTS = f"""
+WITH stored AS (
+    SELECT segment_id, count(*) AS stored_rows, min({GENDER_LABEL}) AS gender_label
+    FROM ({TAGGED_RESULTS}) LEFT JOIN degree_codes d(code, description) ON code = {EDUCATION_CODE}
+    GROUP BY segment_id
+)
+SELECT segment_id, CASE WHEN NOT valid THEN 'invalid' WHEN stored_rows > 0 THEN 'written' ELSE 'empty' END AS status,
+       coalesce(stored_rows, 0) AS row_count, gender_label
+FROM ({with_filters("saved_segments")}) LEFT JOIN stored USING (segment_id)
+"""
+
 SEGMENT_SPOT_CHECK = f"""
 SELECT segment_id, gender, country, min(age) AS min_age, min(raw_score) AS min_score
 FROM ({TAGGED_RESULTS}) GROUP BY ALL

@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per gender, country and month are a few thousand; beyond this many, a task sorts its rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A task that writes to only a few folders need not sort its rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

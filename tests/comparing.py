@@ -13,6 +13,16 @@ from cohortmill.sources.datasets import SCHEMAS
 # Makes every size check fail, so that tiny inputs take the paths meant for huge ones.
 NOTHING_IS_SMALL = {SMALL_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+_SQL_TYPES = {
+    "bigint": "BIGINT",
+    "boolean": "BOOLEAN",
+    "date": "DATE",
+    "double": "DOUBLE",
+    "int": "INTEGER",
+    "string": "VARCHAR",
+    "timestamp_ntz": "TIMESTAMP",
+}
+
 
 def connect(data_dir: str):
     """A DuckDB connection, inside this process, with a view for each dataset of a folder."""
@@ -28,6 +38,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         assert result.columns == list(expected.columns)
+        for (name, kind), sql_type in zip(result.dtypes, map(str, expected.types)):
+            assert _SQL_TYPES.get(kind, sql_type) == sql_type, f"{name} is {kind}, expected {sql_type}"
         assert_same_rows(result.collect(), expected.fetchall())
 
 

@@ -34,6 +34,11 @@ def awkward_dir(tmp_path_factory):
     return write_datasets(tmp_path_factory.mktemp("awkward"), awkward_datasets())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_datasets(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     with session_settings(spark, NOTHING_IS_SMALL):

@@ -17,11 +17,11 @@ from cohortmill.errors import (
     ReconciliationError,
 )
 from cohortmill.plans import daily
-from cohortmill.plans.fan_out import curate_segments, segment_root
 from cohortmill.plans.publish import publish, publish_rows
 from cohortmill.plans.request_log import column_of, resolve_requests
 from cohortmill.plans.requests import REQUEST_DEFAULTS, Deployment, request_parameters, resolve_request
 from cohortmill.plans.sandbox import Sandbox
+from cohortmill.segments.fan_out import curate_segments, segment_root
 from cohortmill.sources.datasets import read_dataset
 from cohortmill.sources.snapshots import read_snapshot
 from cohortmill.sources.tables import has_table, read_table

@@ -26,6 +26,7 @@ QUERIES = {name: query for name, query in named_queries().items() if name not in
 SETTINGS = {
     "small_dir": {},
     "awkward_dir": {**NOTHING_IS_SMALL, "spark.sql.session.timeZone": "Asia/Kathmandu"},
+    "empty_dir": {},
 }
 
 
