@@ -13,8 +13,9 @@ from cohortmill.functions.dates import day_start, parse_run_date
 from cohortmill.functions.predicates import is_true
 from cohortmill.operators.changes import ChangeFeed, newest
 from cohortmill.operators.checks import enforce
+from cohortmill.operators.joins import join_side
 from cohortmill.operators.segments import Segment, select_segment
-from cohortmill.operators.sizing import broadcast_if_small, materialize
+from cohortmill.operators.sizing import materialize
 from cohortmill.sources.tables import read_table, refresh_table
 
 
@@ -55,8 +56,7 @@ def segment_as_known(
 
     first_changes = materialize(changes.groupBy("result_id").agg(F.min("received_at").alias("_changed_from")))
     unchanged = (
-        select_segment(results, segment)
-        .join(broadcast_if_small(first_changes), "result_id", "left")
+        join_side(select_segment(results, segment), first_changes, ["result_id"], "left")
         .select(each_date, "*")
         .where(received & ~is_true(F.col("_changed_from") < day_start("run_date")))
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmill.operators.sizing import broadcast_if_small, gather, materialize, pin
+from cohortmill.operators.joins import join_side
+from cohortmill.operators.sizing import gather, materialize, pin
 from cohortmill.scores.sittings import sitting_scores
 
 
@@ -26,7 +27,7 @@ def fit_abilities(results: DataFrame, iterations: int = 10) -> DataFrame:
     levels = _fit_levels(gather(materialize(pooled)), iterations)
 
     abilities = (
-        scores.join(broadcast_if_small(levels.drop("scores")), "subtest_id")
+        join_side(scores, levels.drop("scores"), ["subtest_id"])
         .groupBy("sitting_id")
         .agg(F.count("*").alias("scores"), F.avg(F.expr("log_score - level")).alias("ability"))
     )
@@ -42,6 +43,6 @@ def _fit_levels(pools: DataFrame, iterations: int) -> DataFrame:
 
     levels = pin(pools.withColumn("ability", F.lit(0.0)).groupBy("subtest_id").agg(*figures))
     for _ in range(iterations - 1):
-        rated = pools.join(broadcast_if_small(levels), "subtest_id").withColumn("ability", ability)
+        rated = join_side(pools, levels, ["subtest_id"]).withColumn("ability", ability)
         levels = pin(rated.groupBy("subtest_id").agg(*figures))
     return levels

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cohortmill.assessments import SCORE_RANGE, has_real_age, has_real_score
 from cohortmill.functions.predicates import above
 from cohortmill.operators.changes import newest
-from cohortmill.operators.sizing import broadcast_if_small, materialize, pin
+from cohortmill.operators.joins import join_side
+from cohortmill.operators.sizing import materialize, pin
 
 # The exclusive lower bounds that are tried. Each is also tried as an inclusive upper bound.
 AGE_BOUNDS = (17, 25, 30, 35, 40, 45, 50, 60, 70)
@@ -80,8 +81,7 @@ def _respondent_cells(results: DataFrame) -> DataFrame:
     scales = scored.groupBy("subtest_id").agg(F.avg("raw_score").alias("mean"), F.stddev_pop("raw_score").alias("sd"))
     steps = {"age_step": _step("age", AGE_BOUNDS), "education_step": _step("education_level", EDUCATION_BOUNDS)}
     return (
-        scored.where(has_real_age())
-        .join(broadcast_if_small(pin(scales.where("sd > 0"))), "subtest_id")
+        join_side(scored.where(has_real_age()), pin(scales.where("sd > 0")), ["subtest_id"])
         .withColumns(steps)
         .groupBy(*_POPULATION, *steps, "user_id")
         .agg(F.expr("avg((raw_score - mean) / sd) AS level"))

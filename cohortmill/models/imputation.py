@@ -11,7 +11,8 @@ from cohortmill.assessments import SCHOOLING_CODES, has_real_score
 from cohortmill.functions.codes import int_code
 from cohortmill.functions.dates import day_start
 from cohortmill.functions.predicates import as_number, is_missing, is_true
-from cohortmill.operators.sizing import broadcast_if_small, pin
+from cohortmill.operators.joins import join_side
+from cohortmill.operators.sizing import pin
 
 # How many rows of the overall mix are added to every value of a feature. Age is trusted almost as counted.
 # The weaker features are damped, because a respondent's many results are far from independent evidence.
@@ -44,8 +45,9 @@ class EducationModel:
         rows = results.withColumns({f"_for_{code}": F.lit(math.log(share)) for code, share in self.shares.items()})
         weighed = {f"_for_{code}": F.expr(f"_for_{code} + coalesce(odds_{code}, 0)") for code in self.shares}
         for feature, value in _features().items():
-            table = broadcast_if_small(self.evidence.where(F.col("feature") == feature))
-            rows = rows.join(table, value == F.col("value"), "left").withColumns(weighed).drop(*table.columns)
+            table = self.evidence.where(F.col("feature") == feature)
+            rows = join_side(rows.withColumn("value", value), table, ["value"], "left")
+            rows = rows.withColumns(weighed).drop(*table.columns)
         rows = rows.withColumn("_best", F.greatest(*weighed))
         predicted = F.coalesce(*(F.when(F.expr(f"_for_{code} = _best"), code) for code in self.shares))
         return rows.select(*results.columns, predicted.alias("predicted_code"))

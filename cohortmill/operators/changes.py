@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.operators.sizing import broadcast_if_small
+from cohortmill.operators.joins import join_side
 
 
 def newest(rows: DataFrame, by: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -37,7 +37,7 @@ class ChangeFeed:
 
     def untouched(self, rows: DataFrame, latest: DataFrame) -> DataFrame:
         """The rows that no change concerns, with their repeats and null keys."""
-        return rows.join(broadcast_if_small(latest.select(self.key)), self.key, "left_anti").select(*rows.columns)
+        return join_side(rows, latest.select(self.key), [self.key], "left_anti")
 
     def new_rows(self, latest: DataFrame, columns: Sequence[str]) -> DataFrame:
         return latest.where(self.keeps_row()).select(*columns)

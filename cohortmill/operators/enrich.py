@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.codes import int_code
 from cohortmill.functions.columns import as_column
+from cohortmill.operators.joins import join_side
 from cohortmill.operators.ordered import count_smaller, max_before, ordered
-from cohortmill.operators.sizing import broadcast_if_small, is_small, materialize
+from cohortmill.operators.sizing import is_small, materialize
 
 
 def reshape(
@@ -26,10 +27,9 @@ def enrich(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str | None
 
     ``key`` itself stays as it is. A row appears once per matching lookup row, or once with nulls if none matches.
     """
-    entries = lookup.withColumnRenamed(lookup_key or key, "_code")
     # Compared as doubles, a fractional or unreadable lookup key matches nothing.
-    same_code = int_code(key).cast("double") == F.col("_code").try_cast("double")
-    return rows.join(broadcast_if_small(entries), same_code, "left").drop("_code")
+    entries = lookup.withColumn("_code", as_column(lookup_key or key).try_cast("double")).drop(lookup_key or key)
+    return join_side(rows.withColumn("_code", int_code(key).cast("double")), entries, ["_code"], "left").drop("_code")
 
 
 def lookup_coverage(
@@ -93,4 +93,4 @@ def _merge_with_history(keyed: DataFrame, history: DataFrame) -> DataFrame:
     merged = history.withColumn("_asked", F.lit(False)).unionByName(moments, allowMissingColumns=True)
     scanned = ordered(merged, ["_code"], ["_at", "_asked"]).scan(_in_force=max_before("_revision")).rows
     answers = scanned.where("_asked").select("_code", "_at", F.col("_in_force").alias("_revision"))
-    return keyed.join(broadcast_if_small(materialize(answers)), ["_code", "_at"], "left")
+    return join_side(keyed, materialize(answers), ["_code", "_at"], "left")

@@ -14,8 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cohortmill.functions.columns import ColumnOrName, as_column, quote_name
-from cohortmill.operators.sizing import has_small_input, join_groups, materialize, pin, shuffle_partitions
+from cohortmill.functions.columns import ColumnOrName, all_of, as_column, quote_name
+from cohortmill.operators.sizing import has_small_input, materialize, pin, shuffle_partitions
 
 BLOCKS_PER_PARTITION = 4
 SAMPLES_PER_BLOCK = 32
@@ -119,8 +119,7 @@ class OrderedGroups:
         rows, partition = self.blocked, self.by
         carried = dict.fromkeys(scans, F.lit(None))
         if self.has_blocks:
-            # One row per block of a cut group: bounded by the number of shuffle partitions, not by the data.
-            rows = join_groups(rows, F.broadcast(self._carry(scans)), (*self.by, _BLOCK), "left")
+            rows = _attach(rows, self._carry(scans), (*self.by, _BLOCK))
             carried = {name: F.col(f"_carried_{name}") for name in scans}
             # With the flag among the keys, the summaries for a later scan read only the groups that were cut.
             partition = (*self.by, _BLOCK, _SPLIT)
@@ -152,13 +151,21 @@ def ordered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Ordered
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if not most_cuts:
         return OrderedGroups(rows, by, order, has_blocks=False)
-    # About BLOCKS_PER_PARTITION cuts per shuffle partition in all, whatever the number of rows.
-    marked = join_groups(rows, F.broadcast(cuts), by, "left")
-    marked = marked.withColumns({_SPLIT: F.col("_cuts").isNotNull(), "_sort_key": F.struct(*order)})
+    marked = _attach(rows, cuts, by).withColumns({_SPLIT: F.col("_cuts").isNotNull(), "_sort_key": F.struct(*order)})
     blocked = count_smaller(marked, _BLOCK, "_cuts", "_sort_key", most_cuts).drop("_cuts", "_sort_key")
     return OrderedGroups(blocked, by, order, has_blocks=True)
 
 
+def _attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Broadcast facts about cuts or blocks to their rows. A null key is a group like any other.
+
+    There are about ``BLOCKS_PER_PARTITION`` of either per shuffle partition, whatever the number of rows.
+    """
+    twins = {key: f"_group_{key}" for key in keys}
+    same_group = all_of(as_column(key).eqNullSafe(as_column(twin)) for key, twin in twins.items())
+    return rows.join(F.broadcast(facts.withColumnsRenamed(twins)), same_group, "left").drop(*twins.values())
+
+
 def _cut_points(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each group larger than a block, the sort keys at which to cut it, as ``_cuts``."""
     blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)

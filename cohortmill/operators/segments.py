@@ -49,8 +49,8 @@ class Segment:
         """What the segment asks of a column; None if it asks nothing."""
         return next((criterion.value for criterion in self.criteria if criterion.column == column), None)
 
-    def without(self, column: str) -> "Segment":
-        return Segment(tuple(criterion for criterion in self.criteria if criterion.column != column))
+    def without(self, *columns: str) -> "Segment":
+        return Segment(tuple(criterion for criterion in self.criteria if criterion.column not in columns))
 
     def matches(self) -> Column:
         return all_of(criterion.holds() for criterion in self.criteria)

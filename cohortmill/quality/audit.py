@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.operators.joins import bucket_sizes, join_side
 from cohortmill.operators.ordered import ordered, position
-from cohortmill.operators.sizing import broadcast_if_small, join_groups, pin
+from cohortmill.operators.sizing import pin
 
 BUCKETS_PER_HEAVY_KEY = 16
 
@@ -17,12 +18,11 @@ def heavy_keys(rows: DataFrame, key: str, one_in: int = 1000) -> DataFrame:
     Counting every key would shuffle them all. A first pass counts a fixed number of hash buckets instead. A heavy
     key makes its bucket heavy, so the second pass counts only the keys of heavy buckets. The result is exact.
     """
-    keyed = rows.select(key).dropna().withColumn("bucket", F.pmod(F.xxhash64(key), BUCKETS_PER_HEAVY_KEY * one_in))
-    buckets = keyed.groupBy("bucket").count().toArrow().to_pydict()
-    total = sum(buckets["count"])
-    heavy = [bucket for bucket, size in zip(buckets["bucket"], buckets["count"]) if size * one_in >= total]
+    keyed, bucket = rows.select(key).dropna(), F.pmod(F.xxhash64(key), BUCKETS_PER_HEAVY_KEY * one_in)
+    sizes = bucket_sizes(keyed, bucket)
+    total = sum(sizes.values())
     return (
-        keyed.where(F.col("bucket").isin(heavy))
+        keyed.where(bucket.isin([number for number, size in sizes.items() if size * one_in >= total]))
         .groupBy(key)
         .agg(F.count("*").alias("key_rows"), F.lit(total).cast("long").alias("total_rows"))
         .where(F.col("key_rows") * one_in >= total)
@@ -44,6 +44,9 @@ def stratified_sample(rows: DataFrame, by: Sequence[str], member: str, one_in: i
         .agg(F.count("*").alias("stratum_size"), F.count_if(promising).alias("promising"))
         .withColumn("quota", F.ceil(F.col("stratum_size") / one_in))
     )
-    candidates = join_groups(members, broadcast_if_small(strata), by).where(promising | F.expr("promising < quota"))
+    # Nulls inside a struct are equal to each other.
+    stratum = F.struct(*by).alias("_stratum")
+    sized = join_side(members.select("*", stratum), strata.select("*", stratum).drop(*by), ["_stratum"])
+    candidates = sized.where(promising | F.expr("promising < quota")).drop("_stratum")
     ranked = ordered(candidates.distinct(), by, ["ticket", member]).scan(place=position()).rows
     return ranked.where("place <= quota").select(*by, member, "stratum_size", F.expr("stratum_size / quota AS weight"))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.functions.predicates import is_finite
-from cohortmill.operators.sizing import broadcast_if_small, gather, materialize, pin
+from cohortmill.operators.joins import join_side
+from cohortmill.operators.sizing import gather, materialize, pin
 from cohortmill.operators.summaries import union_all
 
 # A value exactly on the limit stays, even if rounding puts it a hair outside.
@@ -28,13 +29,13 @@ def clip_outliers(rows: DataFrame, group: str, value: str, sigmas: float = 3) ->
         history.append(limits.select(group, F.struct(F.lit(number).alias("number"), "low", "high").alias("step")))
         if limits.isEmpty():
             break
-        kept = counts.join(broadcast_if_small(limits), group).where("value BETWEEN low AND high")
+        kept = join_side(counts, limits, [group], "left_semi", where=F.expr("value BETWEEN low AND high"))
 
     def outside(step: Column) -> Column:
         return ~F.col(value).between(step["low"], step["high"])
 
     steps = pin(gather(union_all(history)).groupBy(group).agg(F.sort_array(F.collect_list("step")).alias("_steps")))
-    removed = usable.join(broadcast_if_small(steps), group).where(outside(F.element_at("_steps", -1)))
+    removed = join_side(usable, steps, [group]).where(outside(F.element_at("_steps", -1)))
     return removed.select(*rows.columns, F.filter("_steps", outside)[0]["number"].alias("round_no"))
 
 
@@ -49,7 +50,7 @@ def _narrower_limits(kept: DataFrame, group: str, sigmas: float) -> DataFrame:
     # one absurd entry swamp the precision, or overflow.
     deviation = F.expr("sqrt(sum(power((value - mean) / (largest - smallest), 2) * copies) / sum(copies))")
     return (
-        kept.join(broadcast_if_small(pin(centres.where("smallest < largest"))), group)
+        join_side(kept, pin(centres.where("smallest < largest")), [group])
         .groupBy(*centres.columns)
         .agg((deviation * F.expr("largest - smallest") * (sigmas * _LEEWAY)).alias("reach"))
         .where(is_finite("reach") & F.expr("smallest < mean - reach OR largest > mean + reach"))

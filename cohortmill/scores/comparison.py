@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cohortmill.assessments import has_real_score
 from cohortmill.functions.predicates import is_true
+from cohortmill.operators.joins import join_side
 from cohortmill.operators.ordered import ordered, sum_before
 from cohortmill.operators.segments import Segment
-from cohortmill.operators.sizing import broadcast_if_small, materialize, pin
+from cohortmill.operators.sizing import materialize, pin
 
 
 def compare_with_rest(results: DataFrame, segment: Segment) -> DataFrame:
@@ -72,7 +73,7 @@ def monthly_drift(results: DataFrame, bound: float) -> DataFrame:
     # the two distribution functions.
     share, month_no = copies / F.col("row_count"), F.col("month_no")
     steps = (
-        counts.join(broadcast_if_small(months), month)
+        join_side(counts, months, month)
         .select("subtest_id", score, F.stack(F.lit(2), month_no, share, month_no + 1, -share).alias("month_no", "step"))
         .groupBy("subtest_id", "month_no", score)
         .agg(F.sum("step").alias("step"))

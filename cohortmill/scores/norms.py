@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.assessments import age_band, has_real_age, has_real_score
+from cohortmill.operators.joins import join_side
 from cohortmill.operators.quantiles import distribution, percentile_of
-from cohortmill.operators.sizing import broadcast_if_small, materialize
+from cohortmill.operators.sizing import materialize
 
 # Estimated cut-offs are off by at most one in this many of a group's rows.
 CUT_OFF_ACCURACY = 1000
@@ -43,7 +44,7 @@ def percentile_ranks(results: DataFrame) -> DataFrame:
     banded = _banded(results).select("result_id", *group, "raw_score")
     rank = F.expr("100 * (below + copies / 2) / group_size").alias("percentile_rank")
     ranks = materialize(distribution(banded, group, "raw_score").select(*group, "raw_score", rank))
-    return banded.join(broadcast_if_small(ranks), [*group, "raw_score"]).select(*banded.columns, "percentile_rank")
+    return join_side(banded, ranks, [*group, "raw_score"])
 
 
 def score_cut_offs(results: DataFrame, by: Sequence[str], levels: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cohortmill.assessments import has_real_score
 from cohortmill.functions.dates import seconds_between
+from cohortmill.operators.joins import join_side
 from cohortmill.operators.ordered import max_before, ordered, position, previous
-from cohortmill.operators.sizing import broadcast_if_small, materialize, pin
+from cohortmill.operators.sizing import materialize, pin
 
 PIVOTED_SUBTESTS = 32
 SECONDS_PER_DAY = 86_400
@@ -46,9 +47,9 @@ def composite_index(results: DataFrame) -> DataFrame:
     """One index per sitting: 100 plus 15 times the mean standard score of the subtests that it took."""
     sittings = materialize(sitting_scores(results))
     standard_score = F.coalesce(F.try_divide(F.expr("score - mean"), "sd"), F.lit(0.0))
+    scores = sittings.select("sitting_id", "user_id", F.inline("scores"))
     return (
-        sittings.select("sitting_id", "user_id", F.inline("scores"))
-        .join(broadcast_if_small(pin(subtest_scales(sittings))), "subtest_id")
+        join_side(scores, pin(subtest_scales(sittings)), ["subtest_id"])
         .groupBy("sitting_id", "user_id")
         .agg(F.count("*").cast("int").alias("subtests"), (100 + 15 * F.avg(standard_score)).alias("composite"))
     )

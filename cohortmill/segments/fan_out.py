@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortmill.assessments import describe
 from cohortmill.functions.dates import PARTITION_KEYS, parse_run_date
 from cohortmill.operators.checks import quality_report
-from cohortmill.operators.sizing import broadcast_if_small, even_files, pin
+from cohortmill.operators.sizing import even_files, pin
 from cohortmill.plans.request_log import FILTER_COLUMNS, requested_segment, with_filters
 from cohortmill.segments.membership import tag_segments
 from cohortmill.sources.snapshots import write_snapshots
@@ -30,11 +30,11 @@ def curate_segments(
     """
     day = parse_run_date(run_date)
     requests = pin(with_filters(saved.select("segment_id", "payload")))
-    tagged = tag_segments(results, requests.where("valid").drop("valid"))
+    segments = requests.where("valid").drop("valid")
     # Together the segments can outnumber the results, so a second scan of five columns is cheaper than a cache.
-    report = quality_report(tagged, requested_segment().gate(), by=["segment_id", *FILTER_COLUMNS])
+    report = quality_report(tag_segments(results, segments), requested_segment().gate(), by=segments.columns)
     verdicts = pin(report.groupBy("segment_id").agg(F.bool_and("passed").alias("passed")))
-    accepted = tagged.join(broadcast_if_small(verdicts.where("passed")), "segment_id", "left_semi")
+    accepted = tag_segments(results, segments.join(verdicts.where("NOT passed"), "segment_id", "left_anti"))
     curated = even_files(describe(accepted.drop(*FILTER_COLUMNS), degrees), "segment_id")
     write_snapshots(curated.withColumn("run_date", F.lit(day)), root, "run_date", outer=["segment_id"])
 

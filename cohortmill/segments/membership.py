@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortmill.operators.sizing import broadcast_if_small, pin
+from cohortmill.operators.joins import join_side
+from cohortmill.operators.sizing import pin
 from cohortmill.operators.summaries import summarize
 from cohortmill.plans.request_log import requested_segment, with_filters
 
@@ -18,7 +19,9 @@ def tag_segments(results: DataFrame, segments: DataFrame) -> DataFrame:
 
     One hash join on gender and country serves all segments; the bounds are its residual condition.
     """
-    return results.join(broadcast_if_small(segments), requested_segment().matches())
+    keyed = segments.withColumns({"gender": F.col("filter_gender"), "country": F.col("filter_country")})
+    bounds = requested_segment().without("gender", "country")
+    return join_side(results, keyed, ["gender", "country"], where=bounds.matches())
 
 
 def spot_check(tagged: DataFrame) -> DataFrame:

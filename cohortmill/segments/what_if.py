@@ -12,8 +12,9 @@ from cohortmill.assessments import KEY_COLUMNS
 from cohortmill.functions.columns import all_of, quote_name, sum_of
 from cohortmill.functions.predicates import above, is_missing, is_true
 from cohortmill.operators.dominance import count_above
+from cohortmill.operators.joins import join_side
 from cohortmill.operators.segments import Segment
-from cohortmill.operators.sizing import broadcast_if_small, materialize
+from cohortmill.operators.sizing import materialize
 from cohortmill.plans.request_log import FILTER_COLUMNS, with_filters
 
 _WORD_BITS = 63
@@ -50,7 +51,7 @@ def dry_run(results: DataFrame, requests: DataFrame) -> DataFrame:
     )
     sizes = count_above(results, filters, keys=["gender", "country"], values=["age", "education_level", "raw_score"])
     valid, matching = F.col("valid"), F.col("matching_rows")
-    return filters.join(broadcast_if_small(materialize(sizes)), KEY_COLUMNS, "left").select(
+    return join_side(filters, materialize(sizes), KEY_COLUMNS, "left").select(
         "run_id",
         F.when(~valid, "invalid").when(matching.isNull(), "empty").otherwise("ok").alias("status"),
         F.when(valid, F.coalesce(matching, F.lit(0))).alias("matching_rows"),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortmill.operators.sizing import broadcast_if_small, cached, pin
+from cohortmill.operators.joins import join_side
+from cohortmill.operators.sizing import cached, pin
 from cohortmill.streaming.merged import MergedTable
 from cohortmill.streaming.runtime import StreamRunner, write_batch
 from cohortmill.uploads.reader import UPLOAD_VERSION, current_uploads, read_uploads
@@ -32,9 +33,8 @@ def ingest_uploads(runner: StreamRunner, uploads: DataFrame, root: str, quaranti
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         rejections = pin(verdicts(batch).where(F.col("verdict") != PASSED).selectExpr("upload_id", "verdict AS reason"))
-        rejections = broadcast_if_small(rejections)
-        write_batch(batch.join(rejections, "upload_id"), quarantine_root, batch_id)
-        accepted = batch.join(rejections, "upload_id", "left_anti")
+        write_batch(join_side(batch, rejections, ["upload_id"]), quarantine_root, batch_id)
+        accepted = join_side(batch, rejections, ["upload_id"], "left_anti")
         with cached(read_uploads(accepted, keep=["object_key", *UPLOAD_VERSION]).select(columns)) as lines:
             line_table(root).merge(lines, batch_id)
 

@@ -1,31 +1,25 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohortmill.assessments import RESULT_CHANGES
-from cohortmill.operators.enrich import enrich
-from cohortmill.operators.sizing import materialize
+from cohortmill.operators.joins import join_side
 from cohortmill.registry import named_queries
 from cohortmill.session import session_settings
-from cohortmill.sources.datasets import read_changes, read_degrees
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain()
+def plan(spark, small_dir, capsys):
+    def explain(name: str) -> str:
+        named_queries()[name](spark, small_dir).explain()
         return capsys.readouterr().out
 
-    return explain
-
-
-@pytest.fixture
-def plan(spark, small_dir, plan_of):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        yield lambda name: plan_of(named_queries()[name](spark, small_dir))
+        yield explain
 
 
 def shuffles(plan: str) -> int:
@@ -64,18 +58,12 @@ def test_cube_does_not_shuffle_respondents_after_multiplying_them(plan):
     assert "hashpartitioning(user_id" not in after_multiplying and shuffles(after_multiplying) == 1
 
 
-def test_a_side_too_large_to_broadcast_is_joined_with_its_hot_key_split(spark, small_dir, plan_of, nothing_is_small):
-    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
-    rows = spark.range(90_000, numPartitions=8).select("id", key.alias("result_id"), key.alias("education_level"))
-    latest = materialize(RESULT_CHANGES.latest(read_changes(spark, small_dir)))
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-    }
-    with session_settings(spark, scaled_down):
-        described = enrich(rows, read_degrees(spark, small_dir), "education_level")
-        for joined in (described, RESULT_CHANGES.untouched(rows, latest)):
-            joined.toArrow()
-            text = plan_of(joined)
-            assert "skew=true" in text and "Broadcast" not in text
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_and_null_keys_are_dealt_out_when_a_side_is_too_large_to_broadcast(spark, nothing_is_small, how):
+    key = F.when(F.col("id") % 3 == 0, 10).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = spark.range(30_000, numPartitions=16).select(key.alias("key"))
+    side = spark.range(0, 30_000, 2).select(F.col("id").cast("int").alias("key"), F.lit("x").alias("label"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        joined = join_side(rows, side, ["key"], how).select("*", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], rows.join(side, "key", how).collect())
+    assert max(Counter(row[-1] for row in joined).values()) < 30_000 / 8
