@@ -1,16 +1,24 @@
-"""Round trips through snapshots and catalog tables, run in a sandbox on a folder of datasets."""
+"""Writing and reading back CSV files, snapshots and catalog tables, in a sandbox on a folder of datasets."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.assessments import DEFAULT_SEGMENT, assessment_segment
+from cohortmill.assessments import DEFAULT_SEGMENT, SUMMARY_QUERY, assessment_segment
 from cohortmill.operators.segments import select_segment
 from cohortmill.plans.sandbox import Sandbox
 from cohortmill.sources import tables
+from cohortmill.sources.csv_files import read_csv, write_csv
 from cohortmill.sources.datasets import RESULT_SCHEMA, read_results
 from cohortmill.sources.snapshots import read_snapshots, write_snapshot
 
 
+def csv_inferred_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all results as CSV files, read them without a declared schema, and ask the verification query."""
+    path = Sandbox(spark).path("results.csv")
+    options = write_csv(read_results(spark, data_dir), path)
+    return tables.query(spark, SUMMARY_QUERY, results=read_csv(spark, path, **options))
+
+
 def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the men's segment under two dates, replace the first with the women's, and read both dates."""
     root, results = Sandbox(spark).root, read_results(spark, data_dir)

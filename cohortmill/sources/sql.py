@@ -1,6 +1,10 @@
 """What the queries of this package return, stated in DuckDB SQL for the tests to compare with."""
 
-from cohortmill.operators.sql import in_segment
+from cohortmill.operators.sql import SUMMARY_FIGURES, in_segment
+
+CSV_INFERRED_SUMMARY = f"""
+SELECT nullif(gender, '') AS gender, nullif(country, '') AS country, {SUMMARY_FIGURES} FROM assessments GROUP BY 1, 2
+"""
 
 SNAPSHOT_WRITE = f"""
 WITH women AS (FROM assessments WHERE {in_segment()}), men AS (FROM assessments WHERE {in_segment("m")})

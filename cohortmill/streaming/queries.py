@@ -16,7 +16,7 @@ from cohortmill.streaming import alerts
 from cohortmill.streaming.replay import Replay
 from cohortmill.streaming.results import CorrectedResults, curate_continuously, drop_repeats, summarize_continuously
 from cohortmill.streaming.runtime import read_batches
-from cohortmill.streaming.uploads import ingest_uploads, line_table
+from cohortmill.streaming.uploads import UploadStore
 
 
 def curate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +55,10 @@ def segment_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the newest good version of every uploaded file."""
-    replay, sandbox = Replay(spark), Sandbox(spark)
+    replay, store = Replay(spark), UploadStore(Sandbox(spark).path("uploads"))
     uploads = replay.stream_unordered(data_dir, "csv_uploads", "uploaded_at")
-    replay.run(lambda runner: ingest_uploads(runner, uploads, sandbox.path("lines"), sandbox.path("quarantine")))
-    lines = line_table(sandbox.path("lines")).read(spark)
-    return lines.select("object_key", "line_no", "upload_id", "result_id", *KEY_COLUMNS)
+    replay.run(lambda runner: store.ingest(runner, uploads))
+    return store.lines(spark).select("object_key", "line_no", "upload_id", "result_id", *KEY_COLUMNS)
 
 
 def failure_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,41 +1,54 @@
 """Ingesting uploaded CSV files as they land."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from cohortmill.operators.joins import join_side
-from cohortmill.operators.sizing import cached, pin
+from cohortmill.operators.sizing import cached
+from cohortmill.sources.datasets import SCHEMAS
+from cohortmill.sources.storage import join_path
 from cohortmill.streaming.merged import MergedTable
-from cohortmill.streaming.runtime import StreamRunner, write_batch
-from cohortmill.uploads.reader import UPLOAD_VERSION, current_uploads, read_uploads
+from cohortmill.streaming.runtime import StreamRunner, read_batch, read_batches, write_batch
+from cohortmill.uploads.reader import LINE_SCHEMA, UPLOAD_VERSION, current_uploads, read_uploads
 from cohortmill.uploads.screening import PASSED, verdicts
 
-LINE_SCHEMA = (
-    "object_key string, line_no int, upload_id bigint, uploaded_at timestamp_ntz, result_id bigint, user_id bigint, "
-    "subtest_id bigint, gender string, age double, country string, education_level double, raw_score double, "
-    "remarks string"
-)
 
+@dataclass(frozen=True)
+class UploadStore:
+    """The lines of accepted uploads, the rejected uploads and the verdicts on all of them, below one folder.
 
-def line_table(root: str) -> MergedTable:
-    """The data lines of the newest accepted version of each file."""
-    return MergedTable(root, LINE_SCHEMA, current_uploads)
+    Each upload is accepted or rejected whole. They may arrive in any order: a file's stored lines give way only
+    to a newer version that passed.
+    """
 
+    root: str
 
-def ingest_uploads(runner: StreamRunner, uploads: DataFrame, root: str, quarantine_root: str) -> list[StreamingQuery]:
-    """Gate each upload whole. Merge those that pass into ``line_table`` and quarantine the others with a reason.
+    def ingest(self, runner: StreamRunner, uploads: DataFrame) -> list[StreamingQuery]:
+        return [runner.for_each_batch("uploads", uploads, self._ingest_batch)]
 
-    Uploads may arrive in any order: a file's stored lines give way only to a newer version that passed.
-    """
-    columns = StructType.fromDDL(LINE_SCHEMA).names
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """The data lines of the newest accepted version of each file."""
+        return self._lines.read(spark)
 
-    def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        rejections = pin(verdicts(batch).where(F.col("verdict") != PASSED).selectExpr("upload_id", "verdict AS reason"))
-        write_batch(join_side(batch, rejections, ["upload_id"]), quarantine_root, batch_id)
-        accepted = join_side(batch, rejections, ["upload_id"], "left_anti")
-        with cached(read_uploads(accepted, keep=["object_key", *UPLOAD_VERSION]).select(columns)) as lines:
-            line_table(root).merge(lines, batch_id)
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        """The rejected uploads as they came, each with its verdict as the ``reason``."""
+        return read_batches(spark, join_path(self.root, "quarantine"), f"{SCHEMAS['csv_uploads']}, reason string")
 
-    return [runner.for_each_batch("uploads", uploads, ingest_batch)]
+    @property
+    def _lines(self) -> MergedTable:
+        schema = f"object_key string, uploaded_at timestamp_ntz, upload_id bigint, line_no int, {LINE_SCHEMA}"
+        return MergedTable(join_path(self.root, "lines"), schema, current_uploads)
+
+    def _ingest_batch(self, batch: DataFrame, batch_id: int) -> None:
+        screened, verdict_root = verdicts(batch), join_path(self.root, "verdicts")
+        write_batch(screened, verdict_root, batch_id)
+        stored = read_batch(batch.sparkSession, verdict_root, batch_id, screened.schema)
+        rejections = stored.where(F.col("verdict") != PASSED).selectExpr("upload_id", "verdict AS reason")
+        write_batch(join_side(batch, rejections, ["upload_id"]), join_path(self.root, "quarantine"), batch_id)
+
+        accepted = join_side(batch, rejections, ["upload_id"], "left_anti")
+        with cached(read_uploads(accepted, keep=["object_key", *UPLOAD_VERSION]).drop("malformed")) as lines:
+            self._lines.merge(lines, batch_id)

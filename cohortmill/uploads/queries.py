@@ -6,8 +6,8 @@ from cohortmill.assessments import DEFAULT_SEGMENT
 from cohortmill.plans.sandbox import Sandbox, aborts_logged
 from cohortmill.sources.datasets import read_dataset, read_degrees
 from cohortmill.uploads import screening
-from cohortmill.uploads.raw_zone import CURATED_UPLOAD_SCHEMA, curate_raw_zone
-from cohortmill.uploads.reader import read_uploads
+from cohortmill.uploads.raw_zone import curate_raw_zone
+from cohortmill.uploads.reader import LINE_SCHEMA, read_uploads
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def curate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads, degrees = _uploads(spark, data_dir), read_degrees(spark, data_dir)
     with aborts_logged():
         curate_raw_zone(uploads, degrees, DEFAULT_SEGMENT, sandbox.root, sandbox.path("malformed"), run_date)
-    return sandbox.snapshot_rows(run_date, CURATED_UPLOAD_SCHEMA)
+    return sandbox.snapshot_rows(run_date, f"upload_id bigint, {LINE_SCHEMA}, description string")
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,6 @@ from cohortmill.plans.curate import Curated, curate
 from cohortmill.sources.snapshots import write_snapshot
 from cohortmill.uploads.reader import current_uploads, read_uploads
 
-CURATED_UPLOAD_SCHEMA = (
-    "upload_id bigint, result_id bigint, user_id bigint, subtest_id bigint, gender string, age double, "
-    "country string, education_level double, raw_score double, remarks string, description string"
-)
-
 
 def uploads_in_folder(spark: SparkSession, path: str) -> DataFrame:
     """The ``.csv`` files anywhere below a folder, as uploads. A file's site is the folder that holds it."""

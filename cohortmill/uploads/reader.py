@@ -23,6 +23,10 @@ UPLOAD_COLUMNS = {
     "raw_score": plain_decimal,
     "remarks": non_empty_text,
 }
+LINE_SCHEMA = (
+    "result_id bigint, user_id bigint, subtest_id bigint, gender string, age double, country string, "
+    "education_level double, raw_score double, remarks string"
+)
 UPLOAD_VERSION = ("uploaded_at", "upload_id")
 
 LONG_FILE_BYTES = 2**20

@@ -19,7 +19,7 @@ from cohortmill.streaming.merged import MergedTable
 from cohortmill.streaming.replay import Replay
 from cohortmill.streaming.results import CorrectedResults, curate_continuously, drop_repeats, summarize_continuously
 from cohortmill.streaming.runtime import StreamRunner, read_batches
-from cohortmill.streaming.uploads import ingest_uploads, line_table
+from cohortmill.streaming.uploads import UploadStore
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import MEMBER, NOON
@@ -132,15 +132,15 @@ def test_only_a_good_newer_upload_replaces_a_file(spark, tmp_path, out):
         text = "\n".join(["gender,age,country,education_level,raw_score", *lines])
         return {"upload_id": version, "object_key": "a.csv", "uploaded_at": minute(version), "csv_text": text}
 
-    inbox, good = Inbox(spark, tmp_path, "csv_uploads"), "f,40,US,7,400"
+    inbox, store, good = Inbox(spark, tmp_path, "csv_uploads"), UploadStore(out), "f,40,US,7,400"
     for uploads, expected in [
         ([upload(2, good, good)], [(2, 1), (2, 2)]),
         ([upload(1, good), upload(4, good, "f,40")], [(2, 1), (2, 2)]),
         ([upload(3, good), upload(5)], [(3, 1)]),
     ]:
-        inbox.feed(uploads, lambda runner: ingest_uploads(runner, inbox.stream, out, f"{out}-quarantine"))
-        assert_same_rows(line_table(out).read(spark).select("upload_id", "line_no").collect(), expected)
-    quarantined = read_batches(spark, f"{out}-quarantine", "upload_id bigint, reason string")
+        inbox.feed(uploads, lambda runner: store.ingest(runner, inbox.stream))
+        assert_same_rows(store.lines(spark).select("upload_id", "line_no").collect(), expected)
+    quarantined = store.quarantined(spark).select("upload_id", "reason")
     assert_same_rows(quarantined.collect(), [(4, "malformed"), (5, "empty")])
 
 
