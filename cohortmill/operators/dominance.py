@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortmill.functions.columns import quote_name
 from cohortmill.functions.predicates import as_number
 from cohortmill.operators.ordered import count_smaller, ordered, sum_before
-from cohortmill.operators.sizing import gather, is_small, materialize, pin, shuffle_partitions
+from cohortmill.operators.sizing import gather, is_small, materialize, pin, spread
 
 
 def count_above(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -29,8 +29,7 @@ def count_above(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], values:
     bounds = pin(bounds.select(*keys, *values).dropna().distinct())
     rank = _rank_by_search if is_small(bounds) else _rank_by_merging
     cells, ranked_bounds, top_ranks = rank(points, bounds, keys, values)
-    # The cells are about to be multiplied, so they need more tasks than their present size would get them.
-    cells = cells.repartition(shuffle_partitions(rows.sparkSession), *keys, *map(_rank_of, values))
+    cells = spread(cells, *keys, *map(_rank_of, values))
 
     *branching, last = map(_rank_of, values)
     for column, top_rank in zip(branching, top_ranks):

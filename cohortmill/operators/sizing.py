@@ -76,10 +76,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A large one has enough splits."""
-    if not has_small_input(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Partition rows ahead of work that costs far more than their size suggests.
+
+    The number of partitions is stated, because adaptive execution would otherwise merge them by size.
+    """
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if has_small_input(rows) else shuffle_partitions(spark)
+    return rows.repartition(tasks, *keys)
 
 
 def even_files(rows: DataFrame, *folder_keys: str) -> DataFrame:

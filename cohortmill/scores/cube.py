@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortmill.assessments import SCORE_RANGE, age_band
 from cohortmill.functions.codes import int_code
-from cohortmill.operators.sizing import shuffle_partitions
+from cohortmill.operators.sizing import spread
 
 DIMENSIONS = ("gender", "country", "age_band", "education_code")
 
@@ -35,7 +35,7 @@ def demographic_totals(results: DataFrame) -> DataFrame:
     merged = [F.sum(name).alias(name) for name in ("records", "total", "scored")]
     merged.append(F.min("min_score").alias("min_score"))
     return (
-        per_cell.repartition(shuffle_partitions(results.sparkSession), "user_id")
+        spread(per_cell, "user_id")
         .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))))
         .withColumns(kept)
         .groupBy("user_id", "rolled_up", *DIMENSIONS)

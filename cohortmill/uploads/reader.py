@@ -9,7 +9,7 @@ from cohortmill.functions.columns import evaluated_once
 from cohortmill.functions.csv_text import non_empty_text, plain_decimal, split_fields, text_lines, whole_number
 from cohortmill.functions.predicates import is_true
 from cohortmill.operators.changes import newest
-from cohortmill.operators.sizing import has_small_input, shuffle_partitions, spread
+from cohortmill.operators.sizing import has_small_input, spread
 
 # The columns of an upload, each with the rule by which its text is read.
 UPLOAD_COLUMNS = {
@@ -76,8 +76,7 @@ def _dealt_pieces(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
     if has_small_input(uploads):
         return spread(pieces(uploads), *keep, "piece_no")
     is_long = is_true(F.octet_length("csv_text") > LONG_FILE_BYTES)
-    moved = pieces(uploads.where(is_long)).repartition(shuffle_partitions(uploads.sparkSession), *keep, "piece_no")
-    return pieces(uploads.where(~is_long)).unionByName(moved)
+    return pieces(uploads.where(~is_long)).unionByName(spread(pieces(uploads.where(is_long)), *keep, "piece_no"))
 
 
 def has_column(name: str) -> Column:

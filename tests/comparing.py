@@ -25,12 +25,15 @@ _SQL_TYPES = {
 
 
 def connect(data_dir: str):
-    """A DuckDB connection, inside this process, with a view for each dataset of a folder."""
+    """A DuckDB connection, inside this process, with a table for each dataset of a folder.
+
+    Over a view, DuckDB can trust Parquet statistics that leave out NaN and so miss such values.
+    """
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = os.path.join(data_dir, f"{name}.parquet")
         files = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
