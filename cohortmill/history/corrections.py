@@ -35,9 +35,9 @@ def refresh_segment(table: str, changes: DataFrame, degrees: DataFrame, segment:
     Every changed result leaves the table, and comes back curated if its new values match the segment.
     """
     published = read_table(changes.sparkSession, table)
-    latest = materialize(RESULT_CHANGES.latest(changes))
+    latest = materialize(RESULT_CHANGES.latest(RESULT_CHANGES.within(changes, segment.matches())))
     result_columns = [name for name in published.columns if name in changes.columns]
-    incoming = select_segment(RESULT_CHANGES.new_rows(latest, result_columns), segment)
+    incoming = RESULT_CHANGES.new_rows(latest, result_columns)
     with suppress(EmptySegmentError):
         enforce(incoming, segment.gate())
     curated = describe(incoming, degrees, segment.value_of("gender"))
@@ -60,7 +60,8 @@ def segment_as_known(
         .select(each_date, "*")
         .where(received & ~is_true(F.col("_changed_from") < day_start("run_date")))
     )
-    known = changes.select(each_date, "*").where(received)
+    segment_changes = RESULT_CHANGES.within(changes, segment.matches(), keep=["received_at"])
+    known = segment_changes.select(each_date, "*").where(received)
     latest = newest(known, ["run_date", "result_id"], RESULT_CHANGES.version)
     columns = ["run_date", *results.columns]
-    return unchanged.select(columns).unionByName(select_segment(RESULT_CHANGES.new_rows(latest, columns), segment))
+    return unchanged.select(columns).unionByName(RESULT_CHANGES.new_rows(latest, columns))

@@ -46,8 +46,9 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     write_snapshot(even_files(select_segment(read_results(spark, data_dir), DEFAULT_SEGMENT)), sandbox.root, old_date)
     old = sandbox.snapshot_rows(old_date, RESULT_SCHEMA)
     # A change holds a whole row, so the new segment follows from the old one without the raw results.
-    corrected = RESULT_CHANGES.apply(old, materialize(RESULT_CHANGES.latest(read_changes(spark, data_dir))))
-    write_snapshot(even_files(select_segment(corrected, DEFAULT_SEGMENT)), sandbox.root, new_date)
+    changes = RESULT_CHANGES.within(read_changes(spark, data_dir), DEFAULT_SEGMENT.matches())
+    corrected = RESULT_CHANGES.apply(old, materialize(RESULT_CHANGES.latest(changes)))
+    write_snapshot(even_files(corrected), sandbox.root, new_date)
     new = sandbox.snapshot_rows(new_date, RESULT_SCHEMA)
     return differences(old, new, ["result_id", "user_id", "subtest_id", "age", "education_level", "raw_score"])
 

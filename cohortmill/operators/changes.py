@@ -31,6 +31,15 @@ class ChangeFeed:
     def keeps_row(self) -> Column:
         return F.col(self.kind) != self.delete
 
+    def within(self, changes: DataFrame, condition: Column, keep: Sequence[str] = ()) -> DataFrame:
+        """The feed for a table that holds only rows meeting a condition: any other change just removes its key.
+
+        Such changes lose all values but key, version and ``keep`` here, so that the rest is never shuffled.
+        """
+        identity = (self.key, *self.version, *keep)
+        values = {name: F.when(condition, F.col(name)) for name in changes.columns if name not in identity}
+        return changes.withColumns({**values, self.kind: values[self.kind].otherwise(self.delete)})
+
     def latest(self, changes: DataFrame) -> DataFrame:
         """The change that decides each key. Repeats and the order of arrival do not matter."""
         return newest(changes, [self.key], self.version)

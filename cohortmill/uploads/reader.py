@@ -61,7 +61,7 @@ def _dealt_pieces(uploads: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     Among many files only the long ones are moved; the rest are parsed where they were read.
     """
-    places = F.struct(*((F.array_position("header", name).cast("int") - 1).alias(name) for name in UPLOAD_COLUMNS))
+    places = F.struct(*(F.expr(f"int(array_position(header, '{name}')) - 1 AS {name}") for name in UPLOAD_COLUMNS))
     starts = F.sequence(F.lit(1), F.greatest(F.array_size("lines"), F.lit(1)), F.lit(PIECE_LINES))
     slices = F.transform(starts, lambda start: F.slice("lines", start, PIECE_LINES))
 
