@@ -1,7 +1,7 @@
 """Types of test performance: k-means over each sitting's profile of standard scores."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortmill.models.factors import MAX_SUBTESTS
@@ -14,6 +14,7 @@ SETTLED_SHARE = 0.02
 MAX_PASSES = 100
 SEED_PROFILES = 5000
 SEED_ATTEMPTS = 4
+UNROLLED_SUBTESTS = 16
 _SAME_POINT = 1e-18
 
 
@@ -30,20 +31,31 @@ def cluster_sittings(results: DataFrame, clusters: int = 4) -> DataFrame:
     if not scales:
         return no_rows(results.sparkSession, "sitting_id bigint, subtests int, cluster_no int")
 
-    profile = [
-        F.coalesce((F.col("by_subtest")[subtest_id] - mean) / sd, F.lit(0.0)) if sd else F.lit(0.0)
-        for subtest_id, mean, sd in scales
-    ]
-    profiles = sittings.withColumn("by_subtest", F.map_from_entries("scores")).select(
-        "sitting_id", F.size("scores").alias("subtests"), F.array(*profile).alias("profile")
+    profiles = materialize(
+        sittings.withColumn("by_subtest", F.map_from_entries("scores")).select(
+            "sitting_id", F.size("by_subtest").alias("subtests"), _profile(scales).alias("profile")
+        )
     )
     sample = profiles.orderBy(F.xxhash64("sitting_id")).limit(SEED_PROFILES).toArrow()["profile"]
     centres = _settle(profiles, _seed_centres(np.array(sample.to_pylist()), clusters))
     return _assign(profiles, centres, "cluster_no").select("sitting_id", "subtests", "cluster_no")
 
 
+def _profile(scales: list[Row]) -> Column:
+    """A sitting's standard score on each of the subtests."""
+    entries = ", ".join(
+        f"struct({subtest_id}L AS id, {mean:.17e} AS mean, {sd or 0:.17e} AS sd)" for subtest_id, mean, sd in scales
+    )
+    return F.expr(f"transform(array({entries}), s -> coalesce(try_divide(by_subtest[s.id] - s.mean, s.sd), 0))")
+
+
 def _squared_distance(centre: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"power(profile[{axis}] - ({value:.17e}), 2)" for axis, value in enumerate(centre)))
+    """Written out term by term, which Spark compiles, unless that would be too much code."""
+    values = [f"{value:.17e}" for value in centre]
+    if len(values) <= UNROLLED_SUBTESTS:
+        return F.expr(" + ".join(f"power(profile[{axis}] - ({value}), 2)" for axis, value in enumerate(values)))
+    squares = f"zip_with(profile, array({', '.join(values)}), (a, b) -> power(a - b, 2))"
+    return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray, name: str) -> DataFrame:

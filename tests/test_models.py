@@ -134,6 +134,17 @@ def test_rare_profiles_fill_clusters_that_would_be_empty(spark, rare_scores):
     assert cluster_sittings(results).select("cluster_no").distinct().count() == 1 + len(rare_scores)
 
 
+def test_clusters_of_a_large_battery_recover_planted_types(spark):
+    rng = random.Random(0)
+    rows = [
+        {"sitting_id": sitting, "subtest_id": test, "raw_score": rng.gauss(600 if test % 4 == sitting % 4 else 300, 9)}
+        for sitting in range(40)
+        for test in rng.sample(range(200), 150)
+    ]
+    found = cluster_sittings(made_up.results(spark, *rows)).collect()
+    assert len({(row.sitting_id % 4, row.cluster_no) for row in found}) == len({row.cluster_no for row in found}) == 4
+
+
 def test_imputation_keeps_up_with_the_commonest_code_of_each_decade(spark, medium_dir):
     rows = read_results(spark, medium_dir).toArrow().to_pandas()
     labelled = rows[rows.education_level.isin(range(1, 9))].assign(decade=rows.age // 10)
