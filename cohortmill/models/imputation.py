@@ -1,4 +1,8 @@
-"""Predicting a missing education code with naive Bayes over age, gender, country and score."""
+"""Predicting a missing education code: naive Bayes over gender, country and score, within each age decade.
+
+Age says most about education. Fitting the other features per decade means that the model falls back on the decade's
+commonest code where they are thin, and that one dominant respondent can distort no decade but their own.
+"""
 
 import math
 from dataclasses import dataclass
@@ -12,23 +16,23 @@ from cohortmill.functions.codes import int_code
 from cohortmill.functions.dates import day_start
 from cohortmill.functions.predicates import as_number, is_missing, is_true
 from cohortmill.operators.joins import join_side
-from cohortmill.operators.sizing import pin
+from cohortmill.operators.sizing import materialize, pin
+
+# How many rows of the decade's mix are added to every value of a feature. It is many, because a respondent's
+# results are far from independent evidence.
+PSEUDO_ROWS = {"gender": 2000, "country": 2000, "score_band": 100}
 
-# How many rows of the overall mix are added to every value of a feature. Age is trusted almost as counted.
-# The weaker features are damped, because a respondent's many results are far from independent evidence.
-PSEUDO_ROWS = {"decade": 1, "gender": 2000, "country": 2000, "score_band": 200}
+
+def _decade() -> Column:
+    return F.floor(as_number("age") / 10)
 
 
 def _features() -> dict[str, Column]:
-    """The value of each feature, hashed to a common key type. Being unknown is a value too."""
+    """Each feature together with the decade, hashed to a common key type. Being unknown is a value too."""
     # Bands of equal ratio suit every subtest, whatever its scale.
-    score_band = F.when(has_real_score(), F.floor(8 * F.log1p("raw_score")))
-    return {
-        "decade": F.xxhash64(F.floor(as_number("age") / 10)),
-        "gender": F.xxhash64("gender"),
-        "country": F.xxhash64("country"),
-        "score_band": F.xxhash64("subtest_id", score_band),
-    }
+    score_band = F.when(has_real_score(), F.floor(4 * F.log1p("raw_score")))
+    parts = {"decade": [], "gender": ["gender"], "country": ["country"], "score_band": ["subtest_id", score_band]}
+    return {feature: F.xxhash64(_decade(), *columns) for feature, columns in parts.items()}
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ class EducationModel:
         weighed = {f"_for_{code}": F.expr(f"_for_{code} + coalesce(odds_{code}, 0)") for code in self.shares}
         for feature, value in _features().items():
             table = self.evidence.where(F.col("feature") == feature)
-            rows = join_side(rows.withColumn("value", value), table, ["value"], "left")
+            rows = join_side(rows.withColumn("_value", value), table, ["_value"], "left")
             rows = rows.withColumns(weighed).drop(*table.columns)
         rows = rows.withColumn("_best", F.greatest(*weighed))
         predicted = F.coalesce(*(F.when(F.expr(f"_for_{code} = _best"), code) for code in self.shares))
@@ -55,22 +59,30 @@ class EducationModel:
 
 def train(labelled: DataFrame) -> EducationModel:
     """Fit the model in one counting pass over rows whose education level is one of ``SCHOOLING_CODES``."""
-    pairs = [part for feature, value in _features().items() for part in (F.lit(feature), value)]
+    features = _features()
+    pairs = [part for feature, value in features.items() for part in (F.lit(feature), value)]
     per_code = [F.expr(f"count_if(education_level = {code}) AS code_{code}") for code in SCHOOLING_CODES]
-    counts = pin(
-        labelled.select("education_level", F.stack(F.lit(len(PSEUDO_ROWS)), *pairs).alias("feature", "value"))
-        .groupBy("feature", "value")
+    counts = materialize(
+        labelled.select("*", F.stack(F.lit(len(features)), *pairs).alias("feature", "_value"))
+        .groupBy(features["decade"].alias("decade"), "feature", "_value")
         .agg(F.count("*").alias("rows"), *per_code)
     )
-    totals = counts.where("feature = 'decade'").agg(*(F.sum(f"code_{code}") for code in SCHOOLING_CODES)).first()
+    decades = counts.where("feature = 'decade'")
+    totals = decades.agg(*(F.sum(f"code_{code}") for code in SCHOOLING_CODES)).first()
     shares = {code: total / sum(totals) for code, total in zip(SCHOOLING_CODES, totals) if total}
 
+    # One row of the overall mix keeps every code possible in every decade.
+    mixes = decades.selectExpr(
+        "decade", *(f"(code_{code} + {share}D) / (rows + 1) AS mix_{code}" for code, share in shares.items())
+    )
     pseudo_rows = F.coalesce(*(F.when(F.col("feature") == feature, rows) for feature, rows in PSEUDO_ROWS.items()))
     odds = [
-        F.log((F.col(f"code_{code}") / share + pseudo_rows) / (F.col("rows") + pseudo_rows)).alias(f"odds_{code}")
+        f"ln(if(feature = 'decade', mix_{code} / {share}D, (code_{code} / mix_{code} + pseudo) / (rows + pseudo))) "
+        f"AS odds_{code}"
         for code, share in shares.items()
     ]
-    return EducationModel(shares, counts.select("feature", "value", *odds))
+    evidence = join_side(counts, mixes, ["decade"]).withColumn("pseudo", pseudo_rows)
+    return EducationModel(shares, pin(evidence.selectExpr("feature", "_value", *odds)))
 
 
 def impute_education(results: DataFrame, train_before: date) -> DataFrame:

@@ -12,7 +12,7 @@ from cohortmill.sources.datasets import SCHEMAS
 from cohortmill.sources.storage import join_path
 from cohortmill.streaming.merged import MergedTable
 from cohortmill.streaming.runtime import StreamRunner, read_batch, read_batches, write_batch
-from cohortmill.uploads.reader import LINE_SCHEMA, UPLOAD_VERSION, current_uploads, read_uploads
+from cohortmill.uploads.reader import LINE_SCHEMA, UPLOAD_VERSION, current_versions, read_uploads
 from cohortmill.uploads.screening import PASSED, verdicts
 
 
@@ -40,7 +40,7 @@ class UploadStore:
     @property
     def _lines(self) -> MergedTable:
         schema = f"object_key string, uploaded_at timestamp_ntz, upload_id bigint, line_no int, {LINE_SCHEMA}"
-        return MergedTable(join_path(self.root, "lines"), schema, current_uploads)
+        return MergedTable(join_path(self.root, "lines"), schema, _current_lines)
 
     def _ingest_batch(self, batch: DataFrame, batch_id: int) -> None:
         screened, verdict_root = verdicts(batch), join_path(self.root, "verdicts")
@@ -52,3 +52,7 @@ class UploadStore:
         accepted = join_side(batch, rejections, ["upload_id"], "left_anti")
         with cached(read_uploads(accepted, keep=["object_key", *UPLOAD_VERSION]).drop("malformed")) as lines:
             self._lines.merge(lines, batch_id)
+
+
+def _current_lines(lines: DataFrame) -> DataFrame:
+    return join_side(lines, current_versions(lines), ["upload_id"], "left_semi")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.functions.dates import utc_clock
+from cohortmill.operators.joins import join_side
 from cohortmill.operators.segments import Segment
-from cohortmill.operators.sizing import cached, even_files
+from cohortmill.operators.sizing import cached, even_files, is_small, materialize
 from cohortmill.plans.curate import Curated, curate
 from cohortmill.sources.snapshots import write_snapshot
-from cohortmill.uploads.reader import current_uploads, read_uploads
+from cohortmill.uploads.reader import current_versions, read_uploads
 
 
 def uploads_in_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -34,9 +35,13 @@ def curate_raw_zone(
     The upload and line number of every malformed line are set aside below ``malformed_root`` under the same
     date, so that the site can be asked to send it again. The files are parsed once for both outputs.
     """
-    lines = read_uploads(current_uploads(uploads))
-    with cached(lines.where(F.col("malformed") | segment.matches())) as relevant:
-        sound = relevant.where(~F.col("malformed")).drop("line_no", "malformed")
-        curated = curate(sound, degrees, segment, root, run_date)
-        write_snapshot(even_files(relevant.where("malformed").select("upload_id", "line_no")), malformed_root, run_date)
+    versions = materialize(current_versions(uploads))
+    # Replaced files are skipped unparsed if a broadcast can do it. Otherwise parsing them costs less than shuffling
+    # all the texts would, and their few relevant lines are dropped afterwards.
+    if is_small(versions):
+        uploads = join_side(uploads, versions, ["upload_id"], "left_semi")
+    with cached(read_uploads(uploads).where(F.col("malformed") | segment.matches())) as relevant:
+        lines = join_side(relevant, versions, ["upload_id"], "left_semi")
+        curated = curate(lines.where("NOT malformed").drop("line_no", "malformed"), degrees, segment, root, run_date)
+        write_snapshot(even_files(lines.where("malformed").select("upload_id", "line_no")), malformed_root, run_date)
     return curated

@@ -33,10 +33,9 @@ LONG_FILE_BYTES = 2**20
 PIECE_LINES = 5000
 
 
-def current_uploads(uploads: DataFrame) -> DataFrame:
-    """The newest version of each file. The choice is made without reading or shuffling the texts."""
-    winners = newest(uploads.select("object_key", *UPLOAD_VERSION), ["object_key"], UPLOAD_VERSION)
-    return uploads.join(winners.select("upload_id"), "upload_id", "left_semi")
+def current_versions(rows: DataFrame) -> DataFrame:
+    """The ``upload_id`` of each file's newest version, among uploads or their lines. No text is read."""
+    return newest(rows.select("object_key", *UPLOAD_VERSION), ["object_key"], UPLOAD_VERSION).select("upload_id")
 
 
 def upload_lines(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:

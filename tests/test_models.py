@@ -159,6 +159,12 @@ def test_imputation_keeps_up_with_the_commonest_code_of_each_decade(spark, mediu
     assert holdout_accuracy(predictions) >= np.mean(guesses == holdout.education_level) - 0.01
 
 
+def test_a_dominant_respondent_does_not_sway_predictions_for_other_ages(spark):
+    others = [{"age": 25.0, "education_level": code, "gender": "m", "country": "CA"} for code in (3.0, 3.0, 7.0)] * 2000
+    results = made_up.results(spark, *others, *[{}] * 3000, {"age": 25.0, "education_level": None})
+    assert impute_education(results, FEBRUARY).first().predicted_code == 3
+
+
 def test_imputation_never_learns_from_the_holdout(spark):
     late = {"taken_at": datetime(2026, 2, 1), "education_level": 2.0}
     unknown = {"education_level": None, "age": None, "gender": None, "raw_score": made_up.NAN}
