@@ -13,20 +13,26 @@ BUCKETS_PER_PARTITION = 16
 
 
 def join_side(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner", where: Column | None = None
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    row_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join on equal ``keys`` and, if given, ``where``. The side's other columns are appended.
+    """An inner, left, semi or anti join on equal ``keys`` and, if given, ``where``. Each key is returned once.
 
     A small side is broadcast. With a large one both are shuffled, after a pass over the keys has found those that
     would overfill a partition: their rows are dealt out to several, and only their side rows are copied to each.
-    Sizes are known for stored data, so pass a derived side through ``pin`` or ``materialize`` first.
+    Sizes are known for stored data, so pass a derived side through ``pin`` or ``materialize`` first. Where the keys
+    are costly to work out and already stored, pass them as ``row_keys`` and ``rows`` is read only once.
     """
     twins = {key: f"_side_{key}" for key in keys}
     side = side.withColumnsRenamed(twins)
     if is_small(side):
         side = F.broadcast(side)
     elif not rows.isStreaming:
-        rows, side = _salt_hot_keys(rows, side, twins)
+        rows, side = _salt_hot_keys(rows, rows if row_keys is None else row_keys, side, twins)
         twins["_salt"] = "_side_salt"
     matches = all_of(as_column(key) == as_column(twin) for key, twin in twins.items())
     return rows.join(side, matches if where is None else matches & where, how).drop("_salt", *twins.values())
@@ -38,7 +44,9 @@ def bucket_sizes(rows: DataFrame, bucket: Column) -> dict[int, int]:
     return dict(zip(buckets.to_pylist(), sizes.to_pylist()))
 
 
-def _salt_hot_keys(rows: DataFrame, side: DataFrame, twins: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+def _salt_hot_keys(
+    rows: DataFrame, row_keys: DataFrame, side: DataFrame, twins: dict[str, str]
+) -> tuple[DataFrame, DataFrame]:
     partitions = shuffle_partitions(rows.sparkSession)
 
     def bucket_of(columns: Sequence[Column]) -> Column:
@@ -46,7 +54,7 @@ def _salt_hot_keys(rows: DataFrame, side: DataFrame, twins: dict[str, str]) -> t
 
     row_bucket = bucket_of([as_column(key) for key in twins])
     side_bucket = bucket_of([as_column(twin).try_cast(rows.schema[key].dataType) for key, twin in twins.items()])
-    sizes = bucket_sizes(rows, row_bucket)
+    sizes = bucket_sizes(row_keys, row_bucket)
     half_partition = max(sum(sizes.values()) // (2 * partitions), 1)
     # A hot bucket fills a partition, so the list is bounded by the number of partitions.
     hot = [(bucket, size // half_partition) for bucket, size in sizes.items() if size >= 2 * half_partition]

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _resolve(spark, source)
     if not file_system.rename(location, _resolve(spark, target)[1]):
