@@ -1,15 +1,18 @@
 """The corpus operators applied to a folder of datasets, each reporting one row per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.llm import bpe, exact_dedup, jaccard, token_records
-from cohortmill.llm.corpus import read_corpus
+from cohortmill.llm import bpe, decontamination, exact_dedup, jaccard, licenses, sharding, suffix_dedup, token_records
+from cohortmill.llm.corpus import read_corpus, stored, utf8
 from cohortmill.llm.token_ids import token_count, tokenizer_file
+from cohortmill.llm.toxicity import score_toxicity
+from cohortmill.llm.toxicity_training import fit_toxicity, is_held_out, training_rows
 from cohortmill.sources.storage import join_path, scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
+SHARDS = 8
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,39 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best licence match with its byte range, if it has one, and all licences found in it."""
+    best = F.get("matches", 0)
+    return licenses.scan_licenses(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        best["license"].alias("license"),
+        best["dice"].alias("dice"),
+        best["start"].alias("start_byte"),
+        best["end"].alias("end_byte"),
+        F.size("matches").cast("long").alias("n_matches"),
+        _listed(F.array_distinct("matches.license")).alias("licenses"),
+    )
+
+
+def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of near-equal bytes, divided by language and length. Copies share a shard where balance allows."""
+    size = (F.octet_length(utf8("text")).cast("long") + 1).alias("size")
+    checksum = F.crc32(utf8("text")).alias("text_crc32")
+    metadata = stored(read_corpus(spark, data_dir).select("doc_id", "lang", "n_chars", size, checksum))
+    layout = sharding.Layout(dimensions=["lang", "n_chars"], size="size", group="text_crc32")
+    placed = sharding.number_slots(sharding.fit_tree(metadata, layout, shards=SHARDS).assign(metadata))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    docs = read_corpus(spark, data_dir)
+    model = fit_toxicity(training_rows(docs, read_corpus(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", is_held_out("doc_id").alias("held_out"), "score", predicted)
+
+
 def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token records, read them back, and report where each starts and its checksum."""
     store = join_path(scratch_folder(spark, "tokens"), "store")
@@ -39,3 +75,33 @@ def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_records.read_records(spark, store).select(
         "doc_id", "start", token_count("token_ids").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when repeats of 400 bytes or more are removed."""
+    n_removed = F.col("n_bytes") - F.octet_length("kept")
+    return suffix_dedup.remove_repeats(read_corpus(spark, data_dir), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word quotations of the benchmark, and of which items."""
+    index = decontamination.temporary_index(read_corpus(spark, data_dir))
+    return decontamination.contamination(index, read_corpus(spark, data_dir, "benchmark"), window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(_listed(F.col("item_ids")), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def _listed(values: Column) -> Column:
+    """The values as strings, sorted and joined with commas."""
+    return F.array_join(F.sort_array(values.cast("array<string>")), ",")
