@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 ColumnOrName = Column | str
 
@@ -15,6 +16,16 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_name(table: str) -> str:
+    """A dotted table name, quoted for use in SQL text."""
+    return ".".join(quote_name(part) for part in table.split("."))
+
+
+def sql_text(value: str) -> str:
+    """A value as an SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_column(column: ColumnOrName) -> Column:
     """A column as it is, or the column with exactly this name, even if it holds dots or spaces."""
     return F.col(quote_name(column)) if isinstance(column, str) else column
@@ -39,3 +50,15 @@ def evaluated_once(costly: Column) -> Column:
     generator, so the value is passed through a one-element ``explode``.
     """
     return F.explode(F.array(costly))
+
+
+def row_digest(fields: Iterable[StructField]) -> Column:
+    """32 bytes that stand for the values of some columns, as in grouping: null equals null, NaN NaN, and 0 is -0."""
+
+    def comparable(field: StructField) -> Column:
+        is_float = isinstance(field.dataType, (DoubleType, FloatType))
+        return (as_column(field.name) + 0.0 if is_float else as_column(field.name)).alias(field.name)
+
+    exact = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    formats = {"timestampNTZFormat": exact, "timestampFormat": exact, "timeZone": "UTC"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*map(comparable, fields)), formats), 256))

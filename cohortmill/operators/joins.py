@@ -53,7 +53,8 @@ def _salt_hot_keys(
         return F.pmod(F.xxhash64(*columns), BUCKETS_PER_PARTITION * partitions)
 
     row_bucket = bucket_of([as_column(key) for key in twins])
-    side_bucket = bucket_of([as_column(twin).try_cast(rows.schema[key].dataType) for key, twin in twins.items()])
+    types = rows.schema.toNullable()
+    side_bucket = bucket_of([as_column(twin).try_cast(types[key].dataType) for key, twin in twins.items()])
     sizes = bucket_sizes(row_keys, row_bucket)
     half_partition = max(sum(sizes.values()) // (2 * partitions), 1)
     # A hot bucket fills a partition, so the list is bounded by the number of partitions.

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmill.sources.storage import join_path, scratch_folder
+from cohortmill.sources.storage import discard_own_folder, join_path, scratch_folder
 
 SMALL_BYTES_SETTING = "spark.cohortmill.smallBytes"
 DEFAULT_SMALL_BYTES = 10 * 2**20
@@ -51,10 +51,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result has no lineage, has a known size and outlives any executor.
     """
-    spark = rows.sparkSession
-    path = join_path(scratch_folder(spark, "step"), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, so that a long-lived job leaves nothing behind."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    try:
+        yield _store(rows, folder)
+    finally:
+        discard_own_folder(rows.sparkSession, folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(join_path(folder, "rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(join_path(folder, "rows"))
 
 
 def pin(summary: DataFrame) -> DataFrame:

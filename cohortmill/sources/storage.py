@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_own_folders: set[str] = set()
+
 
 def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *(part.strip("/") for part in parts)])
@@ -39,6 +41,22 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def make_own_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that ``discard_own_folder`` may remove later. One that is there already is not claimed."""
+    if not exists(spark, path):
+        _own_folders.add(make_folder(spark, path))
+    return path
+
+
+def discard_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder if this process made it with ``make_own_folder``. Any other path is left alone."""
+    if path in _own_folders:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+        _own_folders.discard(path)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It must not exist yet."""
     file_system, location = _resolve(spark, path)
@@ -68,9 +86,8 @@ def count_files(spark: SparkSession, path: str) -> int:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = join_path(_shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    path = make_own_folder(spark, join_path(_shared_root(spark), f"{purpose}-{uuid.uuid4().hex}"))
     file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 

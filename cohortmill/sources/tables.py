@@ -1,30 +1,23 @@
 """Catalog tables whose rows are replaced as a whole.
 
-An ``INSERT OVERWRITE`` that fails leaves a plain Parquet table empty. So each load of such a table goes to
-a new folder below the table's location, and the catalog is pointed at it once it is complete. Earlier
-folders are left for running queries to finish; expiring them is up to the storage's retention rules. Formats
-with transactions of their own, such as Iceberg, are overwritten in place. One job at a time may load a table.
+A plain file table is loaded beside its old files and then switched over, as ``file_tables`` describes. Formats with
+transactions of their own, such as Iceberg, are overwritten in place. One job at a time may load a table.
 """
 
-import uuid
 from collections.abc import Mapping
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, NullType, StructField, StructType
 
 from cohortmill.errors import ReconciliationError, SchemaChangeError
-from cohortmill.functions.columns import as_column, quote_name
-from cohortmill.sources.storage import full_path, join_path, make_folder
+from cohortmill.functions.columns import as_column, sql_name, sql_text
+from cohortmill.sources.file_tables import FILE_FORMATS, FileTable
+from cohortmill.sources.storage import full_path, make_folder
 
 # The storage properties that a published table is created with.
 TABLE_PROPERTIES = {"format-version": "2", "write.format.default": "parquet"}
 
-_FILE_FORMATS = ("parquet", "orc")
-_LOAD_ROOT = "cohortmill.load.root"
-_LOAD_FORMAT = "cohortmill.load.format"
-
 # For each type, the other types that hold all of its values exactly.
 _WIDER_TYPES = {
     "tinyint": ("smallint", "int", "bigint", "float", "double"),
@@ -34,15 +27,6 @@ _WIDER_TYPES = {
 }
 
 
-def sql_name(table: str) -> str:
-    """A dotted table name, quoted for use in SQL text."""
-    return ".".join(quote_name(part) for part in table.split("."))
-
-
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def query(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
     """Run SQL text in which ``{name}`` stands for the DataFrame passed under that name.
 
@@ -52,7 +36,7 @@ def query(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    place = f" LOCATION {_sql_text(location)}" if location else ""
+    place = f" LOCATION {sql_text(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)}{place}")
 
 
@@ -63,20 +47,21 @@ def ensure_table(
     location: str,
     provider: str = "parquet",
     properties: Mapping[str, str] = TABLE_PROPERTIES,
+    layout: str = "",
 ) -> None:
-    """Register an empty table, and its database, unless the table exists already."""
+    """Register an empty table, and its database, unless it exists already. ``layout`` is DDL for its partitions."""
     if has_table(spark, table):
         return
     database = table.rpartition(".")[0]
     if database:
         ensure_database(spark, database)
     location = full_path(spark, location)
-    if provider in _FILE_FORMATS:
-        properties = {**properties, _LOAD_ROOT: make_folder(spark, location), _LOAD_FORMAT: provider}
-    settings = ", ".join(f"{_sql_text(key)} = {_sql_text(value)}" for key, value in properties.items())
+    if provider in FILE_FORMATS:
+        make_folder(spark, location)
+    settings = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in properties.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {sql_name(table)} ({schema.toNullable().toDDL()}) "
-        f"USING {provider} LOCATION {_sql_text(location)}"
+        f"USING {provider} {layout} LOCATION {sql_text(location)}"
         + (f" TBLPROPERTIES ({settings})" if settings else "")
     )
 
@@ -102,15 +87,14 @@ def refresh_table(rows: DataFrame, table: str, evolve: bool = False, expected_ro
     rows are counted, for a plain file table before readers get to see them.
     """
     spark = rows.sparkSession
-    aligned, added = _align(rows, read_table(spark, table).schema, evolve)
-    properties = dict(table_properties(spark, table).collect())
-    if _LOAD_ROOT in properties:
-        folder = join_path(properties[_LOAD_ROOT], f"load-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
-        aligned.write.save(folder, properties[_LOAD_FORMAT])
+    aligned, added = align(rows, read_table(spark, table).schema, evolve)
+    if files := FileTable.find(spark, table):
+        load = files.stage(aligned)
         if expected_rows is not None:
-            _verify_count(spark.read.load(folder, properties[_LOAD_FORMAT], aligned.schema), expected_rows, table)
+            _verify_count(files.read(load, aligned.schema), expected_rows, table)
         _add_columns(spark, table, added)
-        spark.sql(f"ALTER TABLE {sql_name(table)} SET LOCATION {_sql_text(folder)}")
+        files.switch_to(load)
+        files.expire_own_loads()
     else:
         _add_columns(spark, table, added)
         aligned.write.insertInto(sql_name(table), overwrite=True)
@@ -118,8 +102,11 @@ def refresh_table(rows: DataFrame, table: str, evolve: bool = False, expected_ro
             _verify_count(read_table(spark, table), expected_rows, table)
 
 
-def _align(rows: DataFrame, target: StructType, evolve: bool) -> tuple[DataFrame, list[StructField]]:
-    """The rows in the table's column order and types, followed by the new columns, and those new columns."""
+def align(rows: DataFrame, target: StructType, evolve: bool) -> tuple[DataFrame, list[StructField]]:
+    """The rows in the table's column order and types, followed by the new columns, and those new columns.
+
+    Raises ``SchemaChangeError`` if they do not fit. No data is read.
+    """
     if rows.schema == target:
         return rows, []
     unplaced = {field.name.lower(): field for field in rows.schema}

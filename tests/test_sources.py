@@ -12,6 +12,7 @@ from cohortmill.errors import EmptySnapshotError, ReconciliationError, SchemaCha
 from cohortmill.plans.sandbox import Sandbox
 from cohortmill.sources import tables
 from cohortmill.sources.csv_files import read_csv, write_csv
+from cohortmill.sources.file_tables import FileTable
 from cohortmill.sources.snapshots import read_snapshot, read_snapshots, write_snapshot
 from cohortmill.sources.storage import CHECKPOINT_DIR, report_rows, scratch_folder
 from tests import made_up
@@ -136,12 +137,46 @@ def test_table_location_may_be_relative(spark, sandbox, tmp_path):
     assert ids(tables.read_table(spark, sandbox.table)) == [0, 1]
 
 
-def test_table_made_elsewhere_is_overwritten_in_place_by_name(spark, sandbox):
+def test_table_made_elsewhere_is_loaded_by_name(spark, sandbox):
     spark.sql(f"CREATE TABLE {sandbox.table} USING parquet AS SELECT 1 AS a, 2 AS b")
     tables.refresh_table(report_rows(spark, [(5, 4, 3)], "c int, b int, a int"), sandbox.table, True, expected_rows=1)
     assert tables.read_table(spark, sandbox.table).collect() == [(3, 4, 5)]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "USING parquet",
+        "USING csv OPTIONS (sep '|', header 'true')",
+        "USING parquet PARTITIONED BY (part)",
+        "USING orc CLUSTERED BY (id) SORTED BY (id) INTO 3 BUCKETS",
+    ],
+)
+def test_table_made_elsewhere_survives_a_failed_load_and_takes_the_next(spark, sandbox, layout):
+    spark.sql(f"CREATE TABLE {sandbox.table} {layout} AS SELECT id, string(id % 2) AS part FROM range(3)")
+    failing = failing_after_some_rows(spark).withColumns({"part": F.lit("0"), "extra": F.lit(1)})
+    with pytest.raises(Exception, match="stopped on purpose"):
+        tables.refresh_table(failing, sandbox.table, evolve=True)
+    spark.catalog.refreshTable(sandbox.table)
+    assert_same_rows(tables.read_table(spark, sandbox.table).collect(), [(0, "0"), (1, "1"), (2, "0")])
+
+    rows = [(7, "1"), (8, "it's a/b=c"), (9, None)]
+    tables.refresh_table(report_rows(spark, rows, "id bigint, part string"), sandbox.table, expected_rows=3)
+    assert_same_rows(tables.read_table(spark, sandbox.table).collect(), rows)
+    assert tables.read_table(spark, sandbox.table).where("id = 8").count() == 1
+
+
+def test_only_superseded_loads_of_this_application_are_expired(spark, sandbox, tmp_path):
+    foreign = tmp_path / "load-20200101T000000-0123abcd"
+    foreign.mkdir()
+    tables.ensure_table(spark, sandbox.table, spark.range(1).schema, str(tmp_path))
+    for size in range(1, 6):
+        tables.refresh_table(spark.range(size), sandbox.table)
+    assert foreign.exists() and len(list(tmp_path.iterdir())) == 4
+    assert FileTable.find(spark, sandbox.table).superseded_loads() == [f"file:{foreign}"]
+    assert ids(tables.read_table(spark, sandbox.table)) == [0, 1, 2, 3, 4]
+
+
 def test_working_folders_lie_in_the_shared_checkpoint_folder(spark):
     folder = scratch_folder(spark, "test")
     assert folder.startswith(spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir())
