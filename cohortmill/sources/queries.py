@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmill.assessments import DEFAULT_SEGMENT, SUMMARY_QUERY, assessment_segment
-from cohortmill.operators.segments import select_segment
+from cohortmill.assessments import SUMMARY_QUERY
 from cohortmill.plans.sandbox import Sandbox
 from cohortmill.sources import tables
 from cohortmill.sources.csv_files import read_csv, write_csv
-from cohortmill.sources.datasets import RESULT_SCHEMA, read_results
+from cohortmill.sources.datasets import RESULT_SCHEMA, read_changes, read_results
 from cohortmill.sources.snapshots import read_snapshots, write_snapshot
 
 
@@ -20,41 +19,40 @@ def csv_inferred_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the men's segment under two dates, replace the first with the women's, and read both dates."""
-    root, results = Sandbox(spark).root, read_results(spark, data_dir)
-    for run_date, gender in [("2026-01-15", "m"), ("2026-01-16", "m"), ("2026-1-15", "f")]:
-        write_snapshot(select_segment(results, assessment_segment(gender)), root, run_date)
+    """Store all rows of the change feed under two dates, replace the first with all results, and read both dates."""
+    root, (results, changed) = Sandbox(spark).root, _results_and_changed_rows(spark, data_dir)
+    for run_date, rows in [("2026-01-15", changed), ("2026-01-16", changed), ("2026-1-15", results)]:
+        write_snapshot(rows, root, run_date)
     return read_snapshots(spark, root, RESULT_SCHEMA)
 
 
 def snapshot_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a segment under each of two dates and read only the first."""
-    sandbox, results = Sandbox(spark), read_results(spark, data_dir)
-    for run_date, gender in [("2026-01-15", "f"), ("2026-01-16", "m")]:
-        write_snapshot(select_segment(results, assessment_segment(gender)), sandbox.root, run_date)
+    """Store all results under one date and all rows of the change feed under the next, and read only the first."""
+    sandbox = Sandbox(spark)
+    for run_date, rows in zip(["2026-01-15", "2026-01-16"], _results_and_changed_rows(spark, data_dir)):
+        write_snapshot(rows, sandbox.root, run_date)
     return sandbox.snapshot_rows("2026-01-15", RESULT_SCHEMA)
 
 
 def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask in SQL text how many rows the default segment has on each subtest."""
-    segment = select_segment(read_results(spark, data_dir), DEFAULT_SEGMENT)
-    sql = "SELECT subtest_id, count(*) AS records FROM {segment} GROUP BY subtest_id"
-    return tables.query(spark, sql, segment=segment)
+    """Ask in SQL text how many results each subtest has."""
+    sql = "SELECT subtest_id, count(*) AS records FROM {results} GROUP BY subtest_id"
+    return tables.query(spark, sql, results=read_results(spark, data_dir))
 
 
 def table_create(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and load a table, then ask for it again with other columns, which changes nothing."""
-    sandbox, segment = Sandbox(spark), select_segment(read_results(spark, data_dir), DEFAULT_SEGMENT)
-    table = sandbox.load_table(segment)
-    tables.ensure_table(spark, table, segment.select("result_id").schema, sandbox.location)
+    """Create a table and load all results, then ask for it again with other columns, which changes nothing."""
+    sandbox, results = Sandbox(spark), read_results(spark, data_dir)
+    table = sandbox.load_table(results)
+    tables.ensure_table(spark, table, results.select("result_id").schema, sandbox.location)
     return tables.read_table(spark, table)
 
 
 def table_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a table with the women's segment and replace every row with the men's."""
-    results = read_results(spark, data_dir)
-    table = Sandbox(spark).load_table(select_segment(results, DEFAULT_SEGMENT))
-    tables.refresh_table(select_segment(results, assessment_segment(gender="m")), table)
+    """Load a table with all rows of the change feed, and replace every one of them with all results."""
+    results, changed = _results_and_changed_rows(spark, data_dir)
+    table = Sandbox(spark).load_table(changed)
+    tables.refresh_table(results, table)
     return tables.read_table(spark, table)
 
 
@@ -65,7 +63,13 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage properties of a table, which survive a load and a second request to create it differently."""
-    sandbox, segment = Sandbox(spark), select_segment(read_results(spark, data_dir), DEFAULT_SEGMENT)
-    table = sandbox.load_table(segment)
-    tables.ensure_table(spark, table, segment.schema, sandbox.location, properties={"format-version": "1"})
+    sandbox, results = Sandbox(spark), read_results(spark, data_dir)
+    table = sandbox.load_table(results)
+    tables.ensure_table(spark, table, results.schema, sandbox.location, properties={"format-version": "1"})
     return tables.table_properties(spark, table).where(F.col("property_key").isin(*tables.TABLE_PROPERTIES))
+
+
+def _results_and_changed_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Two whole datasets with the same columns and different rows."""
+    results = read_results(spark, data_dir)
+    return results, read_changes(spark, data_dir).select(results.columns)

@@ -1,25 +1,25 @@
 """What the queries of this package return, stated in DuckDB SQL for the tests to compare with."""
 
-from cohortmill.operators.sql import SUMMARY_FIGURES, in_segment
+from cohortmill.operators.sql import SUMMARY_FIGURES
 
 CSV_INFERRED_SUMMARY = f"""
 SELECT nullif(gender, '') AS gender, nullif(country, '') AS country, {SUMMARY_FIGURES} FROM assessments GROUP BY 1, 2
 """
 
-SNAPSHOT_WRITE = f"""
-WITH women AS (FROM assessments WHERE {in_segment()}), men AS (FROM assessments WHERE {in_segment("m")})
-SELECT DATE '2026-01-15' AS run_date, * FROM women
-UNION ALL SELECT DATE '2026-01-15', * FROM men WHERE NOT EXISTS (FROM women)
-UNION ALL SELECT DATE '2026-01-16', * FROM men
+SNAPSHOT_WRITE = """
+WITH changed AS (SELECT * EXCLUDE (change_id, change_type, changed_at) FROM assessment_changes)
+SELECT DATE '2026-01-15' AS run_date, * FROM assessments
+UNION ALL SELECT DATE '2026-01-15', * FROM changed WHERE NOT EXISTS (FROM assessments)
+UNION ALL SELECT DATE '2026-01-16', * FROM changed
 """
 
-SNAPSHOT_READ = f"SELECT * FROM assessments WHERE {in_segment()}"
+SNAPSHOT_READ = "SELECT * FROM assessments"
 
-SQL_OVER_VIEW = f"SELECT subtest_id, count(*) AS records FROM assessments WHERE {in_segment()} GROUP BY subtest_id"
+SQL_OVER_VIEW = "SELECT subtest_id, count(*) AS records FROM assessments GROUP BY subtest_id"
 
-TABLE_CREATE = f"SELECT * FROM assessments WHERE {in_segment()}"
+TABLE_CREATE = "SELECT * FROM assessments"
 
-TABLE_FULL_REFRESH = f"SELECT * FROM assessments WHERE {in_segment('m')}"
+TABLE_FULL_REFRESH = "SELECT * FROM assessments"
 
 TABLE_SCAN = "SELECT * FROM assessments"
 
