@@ -19,6 +19,13 @@ def newest(rows: DataFrame, by: Sequence[str], version: Sequence[str]) -> DataFr
     return winners.select(*by, "_row.*").select(*rows.columns)
 
 
+def newer_than(rows: DataFrame, known: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """The rows whose ``version`` is greater than any that ``known`` has for their key. Both have few rows per key."""
+    versions = known.select(F.col(key).alias("_known_key"), F.struct(*version).alias("_known_version"))
+    outdated = (F.col(key) == F.col("_known_key")) & (F.struct(*version) <= F.col("_known_version"))
+    return rows.join(versions, outdated, "left_anti")
+
+
 @dataclass(frozen=True)
 class ChangeFeed:
     """The layout of a feed in which each change holds a whole new row, or withdraws all rows of its key."""
