@@ -61,6 +61,12 @@ DEFAULT_SEGMENT = assessment_segment()
 KEY_COLUMNS = DEFAULT_SEGMENT.columns
 
 
+def with_key_types(results: DataFrame) -> DataFrame:
+    """Make the three bounded columns doubles, whatever one day's file suggests. Text that is no number becomes null."""
+    bounded = [criterion.column for criterion in DEFAULT_SEGMENT.criteria if isinstance(criterion, Above)]
+    return results.withColumns({name: F.col(name).try_cast("double") for name in bounded})
+
+
 def has_real_score() -> Column:
     """The row is a score on a known subtest, within the scale."""
     return F.col("subtest_id").isNotNull() & F.col("raw_score").between(*SCORE_RANGE)

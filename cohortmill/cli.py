@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from cohortmill.assessments import SUMMARY_QUERY
 from cohortmill.errors import RefusedError
+from cohortmill.monitoring.run_log import RunLog
 from cohortmill.plans import daily
+from cohortmill.plans.curate import as_read
 from cohortmill.plans.requests import Deployment, resolve_request
 from cohortmill.registry import named_queries
 from cohortmill.session import build_session
@@ -48,6 +50,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--results-schema", help="the columns of the results file as DDL; inferred if left out")
     run.add_argument("--null-value", help="the text that stands for a missing value in the CSV files")
     run.add_argument("--require-description", action="store_true", help="fail rows that the lookup does not describe")
+    run.add_argument("--count-raw", action="store_true", help="count the raw results too, at the cost of a scan")
+    run.add_argument("--broad", action="store_true", help="neither cache nor shuffle the segment, as it is large")
+    run.add_argument("--event-log", help="a folder to which the run appends its events, for the alarms to watch")
+    run.add_argument("--workflow", default="daily", help="the name under which those events are recorded")
     run.set_defaults(command=_run)
 
     publish = commands.add_parser("publish", parents=[request], help="publish a snapshot that is already stored")
@@ -76,15 +82,24 @@ def _run(options: argparse.Namespace) -> None:
     )
     spark = build_session()
     report = daily.run(
-        spark, deployment, options.event, require_description=options.require_description, evolve=options.evolve
+        spark,
+        deployment,
+        options.event,
+        log=RunLog(spark, options.event_log, options.workflow),
+        require_description=options.require_description,
+        evolve=options.evolve,
+        count_raw=options.count_raw,
+        **({"cache_segment": False, "snapshot_layout": as_read} if options.broad else {}),
     )
+    for section, name, value in report.to_frame(spark).collect():
+        print(f"{section} {name}: {value}")
     query(spark, SUMMARY_QUERY, results=read_table(spark, report.request.table)).show()
 
 
 def _publish(options: argparse.Namespace) -> None:
     deployment = Deployment(options.bucket, catalog=options.catalog, table_provider=options.provider)
     request = resolve_request(options.event, deployment)
-    daily.publish_request(build_session(), deployment, request, options.evolve)
+    daily.publish_request(build_session(), deployment, request, daily.RunOptions(evolve=options.evolve))
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -2,9 +2,13 @@
 
 
 class RefusedError(ValueError):
-    """The request or its data is at fault, so trying again would end the same way."""
+    """The request or its data is at fault, so trying again would end the same way.
+
+    If a daily run was refused after its request had been resolved, ``report`` is its report up to then.
+    """
 
     status = "refused"
+    report = None
 
 
 class InvalidRequestError(RefusedError):

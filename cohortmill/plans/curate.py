@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortmill.assessments import describe
 from cohortmill.functions.dates import parse_run_date
@@ -20,13 +22,19 @@ logger = logging.getLogger(__name__)
 Layout = Callable[[DataFrame], DataFrame]
 
 
+def as_read(rows: DataFrame) -> DataFrame:
+    """The layout that shuffles nothing: one file for each part of the input."""
+    return rows
+
+
 @dataclass(frozen=True)
 class Curated:
-    """Where a snapshot was written, and its size before and after the lookup."""
+    """Where a snapshot was written, its size before and after the lookup, and its columns."""
 
     path: str
     filtered_rows: int
     joined_rows: int
+    schema: StructType
 
 
 def curate(
@@ -37,21 +45,27 @@ def curate(
     run_date: str | date,
     require_description: bool = False,
     layout: Layout = even_files,
+    cache_segment: bool = True,
 ) -> Curated:
     """Replace the snapshot of ``run_date`` below ``root`` with the labelled rows of the segment.
 
-    The results are scanned once: the gate and the write share the selected rows. An empty segment or a
-    failed check raises before anything is written. ``require_description`` also fails rows whose education code
-    the lookup does not describe. ``layout`` arranges the finished rows into files.
+    An empty segment or a failed check raises before anything is written. ``require_description`` also fails rows
+    whose education code the lookup does not describe.
+
+    The defaults suit a narrow segment: the gate and the write share the selected rows, so the results are scanned
+    once, and ``layout`` gathers them into files of even size. For a broad one, ``cache_segment=False`` and
+    ``layout=as_read`` scan twice but neither hold nor shuffle any row.
     """
     day = parse_run_date(run_date)
-    with cached(select_segment(results, segment)) as selected:
+    keeping = cached if cache_segment else nullcontext
+    with keeping(select_segment(results, segment)) as selected:
         filtered_rows = enforce(selected, segment.gate())
         described = describe(selected, degrees, segment.value_of("gender"))
         if require_description:
             enforce(described, [not_null("description")])
         written = Observation()
         path = write_snapshot(layout(described).observe(written, F.count("*").alias("rows")), root, day)
-    curated = Curated(path, filtered_rows, written.get["rows"])
+    curated = Curated(path, filtered_rows, written.get["rows"], described.schema)
     logger.info("%s: %d rows after the filter, %d after the lookup", path, filtered_rows, curated.joined_rows)
+    logger.info("%s: columns %s", path, curated.schema.simpleString())
     return curated

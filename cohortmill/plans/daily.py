@@ -1,21 +1,27 @@
 """The entry point of a run: resolve the request, curate from the raw CSV files, then publish."""
 
 import logging
-import time
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import count
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmill.errors import ReconciliationError
-from cohortmill.plans.curate import Curated, curate
-from cohortmill.plans.publish import publish
+from cohortmill.assessments import describe, with_key_types
+from cohortmill.errors import ReconciliationError, RefusedError
+from cohortmill.monitoring.run_log import Clock, RunLog
+from cohortmill.operators.sizing import even_files
+from cohortmill.plans.curate import Curated, Layout, as_read, curate
+from cohortmill.plans.publish import publish_rows
 from cohortmill.plans.requests import Deployment, RunRequest, resolve_request
 from cohortmill.sources.csv_files import read_csv
+from cohortmill.sources.snapshots import read_snapshot
+from cohortmill.sources.storage import report_rows
+from cohortmill.sources.tables import align, has_table, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -23,11 +29,46 @@ Inputs = tuple[DataFrame, DataFrame]
 Outcome = TypeVar("Outcome")
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """How a run goes about its work.
+
+    ``inputs`` are results and a lookup to use instead of the CSV files that the request names. ``evolve`` lets columns
+    be added to or omitted from the table. ``count_raw`` counts the raw results too, which costs a scan of its own.
+    ``table_layout`` arranges the published rows into files. For the rest, see ``curate``.
+    """
+
+    inputs: Inputs | None = None
+    require_description: bool = False
+    evolve: bool = False
+    count_raw: bool = False
+    cache_segment: bool = True
+    snapshot_layout: Layout = even_files
+    table_layout: Layout = as_read
+
+
 @dataclass(frozen=True)
 class RunReport:
+    """What a run was asked and how far it came. ``curated`` is None if it stopped before writing a snapshot."""
+
     request: RunRequest
-    curated: Curated
-    published_rows: int
+    raw_rows: int | None = None
+    curated: Curated | None = None
+    published_rows: int = 0
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The report as rows of ``section, name, value``."""
+        filtered_rows, schema = (self.curated.filtered_rows, self.curated.schema) if self.curated else (0, [])
+        counts = {"raw": self.raw_rows, "filtered": filtered_rows, "published": self.published_rows}
+        sections = {
+            "parameter": self.request.parameters.values,
+            "override": self.request.parameters.replaced_defaults,
+            "ignored": self.request.parameters.ignored,
+            "count": {stage: str(rows) for stage, rows in counts.items() if rows is not None},
+            "schema": {column.name: column.dataType.simpleString() for column in schema},
+        }
+        rows = [(section, *entry) for section, entries in sections.items() for entry in entries.items()]
+        return report_rows(spark, rows, "section string, name string, value string")
 
 
 def run(
@@ -36,58 +77,95 @@ def run(
     event: str | Mapping,
     *,
     now: datetime | None = None,
-    inputs: Inputs | None = None,
-    require_description: bool = False,
-    evolve: bool = False,
+    log: RunLog | None = None,
+    **options,
 ) -> RunReport:
     """Carry out one request. A timer event has no overrides and so gives today's default segment.
 
-    Reruns and backfills are requests with an ``executionDate``. ``inputs`` are results and a lookup to use
-    instead of the CSV files that the request names. Raises a ``RefusedError`` if the request is invalid, the
-    segment is empty or a check fails; the earlier snapshot and table then stay as they were.
+    Reruns and backfills are requests with an ``executionDate``. The keyword ``options`` are those of ``RunOptions``,
+    and ``log`` records the run's events. Raises a ``RefusedError`` if the request is invalid, the segment is empty, a
+    check fails or the rows do not fit the table. The earlier snapshot and table then stay as they were, and the
+    error carries the ``report`` so far.
     """
-    request = resolve_request(event, deployment, now)
-    wait = deployment.retry_wait_seconds
-    curated = with_one_retry(lambda: curate_request(spark, deployment, request, inputs, require_description), wait)
-    published_rows = with_one_retry(lambda: publish_request(spark, deployment, request, evolve), wait)
-    return RunReport(request, curated, published_rows)
+    log, chosen, report = log or RunLog(), RunOptions(**options), None
 
+    def transform() -> int:
+        nonlocal report
+        results, degrees = chosen.inputs or read_inputs(spark, deployment, report.request)
+        report = replace(report, raw_rows=results.count() if chosen.count_raw else None)
+        curated = curate_request(spark, deployment, report.request, replace(chosen, inputs=(results, degrees)))
+        report = replace(report, curated=curated)
+        return curated.joined_rows
 
-def curate_request(
-    spark: SparkSession,
-    deployment: Deployment,
-    request: RunRequest,
-    inputs: Inputs | None = None,
-    require_description: bool = False,
-) -> Curated:
-    """The first half of a run."""
-    results, degrees = inputs or (
+    try:
+        with log.run():
+            report = RunReport(resolve_request(event, deployment, now or log.clock.now()))
+            _step("transform", transform, deployment, log)
+            rows = _step("publish", lambda: publish_request(spark, deployment, report.request, chosen), deployment, log)
+    except RefusedError as refusal:
+        refusal.report = report
+        raise
+    return replace(report, published_rows=rows)
+
+
+def read_inputs(spark: SparkSession, deployment: Deployment, request: RunRequest) -> Inputs:
+    return (
         read_csv(spark, request.results_path, deployment.results_schema, **deployment.csv_options),
         read_csv(spark, request.degrees_path, deployment.degrees_schema, **deployment.csv_options),
     )
-    return curate(results, degrees, request.segment, request.snapshot_root, request.run_date, require_description)
 
 
-def publish_request(spark: SparkSession, deployment: Deployment, request: RunRequest, evolve: bool = False) -> int:
-    """The second half of a run. It needs only the snapshot, so it can be repeated on its own."""
-    return publish(
-        spark,
+def curate_request(
+    spark: SparkSession, deployment: Deployment, request: RunRequest, options: RunOptions = RunOptions()
+) -> Curated:
+    """The first half of a run. A snapshot that the second half would refuse is not written."""
+    results, degrees = options.inputs or read_inputs(spark, deployment, request)
+    results = with_key_types(results)
+    if has_table(spark, request.table):
+        align(describe(results, degrees), read_table(spark, request.table).schema, options.evolve)
+    return curate(
+        results,
+        degrees,
+        request.segment,
         request.snapshot_root,
         request.run_date,
-        request.table,
-        request.table_location,
-        deployment.table_provider,
-        evolve,
+        options.require_description,
+        options.snapshot_layout,
+        options.cache_segment,
     )
 
 
-def with_one_retry(job: Callable[[], Outcome], wait_seconds: float) -> Outcome:
-    """Run a job, and once more if it fails while executing. Refusals and analysis errors are final."""
+def publish_request(
+    spark: SparkSession, deployment: Deployment, request: RunRequest, options: RunOptions = RunOptions()
+) -> int:
+    """The second half of a run. It needs only the snapshot, so it can be repeated on its own."""
+    snapshot = options.table_layout(read_snapshot(spark, request.snapshot_root, request.run_date))
+    return publish_rows(snapshot, request.table, request.table_location, deployment.table_provider, options.evolve)
+
+
+def with_one_retry(
+    job: Callable[[], Outcome], wait_seconds: float, any_failure: bool = False, clock: Clock = Clock()
+) -> Outcome:
+    """Run a job, and once more if it fails while executing.
+
+    Refusals and analysis errors are final, unless ``any_failure`` is set because the input may yet arrive or be mended.
+    """
     try:
         return job()
-    except AnalysisException:
-        raise
-    except (PySparkException, Py4JJavaError, ReconciliationError) as error:
+    except (PySparkException, Py4JJavaError, ReconciliationError, RefusedError) as error:
+        if isinstance(error, (AnalysisException, RefusedError)) and not any_failure:
+            raise
         logger.warning("the job failed with %s; retrying in %s seconds", type(error).__name__, wait_seconds)
-        time.sleep(wait_seconds)
+        clock.sleep(wait_seconds)
         return job()
+
+
+def _step(name: str, job: Callable[[], int], deployment: Deployment, log: RunLog) -> int:
+    numbers = count(1)
+
+    def recorded() -> int:
+        with log.attempt(name, next(numbers)) as outcome:
+            outcome["row_count"] = job()
+        return outcome["row_count"]
+
+    return with_one_retry(recorded, deployment.retry_wait_seconds, deployment.retry_any_failure, log.clock)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.assessments import CURATED_SCHEMA, DEFAULT_SEGMENT, SUMMARY_QUERY, assessment_segment, describe
-from cohortmill.errors import RefusedError
+from cohortmill.errors import EmptySegmentError, RefusedError
 from cohortmill.operators import summaries
 from cohortmill.operators.compare import reconcile
 from cohortmill.operators.segments import select_segment, select_segments
@@ -15,7 +15,7 @@ from cohortmill.plans import daily
 from cohortmill.plans.curate import curate
 from cohortmill.plans.request_log import resolve_requests, snapshot_folders
 from cohortmill.plans.requests import resolve_request
-from cohortmill.plans.sandbox import Sandbox, aborts_logged
+from cohortmill.plans.sandbox import BUCKET_NAME, Sandbox, aborts_logged
 from cohortmill.sources.datasets import RESULT_SCHEMA, read_dataset, read_degrees, read_results
 from cohortmill.sources.snapshots import read_snapshots, write_snapshots
 from cohortmill.sources.storage import report_rows
@@ -73,6 +73,20 @@ def override_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return sandbox.table_rows(CURATED_SCHEMA, "men_segment")
 
 
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a run says of itself: its parameters, overrides, ignored keys, row counts and final columns."""
+    event = """{
+        "rawKey": "raw/results.csv", "filterAgeMin": 17, "filterEducationMin": "0", "filterRawScoreMin": "0",
+        "filterCountry": "US", "filtergender": "m", "rawBucket": "elsewhere"
+    }"""
+    deployment = Sandbox(spark).land(read_results(spark, data_dir), read_degrees(spark, data_dir), "raw/results.csv")
+    try:
+        report = daily.run(spark, deployment, event, now=datetime(2026, 1, 15, 12, tzinfo=UTC), count_raw=True)
+    except EmptySegmentError as abort:
+        report = abort.report
+    return report.to_frame(spark)
+
+
 def daily_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate two dates, rerun the first with another segment, and read every stored date."""
     sandbox = _curated_by_gender(spark, data_dir, [(RUN_DATE, "f"), ("2026-01-16", "f"), (RUN_DATE, "m")])
@@ -159,7 +173,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of every logged run, for a deployment whose bucket is 'data-bucket'."""
-    return resolve_requests(read_dataset(spark, data_dir, "run_requests"), bucket="data-bucket")
+    return resolve_requests(read_dataset(spark, data_dir, "run_requests"), bucket=BUCKET_NAME)
 
 
 def date_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:

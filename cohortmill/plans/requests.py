@@ -5,6 +5,7 @@ tables of requests.
 """
 
 import json
+import logging
 import math
 import re
 from collections.abc import Mapping
@@ -18,6 +19,8 @@ from cohortmill.functions.payloads import NUMBER_PATTERN
 from cohortmill.operators.segments import Segment
 from cohortmill.sources.storage import join_path
 
+logger = logging.getLogger(__name__)
+
 # The keys that a request may override, with the values that apply if it does not.
 REQUEST_DEFAULTS = {
     "rawKey": "raw/battery14_df.csv",
@@ -42,10 +45,12 @@ BUCKET_KEY = "rawBucket"
 class Deployment:
     """What is fixed for all runs of one installation.
 
-    ``bucket`` is any URI that Spark can read and write; all paths of a request lie below it. ``defaults``
-    replaces entries of ``REQUEST_DEFAULTS``. The two schemas declare the types of the CSV inputs, which are
-    otherwise inferred, and ``csv_options`` go to the CSV reader. Tables are created with ``table_provider`` in
-    ``catalog``, or in the session's current catalog.
+    ``bucket`` is any URI that Spark can read and write, or a name inside the URI ``storage``; all paths of a request
+    lie below it. ``defaults`` replaces entries of ``REQUEST_DEFAULTS``. The two schemas declare the types of the CSV
+    inputs, which are otherwise inferred, and ``csv_options`` go to the CSV reader. Tables are created with
+    ``table_provider`` in ``catalog``, or in the session's current catalog, and ``database_suffix`` keeps apart the
+    databases of installations that share it. With ``retry_any_failure``, a step is retried even if its input was
+    missing or refused.
     """
 
     bucket: str
@@ -56,6 +61,22 @@ class Deployment:
     catalog: str | None = None
     table_provider: str = "parquet"
     retry_wait_seconds: float = 30
+    retry_any_failure: bool = False
+    storage: str | None = None
+    database_suffix: str = ""
+
+    @property
+    def root(self) -> str:
+        return join_path(self.storage, self.bucket) if self.storage else self.bucket
+
+
+@dataclass(frozen=True)
+class Parameters:
+    """The thirteen ``values`` of a run, the defaults that its overrides replaced, and what it ignored, all as text."""
+
+    values: Mapping[str, str]
+    replaced_defaults: Mapping[str, str]
+    ignored: Mapping[str, str]
 
 
 @dataclass(frozen=True)
@@ -69,25 +90,37 @@ class RunRequest:
     snapshot_root: str
     table: str
     table_location: str
+    parameters: Parameters
 
 
-def request_parameters(event: str | Mapping, deployment: Deployment, now: datetime | None = None) -> dict[str, str]:
-    """The thirteen parameters of a run, as text. Unknown keys are ignored and null means absent."""
+def request_parameters(event: str | Mapping, deployment: Deployment, now: datetime | None = None) -> Parameters:
+    """Merge an event with the defaults. Unknown keys are ignored and null means absent."""
     now = now or datetime.now(UTC)
     today = (now.astimezone(UTC) if now.tzinfo else now).date()
     defaults = {**REQUEST_DEFAULTS, DATE_KEY: today.isoformat(), **deployment.defaults}
-    overrides = {
-        key: value if isinstance(value, str) else json.dumps(value)
+    entries = {
+        key: value if isinstance(value, str) else json.dumps(value, default=str)
         for key, value in _read_event(event).items()
-        if key in defaults and value is not None
+        if value is not None
     }
-    return {**defaults, **overrides, BUCKET_KEY: deployment.bucket}
+    overrides = {key: value for key, value in entries.items() if key in defaults}
+    return Parameters(
+        values={**defaults, **overrides, BUCKET_KEY: deployment.bucket},
+        replaced_defaults={key: defaults[key] for key in overrides},
+        ignored={key: value for key, value in entries.items() if key not in defaults},
+    )
 
 
 def resolve_request(event: str | Mapping, deployment: Deployment, now: datetime | None = None) -> RunRequest:
-    """Turn an event into a request. Raises ``InvalidRequestError`` if it could not be carried out."""
-    given = request_parameters(event, deployment, now)
-    table_name = _name(given, "tableName")
+    """Turn an event into a request, logging how. Raises ``InvalidRequestError`` if it could not be carried out."""
+    parameters = request_parameters(event, deployment, now)
+    given = parameters.values
+    logger.info("parameters: %s", json.dumps(given))
+    for key, default in parameters.replaced_defaults.items():
+        logger.info("override: %s is %r instead of %r", key, given[key], default)
+    if parameters.ignored:
+        logger.info("ignored keys: %s", list(parameters.ignored))
+    database, table_name = _name(given, "databaseName") + deployment.database_suffix, _name(given, "tableName")
     return RunRequest(
         run_date=parse_run_date(given[DATE_KEY]),
         segment=assessment_segment(
@@ -97,11 +130,12 @@ def resolve_request(event: str | Mapping, deployment: Deployment, now: datetime
             education_min=_bound(given, "filterEducationMin"),
             score_min=_bound(given, "filterRawScoreMin"),
         ),
-        results_path=_path(given, "rawKey"),
-        degrees_path=_path(given, "degreesKey"),
-        snapshot_root=_path(given, "curatedPrefix"),
-        table=".".join(filter(None, [deployment.catalog, _name(given, "databaseName"), table_name])),
-        table_location=join_path(_path(given, "icebergPrefix"), table_name),
+        results_path=_path(deployment, given, "rawKey"),
+        degrees_path=_path(deployment, given, "degreesKey"),
+        snapshot_root=_path(deployment, given, "curatedPrefix"),
+        table=".".join(filter(None, [deployment.catalog, database, table_name])),
+        table_location=join_path(_path(deployment, given, "icebergPrefix"), table_name),
+        parameters=parameters,
     )
 
 
@@ -126,11 +160,11 @@ def _bound(given: Mapping[str, str], key: str) -> float:
     return float(text)
 
 
-def _path(given: Mapping[str, str], key: str) -> str:
+def _path(deployment: Deployment, given: Mapping[str, str], key: str) -> str:
     parts = [part for part in given[key].split("/") if part not in ("", ".")]
     if not parts or ".." in parts:
         raise InvalidRequestError(f"{key} must be a path inside the bucket, not {given[key]!r}")
-    return join_path(given[BUCKET_KEY], *parts)
+    return join_path(deployment.root, *parts)
 
 
 def _name(given: Mapping[str, str], key: str) -> str:

@@ -15,19 +15,23 @@ from cohortmill.errors import DataQualityError, EmptySegmentError, EmptySnapshot
 from cohortmill.plans.publish import publish
 from cohortmill.plans.requests import REQUEST_DEFAULTS, Deployment
 from cohortmill.sources.csv_files import write_csv
+from cohortmill.sources.keyed_tables import KeyedTable, buckets_for
 from cohortmill.sources.snapshots import has_snapshot, read_snapshot
 from cohortmill.sources.storage import join_path, no_rows, scratch_folder
 from cohortmill.sources.tables import ensure_database, ensure_table, has_table, read_table, refresh_table
 
 logger = logging.getLogger(__name__)
 
+BUCKET_NAME = "data-bucket"
+
 
 class Sandbox:
     """A bucket in the shared working folder and a database of its own, both gone when the application ends."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.bucket = scratch_folder(spark, "sandbox")
+        self.storage = scratch_folder(spark, "sandbox")
+        self.bucket = join_path(self.storage, BUCKET_NAME)
         self.root = self.path(REQUEST_DEFAULTS["curatedPrefix"])
         self.location = self.path(REQUEST_DEFAULTS["icebergPrefix"], REQUEST_DEFAULTS["tableName"])
 
@@ -42,17 +46,21 @@ class Sandbox:
             atexit.register(_drop_database, name)
         return name
 
+    @property
+    def _suffix(self) -> str:
+        return self.database.removeprefix(REQUEST_DEFAULTS["databaseName"])
+
     @property
     def table(self) -> str:
         return f"{self.database}.{REQUEST_DEFAULTS['tableName']}"
 
     @property
     def deployment(self) -> Deployment:
-        return Deployment(self.bucket, defaults={"databaseName": self.database}, retry_wait_seconds=0)
+        return Deployment(BUCKET_NAME, storage=self.storage, database_suffix=self._suffix, retry_wait_seconds=0)
 
-    def land(self, results: DataFrame, degrees: DataFrame) -> Deployment:
+    def land(self, results: DataFrame, degrees: DataFrame, raw_key: str = REQUEST_DEFAULTS["rawKey"]) -> Deployment:
         """Put both inputs in the raw zone as CSV files, and return the deployment that reads them."""
-        options = write_csv(results, self.path(REQUEST_DEFAULTS["rawKey"]))
+        options = write_csv(results, self.path(raw_key))
         options |= write_csv(degrees, self.path(REQUEST_DEFAULTS["degreesKey"]))
         return replace(
             self.deployment,
@@ -67,6 +75,12 @@ class Sandbox:
         refresh_table(rows, self.table)
         return self.table
 
+    def load_keyed_table(self, rows: DataFrame, key: str) -> KeyedTable:
+        """Like ``load_table``, for a table that will be merged into by ``key``."""
+        table = KeyedTable.ensure(self.spark, self.table, rows.schema, self.location, key, buckets=buckets_for(rows))
+        table.load(rows)
+        return table
+
     def publish(self, run_date: str) -> None:
         """Publish a snapshot to the default table, if there is one for that date."""
         with aborts_logged():

@@ -149,3 +149,30 @@ SELECT run_id, run_date IS NOT NULL AS date_valid, run_date, strftime(run_date,
 FROM ({DATED_REQUESTS})
 WHERE body IS NOT NULL
 """
+
+_BROAD_SEGMENT = in_segment(age=17, education=0, score=0)
+
+RUN_REPORT = f"""
+WITH entries(section, names, texts) AS (
+    VALUES
+    ('parameter', ['rawKey', 'filterAgeMin', 'filterEducationMin', 'filterRawScoreMin', 'filterCountry'],
+                  ['raw/results.csv', '17', '0', '0', 'US']),
+    ('parameter', ['filterGender', 'executionDate', 'rawBucket', 'degreesKey'],
+                  ['f', '2026-01-15', 'data-bucket', 'raw/degrees.csv']),
+    ('parameter', ['curatedPrefix', 'icebergPrefix', 'databaseName', 'tableName'],
+                  ['curated', 'iceberg', 'assessment_db', 'battery_filtered']),
+    ('override', ['rawKey', 'filterAgeMin', 'filterEducationMin', 'filterRawScoreMin', 'filterCountry'],
+                 ['raw/battery14_df.csv', '30', '6', '300', 'US']),
+    ('ignored', ['filtergender', 'rawBucket'], ['m', 'elsewhere']),
+    ('schema', ['result_id', 'user_id', 'sitting_id', 'subtest_id'], ['bigint', 'bigint', 'bigint', 'bigint']),
+    ('schema', ['gender', 'country', 'remarks', 'description'], ['string', 'string', 'string', 'string']),
+    ('schema', ['age', 'education_level', 'raw_score'], ['double', 'double', 'double']),
+    ('schema', ['taken_at', 'received_at'], ['timestamp_ntz', 'timestamp_ntz'])
+),
+filtered AS (FROM assessments WHERE {_BROAD_SEGMENT})
+SELECT section, unnest(names) AS name, unnest(texts) AS value
+FROM entries WHERE section <> 'schema' OR EXISTS (FROM filtered)
+UNION ALL SELECT 'count', 'raw', count(*)::VARCHAR FROM assessments
+UNION ALL SELECT 'count', 'filtered', count(*)::VARCHAR FROM filtered
+UNION ALL SELECT 'count', 'published', count(*)::VARCHAR FROM ({curated(_BROAD_SEGMENT)})
+"""

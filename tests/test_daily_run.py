@@ -15,8 +15,12 @@ from cohortmill.errors import (
     EmptySnapshotError,
     InvalidRequestError,
     ReconciliationError,
+    SchemaChangeError,
 )
+from cohortmill.monitoring.alarms import transitions
+from cohortmill.monitoring.run_log import RunLog, SetClock, read_run_log
 from cohortmill.plans import daily
+from cohortmill.plans.curate import as_read
 from cohortmill.plans.publish import publish, publish_rows
 from cohortmill.plans.request_log import column_of, resolve_requests
 from cohortmill.plans.requests import REQUEST_DEFAULTS, Deployment, request_parameters, resolve_request
@@ -53,7 +57,7 @@ def test_timer_event_gives_the_default_segment_of_today_in_utc():
     request = resolve_request(event, BUCKET, evening_in_the_west)
     assert (request.run_date, request.segment) == (date(2026, 1, 16), DEFAULT_SEGMENT)
     assert (request.snapshot_root, request.table) == ("store://bucket/curated", "assessment_db.battery_filtered")
-    assert len(request_parameters(event, BUCKET)) == 13
+    assert len(request.parameters.values) == 13
 
 
 def test_overrides_may_be_numbers_or_text_but_cannot_move_the_bucket():
@@ -90,7 +94,7 @@ def test_the_log_is_resolved_as_each_request_was(spark, awkward_dir):
     resolved = {row.run_id: row.asDict() for row in resolve_requests(requests, BUCKET.bucket).collect()}
     for request in requests.collect():
         if resolved[request.run_id]["readable"]:
-            parameters = request_parameters(request.payload, BUCKET, request.requested_at)
+            parameters = request_parameters(request.payload, BUCKET, request.requested_at).values
             assert parameters == {key: resolved[request.run_id][column_of(key)] for key in parameters}
         else:
             with pytest.raises(InvalidRequestError):
@@ -102,11 +106,63 @@ def test_run_infers_types_and_passes_unknown_columns_through(spark, deployment):
     assert report.curated.path == f"{deployment.bucket}/curated/year=2026/month=01/day=05"
     assert (report.curated.filtered_rows, report.curated.joined_rows, report.published_rows) == (2, 2, 2)
     assert sorted(read_table(spark, report.request.table).collect()) == [
-        (1, "Female", 31, "US", 7.0, "301", "tablet", "seven"),
-        (3, "Female", 45, "US", 10.0, "400", None, None),
+        (1, "Female", 31.0, "US", 7.0, 301.0, "tablet", "seven"),
+        (3, "Female", 45.0, "US", 10.0, 400.0, None, None),
     ]
 
 
+def land_results(deployment, *lines):
+    text = "\n".join(["record,gender,age,country,education_level,raw_score", *lines])
+    Path(deployment.bucket, REQUEST_DEFAULTS["rawKey"]).write_text(text)
+
+
+def test_runs_publish_doubles_whatever_types_a_days_file_suggests(spark, deployment):
+    for outsider in ["2,m,30,US,7,400", "2,m,30.5,US,7.5,400", "2,f,40,US,7,NA"]:
+        land_results(deployment, "1,f,31,US,7,301", outsider)
+        table = read_table(spark, daily.run(spark, deployment, {}).request.table)
+        assert {dict(table.dtypes)[name] for name in ("age", "education_level", "raw_score")} == {"double"}
+        assert table.collect() == [(1, "Female", 31.0, "US", 7.0, 301.0, "seven")]
+
+
+def test_rows_that_do_not_fit_the_table_are_refused_before_the_snapshot_is_replaced(spark, deployment):
+    land_results(deployment, "1,f,31,US,7,301")
+    request = daily.run(spark, deployment, {"executionDate": "2026-01-15"}).request
+    land_results(deployment, "first,f,31,US,7,301", "second,f,32,US,7,301")
+    with pytest.raises(SchemaChangeError, match="record"):
+        daily.run(spark, deployment, {"executionDate": "2026-01-15"}, evolve=True)
+    for stored in (read_table(spark, request.table), read_snapshot(spark, request.snapshot_root, request.run_date)):
+        assert [row.record for row in stored.collect()] == [1]
+
+
+def test_a_run_reports_its_overrides_a_misspelt_key_its_counts_and_its_columns(spark, deployment, caplog):
+    event = {"filterRawScoreMin": 350, "filtergender": "m"}
+    with caplog.at_level("INFO", "cohortmill"):
+        report = daily.run(spark, deployment, event, count_raw=True, cache_segment=False, snapshot_layout=as_read)
+    assert "override: filterRawScoreMin is '350' instead of '300'" in caplog.messages
+    assert {
+        ("parameter", "filterGender", "f"),
+        ("override", "filterRawScoreMin", "300"),
+        ("ignored", "filtergender", "m"),
+        ("count", "raw", "6"),
+        ("count", "published", "1"),
+        ("schema", "raw_score", "double"),
+    } < set(report.to_frame(spark).collect())
+
+
+def test_a_failed_run_raises_the_alarm(spark, deployment, tmp_path):
+    log = RunLog(spark, str(tmp_path / "events"), "nightly", clock=SetClock(made_up.NOON + timedelta(minutes=1)))
+    with pytest.raises(EmptySegmentError):
+        daily.run(spark, deployment, {"filterCountry": "QQ"}, log=log)
+    events = read_run_log(spark, log.path)
+    assert set(events.select("event_type", "error_name").collect()) == {
+        ("RUN_STARTED", None),
+        ("STEP_STARTED", None),
+        ("STEP_FAILED", "EmptySegmentError"),
+        ("RUN_FAILED", "EmptySegmentError"),
+    }
+    assert min(transitions(events).collect()) == ("nightly", made_up.NOON, "ALARM", 1)
+
+
 def test_override_leaves_the_default_folder_and_table_alone(spark, deployment):
     men = {"filterGender": "m", "filterAgeMin": 25, "filterEducationMin": 4, "filterRawScoreMin": 200}
     report = daily.run(spark, deployment, {**men, "curatedPrefix": "men", "tableName": "men"})
@@ -162,8 +218,9 @@ def test_each_saved_segment_gets_a_snapshot_root_of_its_own(spark, tmp_path):
 def test_command_line(spark, deployment, small_dir, tmp_path, capsys):
     request = ["--bucket", deployment.bucket, "--catalog", "spark_catalog", "--event"]
     event = {**deployment.defaults, "executionDate": "2026-01-15"}
-    assert cli.main(["run", "--null-value", "NA", *request, json.dumps(event)]) == 0
-    assert "Female" in capsys.readouterr().out
+    assert cli.main(["run", "--null-value", "NA", "--count-raw", "--broad", *request, json.dumps(event)]) == 0
+    printed = capsys.readouterr().out
+    assert "Female" in printed and "parameter filterCountry: US" in printed and "count raw: 6" in printed
     assert cli.main(["publish", *request, json.dumps(event)]) == 0
     assert cli.main(["run", *request, json.dumps({**event, "filterCountry": "QQ"})]) == 1
     assert "empty_segment" in capsys.readouterr().err
