@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cohortmill.errors import EmptySnapshotError, SchemaChangeError
 from cohortmill.functions.dates import PARTITION_KEYS, parse_run_date, partition_keys
-from cohortmill.sources.storage import join_path, list_folder, read_folder, replace_partitions
+from cohortmill.sources.storage import join_path, list_folder, no_rows, read_folder, replace_partitions
 
 
 def snapshot_path(root: str, run_date: str | date) -> str:
@@ -35,10 +35,13 @@ def write_snapshots(
     replace_partitions(dated, root, *outer, *PARTITION_KEYS, *inner)
 
 
-def write_snapshot(rows: DataFrame, root: str, run_date: str | date) -> str:
-    """Replace one date's snapshot and return its path. Writing no rows changes nothing."""
+def write_snapshot(rows: DataFrame, root: str, run_date: str | date, even_if_empty: bool = False) -> str:
+    """Replace one date's snapshot and return its path. No rows change nothing, unless ``even_if_empty`` is set."""
     day = parse_run_date(run_date)
-    write_snapshots(rows.withColumn("_run_date", F.lit(day)), root, "_run_date")
+    if even_if_empty and rows.isEmpty():
+        no_rows(rows.sparkSession, rows.schema).write.mode("overwrite").parquet(snapshot_path(root, day))
+    else:
+        write_snapshots(rows.withColumn("_run_date", F.lit(day)), root, "_run_date")
     return snapshot_path(root, day)
 
 

@@ -7,24 +7,49 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.dates import utc_clock
 from cohortmill.operators.joins import join_side
+from cohortmill.operators.ordered import ordered, sum_before
 from cohortmill.operators.segments import Segment
 from cohortmill.operators.sizing import cached, even_files, is_small, materialize
 from cohortmill.plans.curate import Curated, curate
 from cohortmill.sources.snapshots import write_snapshot
-from cohortmill.uploads.reader import current_versions, read_uploads
+from cohortmill.uploads.reader import PIECE_LINES, current_versions, read_uploads
 
 
-def uploads_in_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``.csv`` files anywhere below a folder, as uploads. A file's site is the folder that holds it."""
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    key, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    return files.select(
-        F.xxhash64(key, modified).alias("upload_id"),
-        F.element_at(F.split(key, "/"), -2).alias("site"),
-        key.alias("object_key"),
-        utc_clock(modified).alias("uploaded_at"),
-        F.col("value").alias("csv_text"),
-    )
+def uploads_in_folder(spark: SparkSession, path: str, whole_bytes: int = 16 * 2**20) -> DataFrame:
+    """The ``.csv`` files anywhere below a folder, as uploads. A file's site is the folder that holds it.
+
+    A file of more than ``whole_bytes`` is read by several tasks and comes as several rows, so it may be of any size.
+    """
+    key, modified, size = (F.col(f"_metadata.file_{name}") for name in ("path", "modification_time", "size"))
+    upload = {
+        "upload_id": F.xxhash64(key, modified),
+        "site": F.element_at(F.split(key, "/"), -2),
+        "object_key": key,
+        "uploaded_at": utc_clock(modified),
+    }
+
+    def read(**options) -> DataFrame:
+        return spark.read.text(path, pathGlobFilter="*.csv", recursiveFileLookup=True, **options)
+
+    whole = read(wholetext=True).where(size <= whole_bytes).withColumns(upload)
+    whole = whole.select(*upload, F.col("value").alias("csv_text"), F.lit(0).alias("lines_before"))
+    lines = read(lineSep="\n").where((size > whole_bytes) & ~F.col("value").isin("", "\r"))
+    if lines.isEmpty():
+        return whole
+    place = {"split_start": F.col("_metadata.file_block_start"), "read_no": F.monotonically_increasing_id()}
+    return whole.unionByName(_in_parts(materialize(lines.withColumns(upload | place)), list(upload)))
+
+
+def _in_parts(lines: DataFrame, upload: list[str]) -> DataFrame:
+    """Put the lines of large files together again, ``PIECE_LINES`` at a time and each time behind the header."""
+    order = ["split_start", "read_no"]
+    headers = materialize(lines.groupBy("upload_id").agg(F.min_by("value", F.struct(*order)).alias("header")))
+    numbered = ordered(lines, ["upload_id"], order).scan(line_no=sum_before(F.lit(1))).rows
+    lines_before = F.expr(f"int(greatest(line_no - 1, 0) div {PIECE_LINES} * {PIECE_LINES})").alias("lines_before")
+    data = F.sort_array(F.collect_list(F.when(F.col("line_no") > 0, F.struct("line_no", "value"))))["value"]
+    parts = materialize(numbered.groupBy(*upload, lines_before).agg(data.alias("data")))
+    parts = join_side(parts, headers, ["upload_id"])
+    return parts.select(*upload, F.concat_ws("\n", "header", "data", F.lit("")).alias("csv_text"), "lines_before")
 
 
 def curate_raw_zone(
@@ -33,7 +58,8 @@ def curate_raw_zone(
     """Curate the sound lines of each file's newest version.
 
     The upload and line number of every malformed line are set aside below ``malformed_root`` under the same
-    date, so that the site can be asked to send it again. The files are parsed once for both outputs.
+    date, so that the site can be asked to send it again. That list is written first and even if it is empty, so it
+    is that of the latest run also when the segment is then refused. The files are parsed once for both outputs.
     """
     versions = materialize(current_versions(uploads))
     # Replaced files are skipped unparsed if a broadcast can do it. Otherwise parsing them costs less than shuffling
@@ -42,6 +68,6 @@ def curate_raw_zone(
         uploads = join_side(uploads, versions, ["upload_id"], "left_semi")
     with cached(read_uploads(uploads).where(F.col("malformed") | segment.matches())) as relevant:
         lines = join_side(relevant, versions, ["upload_id"], "left_semi")
-        curated = curate(lines.where("NOT malformed").drop("line_no", "malformed"), degrees, segment, root, run_date)
-        write_snapshot(even_files(lines.where("malformed").select("upload_id", "line_no")), malformed_root, run_date)
-    return curated
+        malformed = even_files(lines.where("malformed").select("upload_id", "line_no"))
+        write_snapshot(malformed, malformed_root, run_date, even_if_empty=True)
+        return curate(lines.where("NOT malformed").drop("line_no", "malformed"), degrees, segment, root, run_date)

@@ -1,11 +1,16 @@
-"""Reading uploaded CSV files, each by its own header, into one typed table."""
+"""Reading uploaded CSV files, each by its own header, into one typed table.
+
+An upload is usually one row. A very large one may come as several, each with the header and some of the data lines,
+and with the number of data lines before those as ``lines_before``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.functions.columns import evaluated_once
+from cohortmill.assessments import KEY_COLUMNS
+from cohortmill.functions.columns import all_of, evaluated_once
 from cohortmill.functions.csv_text import non_empty_text, plain_decimal, split_fields, text_lines, whole_number
 from cohortmill.functions.predicates import is_true
 from cohortmill.operators.changes import newest
@@ -45,11 +50,15 @@ def upload_lines(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> Da
     quoting is broken or it has another number of fields than the header. ``places`` holds the position of each
     known column in the header, which is looked up once per file.
     """
+    if "lines_before" not in uploads.columns:
+        uploads = uploads.withColumn("lines_before", F.lit(0))
     carried = [*keep, "header", "places"]
-    line_no = F.col("piece_no") * PIECE_LINES + F.coalesce("line_in_piece", F.lit(0))
+    own_line_no = F.col("piece_no") * PIECE_LINES + F.coalesce("line_in_piece", F.lit(0))
+    line_no = own_line_no + F.col("lines_before")
     return (
-        _dealt_pieces(uploads, keep)
-        .select(*carried, "piece_no", F.posexplode_outer("piece").alias("line_in_piece", "line"))
+        _dealt_pieces(uploads, [*keep, "lines_before"])
+        .select(*carried, "lines_before", "piece_no", F.posexplode_outer("piece").alias("line_in_piece", "line"))
+        .where((own_line_no > 0) | (line_no == 0))
         .select(*carried, line_no.alias("line_no"), evaluated_once(split_fields("line")).alias("fields"))
         .withColumn("fields", F.when(F.array_size("fields") == F.array_size("header"), F.col("fields")))
     )
@@ -88,8 +97,17 @@ def value_of(name: str) -> Column:
     return UPLOAD_COLUMNS[name](F.get("fields", F.col("places")[name]))
 
 
+def typed_lines(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
+    """``read_uploads`` with each header as line 0, and with whether the file ``has_columns`` to filter segments on."""
+    return upload_lines(uploads, keep).select(
+        *keep,
+        "line_no",
+        F.col("fields").isNull().alias("malformed"),
+        *(value_of(name).alias(name) for name in UPLOAD_COLUMNS),
+        all_of(map(has_column, KEY_COLUMNS)).alias("has_columns"),
+    )
+
+
 def read_uploads(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
     """One row per data line with the known columns, which are all null if the line is ``malformed``."""
-    values = [value_of(name).alias(name) for name in UPLOAD_COLUMNS]
-    data_lines = upload_lines(uploads, keep).where("line_no > 0")
-    return data_lines.select(*keep, "line_no", F.col("fields").isNull().alias("malformed"), *values)
+    return typed_lines(uploads, keep).where("line_no > 0").drop("has_columns")

@@ -1,13 +1,15 @@
 """Screening uploaded files before their lines may enter the raw data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.assessments import KEY_COLUMNS
-from cohortmill.functions.columns import all_of, any_of, evaluated_once
+from cohortmill.functions.columns import any_of, evaluated_once
 from cohortmill.functions.csv_text import INFERRED_TYPES, first_line, narrowest_type, split_fields
 from cohortmill.operators.ordered import ordered, previous
-from cohortmill.uploads.reader import UPLOAD_VERSION, has_column, upload_lines, value_of
+from cohortmill.uploads.reader import UPLOAD_VERSION, typed_lines, upload_lines
 
 PASSED = "passed"
 
@@ -18,17 +20,17 @@ def verdicts(uploads: DataFrame) -> DataFrame:
     The verdicts are 'empty', 'missing_column', 'malformed', 'incomplete' and 'passed'. A sound line is
     incomplete if it has no usable value in one of the five columns that segments filter on.
     """
-    is_data, sound = F.col("line_no") > 0, F.col("fields").isNotNull()
-    has_gap = any_of(value_of(name).isNull() for name in KEY_COLUMNS)
-    counted = (
-        upload_lines(uploads)
-        .groupBy("upload_id")
-        .agg(
-            F.count_if(is_data).alias("data_lines"),
-            F.count_if(is_data & ~sound).alias("malformed_lines"),
-            F.count_if(is_data & sound & has_gap).alias("incomplete_lines"),
-            F.bool_and(all_of(map(has_column, KEY_COLUMNS))).alias("has_columns"),
-        )
+    return judge_lines(typed_lines(uploads), ["upload_id"])
+
+
+def judge_lines(lines: DataFrame, upload: Sequence[str]) -> DataFrame:
+    """``verdicts`` from ``typed_lines``, in which the columns ``upload`` tell the uploads apart."""
+    is_data, has_gap = F.col("line_no") > 0, any_of(F.col(name).isNull() for name in KEY_COLUMNS)
+    counted = lines.groupBy(*upload).agg(
+        F.count_if(is_data).alias("data_lines"),
+        F.count_if(is_data & F.col("malformed")).alias("malformed_lines"),
+        F.count_if(is_data & ~F.col("malformed") & has_gap).alias("incomplete_lines"),
+        F.bool_and("has_columns").alias("has_columns"),
     )
     verdict = (
         F.when(F.col("data_lines") == 0, "empty")

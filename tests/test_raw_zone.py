@@ -1,11 +1,15 @@
 """Curating real files of differing layouts. The broken lines are made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.assessments import DEFAULT_SEGMENT
+from cohortmill.errors import EmptySegmentError
+from cohortmill.session import session_settings
 from cohortmill.sources.snapshots import read_snapshot
 from cohortmill.uploads.raw_zone import curate_raw_zone, uploads_in_folder
-from cohortmill.uploads.reader import LONG_FILE_BYTES, read_uploads
+from cohortmill.uploads.reader import LONG_FILE_BYTES, PIECE_LINES, read_uploads
+from cohortmill.uploads.screening import verdicts
 from tests import made_up
 from tests.comparing import assert_same_rows
 
@@ -38,3 +42,31 @@ def test_a_long_file_is_parsed_by_several_tasks_and_keeps_its_line_numbers(spark
     lines = read_uploads(uploads).withColumn("task", F.spark_partition_id())
     per_task = [row["count"] for row in lines.where("result_id = line_no").groupBy("task").count().collect()]
     assert sum(per_task) == count + 2 and max(per_task) < count / 2
+
+
+def test_the_list_of_malformed_lines_is_always_that_of_the_latest_run(spark, tmp_path):
+    def run(*lines):
+        text = "\n".join(["gender,age,country,education_level,raw_score", *lines])
+        upload = {"upload_id": 1, "object_key": "a.csv", "uploaded_at": made_up.NOON, "csv_text": text}
+        uploads, root = made_up.frame(spark, "csv_uploads", [upload]), str(tmp_path / "curated")
+        curate_raw_zone(uploads, made_up.degrees(spark), DEFAULT_SEGMENT, root, str(tmp_path / "bad"), "2026-03-01")
+
+    with pytest.raises(EmptySegmentError):
+        run("m,40,US,7,400", "f,40")
+    assert read_snapshot(spark, str(tmp_path / "bad"), "2026-03-01").collect() == [(1, 2)]
+    run("f,40,US,7,400")
+    assert read_snapshot(spark, str(tmp_path / "bad"), "2026-03-01").collect() == []
+
+
+def test_a_huge_file_is_never_held_in_one_row(spark, tmp_path, either_size):
+    count = 2 * PIECE_LINES + 7
+    text = "\ufeff\r\nresult_id\r\n" + "\r\n\r\n".join(map(str, range(1, count + 1)))
+    for name, content in {"huge": text, "small": "result_id\n1", "header_only": "x" * 2000}.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        uploads = uploads_in_folder(spark, str(tmp_path), whole_bytes=1000)
+    assert uploads.agg(F.max(F.length("csv_text"))).first()[0] < 0.6 * len(text)
+    assert sorted(read_uploads(uploads).select("line_no", "result_id").collect()) == [
+        (number, number) for number in [1, *range(1, count + 1)]
+    ]
+    assert sorted(row.data_lines for row in verdicts(uploads).collect()) == [0, 1, count]
