@@ -15,18 +15,20 @@ from cohortmill.operators.changes import ChangeFeed, newest
 from cohortmill.operators.checks import enforce
 from cohortmill.operators.joins import join_side
 from cohortmill.operators.segments import Segment, select_segment
-from cohortmill.operators.sizing import materialize
+from cohortmill.operators.sizing import materialize, materialized
+from cohortmill.sources.keyed_tables import KeyedTable
 from cohortmill.sources.tables import read_table, refresh_table
 
 
 def merge_changes(table: str, changes: DataFrame, feed: ChangeFeed = RESULT_CHANGES) -> None:
-    """Apply each key's last change to a table. Readers see the old rows until the merge is complete.
+    """Apply each key's last change to a table. Readers see the old rows until the new ones are all written.
 
-    Merging the same changes again has no effect. The table keeps no versions, so a later call overrides an
-    earlier one; for a feed that arrives out of order, use ``streaming.results.CorrectedResults``.
+    Of a ``KeyedTable`` only the partitions concerned are rewritten; any other table is rewritten whole. Merging the
+    same changes again has no effect. The table keeps no versions, so a later call overrides an earlier one; for a
+    feed that arrives out of order, use ``streaming.results.merge_continuously``.
     """
-    stored = read_table(changes.sparkSession, table)
-    refresh_table(feed.apply(stored, materialize(feed.latest(changes))), table)
+    with materialized(feed.latest(changes)) as latest:
+        _replace_keys(table, feed, latest, feed.new_rows(latest, _columns_given(table, changes)))
 
 
 def refresh_segment(table: str, changes: DataFrame, degrees: DataFrame, segment: Segment) -> None:
@@ -34,14 +36,22 @@ def refresh_segment(table: str, changes: DataFrame, degrees: DataFrame, segment:
 
     Every changed result leaves the table, and comes back curated if its new values match the segment.
     """
-    published = read_table(changes.sparkSession, table)
-    latest = materialize(RESULT_CHANGES.latest(RESULT_CHANGES.within(changes, segment.matches())))
-    result_columns = [name for name in published.columns if name in changes.columns]
-    incoming = RESULT_CHANGES.new_rows(latest, result_columns)
-    with suppress(EmptySegmentError):
-        enforce(incoming, segment.gate())
-    curated = describe(incoming, degrees, segment.value_of("gender"))
-    refresh_table(RESULT_CHANGES.untouched(published, latest).unionByName(curated), table)
+    with materialized(RESULT_CHANGES.latest(RESULT_CHANGES.within(changes, segment.matches()))) as latest:
+        incoming = RESULT_CHANGES.new_rows(latest, _columns_given(table, changes))
+        with suppress(EmptySegmentError):
+            enforce(incoming, segment.gate())
+        _replace_keys(table, RESULT_CHANGES, latest, describe(incoming, degrees, segment.value_of("gender")))
+
+
+def _columns_given(table: str, changes: DataFrame) -> list[str]:
+    return [name for name in read_table(changes.sparkSession, table).columns if name in changes.columns]
+
+
+def _replace_keys(table: str, feed: ChangeFeed, latest: DataFrame, new_rows: DataFrame) -> None:
+    if keyed := KeyedTable.find(latest.sparkSession, table):
+        keyed.merge(latest, new_rows)
+    else:
+        refresh_table(feed.untouched(read_table(latest.sparkSession, table), latest).unionByName(new_rows), table)
 
 
 def segment_as_known(

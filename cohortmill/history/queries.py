@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortmill.assessments import CURATED_SCHEMA, DEFAULT_SEGMENT, RESULT_CHANGES
 from cohortmill.functions.dates import dated_folder, day_start
@@ -19,25 +18,23 @@ from cohortmill.plans.curate import curate
 from cohortmill.plans.sandbox import Sandbox, aborts_logged
 from cohortmill.sources.datasets import RESULT_SCHEMA, read_changes, read_degrees, read_results
 from cohortmill.sources.snapshots import read_snapshots, write_snapshot, write_snapshots
-from cohortmill.sources.tables import ensure_table, read_table
 
 
 def table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all results into a table, merge the change feed into it, and read it back."""
-    table = Sandbox(spark).load_table(read_results(spark, data_dir))
-    corrections.merge_changes(table, read_changes(spark, data_dir))
-    return read_table(spark, table)
+    table = Sandbox(spark).load_keyed_table(read_results(spark, data_dir), RESULT_CHANGES.key)
+    corrections.merge_changes(table.name, read_changes(spark, data_dir))
+    return table.rows()
 
 
 def segment_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the default segment, update it from the change feed alone, and read it back."""
     sandbox, degrees = Sandbox(spark), read_degrees(spark, data_dir)
-    ensure_table(spark, sandbox.table, StructType.fromDDL(CURATED_SCHEMA), sandbox.location)
     with aborts_logged():
         curate(read_results(spark, data_dir), degrees, DEFAULT_SEGMENT, sandbox.root, "2026-01-15")
-        sandbox.publish("2026-01-15")
-    corrections.refresh_segment(sandbox.table, read_changes(spark, data_dir), degrees, DEFAULT_SEGMENT)
-    return read_table(spark, sandbox.table)
+    table = sandbox.load_keyed_table(sandbox.snapshot_rows("2026-01-15", CURATED_SCHEMA), RESULT_CHANGES.key)
+    corrections.refresh_segment(table.name, read_changes(spark, data_dir), degrees, DEFAULT_SEGMENT)
+    return table.rows()
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from cohortmill.functions.dates import period_number, plus_seconds, seconds_betw
 from cohortmill.monitoring.alarms import ALARM_PERIOD_SECONDS, ALARM_THRESHOLD
 from cohortmill.monitoring.events import CLOSING_EVENTS, is_event
 from cohortmill.operators.sizing import cached
-from cohortmill.sources.storage import join_path
-from cohortmill.streaming.runtime import StreamRunner, read_batch, write_batch
+from cohortmill.sources.storage import discard_own_folder, join_path, make_own_folder
+from cohortmill.streaming.runtime import StreamRunner, batch_folder, read_batch, write_batch
 
 ALLOWED_DELAY_SECONDS = 600
 # A run should end within the deadline. The verdict waits long enough for any event in time to have arrived.
@@ -110,7 +110,10 @@ def watch_deadlines(runner: StreamRunner, requests: DataFrame, events: DataFrame
             decided = _behind_horizon(known)
             overdue = _overdue(known.where(F.col("is_request") & decided), known.where("NOT is_request"))
             write_batch(overdue, root, batch_id)
+            make_own_folder(batch.sparkSession, batch_folder(undecided_root, batch_id))
             write_batch(known.where(~decided), undecided_root, batch_id)
+        # The batch before is kept, because this one is repeated if the job stops before recording it.
+        discard_own_folder(batch.sparkSession, batch_folder(undecided_root, batch_id - 2))
 
     return [runner.for_each_batch("deadlines", marks, decide)]
 

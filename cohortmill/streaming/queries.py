@@ -1,20 +1,21 @@
-"""The streaming jobs, fed a folder of datasets in several deliveries with a restart before the last.
+"""The streaming jobs, fed a folder of datasets in several deliveries with a restart on the way.
 
 Every function returns what its job has stored, in a sandbox, once the last delivery is through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmill.assessments import CURATED_SCHEMA, DEFAULT_SEGMENT, KEY_COLUMNS
+from cohortmill.assessments import CURATED_SCHEMA, DEFAULT_SEGMENT, KEY_COLUMNS, RESULT_CHANGES
 from cohortmill.operators.sizing import pin
 from cohortmill.plans.sandbox import Sandbox
 from cohortmill.segments.membership import valid_segments
 from cohortmill.sources.datasets import read_changes, read_dataset, read_degrees, read_results
+from cohortmill.sources.keyed_tables import buckets_for
 from cohortmill.sources.storage import read_folder
 from cohortmill.sources.tables import read_table
 from cohortmill.streaming import alerts
 from cohortmill.streaming.replay import Replay
-from cohortmill.streaming.results import CorrectedResults, curate_continuously, drop_repeats, summarize_continuously
+from cohortmill.streaming.results import curate_continuously, drop_repeats, merge_continuously, summarize_continuously
 from cohortmill.streaming.runtime import read_batches
 from cohortmill.streaming.uploads import UploadStore
 
@@ -37,11 +38,10 @@ def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results after the change feed has been applied to them batch by batch."""
-    replay, sandbox = Replay(spark), Sandbox(spark)
-    corrected = CorrectedResults(sandbox.load_table(read_results(spark, data_dir)), sandbox.path("corrections"))
+    replay, table = Replay(spark), Sandbox(spark).load_keyed_table(read_results(spark, data_dir), RESULT_CHANGES.key)
     changes = replay.stream(read_changes(spark, data_dir), "received_at")
-    replay.run(lambda runner: corrected.follow(runner, changes))
-    return corrected.read(spark)
+    replay.run(lambda runner: merge_continuously(runner, changes, table))
+    return table.rows()
 
 
 def segment_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def segment_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the newest good version of every uploaded file."""
-    replay, store = Replay(spark), UploadStore(Sandbox(spark).path("uploads"))
+    replay, sandbox, parts = Replay(spark), Sandbox(spark), buckets_for(read_dataset(spark, data_dir, "csv_uploads"))
+    store = UploadStore(sandbox.table, sandbox.path("uploads"), partitions=min(parts, 64), buckets=parts)
     uploads = replay.stream_unordered(data_dir, "csv_uploads", "uploaded_at")
     replay.run(lambda runner: store.ingest(runner, uploads))
     return store.lines(spark).select("object_key", "line_no", "upload_id", "result_id", *KEY_COLUMNS)

@@ -19,11 +19,13 @@ from cohortmill.streaming.runtime import StreamRunner
 BYTES_PER_STATE_PARTITION = 1 << 20
 MIN_FILES_PER_BATCH = 4
 
+_NO_SECOND_BATCH = "100000 days"
+
 
 class Replay:
     """Cuts datasets into deliveries, and lands these one at a time in the folders that a job watches.
 
-    The job is stopped before the last delivery and started again, so that batch resumes from the checkpoint.
+    The job is stopped while input is still unread and started again, so it resumes from its checkpoint.
     """
 
     def __init__(self, spark: SparkSession, deliveries: int = 3):
@@ -32,6 +34,7 @@ class Replay:
         self._folder = scratch_folder(spark, "replay")
         self._feeds: list[str] = []
         self._bytes = 0
+        self._reads_in_place = False
 
     def stream(self, rows: DataFrame, arrival: str) -> DataFrame:
         """A stream that will deliver the rows in the order of the time column ``arrival``, nulls last."""
@@ -56,7 +59,7 @@ class Replay:
         files_per_batch = math.ceil(count_files(self.spark, path) / self.deliveries)
         if files_per_batch < MIN_FILES_PER_BATCH:
             return self.stream(rows, arrival)
-        self._bytes += input_bytes(rows)
+        self._bytes, self._reads_in_place = self._bytes + input_bytes(rows), True
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(path).select(*columns)
 
@@ -69,16 +72,25 @@ class Replay:
         )
 
         self._deliver(0)
-        with _stopping(start_job(replace(runner, trigger={"processingTime": "0 seconds"}))) as streams:
-            for number in range(self.deliveries - 1):
-                self._deliver(number)
-                for stream in streams:
-                    stream.processAllAvailable()
-        self._deliver(self.deliveries - 1)
+        # Files that are read in place are all there from the start, so only a trigger can hold some of them back.
+        interval = _NO_SECOND_BATCH if self._reads_in_place else "0 seconds"
+        with _stopping(start_job(replace(runner, trigger={"processingTime": interval}))) as streams:
+            if self._reads_in_place:
+                _await_first_batch(streams)
+            else:
+                self._feed_all_but_last(streams)
+        for number in range(self.deliveries):
+            self._deliver(number)
         with _stopping(start_job(runner)) as streams:
             for stream in streams:
                 stream.awaitTermination()
 
+    def _feed_all_but_last(self, streams: Sequence[StreamingQuery]) -> None:
+        for number in range(self.deliveries - 1):
+            self._deliver(number)
+            for stream in streams:
+                stream.processAllAvailable()
+
     def _deliver(self, number: int) -> None:
         """Land a delivery of each feed, unless it is empty or has landed already."""
         for feed in self._feeds:
@@ -87,6 +99,12 @@ class Replay:
                 move(self.spark, waiting, join_path(feed, "inbox", f"delivery-{number}"))
 
 
+def _await_first_batch(streams: Sequence[StreamingQuery]) -> None:
+    for stream in streams:
+        while not stream.status["message"].startswith("Waiting") and not stream.awaitTermination(0.05):
+            pass
+
+
 @contextmanager
 def _stopping(streams: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQuery]]:
     try:

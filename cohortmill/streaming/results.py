@@ -1,20 +1,23 @@
 """Streaming jobs over arriving results and their corrections. None of them drops a row for being late."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortmill.assessments import RESULT_CHANGES, describe, summarize_results
 from cohortmill.errors import EmptySegmentError
+from cohortmill.functions.columns import row_digest
+from cohortmill.operators.changes import ChangeFeed, newer_than
 from cohortmill.operators.checks import enforce
 from cohortmill.operators.segments import Segment, select_segment
-from cohortmill.operators.sizing import cached, even_files, materialize
+from cohortmill.operators.sizing import cached, even_files, materialized
 from cohortmill.segments.membership import tag_segments
-from cohortmill.sources.datasets import SCHEMAS
-from cohortmill.sources.tables import ensure_table, read_table, refresh_table
-from cohortmill.streaming.merged import MergedTable
+from cohortmill.sources.keyed_tables import KeyedTable
+from cohortmill.sources.tables import ensure_table, refresh_table
 from cohortmill.streaming.runtime import StreamRunner, write_batch
 
 
@@ -39,20 +42,17 @@ def curate_continuously(
 def drop_repeats(runner: StreamRunner, rows: DataFrame, root: str) -> list[StreamingQuery]:
     """Append each distinct row once, however far apart its copies arrive.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate folds copies before the shuffle.
-    It reports a row in every batch that has it, and the row is new if this is the only such batch so far.
+    The state holds 32 bytes per distinct row, however wide it is. Copies that are read together are folded before
+    the shuffle, so a row that is sent over and over does not swamp the task that owns it.
     """
-    # In a stream, the current time is that of the batch, and is recorded for a restart.
-    batches_seen = (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    )
 
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where("_is_new").drop("_is_new"), root, batch_id)
+    def fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["_digest"].unique(), batch["_digest"]))
 
-    return [runner.for_each_batch("distinct", batches_seen, append_new, mode="update")]
+    digested = rows.withColumn("_digest", row_digest(rows.schema))
+    distinct = digested.mapInArrow(fold_copies, digested.schema).dropDuplicates(["_digest"]).drop("_digest")
+    return [runner.for_each_batch("distinct", distinct, lambda batch, batch_id: write_batch(batch, root, batch_id))]
 
 
 def summarize_continuously(
@@ -62,33 +62,26 @@ def summarize_continuously(
     spark = results.sparkSession
     summary = summarize_results(tag_segments(results, segments), ["segment_id"])
     ensure_table(spark, table, summary.schema, location)
+    return [runner.into_table("summary", summary, table, lambda batch, _: refresh_table(batch, table), "complete")]
 
-    def publish_summary(batch: DataFrame, _: int) -> None:
-        refresh_table(batch, table)
-        # The batch belongs to the stream's copy of the session; the caller's must let go of the old files too.
-        spark.catalog.refreshTable(table)
 
-    return [runner.for_each_batch("summary", summary, publish_summary, mode="complete")]
-
-
-@dataclass(frozen=True)
-class CorrectedResults:
-    """A catalog table of results, overlaid by the last change of each result as kept below ``overlay_root``.
+def merge_continuously(
+    runner: StreamRunner, changes: DataFrame, table: KeyedTable, feed: ChangeFeed = RESULT_CHANGES
+) -> list[StreamingQuery]:
+    """Merge each batch of changes into a table, whose catalog name shows them as soon as the batch is done.
 
-    Batches are merged into the overlay, so their cost does not depend on the size of the table. The overlay keeps
-    each change's version, deletes included, which stops an older change that arrives late from undoing a newer one.
+    The table ``<name>_versions`` beside it keeps the version of each key's last change, deletes included. That stops
+    an older change that arrives late from undoing a newer one. It is merged last, so a batch that was cut short is
+    simply merged again.
     """
+    stamp, versions_name = [feed.key, *feed.version], f"{table.name}_versions"
+    layout = f"{table.files.root}_versions", feed.key, table.partition_rule, table.buckets
+    KeyedTable.ensure(changes.sparkSession, versions_name, changes.select(stamp).schema, *layout)
 
-    table: str
-    overlay_root: str
-
-    @property
-    def _overlay(self) -> MergedTable:
-        return MergedTable(self.overlay_root, SCHEMAS["assessment_changes"], RESULT_CHANGES.latest)
-
-    def follow(self, runner: StreamRunner, changes: DataFrame) -> list[StreamingQuery]:
-        return [runner.for_each_batch("corrections", changes, self._overlay.merge)]
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        target, versions = (KeyedTable.find(batch.sparkSession, name) for name in (table.name, versions_name))
+        with materialized(newer_than(feed.latest(batch), versions.rows(near=batch), feed.key, feed.version)) as fresh:
+            target.merge(fresh, feed.new_rows(fresh, target.rows().columns))
+            versions.merge(fresh, fresh.select(stamp))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The results after all complete batches. It may be called at any time, also while the stream runs."""
-        return RESULT_CHANGES.apply(read_table(spark, self.table), materialize(self._overlay.read(spark)))
+    return [runner.into_table("corrections", changes, table.name, merge_batch)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cohortmill.functions.columns import sql_name
 from cohortmill.session import session_settings
 from cohortmill.sources.storage import join_path, read_folder, replace_partitions
 
@@ -47,6 +48,18 @@ class StreamRunner:
         """Pass each batch to ``handle``, which gets it again if the job stops before the batch is recorded."""
         return self._start(name, stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle))
 
+    def into_table(
+        self, name: str, stream: DataFrame, table: str, load: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """``for_each_batch`` for a function that loads a catalog table, whose new rows the caller sees at once."""
+
+        def load_and_show(batch: DataFrame, batch_id: int) -> None:
+            load(batch, batch_id)
+            # The batch belongs to the stream's copy of the session; the caller's must let go of the old files too.
+            stream.sparkSession.catalog.refreshTable(sql_name(table))
+
+        return self.for_each_batch(name, stream, load_and_show, mode=mode)
+
     def _start(self, name: str, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         settings = dict(_STATE_ON_DISK) if self.state_on_disk else {}
         if self.state_partitions:
@@ -61,9 +74,13 @@ def write_batch(rows: DataFrame, root: str, batch_id: int, *partition_by: str) -
     replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)), root, *partition_by, BATCH_ID)
 
 
+def batch_folder(root: str, batch_id: int) -> str:
+    return join_path(root, f"{BATCH_ID}={batch_id}")
+
+
 def read_batch(spark: SparkSession, root: str, batch_id: int, schema: StructType | str) -> DataFrame:
     """The rows of one batch that ``write_batch`` stored without further partitions."""
-    return read_folder(spark, join_path(root, f"{BATCH_ID}={batch_id}"), schema)
+    return read_folder(spark, batch_folder(root, batch_id), schema)
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:

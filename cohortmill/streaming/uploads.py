@@ -5,54 +5,62 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from cohortmill.operators.changes import newer_than, newest
 from cohortmill.operators.joins import join_side
-from cohortmill.operators.sizing import cached
+from cohortmill.operators.sizing import materialized
 from cohortmill.sources.datasets import SCHEMAS
+from cohortmill.sources.keyed_tables import KeyedTable, by_hash
 from cohortmill.sources.storage import join_path
-from cohortmill.streaming.merged import MergedTable
 from cohortmill.streaming.runtime import StreamRunner, read_batch, read_batches, write_batch
-from cohortmill.uploads.reader import LINE_SCHEMA, UPLOAD_VERSION, current_versions, read_uploads
-from cohortmill.uploads.screening import PASSED, verdicts
+from cohortmill.uploads.reader import LINE_SCHEMA, UPLOAD_VERSION, typed_lines
+from cohortmill.uploads.screening import PASSED, judge_lines
+
+_UPLOAD = ["object_key", *UPLOAD_VERSION]
+_STORED_LINE = f"object_key string, uploaded_at timestamp_ntz, upload_id bigint, line_no int, {LINE_SCHEMA}"
 
 
 @dataclass(frozen=True)
 class UploadStore:
-    """The lines of accepted uploads, the rejected uploads and the verdicts on all of them, below one folder.
+    """A catalog ``table`` of accepted lines, stored below ``root`` beside the rejected uploads and all verdicts.
 
     Each upload is accepted or rejected whole. They may arrive in any order: a file's stored lines give way only
-    to a newer version that passed.
+    to a newer version that passed. The table is created with so many ``partitions`` and ``buckets``.
     """
 
+    table: str
     root: str
+    partitions: int = 64
+    buckets: int | None = None
 
     def ingest(self, runner: StreamRunner, uploads: DataFrame) -> list[StreamingQuery]:
-        return [runner.for_each_batch("uploads", uploads, self._ingest_batch)]
+        spark, rule = uploads.sparkSession, by_hash("object_key", self.partitions)
+        schema, location = StructType.fromDDL(_STORED_LINE), join_path(self.root, "lines")
+        KeyedTable.ensure(spark, self.table, schema, location, "object_key", rule, self.buckets)
+        return [runner.into_table("uploads", uploads, self.table, self._ingest_batch)]
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The data lines of the newest accepted version of each file."""
-        return self._lines.read(spark)
+        return KeyedTable.find(spark, self.table).rows()
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         """The rejected uploads as they came, each with its verdict as the ``reason``."""
         return read_batches(spark, join_path(self.root, "quarantine"), f"{SCHEMAS['csv_uploads']}, reason string")
 
-    @property
-    def _lines(self) -> MergedTable:
-        schema = f"object_key string, uploaded_at timestamp_ntz, upload_id bigint, line_no int, {LINE_SCHEMA}"
-        return MergedTable(join_path(self.root, "lines"), schema, _current_lines)
-
     def _ingest_batch(self, batch: DataFrame, batch_id: int) -> None:
-        screened, verdict_root = verdicts(batch), join_path(self.root, "verdicts")
-        write_batch(screened, verdict_root, batch_id)
-        stored = read_batch(batch.sparkSession, verdict_root, batch_id, screened.schema)
-        rejections = stored.where(F.col("verdict") != PASSED).selectExpr("upload_id", "verdict AS reason")
-        write_batch(join_side(batch, rejections, ["upload_id"]), join_path(self.root, "quarantine"), batch_id)
-
-        accepted = join_side(batch, rejections, ["upload_id"], "left_anti")
-        with cached(read_uploads(accepted, keep=["object_key", *UPLOAD_VERSION]).drop("malformed")) as lines:
-            self._lines.merge(lines, batch_id)
-
+        with materialized(typed_lines(batch, keep=_UPLOAD)) as lines:
+            judged, verdict_root = judge_lines(lines, _UPLOAD), join_path(self.root, "verdicts")
+            write_batch(judged, verdict_root, batch_id)
+            verdicts = read_batch(batch.sparkSession, verdict_root, batch_id, judged.schema)
+            rejections = verdicts.where(F.col("verdict") != PASSED).selectExpr("upload_id", "verdict AS reason")
+            write_batch(join_side(batch, rejections, ["upload_id"]), join_path(self.root, "quarantine"), batch_id)
+            self._replace_files(lines, verdicts.where(F.col("verdict") == PASSED).select(_UPLOAD))
 
-def _current_lines(lines: DataFrame) -> DataFrame:
-    return join_side(lines, current_versions(lines), ["upload_id"], "left_semi")
+    def _replace_files(self, lines: DataFrame, accepted: DataFrame) -> None:
+        table = KeyedTable.find(lines.sparkSession, self.table)
+        stored = table.rows(near=accepted)
+        latest = newest(accepted, ["object_key"], UPLOAD_VERSION)
+        with materialized(newer_than(latest, stored.where("line_no = 1"), "object_key", UPLOAD_VERSION)) as winners:
+            new_lines = join_side(lines.where("line_no > 0"), winners.select("upload_id"), ["upload_id"], "left_semi")
+            table.merge(winners, new_lines.select(stored.columns))

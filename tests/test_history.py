@@ -24,12 +24,20 @@ def changes(spark):
     return made_up.frame(spark, "assessment_changes", rows)
 
 
+@pytest.fixture(params=["plain", "keyed"])
+def load_table(spark, request):
+    sandbox = Sandbox(spark)
+    if request.param == "plain":
+        return sandbox.load_table
+    return lambda rows: sandbox.load_keyed_table(rows, "result_id").name
+
+
 def scores(spark, table):
     return read_table(spark, table).select("result_id", "raw_score").collect()
 
 
-def test_merge_survives_a_failure_and_a_repeat(spark, changes):
-    table = Sandbox(spark).load_table(made_up.results(spark, {}, {}, {}, {}))
+def test_merge_survives_a_failure_and_a_repeat(spark, changes, load_table):
+    table = load_table(made_up.results(spark, {}, {}, {}, {}))
     with pytest.raises(Exception, match="stopped on purpose"):
         merge_changes(table, changes.withColumn("remarks", F.raise_error("stopped on purpose").cast("string")))
     assert_same_rows(scores(spark, table), [(number, 400.0) for number in (1, 2, 3, 4)])
@@ -38,9 +46,9 @@ def test_merge_survives_a_failure_and_a_repeat(spark, changes):
         assert_same_rows(scores(spark, table), [(1, 500.0), (2, 1.0), (4, 400.0), (9, 400.0)])
 
 
-def test_results_enter_change_within_and_leave_a_segment_once(spark, changes):
+def test_results_enter_change_within_and_leave_a_segment_once(spark, changes, load_table):
     degrees = made_up.degrees(spark)
-    table = Sandbox(spark).load_table(describe(made_up.results(spark, {}, {}, {}, {}), degrees, "f"))
+    table = load_table(describe(made_up.results(spark, {}, {}, {}, {}), degrees, "f"))
     for delivered in (changes, changes, changes.where("change_type = 'delete'")):
         refresh_segment(table, delivered, degrees, DEFAULT_SEGMENT)
         assert_same_rows(scores(spark, table), [(1, 500.0), (4, 400.0), (9, 400.0)])

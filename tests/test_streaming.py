@@ -1,6 +1,5 @@
 """What the streaming jobs promise between batches and across crashes."""
 
-import random
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -8,16 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortmill.assessments import CURATED_SCHEMA, DEFAULT_SEGMENT
-from cohortmill.operators.changes import newest
 from cohortmill.plans.sandbox import Sandbox
 from cohortmill.segments.membership import valid_segments
 from cohortmill.sources.datasets import SCHEMAS, read_dataset
-from cohortmill.sources.storage import read_folder, report_rows
+from cohortmill.sources.storage import read_folder
 from cohortmill.sources.tables import read_table
 from cohortmill.streaming import alerts, sql
-from cohortmill.streaming.merged import MergedTable
 from cohortmill.streaming.replay import Replay
-from cohortmill.streaming.results import CorrectedResults, curate_continuously, drop_repeats, summarize_continuously
+from cohortmill.streaming.results import curate_continuously, drop_repeats, merge_continuously, summarize_continuously
 from cohortmill.streaming.runtime import StreamRunner, read_batches
 from cohortmill.streaming.uploads import UploadStore
 from tests import made_up
@@ -86,6 +83,8 @@ def test_repeats_are_remembered_across_crashes(spark, tmp_path, out):
     for rows in ([MEMBER, MEMBER, gaps], [gaps, rescored, MEMBER]):
         inbox.feed(rows, lambda runner: drop_repeats(runner, inbox.stream, out))
     assert_same_rows(read_batches(spark, out, "raw_score double").collect(), [(400.0,), (None,), (1.0,)])
+    state = spark.read.format("statestore").load(f"{inbox.checkpoint}/distinct")
+    assert state.select("key.*").dtypes == [("_digest", "binary")]
 
 
 def test_summary_is_current_after_each_batch_despite_crashes(spark, tmp_path, out):
@@ -97,34 +96,21 @@ def test_summary_is_current_after_each_batch_despite_crashes(spark, tmp_path, ou
         assert read_table(spark, table).collect() == [(1, records, age, 400.0, 7)]
 
 
-def test_late_changes_neither_undo_newer_ones_nor_revive_a_result(spark, tmp_path, out):
+def test_late_changes_neither_undo_newer_ones_nor_revive_a_result(spark, tmp_path):
     def change(change_id, result_id, at, raw_score=None):
         kind = "upsert" if raw_score else "delete"
         version = {"change_id": change_id, "changed_at": minute(at)}
         return {**version, "change_type": kind, "result_id": result_id, "raw_score": raw_score}
 
     inbox = Inbox(spark, tmp_path, "assessment_changes")
-    corrected = CorrectedResults(Sandbox(spark).load_table(made_up.results(spark, {}, {}, {})), out)
+    table = Sandbox(spark).load_keyed_table(made_up.results(spark, {}, {}, {}), "result_id")
     for changes, expected in [
         ([change(1, 1, 5, 1.0), change(2, 2, 5)], [(1, 1.0), (3, 400.0)]),
         ([change(3, 1, 4, 2.0), change(4, 2, 4, 2.0), change(5, 9, 4)], [(1, 1.0), (3, 400.0)]),
         ([change(6, 2, 6, 3.0), change(7, 9, 3, 3.0), change(1, 1, 5, 1.0)], [(1, 1.0), (2, 3.0), (3, 400.0)]),
     ]:
-        inbox.feed(changes, lambda runner: corrected.follow(runner, inbox.stream))
-        assert_same_rows(corrected.read(spark).select("result_id", "raw_score").collect(), expected)
-
-
-def test_merged_table_reads_few_layers_after_many_batches(spark, out):
-    rng, expected = random.Random(0), {}
-    table = MergedTable(out, "key int, version int", lambda rows: newest(rows, ["key"], ["version"]))
-    for batch_id in range(10):
-        rows = [(rng.randrange(20), rng.randrange(100)) for _ in range(batch_id % 4 * 3)]
-        for key, version in rows:
-            expected[key] = max(version, expected.get(key, 0))
-        table.merge(report_rows(spark, rows, table.schema), batch_id)
-        stored = table.read(spark)
-        assert_same_rows(stored.collect(), expected.items())
-        assert len({path.rpartition("/")[0] for path in stored.inputFiles()}) <= (batch_id + 1).bit_count()
+        inbox.feed(changes, lambda runner: merge_continuously(runner, inbox.stream, table))
+        assert_same_rows(spark.table(table.name).select("result_id", "raw_score").collect(), expected)
 
 
 def test_only_a_good_newer_upload_replaces_a_file(spark, tmp_path, out):
@@ -132,14 +118,15 @@ def test_only_a_good_newer_upload_replaces_a_file(spark, tmp_path, out):
         text = "\n".join(["gender,age,country,education_level,raw_score", *lines])
         return {"upload_id": version, "object_key": "a.csv", "uploaded_at": minute(version), "csv_text": text}
 
-    inbox, store, good = Inbox(spark, tmp_path, "csv_uploads"), UploadStore(out), "f,40,US,7,400"
+    inbox, good = Inbox(spark, tmp_path, "csv_uploads"), "f,40,US,7,400"
+    store = UploadStore(Sandbox(spark).table, out)
     for uploads, expected in [
         ([upload(2, good, good)], [(2, 1), (2, 2)]),
         ([upload(1, good), upload(4, good, "f,40")], [(2, 1), (2, 2)]),
         ([upload(3, good), upload(5)], [(3, 1)]),
     ]:
         inbox.feed(uploads, lambda runner: store.ingest(runner, inbox.stream))
-        assert_same_rows(store.lines(spark).select("upload_id", "line_no").collect(), expected)
+        assert_same_rows(spark.table(store.table).select("upload_id", "line_no").collect(), expected)
     quarantined = store.quarantined(spark).select("upload_id", "reason")
     assert_same_rows(quarantined.collect(), [(4, "malformed"), (5, "empty")])
 
@@ -176,14 +163,33 @@ def test_undecided_requests_survive_crashes_until_both_streams_have_moved_on(spa
         assert_same_rows(read_batches(spark, out, "run_id bigint").collect(), expected)
 
 
-def test_dataset_of_many_files_is_streamed_in_place_in_several_batches(spark, tmp_path):
-    results = made_up.results(spark, *[{}] * 100)
-    results.repartition(12).write.parquet(str(tmp_path / "assessments.parquet"))
-    replay, batches = Replay(spark), []
+def test_only_the_last_two_hand_overs_of_undecided_requests_are_kept(spark, tmp_path, out):
+    requests, events = Inbox(spark, tmp_path, "run_requests"), Inbox(spark, tmp_path, "run_events")
+    for number in range(3):
+        events.feed(
+            [closing(number, number)],
+            lambda runner: alerts.watch_deadlines(runner, requests.stream, events.stream, out),
+            crash=False,
+        )
+    kept = sorted(path.name for path in tmp_path.glob("checkpoint/undecided/batch*"))
+    assert kept == ["batch_id=1", "batch_id=2"]
+
+
+@pytest.mark.parametrize("file_count, batches_per_start", [(1, [2, 1]), (12, [1, 2])])
+def test_a_replay_leaves_rows_for_after_its_restart(spark, tmp_path, file_count, batches_per_start):
+    results = made_up.results(spark, *({"received_at": minute(number)} for number in range(100)))
+    results.repartition(file_count).write.parquet(str(tmp_path / "assessments.parquet"))
+    replay, starts = Replay(spark), []
     files = replay.stream_unordered(str(tmp_path), "assessments", "received_at").select("_metadata.file_path")
-    replay.run(lambda runner: [runner.for_each_batch("files", files, lambda batch, _: batches.append(batch.collect()))])
-    assert len(batches) == 3 and sum(map(len, batches)) == 100
-    assert all(str(tmp_path) in row.file_path for batch in batches for row in batch)
+
+    def start(runner):
+        starts.append([])
+        return [runner.for_each_batch("files", files, lambda batch, _: starts[-1].append(batch.collect()))]
+
+    replay.run(start)
+    rows = [row for batches in starts for batch in batches for row in batch]
+    assert [len(list(filter(None, batches))) for batches in starts] == batches_per_start and len(rows) == 100
+    assert all((str(tmp_path) in row.file_path) == (file_count > 1) for row in rows)
 
 
 def test_alarms_do_not_depend_on_the_number_of_batches(spark, awkward_dir, out):
