@@ -1,117 +1,157 @@
 """Types of test performance: k-means over each sitting's profile of standard scores."""
 
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.models.factors import MAX_SUBTESTS
 from cohortmill.operators.sizing import materialize
 from cohortmill.scores.sittings import sitting_scores, subtest_scales
+from cohortmill.sources.shipping import ship_library
 from cohortmill.sources.storage import no_rows
 
 # Fitting ends once moving the centres to their groups' means would reassign no more than this share.
 SETTLED_SHARE = 0.02
-MAX_PASSES = 100
-SEED_PROFILES = 5000
-SEED_ATTEMPTS = 4
-UNROLLED_SUBTESTS = 16
+_CELLS_AT_ONCE = 2**20
 _SAME_POINT = 1e-18
 
+# Gives each of some profiles its group and its squared distance from that group's centre.
+Grouping = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 def cluster_sittings(results: DataFrame, clusters: int = 4) -> DataFrame:
     """Give each sitting a ``cluster_no``. A subtest that it did not take counts as average.
 
-    Lloyd's algorithm runs over all sittings. It starts from centres fitted to a small sample, which leaves two
-    or three passes over the data where a cold start needs dozens.
+    Lloyd's algorithm runs over all sittings from two starts, which share their passes, and the tighter result wins.
+    One start is the means of equal groups by overall level; the other adds the farthest profile again and again.
     """
     sittings = materialize(sitting_scores(results).drop("user_id"))
-    scales = sorted(subtest_scales(sittings).take(MAX_SUBTESTS + 1))
-    if len(scales) > MAX_SUBTESTS:
-        raise ValueError(f"cannot cluster profiles of more than {MAX_SUBTESTS} subtests")
-    if not scales:
+    scales = subtest_scales(sittings).fillna(np.inf, "sd").toArrow().sort_by("subtest_id")
+    if not len(scales):
         return no_rows(results.sparkSession, "sitting_id bigint, subtests int, cluster_no int")
+    ship_library(results.sparkSession)
+    battery = _Battery(*(column.to_numpy() for column in scales.columns))
+    levels = battery.map(sittings, lambda _, profiles: {"level": profiles.sum(axis=1)}, "level double")
+    cuts = levels.approxQuantile("level", [number / clusters for number in range(1, clusters)], 1e-3)
 
-    profiles = materialize(
-        sittings.withColumn("by_subtest", F.map_from_entries("scores")).select(
-            "sitting_id", F.size("by_subtest").alias("subtests"), _profile(scales).alias("profile")
-        )
-    )
-    sample = profiles.orderBy(F.xxhash64("sitting_id")).limit(SEED_PROFILES).toArrow()["profile"]
-    centres = _settle(profiles, _seed_centres(np.array(sample.to_pylist()), clusters))
-    return _assign(profiles, centres, "cluster_no").select("sitting_id", "subtests", "cluster_no")
+    def by_level(profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.searchsorted(cuts, profiles.sum(axis=1)), np.zeros(len(profiles))
 
+    (level_groups,) = _summarise(sittings, battery, clusters, [(by_level, by_level)])
+    fits = [_Fit(_Centres(level_groups.means)), _Fit(_Centres(np.zeros_like(level_groups.means)))]
+    while moving := [fit for fit in fits if not fit.settled]:
+        groupings = [(fit.centres, fit.checked or fit.centres) for fit in moving]
+        for fit, groups in zip(moving, _summarise(sittings, battery, clusters, groupings)):
+            fit.advance(groups)
+    best = min(fits, key=lambda fit: fit.spread).checked
 
-def _profile(scales: list[Row]) -> Column:
-    """A sitting's standard score on each of the subtests."""
-    entries = ", ".join(
-        f"struct({subtest_id}L AS id, {mean:.17e} AS mean, {sd or 0:.17e} AS sd)" for subtest_id, mean, sd in scales
-    )
-    return F.expr(f"transform(array({entries}), s -> coalesce(try_divide(by_subtest[s.id] - s.mean, s.sd), 0))")
+    def assign(batch: pa.RecordBatch, profiles: np.ndarray) -> dict:
+        subtests, numbers = batch["scores"].value_lengths(), best(profiles)[0].astype(np.int32)
+        return {"sitting_id": batch["sitting_id"], "subtests": subtests, "cluster_no": numbers}
 
+    return battery.map(sittings, assign, "sitting_id bigint, subtests int, cluster_no int")
 
-def _squared_distance(centre: np.ndarray) -> Column:
-    """Written out term by term, which Spark compiles, unless that would be too much code."""
-    values = [f"{value:.17e}" for value in centre]
-    if len(values) <= UNROLLED_SUBTESTS:
-        return F.expr(" + ".join(f"power(profile[{axis}] - ({value}), 2)" for axis, value in enumerate(values)))
-    squares = f"zip_with(profile, array({', '.join(values)}), (a, b) -> power(a - b, 2))"
-    return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
 
+@dataclass(frozen=True)
+class _Battery:
+    """The subtests in ascending order with their scales. An infinite ``sd`` makes a constant subtest count as 0."""
+
+    subtests: np.ndarray
+    means: np.ndarray
+    sds: np.ndarray
+
+    def map(self, sittings: DataFrame, compute: Callable[[pa.RecordBatch, np.ndarray], dict], schema: str) -> DataFrame:
+        """Apply ``compute`` to a bounded number of sittings at a time, and to the matrix of their profiles."""
+        step = max(_CELLS_AT_ONCE // len(self.subtests), 1)
+
+        def each_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
+                yield pa.record_batch(compute(part, self._profiles(part["scores"])))
+
+        return sittings.mapInArrow(each_part, schema)
+
+    def _profiles(self, scores: pa.ListArray) -> np.ndarray:
+        subtests, values = (field.to_numpy() for field in scores.flatten().flatten())
+        owners = np.repeat(np.arange(len(scores)), scores.value_lengths().to_numpy())
+        axes, profiles = np.searchsorted(self.subtests, subtests), np.zeros((len(scores), len(self.subtests)))
+        profiles[owners, axes] = (values - self.means[axes]) / self.sds[axes]
+        return profiles
 
-def _assign(profiles: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
-    """Add the number of the nearest centre as ``name``, and the squared ``distance`` to it."""
-    return (
-        profiles.withColumn("distances", F.array(*map(_squared_distance, centres)))
-        .withColumn("distance", F.array_min("distances"))
-        .withColumn(name, F.array_position("distances", F.col("distance")).cast("int") - 1)
-    )
 
+@dataclass(frozen=True)
+class _Centres:
+    """The grouping by the nearest of some points."""
 
-def _settle(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's algorithm, one aggregation per pass. An empty group restarts at the worst-served profile."""
-    checked = None
-    for _ in range(MAX_PASSES):
-        before = _assign(profiles, centres if checked is None else checked, "cluster_before")
-        groups = (
-            _assign(before, centres, "cluster_no")
-            .groupBy("cluster_no")
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(F.expr("cluster_no != cluster_before")).alias("moved"),
-                F.max("distance").alias("radius"),
-                F.array(*(F.avg(F.col("profile")[axis]) for axis in range(centres.shape[1]))).alias("mean"),
-            )
-            .collect()
-        )
-        empty = set(range(len(centres))) - {group.cluster_no for group in groups}
-        if empty and max(group.radius for group in groups) > _SAME_POINT:
-            farthest = _assign(profiles, centres, "cluster_no").orderBy(F.desc("distance"), "sitting_id").first()
-            checked, centres[min(empty)] = None, farthest.profile
-        elif checked is not None and sum(group.moved - SETTLED_SHARE * group.size for group in groups) <= 0:
-            return checked
+    points: np.ndarray
+
+    def __call__(self, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distances = np.array([((profiles - point) ** 2).sum(axis=1) for point in self.points])
+        return distances.argmin(axis=0), distances.min(axis=0)
+
+
+@dataclass(frozen=True)
+class _Groups:
+    """What one pass shows of a grouping. The ``farthest`` profile lies ``radius`` from its centre, squared."""
+
+    sizes: np.ndarray
+    means: np.ndarray
+    moved: float
+    spread: float
+    radius: float
+    farthest: np.ndarray
+
+
+@dataclass
+class _Fit:
+    """One run of Lloyd's algorithm. ``centres`` are the means of the groups that ``checked`` makes."""
+
+    centres: _Centres
+    checked: _Centres | None = None
+    spread: float = np.inf
+    settled: bool = False
+
+    def advance(self, groups: _Groups) -> None:
+        """Move the centres. An empty group restarts at the worst-served profile. Every move lowers the spread."""
+        points = np.where(groups.sizes[:, None] > 0, groups.means, self.centres.points)
+        if not groups.sizes.all() and groups.radius > _SAME_POINT:
+            points = self.centres.points.copy()
+            points[groups.sizes.argmin()], self.checked = groups.farthest, None
+        elif self.checked and (groups.moved <= SETTLED_SHARE * groups.sizes.sum() or groups.spread >= self.spread):
+            self.settled = True
         else:
-            checked = centres.copy()
-            for group in groups:
-                centres[group.cluster_no] = group.mean
-    raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
-
-
-def _seed_centres(points: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several fits to a sample, one of them started from equal groups by overall level."""
-    random = np.random.default_rng(0)
-    by_level = np.array_split(points[np.argsort(points.sum(axis=1))], clusters)
-    starts = [np.array([part.mean(axis=0) if len(part) else points[0] for part in by_level])]
-    starts += [points[random.integers(len(points), size=clusters)] for _ in range(SEED_ATTEMPTS - 1)]
-    return min((_fit_sample(points, start) for start in starts), key=lambda fit: fit[0])[1]
-
-
-def _fit_sample(points: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    nearest = None
-    for _ in range(MAX_PASSES):
-        distances = (centres**2).sum(axis=1) - 2 * points @ centres.T
-        earlier, nearest = nearest, distances.argmin(axis=1)
-        if np.array_equal(earlier, nearest):
-            break
-        for number in np.unique(nearest):
-            centres[number] = points[nearest == number].mean(axis=0)
-    return ((points - centres[nearest]) ** 2).sum(), centres
+            self.checked = self.centres
+        self.centres, self.spread = _Centres(points), groups.spread
+
+
+def _summarise(
+    sittings: DataFrame, battery: _Battery, clusters: int, groupings: Sequence[tuple[Grouping, Grouping]]
+) -> list[_Groups]:
+    """One pass over all sittings for several groupings, each paired with the one that it is compared with."""
+
+    def partial_sums(_: pa.RecordBatch, profiles: np.ndarray) -> dict:
+        rows = []
+        for number, (grouping, earlier) in enumerate(groupings):
+            groups, distances = grouping(profiles)
+            members = groups == np.arange(clusters)[:, None]
+            moved = np.sum(groups != earlier(profiles)[0])
+            sums = np.concatenate([[moved, distances.sum()], members.sum(axis=1), *(members @ profiles)])
+            rows.append((number, sums, distances.max(), profiles[distances.argmax()]))
+        return dict(zip(["grouping", "sums", "radius", "farthest"], map(list, zip(*rows))))
+
+    totals = (
+        battery.map(sittings, partial_sums, "grouping long, sums array<double>, radius double, farthest array<double>")
+        .select("grouping", F.struct("radius", "farthest").alias("worst"), F.posexplode("sums").alias("place", "sum"))
+        .groupBy("grouping", "place")
+        .agg(F.sum("sum").alias("sum"), F.max(F.when(F.col("place") == 0, F.col("worst"))).alias("worst"))
+        .toArrow()
+        .sort_by([("grouping", "ascending"), ("place", "ascending")])
+    )
+    summaries = []
+    for sums, worst in zip(np.split(totals["sum"].to_numpy(), len(groupings)), totals["worst"].drop_null().to_pylist()):
+        (moved, spread), sizes, coordinates = np.split(sums, [2, 2 + clusters])
+        means = coordinates.reshape(clusters, -1) / np.maximum(sizes, 1)[:, None]
+        summaries.append(_Groups(sizes, means, moved, spread, worst["radius"], np.array(worst["farthest"])))
+    return summaries

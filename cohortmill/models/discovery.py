@@ -1,108 +1,144 @@
 """Subgroup discovery: demographic groups that score unusually high, each with the request that covers it."""
 
+import json
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortmill.assessments import SCORE_RANGE, has_real_age, has_real_score
+from cohortmill.assessments import SCORE_RANGE, has_real_score
 from cohortmill.functions.predicates import above
-from cohortmill.operators.changes import newest
 from cohortmill.operators.joins import join_side
-from cohortmill.operators.sizing import materialize, pin
+from cohortmill.operators.sizing import gather, materialize, pin
+from cohortmill.sources.storage import report_rows
 
-# The exclusive lower bounds that are tried. Each is also tried as an inclusive upper bound.
-AGE_BOUNDS = (17, 25, 30, 35, 40, 45, 50, 60, 70)
-EDUCATION_BOUNDS = (0, 1, 2, 3, 4, 5, 6, 7, 8)
+# Bounds are multiples of these widths: the edges of the commonest steps, and one below and one above all values.
+STEP_WIDTHS = {"age": 10, "education": 1}
+COMMON_STEPS = 16
 
 _POPULATION = ["gender", "country"]
 _RANGES = ["age_min", "age_max", "education_min", "education_max"]
-_REQUEST = [*_POPULATION, "age_min", "education_min"]
+_FARTHEST_STEP = 1e12
 
 
-def propose_segments(
-    results: DataFrame, proposals: int = 5, min_share: float = 0.005, min_z_score: float = 3
-) -> DataFrame:
-    """The best few groups, each a gender and country with a range of ages and a range of education codes.
+def propose_segments(results: DataFrame, proposals: int = 5, min_share: float = 0.01) -> DataFrame:
+    """The best few groups that share no row: each a gender and country with a range of ages and of education codes.
 
-    A group's ``lift`` is how far its respondents' mean standard score lies above everyone's. Groups are ranked by
-    ``z_score``, the lift in standard errors, and must hold ``min_share`` of the respondents, so that neither chance
-    nor a mistyped code wins. Only the best group of each gender and country is proposed, so no two share a row.
+    A group's lift is the mean standard score of its rows. Accounts whose id is divisible by 3 are held out of the
+    search, so ``holdout_lift`` shows how much of ``train_lift`` was chance. Groups are picked greedily, and each must
+    hold ``min_share`` of the training rows. A range excludes its minimum and includes its maximum.
 
-    A request has no upper bounds, so its ``payload`` selects more than the group unless ``age_max`` and
-    ``education_max`` are null. ``request_respondents`` and ``request_lift`` say what it really selects, and a group
-    is proposed only if that is still above average.
+    A request has no upper bounds, so a proposal's ``payload`` selects more than its group. ``request_respondents``
+    and ``request_holdout_lift`` say what it really selects. Respondents are distinct accounts.
     """
-    cells = materialize(_respondent_cells(results))
-    everyone, mean, mean_square = cells.selectExpr(
-        "coalesce(sum(size), 0)", "sum(total) / sum(size)", "sum(squares) / sum(size)"
-    ).first()
-    spread = F.sqrt(F.abs(F.lit(mean_square) - F.lit(mean) ** 2))
-
-    groups = cells.where("gender != '' AND country != ''")
-    for name, bounds in [("age", AGE_BOUNDS), ("education", EDUCATION_BOUNDS)]:
-        groups = _sum_over_ranges(groups.drop("squares"), name, bounds)
-    groups = materialize(
-        groups.where(F.col("size") >= min_share * everyone).select(
-            *_POPULATION,
-            *_RANGES,
-            F.col("size").alias("respondents"),
-            (F.col("total") / F.col("size") - F.lit(mean)).alias("lift"),
-        )
-    )
-
-    payload = F.struct(
-        F.col("gender").alias("filterGender"),
-        F.col("country").alias("filterCountry"),
-        F.col("age_min").alias("filterAgeMin"),
-        F.col("education_min").alias("filterEducationMin"),
-        F.lit(SCORE_RANGE[0] - 1).alias("filterRawScoreMin"),
-    )
-    requests = groups.where("age_max IS NULL AND education_max IS NULL AND lift > 0").select(
-        *_REQUEST,
-        F.to_json(payload).alias("payload"),
-        F.col("respondents").alias("request_respondents"),
-        F.col("lift").alias("request_lift"),
+    scored = _standard_scores(results)
+    steps = {f"{name}_step": _step(name, width) for name, width in STEP_WIDTHS.items()}
+    training = scored.where("NOT held_out").withColumns(steps).groupBy(*_POPULATION, *steps)
+    cells = gather(materialize(training.agg(F.count("*").alias("size"), F.sum("score").alias("total"))))
+    least_rows = min_share * (cells.agg(F.sum("size")).first()[0] or 0)
+    picked = _pick_disjoint(materialize(_groups(cells, least_rows)), proposals)
+    return _evaluate(scored, picked)
+
+
+def _standard_scores(results: DataFrame) -> DataFrame:
+    used = results.where(has_real_score() & F.col("user_id").isNotNull())
+    sd = F.when(F.min("raw_score") < F.max("raw_score"), F.stddev_pop("raw_score"))
+    scales = pin(used.groupBy("subtest_id").agg(F.avg("raw_score").alias("mean"), sd.alias("sd")))
+    return join_side(used, scales, ["subtest_id"]).selectExpr(
+        *_POPULATION,
+        "age",
+        "education_level AS education",
+        "user_id",
+        "user_id % 3 = 0 AS held_out",
+        "coalesce(try_divide(raw_score - mean, sd), 0) AS score",
     )
-    rated = groups.withColumn("z_score", F.try_divide(F.col("lift") * F.sqrt("respondents"), spread))
-    candidates = rated.where(F.col("z_score") >= min_z_score).join(requests, _REQUEST)
-    best = newest(candidates, _POPULATION, version=["z_score", *_RANGES])
-    leading = best.orderBy(F.desc("z_score"), *_POPULATION).limit(proposals)
-    return leading.select(*rated.columns, "payload", "request_respondents", "request_lift")
 
 
-def _respondent_cells(results: DataFrame) -> DataFrame:
-    """Per gender, country and step of the two grids, the ``size``, ``total`` and ``squares`` of respondents' levels.
-
-    A level is a mean standard score. A respondent counts once per cell, so a busy account cannot carry a group.
-    """
-    scored = results.where(has_real_score())
-    scales = scored.groupBy("subtest_id").agg(F.avg("raw_score").alias("mean"), F.stddev_pop("raw_score").alias("sd"))
-    steps = {"age_step": _step("age", AGE_BOUNDS), "education_step": _step("education_level", EDUCATION_BOUNDS)}
-    return (
-        join_side(scored.where(has_real_age()), pin(scales.where("sd > 0")), ["subtest_id"])
-        .withColumns(steps)
-        .groupBy(*_POPULATION, *steps, "user_id")
-        .agg(F.expr("avg((raw_score - mean) / sd) AS level"))
-        .groupBy(*_POPULATION, *steps)
-        .agg(F.count("*").alias("size"), F.sum("level").alias("total"), F.expr("sum(level * level) AS squares"))
+def _step(name: str, width: int) -> Column:
+    """The value rounded up to a multiple of ``width``; null if no range can hold it."""
+    rounded = F.when(F.col(name) > _FARTHEST_STEP, math.inf).otherwise(F.ceil(F.col(name) / width) * float(width))
+    return F.when(above(name, -_FARTHEST_STEP), rounded)
+
+
+def _groups(cells: DataFrame, least_rows: float) -> DataFrame:
+    """Every large enough group on the grid. Ranges are added up one dimension at a time, and pruned in between."""
+    groups = cells.dropna()
+    for name, width in STEP_WIDTHS.items():
+        step, low, high = f"{name}_step", f"{name}_min", f"{name}_max"
+        bounds = _bounds(cells.dropna(), step, width)
+        ranges = F.from_json(F.lit(json.dumps(list(combinations(bounds, 2)))), "array<array<double>>")
+        others = [column for column in groups.columns if column not in (step, "size", "total")]
+        groups = (
+            groups.withColumn("range", F.explode(ranges))
+            .withColumns({low: F.col("range")[0], high: F.col("range")[1]})
+            .where(f"{low} < {step} AND {step} <= {high}")
+            .groupBy(*others, low, high)
+            .agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
+            .where(F.col("size") >= least_rows)
+        )
+    return groups.select(*_POPULATION, *_RANGES, F.expr("total / size AS train_lift"))
+
+
+def _bounds(cells: DataFrame, step: str, width: int) -> list[float]:
+    steps = cells.groupBy(step).agg(F.sum("size").alias("size"))
+    chosen = steps.orderBy(F.desc("size"), step).take(COMMON_STEPS) + steps.orderBy(step).take(1)
+    return sorted({math.inf, *(edge for row in chosen for edge in (row[step] - width, row[step]))})
+
+
+def _pick_disjoint(groups: DataFrame, proposals: int) -> list[Row]:
+    """Of groups with the same rows the narrowest wins, which leaves most room for the next."""
+    narrowest = [F.desc("age_min"), "age_max", F.desc("education_min"), "education_max"]
+    picked = []
+    while len(picked) < proposals and (
+        best := groups.orderBy(F.round("train_lift", 12).desc(), *narrowest, *_POPULATION).first()
+    ):
+        picked.append(best)
+        overlaps = (F.col("gender") == best.gender) & (F.col("country") == best.country)
+        for low, high in (_RANGES[:2], _RANGES[2:]):
+            overlaps &= (F.col(low) < best[high]) & (F.col(high) > best[low])
+        groups = groups.where(~overlaps)
+    return picked
+
+
+def _evaluate(scored: DataFrame, picked: Sequence[Row]) -> DataFrame:
+    """Measure the proposals on all rows. Rows are folded per account first, so each account counts once."""
+    ranges = ", ".join(f"{name} double" for name in _RANGES)
+    schema = f"proposal_no int, gender string, country string, {ranges}, train_lift double, payload string"
+    rows = [(number, *group, _payload(group)) for number, group in enumerate(picked, 1)]
+    proposals = report_rows(scored.sparkSession, rows, schema)
+    requested = above("age", F.col("age_min")) & above("education", F.col("education_min"))
+    figures = (
+        scored.join(F.broadcast(proposals), _POPULATION)
+        .where(requested)
+        .withColumn("group_score", F.expr("if(age <= age_max AND education <= education_max, score, NULL)"))
+        .groupBy("proposal_no", "user_id", "held_out")
+        .agg(*(F.expr(f"{how}({of}) AS {of}_{how}") for of in ("score", "group_score") for how in ("sum", "count")))
+        .groupBy("proposal_no")
+        .agg(
+            F.expr("count_if(group_score_count > 0) AS respondents"),
+            _holdout_mean("group_score").alias("holdout_lift"),
+            F.count("*").alias("request_respondents"),
+            _holdout_mean("score").alias("request_holdout_lift"),
+        )
     )
+    measures = ["respondents", "train_lift", "holdout_lift", "request_respondents", "request_holdout_lift"]
+    measured = figures.join(F.broadcast(proposals), "proposal_no")
+    return measured.select("proposal_no", *_POPULATION, *_RANGES, *measures, "payload")
 
 
-def _step(column: str, bounds: Sequence[int]) -> Column:
-    """The greatest bound that the value exceeds."""
-    return F.coalesce(*(F.when(above(column, bound), bound) for bound in reversed(bounds)))
+def _holdout_mean(name: str) -> Column:
+    return F.try_divide(*(F.sum(F.when(F.col("held_out"), F.col(f"{name}_{how}"))) for how in ("sum", "count")))
 
 
-def _sum_over_ranges(cells: DataFrame, name: str, bounds: Sequence[int]) -> DataFrame:
-    """Replace ``<name>_step`` by every range, ``<name>_min`` to ``<name>_max`` or open, that holds it, and add up."""
-    step, low, high = f"{name}_step", f"{name}_min", f"{name}_max"
-    ranges = ", ".join(f"struct({a} AS {low}, int({b}) AS {high})" for a, b in combinations([*bounds, "NULL"], 2))
-    others = [column for column in cells.columns if column not in (step, "size", "total")]
-    return (
-        cells.selectExpr("*", f"inline(array({ranges}))")
-        .where(f"{step} >= {low} AND ({step} < {high} OR {high} IS NULL)")
-        .groupBy(*others, low, high)
-        .agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
+def _payload(group: Row) -> str:
+    return json.dumps(
+        {
+            "filterGender": group.gender,
+            "filterCountry": group.country,
+            "filterAgeMin": group.age_min,
+            "filterEducationMin": group.education_min,
+            "filterRawScoreMin": SCORE_RANGE[0] - 1,
+        }
     )

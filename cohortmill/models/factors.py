@@ -1,14 +1,13 @@
 """The main dimensions behind the subtests: principal components of the sittings' standard scores."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame
 
 from cohortmill.scores.correlation import pair_moments
 from cohortmill.scores.sittings import sitting_scores
 from cohortmill.sources.storage import report_rows
 
-# Models that hold a number per subtest, or per two subtests, refuse a battery larger than this.
-MAX_SUBTESTS = 1000
 _SCHEMA = "component_no int, subtest_id bigint, loading double, variance_share double"
 
 
@@ -18,36 +17,24 @@ def principal_components(results: DataFrame, components: int = 3) -> DataFrame:
     A subtest that a sitting did not take counts as average. Spark reduces the sittings to a covariance matrix
     in one pass, and only that matrix is decomposed locally. A component's largest loading is positive.
     """
-    most_pairs = MAX_SUBTESTS * (MAX_SUBTESTS + 1) // 2
-    moments = pair_moments(sitting_scores(results)).take(most_pairs + 1)
-    subtests = sorted({pair.subtest_a for pair in moments} | {pair.subtest_b for pair in moments})
-    if len(subtests) > MAX_SUBTESTS:
-        raise ValueError(f"cannot decompose more than {MAX_SUBTESTS} subtests")
-
-    variances, directions = np.linalg.eigh(_scatter_matrix(moments, subtests))
+    moments = pair_moments(sitting_scores(results)).toArrow().to_pandas()
+    own = moments[moments.subtest_a == moments.subtest_b].sort_values("subtest_a")
+    variances, directions = np.linalg.eigh(_scatter_matrix(moments, own))
     rows = []
     for number, (variance, direction) in enumerate(zip(variances[::-1][:components], directions.T[::-1]), 1):
         size = np.abs(direction)
         loadings = direction * np.sign(direction[np.argmax(size >= size.max() - 1e-9)])
         share = float(max(variance, 0) / variances.sum()) if variances.sum() > 0 else None
-        rows += [(number, subtest, float(loading), share) for subtest, loading in zip(subtests, loadings)]
+        rows += [(number, subtest, float(loading), share) for subtest, loading in zip(own.subtest_a, loadings)]
     return report_rows(results.sparkSession, rows, _SCHEMA)
 
 
-def _scatter_matrix(moments: list[Row], subtests: list[int]) -> np.ndarray:
+def _scatter_matrix(moments: pd.DataFrame, own: pd.DataFrame) -> np.ndarray:
     """The summed products of standard scores: the covariance matrix times the number of sittings."""
-    scales = {}
-    for own in moments:
-        if own.subtest_a == own.subtest_b and own.min_a < own.max_a:
-            mean = own.sum_a / own.sittings
-            variance = own.squares_a / own.sittings - mean**2
-            if variance > 0:
-                scales[own.subtest_a] = (subtests.index(own.subtest_a), mean, variance**0.5)
-
-    matrix = np.zeros((len(subtests), len(subtests)))
-    for pair in moments:
-        if pair.subtest_a in scales and pair.subtest_b in scales:
-            (a, mean_a, sd_a), (b, mean_b, sd_b) = scales[pair.subtest_a], scales[pair.subtest_b]
-            centred = pair.products - mean_a * pair.sum_b - mean_b * pair.sum_a + pair.sittings * mean_a * mean_b
-            matrix[a, b] = matrix[b, a] = centred / (sd_a * sd_b)
+    a, b = own.subtest_a.searchsorted(moments.subtest_a), own.subtest_a.searchsorted(moments.subtest_b)
+    varies = (own.min_a < own.max_a) & (own.squares_a > 0)
+    means, sds = own.mean_a.to_numpy(), np.where(varies, np.sqrt(own.squares_a / own.sittings), np.inf)
+    products = moments.products + moments.sittings * (moments.mean_a - means[a]) * (moments.mean_b - means[b])
+    matrix = np.zeros((len(own), len(own)))
+    matrix[a, b] = matrix[b, a] = products / (sds[a] * sds[b])
     return matrix

@@ -28,11 +28,20 @@ def _decade() -> Column:
 
 
 def _features() -> dict[str, Column]:
-    """Each feature together with the decade, hashed to a common key type. Being unknown is a value too."""
+    """Each feature together with the decade, as structs of one type. Inside a struct, null equals null."""
+
+    def value(code: Column | None = None, subtest: Column | None = None, band: Column | None = None) -> Column:
+        parts = [(code, "string", "code"), (subtest, "bigint", "subtest"), (band, "bigint", "band")]
+        return F.struct(_decade().alias("decade"), *(F.lit(part).cast(kind).alias(name) for part, kind, name in parts))
+
     # Bands of equal ratio suit every subtest, whatever its scale.
     score_band = F.when(has_real_score(), F.floor(4 * F.log1p("raw_score")))
-    parts = {"decade": [], "gender": ["gender"], "country": ["country"], "score_band": ["subtest_id", score_band]}
-    return {feature: F.xxhash64(_decade(), *columns) for feature, columns in parts.items()}
+    return {
+        "decade": value(),
+        "gender": value(F.col("gender")),
+        "country": value(F.col("country")),
+        "score_band": value(subtest=F.col("subtest_id"), band=score_band),
+    }
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from cohortmill.models.factors import principal_components
 from cohortmill.models.imputation import holdout_accuracy, impute_education
 from cohortmill.models.raking import rake
 from cohortmill.models.regression import fit_norms
+from cohortmill.operators.sizing import materialize, pin
 from cohortmill.sources.datasets import read_results
 
 logger = logging.getLogger(__name__)
@@ -36,8 +37,9 @@ def regression_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 def education_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted education codes for results that lack one, and for a holdout of those taken from February 2026."""
     predictions = impute_education(read_results(spark, data_dir), train_before=date(2026, 2, 1))
+    predictions = materialize(predictions.select("result_id", "subtest_id", *KEY_COLUMNS, "row_role", "predicted_code"))
     logger.info("holdout accuracy of the education model: %s", holdout_accuracy(predictions))
-    return predictions.select("result_id", "subtest_id", *KEY_COLUMNS, "row_role", "predicted_code")
+    return predictions
 
 
 def score_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +53,8 @@ def subtest_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five high-scoring demographic groups that share no rows, as requests ready to save or run."""
-    return propose_segments(read_results(spark, data_dir))
+    """Five high-scoring groups that share no rows, scored on unseen respondents. Their requests are logged."""
+    proposals = pin(propose_segments(read_results(spark, data_dir)))
+    for number, payload in sorted(proposals.select("proposal_no", "payload").collect()):
+        logger.info("request for proposal %d: %s", number, payload)
+    return proposals.drop("payload")

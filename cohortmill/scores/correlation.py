@@ -1,79 +1,77 @@
 """How closely subtests agree across sittings."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmill.operators.joins import join_side
+from cohortmill.operators.sizing import materialize, pin
 from cohortmill.scores.sittings import sitting_scores
+from cohortmill.sources.shipping import ship_library
 
-# The figures kept per pair of subtests, each with the aggregate that merges its partial values.
-_FIGURES = {
-    "sittings": F.sum,
-    "products": F.sum,
-    "sum_a": F.sum,
-    "squares_a": F.sum,
-    "min_a": F.min,
-    "max_a": F.max,
-    "sum_b": F.sum,
-    "squares_b": F.sum,
-    "min_b": F.min,
-    "max_b": F.max,
-}
+_PAIR = ["subtest_a", "subtest_b"]
+_FIGURES = ["sittings", "products", *(f"{name}_{side}" for side in "ab" for name in ("mean", "squares", "min", "max"))]
 
 
 def pair_moments(sittings: DataFrame) -> DataFrame:
-    """For subtests ``subtest_a <= subtest_b``, the sums and ranges of their scores over the sittings with both.
+    """For subtests ``subtest_a <= subtest_b``, figures of their scores over the ``sittings`` that have both.
 
-    Each batch of sittings is reduced by matrix products, so pairs are listed once per batch, not per sitting.
+    Each side has its mean and range. ``squares_a``, ``squares_b`` and ``products`` add up deviations from those
+    means, so they stay precise on nearly constant scores. Pairs are listed once per batch, not per sitting, and the
+    batches are combined by the formula of Chan, Golub and LeVeque.
     """
-    names = ["subtest_a", "subtest_b", *_FIGURES]
-
-    def reduce_batches(batches):
-        for batch in batches:
-            entries = batch.column("scores").flatten()
-            if not len(entries):
-                continue
-            subtests, places = np.unique(entries.field("subtest_id").to_numpy(), return_inverse=True)
-            owners = np.repeat(np.arange(batch.num_rows), batch.column("scores").value_lengths().to_numpy())
-            scores = np.full((len(subtests), batch.num_rows), np.nan)
-            scores[places, owners] = entries.field("score").to_numpy()
-            taken = ~np.isnan(scores)
-            ones, filled = taken.astype(float), np.nan_to_num(scores)
+    ship_library(sittings.sparkSession)
+    schema = "subtest_a bigint, subtest_b bigint, " + ", ".join(f"{name} double" for name in _FIGURES)
+    batches = materialize(sittings.select("scores").mapInArrow(_batch_moments, schema))
+    centres = [F.expr(f"sum(sittings * mean_{side}) / sum(sittings) AS centre_{side}") for side in "ab"]
 
-            # In each matrix, entry [a, b] describes subtest a over the sittings that also took b.
-            together = ones @ ones.T
-            one_sided = [
-                filled @ ones.T,
-                filled**2 @ ones.T,
-                np.column_stack([np.fmin.reduce(scores[:, has], axis=1) for has in taken]),
-                np.column_stack([np.fmax.reduce(scores[:, has], axis=1) for has in taken]),
-            ]
-            a, b = np.nonzero(np.triu(together))
-            shared = [subtests[a], subtests[b], together[a, b], (filled @ filled.T)[a, b]]
-            yield pa.record_batch([*shared, *(m[a, b] for m in one_sided), *(m[b, a] for m in one_sided)], names=names)
+    def combined(name: str, one: str, other: str) -> str:
+        return f"sum({name} + sittings * (mean_{one} - centre_{one}) * (mean_{other} - centre_{other})) AS {name}"
 
-    schema = "subtest_a bigint, subtest_b bigint, " + ", ".join(f"{name} double" for name in _FIGURES)
-    return (
-        sittings.select("scores")
-        .mapInArrow(reduce_batches, schema)
-        .groupBy("subtest_a", "subtest_b")
-        .agg(*(merge(name).alias(name) for name, merge in _FIGURES.items()))
-    )
+    figures = ["sum(sittings) AS sittings", combined("products", "a", "b")]
+    for side in "ab":
+        figures += [f"min(centre_{side}) AS mean_{side}", combined(f"squares_{side}", side, side)]
+        figures += [f"{end}({end}_{side}) AS {end}_{side}" for end in ("min", "max")]
+    return join_side(batches, pin(batches.groupBy(_PAIR).agg(*centres)), _PAIR).groupBy(_PAIR).agg(*map(F.expr, figures))
 
 
 def correlations(results: DataFrame) -> DataFrame:
     """Pearson's coefficient of each two subtests over the sittings that took both; null if either is constant."""
-    covariance = F.expr("sittings * products - sum_a * sum_b")
-    spread = F.expr("sqrt(abs((sittings * squares_a - sum_a * sum_a) * (sittings * squares_b - sum_b * sum_b)))")
-    coefficient = F.try_divide(covariance, F.greatest(spread, F.abs(covariance)))
+    coefficient = F.expr("try_divide(products, sqrt(squares_a) * sqrt(squares_b))")
     return (
         pair_moments(sitting_scores(results))
         .where("subtest_a < subtest_b")
         .select(
-            "subtest_a",
-            "subtest_b",
+            *_PAIR,
             F.col("sittings").cast("long"),
             F.when(F.expr("min_a < max_a AND min_b < max_b"), coefficient).alias("correlation"),
         )
     )
+
+
+def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        entries = batch["scores"].flatten()
+        subtests, places = np.unique(entries.field("subtest_id").to_numpy(), return_inverse=True)
+        owners = np.repeat(np.arange(len(batch)), batch["scores"].value_lengths().to_numpy())
+        scores = np.full((len(subtests), len(batch)), np.nan)
+        scores[places, owners] = entries.field("score").to_numpy()
+        for b, subtest_b in enumerate(subtests):
+            up_to_b = scores[: b + 1, ~np.isnan(scores[b])]
+            partners = np.flatnonzero(~np.isnan(up_to_b).all(axis=1))
+            both = ~np.isnan(up_to_b[partners])
+            deviations_a, *side_a = _one_side(up_to_b[partners])
+            deviations_b, *side_b = _one_side(np.where(both, up_to_b[b], np.nan))
+            pair = [subtests[partners], np.full(len(partners), subtest_b)]
+            shared = [both.sum(axis=1, dtype=float), (deviations_a * deviations_b).sum(axis=1)]
+            yield pa.record_batch([*pair, *shared, *side_a, *side_b], names=_PAIR + _FIGURES)
+
+
+def _one_side(scores: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For rows of scores with NaN for gaps: the deviations, and each row's mean, squares, minimum and maximum."""
+    means = np.nanmean(scores, axis=1)
+    deviations = np.nan_to_num(scores - means[:, None])
+    return deviations, means, (deviations**2).sum(axis=1), np.nanmin(scores, axis=1), np.nanmax(scores, axis=1)

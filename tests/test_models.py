@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from cohortmill.operators.segments import select_segment
 from cohortmill.plans.requests import Deployment, resolve_request
 from cohortmill.scores.correlation import correlations
 from cohortmill.scores.sittings import PIVOTED_SUBTESTS
+from cohortmill.session import session_settings
 from cohortmill.sources.datasets import read_results
 from tests import made_up
 from tests.comparing import assert_same_rows
@@ -175,26 +177,72 @@ def test_imputation_never_learns_from_the_holdout(spark):
     assert impute_education(made_up.results(spark, late), FEBRUARY).first().predicted_code is None
 
 
-def test_discovery_finds_a_planted_group_and_is_not_fooled_by_a_busy_account(spark):
+def test_imputation_returns_one_row_per_input_for_every_pattern_of_nulls(spark, either_size):
+    choices = {"age": [35.0, None], "gender": ["f", None], "subtest_id": [3, None], "raw_score": [1.2, None]}
+    patterns = [dict(zip(choices, values)) for values in product(*choices.values())]
+    rows = [{**pattern, "education_level": code} for code in (None, 3.0, 6.0) for pattern in patterns]
+    predictions = impute_education(made_up.results(spark, *rows), FEBRUARY).collect()
+    assert sorted(row.result_id for row in predictions) == list(range(1, len(patterns) + 1))
+
+
+def test_correlations_and_factors_stay_precise_on_nearly_constant_scores(spark):
+    rng = random.Random(0)
+    rows = [{"sitting_id": n // 2, "subtest_id": n % 2, "raw_score": 900 + rng.uniform(0, 1e-5)} for n in range(2000)]
+    results = made_up.results(spark, *rows)
+    expected = (best_scores(results) - 900).corr().loc[0, 1]
+    assert principal_components(results).first().variance_share == pytest.approx((1 + abs(expected)) / 2, abs=1e-6)
+    with_outlier = results.union(made_up.results(spark, {"sitting_id": -1, "raw_score": 0.0}))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        assert correlations(with_outlier).first().correlation == pytest.approx(expected, abs=1e-6)
+
+
+def test_models_take_a_battery_of_more_than_a_thousand_subtests(spark):
+    rng = random.Random(0)
+    rows = [{"sitting_id": n % 300, "subtest_id": n % 1001, "raw_score": rng.uniform(0, 999)} for n in range(3003)]
+    results = made_up.results(spark, *rows)
+    assert principal_components(results).count() == 3 * 1001
+    assert {row.cluster_no for row in cluster_sittings(results).collect()} == {0, 1, 2, 3}
+
+
+def used_scores(results) -> pd.DataFrame:
+    rows = real_scores(results).dropna(subset="user_id")
+    by_subtest = rows.groupby("subtest_id").raw_score
+    standard = (rows.raw_score - by_subtest.transform("mean")) / by_subtest.transform("std", ddof=0)
+    return rows.assign(score=standard.fillna(0), held_out=rows.user_id % 3 == 0)
+
+
+def test_proposals_are_disjoint_and_their_figures_are_those_of_their_rows(spark, either_dir):
+    rows = used_scores(read_results(spark, either_dir))
+    proposals, taken = sorted(queries.segment_discovery(spark, either_dir).collect()), set()
+    assert [row.proposal_no for row in sorted(proposals, key=lambda row: -row.train_lift)] == [1, 2, 3, 4, 5]
+    for group in proposals:
+        population = rows[(rows.gender == group.gender) & (rows.country == group.country)]
+        request = population[(population.age > group.age_min) & (population.education_level > group.education_min)]
+        own = request[(request.age <= group.age_max) & (request.education_level <= group.education_max)]
+        figures = [own.user_id.nunique(), own.score[~own.held_out].mean(), own.score[own.held_out].mean()]
+        figures += [request.user_id.nunique(), request.score[request.held_out].mean()]
+        assert np.array(group[7:], float) == pytest.approx(figures, nan_ok=True)
+        assert (~own.held_out).sum() >= 0.01 * (~rows.held_out).sum() and taken.isdisjoint(own.index)
+        taken.update(own.index)
+
+
+def test_discovery_finds_a_planted_group_and_counts_moving_accounts_once(spark):
     rng = random.Random(0)
     rows = []
-    for user_id in range(4000):
-        person = {"gender": rng.choice("fm"), "country": rng.choice(["US", "CA"])}
-        person |= {"user_id": user_id, "age": float(rng.randint(18, 80)), "education_level": float(rng.randint(1, 8))}
-        planted = (person["gender"], person["country"]) == ("m", "CA")
-        planted &= 30 < person["age"] <= 50 and person["education_level"] > 4
-        rows.append({**person, "raw_score": rng.gauss(400 if planted else 300, 20)})
-    busy_account = [{"user_id": -1, "age": 75.0, "education_level": 8.0, "raw_score": 600.0}] * 300
-    results = made_up.results(spark, *rows, *busy_account)
-
-    proposals = propose_segments(results).collect()
-    best = proposals[0]
-    assert best[:6] == ("m", "CA", 30, 50, 4, 8)
-    assert len({(row.gender, row.country) for row in proposals}) == len(proposals)
+    for number in range(6000):
+        row = {"user_id": number % 900, "gender": rng.choice("fm"), "country": rng.choice(["US", "CA"])}
+        row |= {"age": float(rng.randint(18, 80)), "education_level": float(rng.randint(1, 3))}
+        planted = (row["gender"], row["country"], row["education_level"]) == ("m", "CA", 2) and 30 < row["age"] <= 40
+        lure = row["user_id"] % 3 == 0 and row["gender"] == "f"
+        rows.append({**row, "raw_score": rng.gauss(900 if lure else 400 if planted else 300, 20)})
+    results = made_up.results(spark, *rows)
+
+    (best,) = propose_segments(results, proposals=1, min_share=0.005).collect()
+    assert best[:7] == (1, "m", "CA", 30, 40, 1, 2)
     selected = select_segment(results, resolve_request(best.payload, Deployment("bucket")).segment)
-    assert selected.agg(F.count_distinct("user_id")).first()[0] == best.request_respondents > best.respondents
+    assert selected.count() > selected.agg(F.count_distinct("user_id")).first()[0] == best.request_respondents
 
 
-def test_discovery_proposes_groups_above_average_on_sample_data(spark, medium_dir):
-    proposals = queries.segment_discovery(spark, medium_dir).collect()
-    assert 1 <= len(proposals) <= 5 and all(row.lift >= row.request_lift > 0 for row in proposals)
+@pytest.mark.parametrize("name", ["segment_discovery", "score_profile_clusters", "subtest_factors"])
+def test_models_of_no_results_are_empty(spark, empty_dir, name):
+    assert getattr(queries, name)(spark, empty_dir).isEmpty()
