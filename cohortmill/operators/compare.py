@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.functions.columns import as_column
+from cohortmill.functions.columns import as_column, row_digest
 from cohortmill.operators.summaries import union_all
 
 
@@ -29,10 +29,13 @@ def reconcile(table: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Compare a table, on all its columns, with each source it may have been loaded from.
 
     One row per ``source`` with both sizes, the rows missing from the table and those extra in it. All sources
-    share one shuffle, so the table is read once.
+    share one shuffle, so the table is read once, and of each row only a digest is shuffled.
     """
     names = {label: f"_source_{number}" for number, label in enumerate(sources)}
-    copies = count_copies({"_table": table, **{names[label]: rows for label, rows in sources.items()}}, table.columns)
+    inputs = {"_table": table, **{names[label]: rows for label, rows in sources.items()}}
+    common = union_all(rows.select(*map(as_column, table.columns)) for rows in inputs.values()).schema
+    digests = {name: rows.to(common).select(row_digest(common).alias("digest")) for name, rows in inputs.items()}
+    copies = count_copies(digests, ["digest"])
 
     def total(surplus):
         return F.coalesce(F.sum(F.greatest(surplus, F.lit(0))), F.lit(0))

@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cohortmill.functions.columns import ColumnOrName, all_of, as_column, quote_name
+from cohortmill.operators.joins import bucket_sizes
 from cohortmill.operators.sizing import has_small_input, materialize, pin, shuffle_partitions
 
 BLOCKS_PER_PARTITION = 4
+BUCKETS_PER_BLOCK = 8
 SAMPLES_PER_BLOCK = 32
 
 _BLOCK = "_block"
@@ -140,14 +142,21 @@ class OrderedGroups:
 
 
 def ordered(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-    """Prepare scans over the groups ``by``, each ascending by ``order``, which must be unique in its group."""
+    """Prepare scans over the groups ``by``, each ascending by ``order``. Rows that tie come in any order.
+
+    A pass over the keys alone looks for large groups. Only if there are any are the rows stored and sampled.
+    """
     by, order = tuple(by), tuple(order)
-    if not has_small_input(rows):
-        rows = materialize(rows)
     if has_small_input(rows):
         return OrderedGroups(rows, by, order, has_blocks=False)
+    blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sizes = bucket_sizes(rows, F.pmod(F.xxhash64(F.lit(0), *by), BUCKETS_PER_BLOCK * blocks)).values()
+    block_rows = max(sum(sizes) / blocks, 2)
+    if max(sizes, default=0) <= block_rows:
+        return OrderedGroups(rows, by, order, has_blocks=False)
 
-    cuts = pin(_cut_points(rows, by, order))
+    rows = materialize(rows)
+    cuts = pin(_cut_points(rows, by, order, block_rows))
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if not most_cuts:
         return OrderedGroups(rows, by, order, has_blocks=False)
@@ -166,10 +175,8 @@ def _attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(facts.withColumnsRenamed(twins)), same_group, "left").drop(*twins.values())
 
 
-def _cut_points(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _cut_points(rows: DataFrame, by: Sequence[str], order: Sequence[str], block_rows: float) -> DataFrame:
     """For each group larger than a block, the sort keys at which to cut it, as ``_cuts``."""
-    blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    block_rows = max(rows.count() / blocks, 2)
     samples = min(SAMPLES_PER_BLOCK, int(block_rows))
     return (
         rows.select(*by, *order)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmill.errors import ReconciliationError
+from cohortmill.functions.columns import row_digest
 from cohortmill.functions.predicates import is_missing
 from cohortmill.operators.enrich import enrich
 from cohortmill.sources.storage import read_folder
@@ -22,11 +23,12 @@ def deduplicate(results: DataFrame) -> DataFrame:
     precedence = ["received_at", "raw_score", *(name for name in content if name != "raw_score")]
     return (
         results.where(F.col("result_id").isNotNull())
+        .withColumn("_content", row_digest(results.select(content).schema))
         .groupBy("result_id")
         .agg(
             F.max(F.struct(*precedence)).alias("current"),
             F.count("*").alias("deliveries"),
-            (F.min(F.struct(*content)) != F.max(F.struct(*content))).alias("conflicting"),
+            (F.min("_content") != F.max("_content")).alias("conflicting"),
         )
         .select("result_id", "current.*", "deliveries", "conflicting")
         .select(*results.columns, "deliveries", "conflicting")

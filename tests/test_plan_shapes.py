@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmill.operators.joins import join_side
+from cohortmill.operators.ordered import ordered
 from cohortmill.registry import named_queries
 from cohortmill.session import session_settings
 from tests.comparing import assert_same_rows
@@ -67,3 +68,15 @@ def test_hot_and_null_keys_are_dealt_out_when_a_side_is_too_large_to_broadcast(s
         joined = join_side(rows, side, ["key"], how).select("*", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in joined], rows.join(side, "key", how).collect())
     assert max(Counter(row[-1] for row in joined).values()) < 30_000 / 8
+
+
+def test_ordered_rows_are_stored_only_if_a_group_is_hot(spark, nothing_is_small):
+    even = spark.range(30_000).withColumn("key", F.col("id") % 5000)
+    skewed = even.withColumn("key", F.least("key", F.lit(3000)))
+    assert not ordered(even, ["key"], ["id"]).rows.inputFiles()
+    assert ordered(skewed, ["key"], ["id"]).has_blocks
+
+
+def test_rows_are_compared_by_their_digests(plan):
+    assert "hashpartitioning(digest" in plan("load_reconciliation")
+    assert len(re.findall(r"partial_m..\(struct", plan("deduplicate_results"))) == 1
