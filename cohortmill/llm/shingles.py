@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.batches import offsets_of, owners_of, pack, ranges, run_heads, ship_library, unpack, with_doc_id
+from cohortmill.llm.batches import offsets_of, owners_of, pack, ranges, run_heads, unpack, with_doc_id
 from cohortmill.llm.words import BETWEEN_SPACES, GOLDEN, mix, split_words
+from cohortmill.sources.shipping import ship_library
 
 TEXT_BYTES_PER_SLICE = 2**22
 SLICES_PER_BUCKET = 2

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.columns import ColumnOrName, as_column, evaluated_once
 from cohortmill.llm import string_kernel
-from cohortmill.llm.batches import SLICE_BYTES, offsets_of, owners_of, pack, portions, ranges, ship_library, unpack
+from cohortmill.llm.batches import SLICE_BYTES, offsets_of, owners_of, pack, portions, ranges, unpack
 from cohortmill.llm.corpus import ASCII_SPACES, utf8
+from cohortmill.sources.shipping import ship_library
 
 # A longer word is read as overlapping pieces of this many bytes.
 PIECE_BYTES = 24
