@@ -16,7 +16,7 @@ SLICE_BYTES = 2**21
 
 def with_doc_id(rows: DataFrame, fields: str) -> StructType:
     """The schema of ``doc_id``, of whatever type it has in ``rows``, followed by ``fields``."""
-    return StructType([rows.schema["doc_id"], *StructType.fromDDL(fields)]).toNullable()
+    return StructType([rows.schema["doc_id"], *StructType.fromDDL(fields)])
 
 
 def map_batches(

@@ -60,7 +60,7 @@ def test_block_borders_never_change_the_ids(transducer, pieces, block):
         assert list(transducer.encode("".join(pieces))) == library_ids(transducer.tokenizer, "".join(pieces))
 
 
-@pytest.mark.parametrize("unit", ["".join(words(0, 2000)), "a" * 5001, "'!" * 2500 + "'s"], ids=len)
+@pytest.mark.parametrize("unit", ["".join(words(0, 2000)), "a" * 9001, "'!" * 4500 + "'s"], ids=len)
 def test_words_longer_than_the_window(transducer, unit):
     assert len(unit) > 3 * transducer.window
     assert list(transducer.encode(unit)) == library_ids(transducer.tokenizer, unit)
