@@ -15,7 +15,7 @@ from cohortmill.functions.columns import ColumnOrName, as_column
 from cohortmill.llm.batches import map_values, unpack
 from cohortmill.llm.bpe_transducer import Detokeniser, Transducer
 from cohortmill.llm.corpus import id_and_bytes
-from cohortmill.llm.token_ids import ID_TYPE, MemoisedEncoder, share_tokenizer
+from cohortmill.llm.token_ids import ENCODE_SLICE_BYTES, ID_TYPE, MemoisedEncoder, pack_ids, share_tokenizer
 
 DECODE_CHUNK_IDS = 4096
 
@@ -26,7 +26,7 @@ def encode(
     """``doc_id, token_ids``: the ids that the tokenizer file gives, without added special tokens."""
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
     texts = id_and_bytes(docs, doc_id, text)
-    return map_values(texts, lambda part: [_encoder(definition.value)(part)], "token_ids binary")
+    return map_values(texts, lambda part: [_encoder(definition.value)(part)], "token_ids binary", ENCODE_SLICE_BYTES)
 
 
 def decode(
@@ -59,13 +59,18 @@ def encode_and_decode(
         token_ids = _encoder(definition.value)(texts)
         return [token_ids, _decode_all(token_ids, definition.value, readable)]
 
-    return map_values(id_and_bytes(docs, doc_id, text), both_ways, "token_ids binary, decoded string")
+    texts = id_and_bytes(docs, doc_id, text)
+    return map_values(texts, both_ways, "token_ids binary, decoded string", ENCODE_SLICE_BYTES)
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> MemoisedEncoder:
     transducer = Transducer(definition)
-    return MemoisedEncoder(transducer.tokenizer, lambda texts: [tuple(transducer.encode(text)) for text in texts])
+
+    def transduce(texts: list[bytes]) -> pa.Array:
+        return pack_ids(transducer.encode(text.decode(errors="replace")) for text in texts)
+
+    return MemoisedEncoder(transducer.tokenizer, transduce)
 
 
 _detokeniser = lru_cache(maxsize=1)(Detokeniser)

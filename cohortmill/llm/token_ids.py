@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from cohortmill.llm.corpus import ASCII_SPACES
 from cohortmill.llm.words import split_words, word_rule
 
 ID_TYPE = np.dtype("<u4")
-MEMO_BYTES = 80 * 2**20
+# Encoding goes by larger slices than other work, because each slice is compared with the whole memo.
+ENCODE_SLICE_BYTES = 2**22
+MEMO_BYTES = 48 * 2**20
 
-_MEMO_ENTRY_BYTES = 140
+_RUNS_PER_CALL = 250
 _RUNS = word_rule(ASCII_SPACES, lower_case=False)
 
 
@@ -38,44 +41,48 @@ def token_count(token_ids: ColumnOrName) -> Column:
     return (F.octet_length(as_column(token_ids)) / ID_TYPE.itemsize).cast("long")
 
 
+def pack_ids(sequences: Iterable[Iterable[int]]) -> pa.Array:
+    ids = list(map(tuple, sequences))
+    return pack(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(np.fromiter(map(len, ids), np.int64)))
+
+
 class MemoisedEncoder:
-    """Encodes slices of texts with ``encode``, a function from strings to their ids.
+    """Encodes slices of texts with ``encode``, a function from some strings, as bytes, to a column of their ids.
 
     Where the tokenizer drops white space, the runs between white space are encoded independently of each other.
-    Most runs recur, so each is encoded once and remembered, in at most ``MEMO_BYTES``. Any other tokenizer is given
-    whole texts.
+    Most runs recur, so each is encoded once and remembered. When the memo outgrows ``MEMO_BYTES`` it keeps its older
+    half, which holds the common runs because those are met first. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[bytes]], pa.Array]):
         self._encode = encode
-        self._by_run = _drops_spaces(tokenizer)
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._by_run = drops_spaces(tokenizer)
+        self._runs = self._ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not self._by_run:
-            return self._packed(texts.to_pylist())
+            return self._encode(texts.to_pylist())
         runs = split_words(texts, _RUNS)
         distinct, places = runs.vocabulary()
-        ids, run_offsets = unpack(self._recall(distinct.to_pylist()).take(places), ID_TYPE)
+        ids, run_offsets = unpack(self._recall(distinct).take(places), ID_TYPE)
         return pack(ids, run_offsets[runs.offsets])
 
-    def _recall(self, runs: list[bytes]) -> pa.Array:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        memo = self._memo
-        unseen = [run for run in runs if run not in memo]
-        encoded = self._packed(unseen)
-        memo.update(zip(unseen, encoded.to_pylist()))
-        self._memo_bytes += encoded.nbytes + sum(map(len, unseen)) + _MEMO_ENTRY_BYTES * len(unseen)
-        return pa.array([memo[run] for run in runs], pa.binary())
-
-    def _packed(self, texts: list[bytes]) -> pa.Array:
-        ids = list(self._encode([text.decode(errors="replace") for text in texts]))
-        return pack(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(np.fromiter(map(len, ids), np.int64)))
-
-
-def _drops_spaces(tokenizer: Tokenizer) -> bool:
+    def _recall(self, runs: pa.Array) -> pa.Array:
+        while self._runs.nbytes + self._ids.nbytes > MEMO_BYTES:
+            self._runs, self._ids = (column[: len(column) // 2] for column in (self._runs, self._ids))
+        # Looking the memo up among the runs, not the reverse, keeps the hash table small enough for the CPU's cache.
+        wanted_as = pc.index_in(self._runs, runs)
+        entries = np.full(len(runs), -1)
+        entries[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
+        unseen = runs.filter(entries < 0)
+        entries[entries < 0] = len(self._runs) + np.arange(len(unseen))
+        calls = (unseen[start : start + _RUNS_PER_CALL].to_pylist() for start in range(0, len(unseen), _RUNS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode, calls)])
+        self._runs = pa.concat_arrays([self._runs, unseen])
+        return self._ids.take(entries)
+
+
+def drops_spaces(tokenizer: Tokenizer) -> bool:
     """Whether ASCII white space only separates words, leaving no trace in their ids."""
     added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
     if set(added) & set(ASCII_SPACES):

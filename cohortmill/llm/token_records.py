@@ -30,15 +30,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortmill.functions.columns import ColumnOrName, as_column
-from cohortmill.llm.batches import SLICE_BYTES, map_batches, offsets_of, portions, run_heads, slices, unpack
+from cohortmill.llm.batches import SLICE_BYTES, map_batches, offsets_of, pack, portions, run_heads, slices, unpack
 from cohortmill.llm.corpus import id_and_bytes
-from cohortmill.llm.token_ids import ID_TYPE, MemoisedEncoder, load_tokenizer, share_tokenizer
+from cohortmill.llm.token_ids import (
+    ENCODE_SLICE_BYTES,
+    ID_TYPE,
+    MemoisedEncoder,
+    drops_spaces,
+    load_tokenizer,
+    pack_ids,
+    share_tokenizer,
+)
 from cohortmill.operators.joins import join_side
 from cohortmill.operators.sizing import shuffle_partitions
 from cohortmill.sources.storage import exists, full_path, join_path, make_folder
 
-ENCODE_BATCH = 1000
-
+_RUN_MARK = b" \0 "
 _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
 _PAYLOAD_HEAD = struct.Struct("<B?q")
@@ -145,19 +152,27 @@ def _locate(folder: str, file: int) -> tuple[fs.FileSystem, str]:
 
 @lru_cache(maxsize=1)
 def _library_encoder(definition: str) -> MemoisedEncoder:
+    """A call into the library costs as much as a word does, so runs are joined by a mark and encoded together."""
     tokenizer = load_tokenizer(definition)
 
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), ENCODE_BATCH):
-            for encoding in tokenizer.encode_batch_fast(texts[start : start + ENCODE_BATCH], add_special_tokens=False):
-                yield encoding.ids
+    def ids_of(text: bytes) -> list[int]:
+        return tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
+
+    def together(runs: list[bytes]) -> pa.Array:
+        ids = np.array(ids_of(_RUN_MARK.join([*runs, b""])), ID_TYPE)
+        marks = np.flatnonzero(ids == mark_ids[0])
+        if len(marks) != len(runs):
+            return pack_ids(map(ids_of, runs))
+        return pack(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
 
-    return MemoisedEncoder(tokenizer, encode)
+    if len(mark_ids := ids_of(_RUN_MARK)) == 1 and drops_spaces(tokenizer):
+        return MemoisedEncoder(tokenizer, together)
+    return MemoisedEncoder(tokenizer, lambda texts: pack_ids(map(ids_of, texts)))
 
 
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int) -> Iterator[Sequence]:
     """Write a partition's record file and yield its index rows."""
-    parts = slices(batches, "text")
+    parts = slices(batches, "text", ENCODE_SLICE_BYTES)
     if (first := next(parts, None)) is None:
         return
     task, encode = TaskContext.get(), _library_encoder(definition)
