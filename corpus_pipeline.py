@@ -5,14 +5,18 @@ extra columns. Null texts count as empty, null ids are ordinary ids that lose ti
 and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmill.llm import bpe, decontamination, exact_dedup, jaccard, toxicity
-from cohortmill.llm.corpus import read_corpus, stored
+from cohortmill.llm.corpus import read_corpus
 from cohortmill.llm.queries import TOKENIZER
 from cohortmill.llm.token_ids import token_count, tokenizer_file
 from cohortmill.llm.toxicity_training import fit_toxicity, training_rows
+from cohortmill.session import build_session
+from cohortmill.sources.storage import join_path, scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +61,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. What a stage keeps is written as Parquet for the next."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's ``documents``.
+
+    What a stage keeps is written as Parquet to shared storage for the next, and its working files are then removed.
+    """
+    docs, folder = read_corpus(spark, sf_dir), scratch_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(join_path(folder, name))
+        docs = spark.read.parquet(join_path(folder, name))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds the datasets documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
