@@ -1,7 +1,7 @@
 """Data-quality checks. However many there are, they are measured together in one aggregation."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortmill.errors import DataQualityError, EmptySegmentError
 from cohortmill.functions.columns import as_column
 from cohortmill.functions.predicates import above, as_number, is_missing, is_true
+from cohortmill.operators.changes import newest
 
 logger = logging.getLogger(__name__)
 
@@ -51,14 +52,16 @@ def quality_report(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] =
 
     Values and bounds of the checks may be columns among ``by``, which holds each group to its own rules.
     """
-    outcomes = F.array(*(_outcome(number, check) for number, check in enumerate(checks, 1)))
-    return (
-        _measure(rows, checks, by)
-        .select(*by, outcomes.alias("_outcomes"))
-        .select(*by, F.array_position("_outcomes.passed", False).alias("_first_failed"), F.inline_outer("_outcomes"))
-        .withColumn("first_failure", F.col("check_order") == F.col("_first_failed"))
-        .drop("_first_failed")
-    )
+    return _judged(_measure(rows, checks, by), checks, by)
+
+
+def scoped_report(rows: DataFrame, checks: Sequence[Check], scopes: Mapping[str, Column]) -> DataFrame:
+    """``quality_report`` for each ``scope``, the rows that meet a condition, in one scan. A scope may be empty."""
+    names = F.array(*(F.when(condition, name) for name, condition in scopes.items()))
+    measured = _measure(rows.withColumn("scope", F.explode(names)).dropna(subset="scope"), checks, ["scope"])
+    of_nothing = _measure(rows.limit(0), checks).withColumn("scope", F.explode(F.lit(list(scopes))))
+    either = measured.withColumn("_seen", F.lit(True)).unionByName(of_nothing.withColumn("_seen", F.lit(False)))
+    return _judged(newest(either, ["scope"], ["_seen"]), checks, ["scope"])
 
 
 def enforce(rows: DataFrame, checks: Sequence[Check]) -> int:
@@ -87,6 +90,16 @@ def _measure(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -
     )
 
 
+def _judged(measured: DataFrame, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
+    outcomes = F.array(*(_outcome(number, check) for number, check in enumerate(checks, 1)))
+    return (
+        measured.select(*by, outcomes.alias("_outcomes"))
+        .select(*by, F.array_position("_outcomes.passed", False).alias("_first_failed"), F.inline_outer("_outcomes"))
+        .withColumn("first_failure", F.col("check_order") == F.col("_first_failed"))
+        .drop("_first_failed")
+    )
+
+
 def _outcome(number: int, check: Check) -> Column:
     observed = F.col(f"_check_{number}").cast("double")
     return F.struct(

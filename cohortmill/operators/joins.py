@@ -10,6 +10,7 @@ from cohortmill.operators.sizing import is_small, shuffle_partitions
 from cohortmill.sources.storage import report_rows
 
 BUCKETS_PER_PARTITION = 16
+STREAM_SALTS = 16
 
 
 def join_side(
@@ -31,8 +32,9 @@ def join_side(
     side = side.withColumnsRenamed(twins)
     if is_small(side):
         side = F.broadcast(side)
-    elif not rows.isStreaming:
-        rows, side = _salt_hot_keys(rows, rows if row_keys is None else row_keys, side, twins)
+    else:
+        row_keys = rows if row_keys is None else row_keys
+        rows, side = _salt_all_keys(rows, side) if rows.isStreaming else _salt_hot_keys(rows, row_keys, side, twins)
         twins["_salt"] = "_side_salt"
     matches = all_of(as_column(key) == as_column(twin) for key, twin in twins.items())
     return rows.join(side, matches if where is None else matches & where, how).drop("_salt", *twins.values())
@@ -44,6 +46,14 @@ def bucket_sizes(rows: DataFrame, bucket: Column) -> dict[int, int]:
     return dict(zip(buckets.to_pylist(), sizes.to_pylist()))
 
 
+def _salt_all_keys(stream: DataFrame, side: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys of a stream cannot be counted beforehand, so every one is dealt out to a few partitions."""
+    return (
+        stream.withColumn("_salt", F.spark_partition_id() % STREAM_SALTS),
+        side.withColumn("_side_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1)))),
+    )
+
+
 def _salt_hot_keys(
     rows: DataFrame, row_keys: DataFrame, side: DataFrame, twins: dict[str, str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from cohortmill.assessments import DEFAULT_SEGMENT, GENDER_LABELS, KEY_COLUMNS,
 from cohortmill.functions.codes import int_code, label
 from cohortmill.functions.predicates import above, equals, is_missing
 from cohortmill.operators import summaries
-from cohortmill.operators.checks import quality_report
+from cohortmill.operators.checks import quality_report, scoped_report
 from cohortmill.operators.enrich import enrich, enrich_as_of, lookup_coverage, reshape
 from cohortmill.operators.segments import select_segment
 from cohortmill.sources.datasets import read_dataset, read_degrees, read_results
@@ -123,11 +123,8 @@ def check_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole gate on the raw results, where it should fail, and on the default segment, where it must pass."""
-    results, gate = read_results(spark, data_dir), DEFAULT_SEGMENT.gate()
-    scopes = {"raw": results, "segment": select_segment(results, DEFAULT_SEGMENT)}
-    return summaries.union_all(
-        quality_report(rows, gate).select(F.lit(scope).alias("scope"), "*") for scope, rows in scopes.items()
-    )
+    scopes = {"raw": F.lit(True), "segment": DEFAULT_SEGMENT.matches()}
+    return scoped_report(read_results(spark, data_dir), DEFAULT_SEGMENT.gate(), scopes)
 
 
 def check_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmill.sources.storage import discard_own_folder, join_path, scratch_folder
+from cohortmill.sources.storage import join_path, scratch_folder, scratch_scope
 
 SMALL_BYTES_SETTING = "spark.cohortmill.smallBytes"
 DEFAULT_SMALL_BYTES = 10 * 2**20
@@ -51,29 +51,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result has no lineage, has a known size and outlives any executor.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, "step"))
+    spark = rows.sparkSession
+    path = join_path(scratch_folder(spark, "step"), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a ``with`` block, so that a long-lived job leaves nothing behind."""
-    folder = scratch_folder(rows.sparkSession, "step")
-    try:
-        yield _store(rows, folder)
-    finally:
-        discard_own_folder(rows.sparkSession, folder)
-
-
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(join_path(folder, "rows"))
-    return rows.sparkSession.read.schema(rows.schema).parquet(join_path(folder, "rows"))
+    """``materialize`` within a ``scratch_scope``, so that a long-lived job leaves nothing behind."""
+    with scratch_scope(rows.sparkSession):
+        yield materialize(rows)
 
 
 def pin(summary: DataFrame) -> DataFrame:
-    """``materialize`` for a summary that is usually tiny: up to ``PINNED_ROWS`` rows are kept in the plan."""
+    """``materialize`` for a summary that is usually tiny: up to ``PINNED_ROWS`` rows are kept in the plan.
+
+    A summary of large input is stored before it is looked at, so that it is computed once whatever its size.
+    """
+    is_cheap = has_small_input(summary)
+    summary = summary if is_cheap else materialize(summary)
     head = summary.limit(PINNED_ROWS + 1).toArrow()
     if head.num_rows > PINNED_ROWS:
-        return materialize(summary)
+        return materialize(summary) if is_cheap else summary
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 

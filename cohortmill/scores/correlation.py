@@ -35,7 +35,8 @@ def pair_moments(sittings: DataFrame) -> DataFrame:
     for side in "ab":
         figures += [f"min(centre_{side}) AS mean_{side}", combined(f"squares_{side}", side, side)]
         figures += [f"{end}({end}_{side}) AS {end}_{side}" for end in ("min", "max")]
-    return join_side(batches, pin(batches.groupBy(_PAIR).agg(*centres)), _PAIR).groupBy(_PAIR).agg(*map(F.expr, figures))
+    centred = join_side(batches, pin(batches.groupBy(_PAIR).agg(*centres)), _PAIR)
+    return centred.groupBy(_PAIR).agg(*map(F.expr, figures))
 
 
 def correlations(results: DataFrame) -> DataFrame:

@@ -73,16 +73,17 @@ def sweep(results: DataFrame, by: Sequence[str], grid: Mapping[str, Sequence[int
         .where(all_of(above(name, bounds[0]) for name, bounds in grid.items()))
         .select(*by, "user_id", *(_points_passed(grid, chunk).alias(word) for word, chunk in chunks.items()))
     )
-    respondents = (
-        passed.where(F.col("user_id").isNotNull())
-        .groupBy(*by, "user_id")
-        .agg(*(F.bit_or(word).alias(word) for word in chunks))
-    )
+    # A row's set is a box in the grid, so a respondent's list of them is no longer than the grid has points.
+    counted = passed.groupBy(passed.columns).agg(F.count("*").alias("matching_rows"))
+    of_rows = F.collect_list(F.struct(*chunks, "matching_rows", F.lit(False).alias("is_respondent")))
+    union, is_respondent = [F.bit_or(word).alias(word) for word in chunks], F.col("user_id").isNotNull()
+    of_respondent = F.struct(*union, F.expr("0L AS matching_rows"), is_respondent.alias("is_respondent"))
     sets = (
-        passed.withColumn("is_row", F.lit(True))
-        .unionByName(respondents.withColumn("is_row", F.lit(False)))
+        counted.groupBy(*by, "user_id")
+        .agg(F.array_append(of_rows, of_respondent).alias("sets"))
+        .select(*by, F.inline("sets"))
         .groupBy(*by, *chunks)
-        .agg(F.count_if("is_row").alias("matching_rows"), F.count_if(~F.col("is_row")).alias("respondents"))
+        .agg(F.sum("matching_rows").alias("matching_rows"), F.count_if("is_respondent").alias("respondents"))
     )
 
     totals = [F.sum(name).alias(name) for name in ("matching_rows", "respondents")]

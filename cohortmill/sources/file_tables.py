@@ -119,5 +119,5 @@ class FileTable:
 
 def _partition_spec(partition: str) -> str:
     parts = (map(unquote, part.split("=")) for part in partition.split("/"))
-    values = (f"{quote_name(name)} = {'NULL' if value == _NULL_PARTITION else sql_text(value)}" for name, value in parts)
+    values = (f"{quote_name(name)} = {'NULL' if text == _NULL_PARTITION else sql_text(text)}" for name, text in parts)
     return f"PARTITION ({', '.join(values)})"

@@ -18,7 +18,8 @@ def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that they need not have it installed."""
     with _shipping:
         if spark.sparkContext not in _supplied_contexts:
-            target = full_path(spark, join_path(scratch_folder(spark, "library"), "cohortmill-executors.zip"))
+            folder = scratch_folder(spark, "library", lasting=True)
+            target = full_path(spark, join_path(folder, "cohortmill-executors.zip"))
             write_bytes(spark, target, _zipped_modules())
             spark.sparkContext.addPyFile(target)
             _supplied_contexts.add(spark.sparkContext)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _own_folders: set[str] = set()
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -84,14 +86,31 @@ def count_files(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getFileCount()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside ``spark.checkpoint.dir`` that lasts until the application ends."""
+def scratch_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """Make a new folder inside ``spark.checkpoint.dir``.
+
+    It lasts until the application ends or, unless ``lasting``, until the enclosing ``scratch_scope`` does.
+    """
     path = make_own_folder(spark, join_path(_shared_root(spark), f"{purpose}-{uuid.uuid4().hex}"))
     file_system, location = _resolve(spark, path)
     file_system.deleteOnExit(location)
+    if not lasting:
+        _scoped_folders.get([]).append(path)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the working space that a ``with`` block takes. Its result must be written elsewhere by then."""
+    token = _scoped_folders.set(made := [])
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            discard_own_folder(spark, folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

@@ -14,7 +14,15 @@ from cohortmill.sources import tables
 from cohortmill.sources.csv_files import read_csv, write_csv
 from cohortmill.sources.file_tables import FileTable
 from cohortmill.sources.snapshots import read_snapshot, read_snapshots, write_snapshot
-from cohortmill.sources.storage import CHECKPOINT_DIR, report_rows, scratch_folder
+from cohortmill.sources.storage import (
+    CHECKPOINT_DIR,
+    discard_own_folder,
+    exists,
+    make_own_folder,
+    report_rows,
+    scratch_folder,
+    scratch_scope,
+)
 from tests import made_up
 from tests.comparing import assert_same_rows
 
@@ -182,6 +190,13 @@ def test_working_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder.startswith(spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_scope_removes_its_own_working_folders_and_nothing_else(spark, tmp_path):
+    with scratch_scope(spark):
+        passing, lasting = scratch_folder(spark, "test"), scratch_folder(spark, "test", lasting=True)
+    discard_own_folder(spark, make_own_folder(spark, str(tmp_path)))
+    assert [exists(spark, path) for path in (passing, lasting, str(tmp_path))] == [False, True, True]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
