@@ -21,6 +21,7 @@ from cohortmill.llm.batches import map_batches, offsets_of, owners_of, run_heads
 from cohortmill.llm.corpus import stored, utf8
 from cohortmill.llm.toxicity import BIAS, ToxicityModel, evidence, margins, word_pieces
 from cohortmill.operators.joins import join_side
+from cohortmill.operators.sizing import gather
 
 # A word is to blame for its row's label if its suspicion reaches both this much and this share of the row's worst.
 LEAST_SUSPICION = 1.0
@@ -53,11 +54,15 @@ def is_held_out(doc_id: ColumnOrName) -> Column:
     return F.coalesce(F.crc32(as_column(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text, toxic`` for the labelled documents that are not held out. Of conflicting labels, toxic wins."""
-    known = labels.where(F.col("toxic").isNotNull() & ~is_held_out("doc_id"))
-    known = stored(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    return join_side(docs.select("doc_id", "text"), known, ["doc_id"]).drop("doc_id")
+def training_rows(docs: DataFrame, labels: DataFrame, per_label: int = 20_000) -> DataFrame:
+    """``text, toxic`` for labelled documents that are not held out. Of conflicting labels, toxic wins.
+
+    At most ``per_label`` ids of each label are used, chosen by a hash. So they can be broadcast, and no text moves.
+    """
+    known = labels.where(~is_held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sides = known.where("toxic != 0"), known.where("toxic = 0")
+    toxic, clean = (side.orderBy(F.xxhash64("doc_id")).limit(per_label) for side in sides)
+    return docs.select("doc_id", "text").join(F.broadcast(stored(toxic.union(clean))), "doc_id").drop("doc_id")
 
 
 def fit_toxicity(
@@ -75,7 +80,7 @@ def fit_toxicity(
     in_toxic, in_clean = vocabulary.agg(F.sum("in_toxic"), F.sum("in_clean")).first()
     if not in_toxic or not in_clean:
         return ToxicityModel()
-    suspects = stored(_toxic_sentences(words.where("toxic"), _suspicion(vocabulary, in_toxic / in_clean)))
+    suspects = gather(stored(_toxic_sentences(words.where("toxic"), _suspicion(vocabulary, in_toxic / in_clean))))
     witnesses = _witnesses(suspects.withColumnRenamed("suspicion", "margin"), training)
     if not witnesses:
         return ToxicityModel()
