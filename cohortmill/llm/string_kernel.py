@@ -22,6 +22,7 @@ DECAY = 0.6
 FEATURE_BITS = 20
 
 _WORDS_AT_ONCE = 512
+_MATRIX_ROWS_AT_ONCE = 64
 _BORDER = ord(" ")
 # The 32-bit golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint32(0x9E3779B1)
@@ -51,8 +52,9 @@ def kernel(words: pa.Array, others: pa.Array) -> np.ndarray:
     theirs = features(others)
     theirs = Features(*(column[np.argsort(theirs.codes)] for column in theirs))
     matrix = np.zeros((len(words), len(others)), np.float32)
-    for first in range(0, len(words), _WORDS_AT_ONCE):
-        block, mine = matrix[first : first + _WORDS_AT_ONCE], features(words[first : first + _WORDS_AT_ONCE])
+    for first in range(0, len(words), _MATRIX_ROWS_AT_ONCE):
+        rows = slice(first, first + _MATRIX_ROWS_AT_ONCE)
+        block, mine = matrix[rows], features(words[rows])
         starts = np.searchsorted(theirs.codes, mine.codes)
         counts = np.searchsorted(theirs.codes, mine.codes, "right") - starts
         left, right = owners_of(counts), ranges(starts, counts)

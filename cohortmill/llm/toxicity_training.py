@@ -234,7 +234,7 @@ def _newton(points: np.ndarray, loss, prior: np.ndarray) -> np.ndarray:
 
     weights = prior
     for _ in range(_NEWTON_STEPS):
-        _, slopes, curvatures = loss(points @ weights.astype(points.dtype))
+        _, slopes, curvatures = (part.astype(points.dtype) for part in loss(points @ weights.astype(points.dtype)))
         curved = points[curvatures > 0] * np.sqrt(curvatures[curvatures > 0, None])
         step = np.linalg.solve(curved.T @ curved + np.eye(len(prior)), slopes @ points + weights - prior)
         best = min((weights - step / 2**halvings for halvings in range(10)), key=objective)
