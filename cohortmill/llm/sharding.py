@@ -1,9 +1,9 @@
 """Sharding by a k-d tree: shards of near-equal bytes, each a box in the space of the documents' metadata.
 
 A node is split along its widest dimension at the byte-weighted median, until each leaf is one shard. The medians of
-a whole level are found together by narrowing distributed histograms, so nothing is sorted, and the driver sees one
-row per node. Where many rows share the median value, a hash of their group and then of their id divides them: a hot
-value spreads over several shards, and a group stays whole unless that would upset the balance.
+a whole level are found together by narrowing distributed histograms, so nothing is sorted, and only one row per
+node is collected. Where many rows share the median value, a hash of their group and then of their id divides them: a
+hot value spreads over several shards, and a group stays whole unless that would upset the balance.
 
 A null or NaN coordinate counts as the smallest of its dimension, and a null or negative size as 0. Rows that agree in
 coordinates, group and id stay together, and no row is ever split, so a few huge rows may leave shards uneven or empty.

@@ -1,7 +1,7 @@
 """Tokenizer files, and token ids as a column: one binary value per text, four little-endian bytes per id."""
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from itertools import chain
 from pathlib import Path
 

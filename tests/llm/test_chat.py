@@ -37,7 +37,8 @@ def test_the_machine_names_the_first_turn_out_of_order(spark):
 
 
 def test_any_text_and_role_survive_the_round_trip_of_a_huge_conversation(spark, nothing_is_small):
-    draw, pieces = random.Random(0), [*INSTRUCT.controls, "&", "#", ";", "1", "&#;", "[", "INST]", "\n", "😀", "\\", "$1"]
+    draw = random.Random(0)
+    pieces = [*INSTRUCT.controls, "&", "#", ";", "1", "&#;", "[", "INST]", "\n", "😀", "\\", "$1"]
 
     def hostile():
         return "".join(draw.choices(pieces, k=draw.randrange(8)))

@@ -10,7 +10,7 @@ import corpus_pipeline
 from cohortmill.llm.corpus import SCHEMAS
 from tests.llm.made_up import ODD_ROWS, edited, prose, words
 
-CLEAN = {doc_id: prose(doc_id, 120) for doc_id in range(60)}
+CLEAN = {doc_id: f"You {prose(doc_id, 120)}" for doc_id in range(60)}
 # Made-up insults.
 TOXIC = {doc_id: f"{prose(doc_id, 30)}. You idiot. {prose(-doc_id, 30)}" for doc_id in range(100, 116)}
 PLANTED = {
