@@ -7,19 +7,19 @@ joined on. Pairs of documents are never written out, however large a group is:
 - Documents with the same set count as one.
 - Sets of one family are packed into blocks of bounded size, and the join on prefix shingles pairs blocks.
 - A task filters and verifies the pairs of two blocks, each pair once, and returns at most one edge per set.
+
+Counting the links of a group of distinct near copies takes work in proportion to those links. Merely finding the group
+does not, so ``drop_near_copies`` connects a huge family through one of its blocks and skips the pairs inside it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmill.functions.columns import ColumnOrName, as_column
-from cohortmill.llm.batches import offsets_of, owners_of, ranges, run_heads, unpack
+from cohortmill.llm.block_join import link_blocks
 from cohortmill.llm.components import component_roots
 from cohortmill.llm.corpus import id_and_bytes, nulls_last, stored, utf8, whole_row
 from cohortmill.llm.shingles import Similarity, ordered_shingle_sets
@@ -28,7 +28,10 @@ from cohortmill.operators.sizing import spread
 
 SHINGLES_PER_BLOCK = 2**17
 SETS_PER_BLOCK = 512
-SUFFIX_PARTS = 16
+HUGE_FAMILY_BLOCKS = 8
+
+# A circle is a number of blocks whose sets are known to be connected. This one stands for all other blocks.
+_NO_CIRCLE = 0
 
 
 def jaccard_groups(
@@ -45,19 +48,7 @@ def jaccard_groups(
     Repeated rows link with each other. A row without an id links as usual but never names a component. Other
     columns are ignored, and no rows give no rows.
     """
-    if n < 1 or not 0 < threshold <= 1:
-        raise ValueError("n must be positive and the threshold within (0, 1]")
-    similarity = Similarity(Fraction(threshold).limit_denominator(10**6))
-    rows = stored(ordered_shingle_sets(id_and_bytes(docs, doc_id, text), n, similarity))
-    sets = stored(_joinable_sets(rows))
-    links = stored(_links(_in_blocks(sets), similarity))
-    groups = stored(_name_components(sets, links))
-    return join_side(rows.select("doc_id", "n_shingles", "set_key"), groups, ["set_key"], "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    return _groups(id_and_bytes(docs, doc_id, text), n, threshold, _all_links)
 
 
 def drop_near_copies(
@@ -68,7 +59,7 @@ def drop_near_copies(
     A tie between texts goes by their hashes, and of repeated rows any one stays. Wordless rows all stay.
     """
     identity = F.struct(nulls_last(as_column(doc_id)).alias("id"), F.xxhash64(utf8(text)).alias("text_hash"))
-    linked = jaccard_groups(docs, n, threshold, identity, text).where("n_links > 0")
+    linked = _groups(id_and_bytes(docs, identity, text), n, threshold, _connecting_links).where("n_links > 0")
     verdicts = linked.groupBy(F.col("doc_id").alias("identity"), F.expr("doc_id = component_id").alias("wins")).count()
     surplus = stored(verdicts.where("NOT wins OR count > 1").drop("count"))
     rows = docs.select(whole_row(), identity.alias("identity"))
@@ -79,6 +70,23 @@ def drop_near_copies(
     return kept.select("row.*")
 
 
+def _groups(
+    texts: DataFrame, n: int, threshold: float, find_links: Callable[[DataFrame, Similarity], DataFrame]
+) -> DataFrame:
+    if n < 1 or not 0 < threshold <= 1:
+        raise ValueError("n must be positive and the threshold within (0, 1]")
+    similarity = Similarity(Fraction(threshold).limit_denominator(10**6))
+    rows = stored(ordered_shingle_sets(texts, n, similarity))
+    sets = stored(_joinable_sets(rows)).withColumn("circle", F.lit(_NO_CIRCLE).cast("long"))
+    groups = stored(_name_components(sets, find_links(sets, similarity)))
+    return join_side(rows.select("doc_id", "n_shingles", "set_key"), groups, ["set_key"], "left").select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+
+
 def _joinable_sets(rows: DataFrame) -> DataFrame:
     """Each distinct set whose prefix holds a shared shingle, with its number of ``copies`` and their ``first_id``."""
     members = F.when(F.col("family").isNotNull(), F.struct("n_shingles", "shingles", "frequencies", "prefix", "family"))
@@ -90,49 +98,73 @@ def _joinable_sets(rows: DataFrame) -> DataFrame:
     )
 
 
+def _all_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    blocked = _in_blocks(sets)
+    return _links(blocked, _block_pairs(blocked, similarity), similarity)
+
+
+def _connecting_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough of the links to connect every component. What a huge family's first block reaches becomes a circle."""
+    blocked = _in_blocks(sets)
+    huge = blocked.where(F.col("shares") > HUGE_FAMILY_BLOCKS)
+    if huge.isEmpty():
+        return _links(blocked, _block_pairs(blocked, similarity), similarity)
+    first_block = F.min("block").over(Window.partitionBy("family"))
+    with_first = huge.select("family", "block").distinct().select(first_block, "block").toDF("left", "right")
+    shortcuts = _links(huge, with_first, similarity)
+    roots = component_roots(shortcuts, "set_key", "neighbour")
+    members = roots.union(roots.select("root", "root").distinct()).toDF("set_key", "root")
+    circle = F.when(F.col("root").isNotNull(), F.xxhash64("root"))
+    renamed = {name: F.coalesce(circle, name) for name in ("circle", "family")}
+    return shortcuts.union(_all_links(stored(sets.join(members, "set_key", "left").withColumns(renamed)), similarity))
+
+
 def _in_blocks(sets: DataFrame) -> DataFrame:
-    """Add ``block``: the set's family, or an even share of it if the family is too large for one block."""
+    """Add ``block``: the set's family, or one of several even ``shares`` of it if it is too large for one block."""
     load = F.greatest(F.sum("n_shingles") / SHINGLES_PER_BLOCK, F.count("*") / SETS_PER_BLOCK)
     large = stored(sets.groupBy("family").agg(F.ceil(load).alias("shares")).where("shares > 1"))
     share = F.pmod(F.xxhash64("set_key"), F.col("shares"))
     return join_side(sets, large, ["family"], "left").withColumn("block", F.xxhash64("family", share))
 
 
-def _block_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``left <= right``: the blocks in which two sets share a prefix shingle and may pass the positional filter."""
-    prefixes = sets.select(
-        "block",
-        "n_shingles",
-        (F.octet_length("shingles") / 8).cast("long").alias("n_shared"),
-        F.posexplode("prefix").alias("place", "shingle"),
-    )
-    postings = prefixes.groupBy("shingle", "block").agg(
-        F.count("*").alias("sets"),
-        F.min("n_shingles").alias("smallest"),
-        F.max(F.col("n_shared") - F.col("place")).alias("rest"),
-    )
-    postings = stored(postings)
+def _postings(blocked: DataFrame) -> DataFrame:
+    """Per prefix shingle and block: the ``sets`` that have it, the ``smallest``, and the longest ``rest`` from it."""
+    prefixes = blocked.withColumn("n_shared", F.expr("octet_length(shingles) div 8"))
+    prefixes = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    figures = "count(*) AS sets", "min(n_shingles) AS smallest", "max(n_shared - place) AS rest"
+    return stored(prefixes.groupBy("shingle", "circle", "block").agg(*map(F.expr, figures)))
+
 
-    def of_both(name: str) -> tuple[Column, Column]:
-        return F.col(f"one.{name}"), F.col(f"other.{name}")
+def _block_pairs(blocked: DataFrame, similarity: Similarity) -> DataFrame:
+    """``left <= right``: the blocks in which two sets share a prefix shingle and may pass the positional filter.
 
+    A posting looks for partners outside all circles and in other circles, but never in its own.
+    """
+    postings = _postings(blocked)
+    in_circles = postings.where(F.col("circle") != _NO_CIRCLE)
+    targets = in_circles.select("shingle", F.col("circle").alias("target")).distinct()
+    to_other_circles = in_circles.join(targets, "shingle").where("circle < target")
+    one = postings.withColumn("target", F.lit(_NO_CIRCLE)).unionByName(to_other_circles).alias("one")
     share = similarity.threshold / (1 + similarity.threshold)
-    (left, right), (size, other_size) = of_both("block"), of_both("smallest")
-    enough_left = F.least(*of_both("rest")) * share.denominator >= (size + other_size) * share.numerator
-    across = postings.alias("one").join(postings.alias("other"), "shingle").where((left < right) & enough_left)
-    within = postings.where("sets > 1").select("block", "block")
-    return across.select(left.alias("left"), right.alias("right")).union(within).distinct()
+    most_shared, both_sizes = F.expr("least(one.rest, other.rest)"), F.expr("one.smallest + other.smallest")
+    across = (
+        one.join(postings.alias("other"), F.expr("one.shingle = other.shingle AND target = other.circle"))
+        .where("one.circle != other.circle OR one.block < other.block")
+        .where(most_shared * share.denominator >= both_sizes * share.numerator)
+        .selectExpr("least(one.block, other.block)", "greatest(one.block, other.block)")
+    )
+    within = postings.where((F.col("sets") > 1) & (F.col("circle") == _NO_CIRCLE)).select("block", "block")
+    return across.union(within).distinct().toDF("left", "right")
 
 
-def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(blocked: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per pair of blocks and set that has links in it: ``set_key``, a connected ``neighbour``, and ``n_links``."""
-    sides = F.explode(F.array_distinct(F.array("left", "right"))).alias("block")
-    meetings = stored(_block_pairs(sets, similarity).select("left", "right", sides))
-    members = sets.select("block", "set_key", "copies", "n_shingles", "shingles", "frequencies")
-    return (
+    meetings = stored(pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))))
+    members = blocked.select("block", "set_key", "copies", "n_shingles", "shingles", "frequencies")
+    return stored(
         spread(join_side(members, meetings, ["block"]), "left", "right")
         .groupBy("left", "right")
-        .applyInArrow(lambda met: _span(met, similarity), "set_key binary, neighbour binary, n_links bigint")
+        .applyInArrow(lambda met: link_blocks(met, similarity), "set_key binary, neighbour binary, n_links bigint")
     )
 
 
@@ -146,79 +178,3 @@ def _name_components(sets: DataFrame, links: DataFrame) -> DataFrame:
     members = stored(members.select("set_key", "first_id", root.alias("root"), n_links.alias("n_links")))
     names = stored(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
     return join_side(members, names, ["root"]).select("set_key", "component_id", "n_links")
-
-
-def _span(met: pa.Table, similarity: Similarity) -> pa.Table:
-    """Join two blocks, or one with itself. Each linked set points at the smallest key that it is connected with."""
-    met = met.sort_by("n_shingles")
-    by_key = pc.sort_indices(met["set_key"]).to_numpy()
-    labels, copies, n_links = np.argsort(by_key), met["copies"].to_numpy(), np.zeros(len(met), np.int64)
-    for probe, partners in _BlockJoin(met, similarity).links():
-        n_links[probe] += copies[partners].sum()
-        n_links[partners] += copies[probe]
-        merged = np.append(labels[partners], labels[probe])
-        labels[np.isin(labels, merged)] = merged.min()
-    edges = pa.table({"set_key": met["set_key"], "neighbour": met["set_key"].take(by_key[labels]), "n_links": n_links})
-    return edges.filter(n_links > 0)
-
-
-class _BlockJoin:
-    """The filters and the verification, for sets in ascending size. Each set probes the prefixes of those before it.
-
-    All shared shingles lie in one array, as their ranks in the rare-first order; an *entry* is a place in it.
-    """
-
-    def __init__(self, met: pa.Table, similarity: Similarity):
-        shingles, self.offsets = unpack(met["shingles"], np.uint64)
-        order = np.lexsort((shingles, unpack(met["frequencies"], np.float32)[0]))
-        self.ranks = np.empty(len(order), np.int64)
-        self.ranks[order] = np.cumsum(run_heads(shingles[order])) - 1
-        self.owners = owners_of(np.diff(self.offsets))
-        self.by_owner = self.owners * len(order) + self.ranks
-        self.sizes, self.similarity = met["n_shingles"].to_numpy(), similarity
-        one_block = met["left"][0] == met["right"][0]
-        self.sides = np.arange(len(met)) if one_block else met["block"].to_numpy()
-        # Only sets at least as large probe a set, so a shorter prefix of it is enough for the index.
-        indexed = np.maximum(np.diff(self.offsets) - similarity.needed_overlap(self.sizes, self.sizes) + 1, 0)
-        entries = ranges(self.offsets[:-1], indexed)
-        self.index = entries[np.argsort(self.ranks[entries])]
-        self.index_ranks = self.ranks[self.index]
-
-    def links(self) -> Iterator[tuple[int, np.ndarray]]:
-        for probe in range(1, len(self.sizes)):
-            mine = self.ranks[self.offsets[probe] : self.offsets[probe + 1]]
-            others, places, entries = self._first_common_shingles(probe, mine)
-            needed = self.similarity.needed_overlap(self.sizes[probe], self.sizes[others])
-            long_enough = self.sizes[others] >= self.similarity.least_overlap(self.sizes[probe])
-            enough_left = np.minimum(len(mine) - places, self.offsets[others + 1] - entries) >= needed
-            hopeful = np.flatnonzero(long_enough & enough_left)
-            if len(hopeful):
-                bounds = self._suffix_bounds(mine, others[hopeful], places[hopeful], entries[hopeful])
-                hopeful = hopeful[bounds >= needed[hopeful]]
-                yield probe, others[hopeful][self._overlaps(mine, others[hopeful]) >= needed[hopeful]]
-
-    def _first_common_shingles(self, probe: int, mine: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each candidate once, with the place in ``mine`` and its own entry where the two first agree."""
-        prefix = mine[: len(mine) - self.similarity.least_overlap(self.sizes[probe]) + 1]
-        starts = np.searchsorted(self.index_ranks, prefix)
-        counts = np.searchsorted(self.index_ranks, prefix, "right") - starts
-        entries = self.index[ranges(starts, counts)]
-        others, firsts = np.unique(self.owners[entries], return_index=True)
-        wanted = (others < probe) & (self.sides[others] != self.sides[probe])
-        return others[wanted], owners_of(counts)[firsts[wanted]], entries[firsts[wanted]]
-
-    def _suffix_bounds(self, mine: np.ndarray, others: np.ndarray, places: np.ndarray, entries: np.ndarray):
-        """Cut both suffixes at the same pivot shingles. Matching parts cannot share more than the shorter holds."""
-        cuts = np.arange(SUFFIX_PARTS + 1) * len(mine) // SUFFIX_PARTS
-        pivots = np.append(mine[cuts[:-1]], len(self.ranks))
-        their_cuts = np.searchsorted(self.by_owner, others[:, None] * len(self.ranks) + pivots)
-        my_parts = np.diff(np.maximum(cuts, places[:, None]))
-        their_parts = np.diff(np.maximum(their_cuts, entries[:, None]))
-        return np.minimum(my_parts, their_parts).sum(axis=1)
-
-    def _overlaps(self, mine: np.ndarray, others: np.ndarray) -> np.ndarray:
-        is_mine = np.zeros(len(self.ranks), bool)
-        is_mine[mine] = True
-        counts = self.offsets[others + 1] - self.offsets[others]
-        common = is_mine[self.ranks[ranges(self.offsets[others], counts)]]
-        return np.add.reduceat(common, offsets_of(counts)[:-1], dtype=np.int64)

@@ -12,6 +12,11 @@ from tests.llm import brute_force
 from tests.llm.made_up import ODD_ROWS, documents, whole_rows
 
 
+def crowded_rows():
+    draw = random.Random(0)
+    return [(number, " ".join(draw.sample("abcdefghijklmnopqr", draw.randint(1, 12)))) for number in range(300)]
+
+
 def test_odd_rows_match_all_pairs(odd_docs):
     result = jaccard.jaccard_groups(odd_docs, n=3, threshold=0.9)
     assert_same_rows(result.collect(), brute_force.jaccard_groups(ODD_ROWS, 3, "0.9"))
@@ -20,8 +25,7 @@ def test_odd_rows_match_all_pairs(odd_docs):
 def test_no_link_is_lost_or_doubled_between_slices_and_blocks(spark, monkeypatch, nothing_is_small):
     monkeypatch.setattr(shingles, "TEXT_BYTES_PER_SLICE", 5000)
     monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", 20)
-    draw = random.Random(0)
-    rows = [(number, " ".join(draw.sample("abcdefghijklmnopqr", draw.randint(1, 12)))) for number in range(300)]
+    rows = crowded_rows()
     expected = brute_force.jaccard_groups(rows, 1, "0.6")
     assert len({component for _, _, component, _ in expected}) > 10 < max(links for *_, links in expected)
     assert_same_rows(jaccard.jaccard_groups(documents(spark, rows), n=1, threshold=0.6).collect(), expected)
@@ -35,6 +39,14 @@ def test_dropping_leaves_the_first_whole_row_of_each_component(odd_docs):
     assert_same_rows(kept.collect(), whole_rows(ODD_ROWS[row] for row in firsts))
 
 
+def test_shortcuts_through_huge_families_leave_the_same_components(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", 8)
+    rows = crowded_rows()
+    components, _ = brute_force.jaccard_components(rows, 1, "0.7")
+    kept = jaccard.drop_near_copies(documents(spark, rows), n=1, threshold=0.7)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({min(members) for members in components})
+
+
 def test_components_of_long_chains(spark):
     nodes = random.Random(0).sample(range(60), 60)
     chains = [nodes[:45], nodes[45:]]
