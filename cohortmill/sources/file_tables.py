@@ -97,8 +97,11 @@ class FileTable:
         unused = [join_path(self.root, name) for name in loads if name not in in_use]
         return unused[: max(len(unused) - spare, 0)]
 
-    def expire_own_loads(self, spare: int = 2) -> None:
-        """Remove those ``superseded_loads`` that this application wrote. Older ones are left to retention rules."""
+    def expire_own_loads(self, spare: int = 1) -> None:
+        """Remove those ``superseded_loads`` that this application wrote. Older ones are left to retention rules.
+
+        Loads do this before they begin, so whatever one of them supersedes lasts at least until the next.
+        """
         if len(list_folder(self.spark, self.root)) > spare + 1:
             for folder in self.superseded_loads(spare):
                 discard_own_folder(self.spark, folder)
