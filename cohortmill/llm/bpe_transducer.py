@@ -8,9 +8,9 @@ Tokenization", 2023), so a token that ends far enough from the unread input is f
 import codecs
 import json
 import re
-import sys
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
+from heapq import heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +23,6 @@ BLOCK_CHARS = 4096
 # More characters than the word patterns of byte-level tokenizers look ahead, as in "'ll".
 SPLITTER_LOOKAHEAD = 8
 
-_NO_MERGE = sys.maxsize
 # Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others in order from U+0100.
 _VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
 _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
@@ -131,21 +130,29 @@ class Transducer:
         tokens, rank_of = list(map(self._inner_ids.__getitem__, symbols)), self._ranks.get
         if ends_word:
             tokens[-1] = self._last_ids[symbols[-1]]
-        ranks = [rank_of(pair, _NO_MERGE) for pair in pairwise(tokens)]
-        while ranks and (earliest := min(ranks)) != _NO_MERGE:
-            place = ranks.index(earliest)
-            merged = tokens[place] = self._merged[earliest]
-            del tokens[place + 1], ranks[place]
-            if place:
-                ranks[place - 1] = rank_of((tokens[place - 1], merged), _NO_MERGE)
-            if place < len(ranks):
-                ranks[place] = rank_of((merged, tokens[place + 1]), _NO_MERGE)
-        return tokens
+        size, ranks = len(tokens), [*map(rank_of, pairwise(tokens)), None]
+        queue = sorted([rank * size + place for place, rank in enumerate(ranks) if rank is not None])
+        # The tokens are a linked list. One empty token stands both before the first and after the last.
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        tokens.append(None)
+        while queue:
+            rank, place = divmod(heappop(queue), size)
+            if ranks[place] != rank:
+                continue
+            gone, left = after[place], before[place]
+            right = after[place] = after[gone]
+            merged = tokens[place] = self._merged[rank]
+            before[right], tokens[gone], ranks[gone] = place, None, None
+            ranks[left], ranks[place] = rank_of((tokens[left], merged)), rank_of((merged, tokens[right]))
+            for changed in (left, place):
+                if ranks[changed] is not None:
+                    heappush(queue, ranks[changed] * size + changed)
+        return [token for token in tokens if token is not None]
 
 
 def _block_end(text: str, wanted: int, stop: int) -> int:
     """The first place from ``wanted`` on that normalising cannot bridge: before no mark and no conjoining jamo."""
-    while wanted < stop and (unicodedata.category(text[wanted])[0] == "M" or "ᅠ" <= text[wanted] <= "ᇿ"):
+    while wanted < stop and (unicodedata.category(text[wanted])[0] == "M" or "\u1160" <= text[wanted] <= "\u11ff"):
         wanted += 1
     return min(wanted, stop)
 
