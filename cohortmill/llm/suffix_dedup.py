@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.functions.columns import ColumnOrName, evaluated_once
+from cohortmill.functions.columns import ColumnOrName
 from cohortmill.llm.batches import (
     map_batches,
     offsets_of,
@@ -42,6 +42,8 @@ from cohortmill.operators.sizing import shuffle_partitions
 WINDOWS_PER_BUCKET = 2**18
 WINDOWS_PER_SORT = 2**17
 WINDOWS_PER_STRETCH = 2**10
+
+_ROW = ["text_key", "row_key"]
 _SCAN_BYTES = 2**16
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
 
@@ -61,34 +63,39 @@ def remove_repeats(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    texts = id_and_bytes(docs, doc_id, text).withColumn("row_key", F.xxhash64("doc_id"))
-    stretches, copied = _stretches(texts, min_bytes)
+    texts = id_and_bytes(docs, doc_id, text)
+    stretches, copies = _stretches(texts, min_bytes)
     suspects = stored(_in_shared_buckets(stretches))
-    texts = texts.select("*", evaluated_once(F.unhex(F.sha2("text", 256))).alias("text_key"))
     unique = _unique_windows(_with_bytes(texts, suspects, min_bytes), min_bytes)
-
-    changes = _changes(suspects, 1).union(_changes(unique, -1))
-    changes = changes.groupBy("text_key", "place").agg(F.sum("step").alias("step")).where("step != 0")
-    edges = changes.groupBy("text_key").agg(F.sort_array(F.collect_list("place")).alias("edges"))
-    edges = edges.join(copied, "text_key", "full").select("text_key", F.coalesce("whole", "edges").alias("edges"))
-    marked = join_side(texts, stored(edges), ["text_key"], "left").select("doc_id", "text", "edges")
+    repeated = _edges_of_difference(suspects, unique).join(copies, _ROW, "full")
+    marked = _beside_texts(texts, repeated.select(*_ROW, F.coalesce("whole", "edges").alias("edges")), "left")
     schema = with_doc_id(texts, "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")
     return map_batches(marked, lambda batches: _cut(batches, min_bytes), schema)
 
 
 def _stretches(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """The stretches of one row of each distinct text, and the range of all windows of each text that has copies."""
+    """The stretches of one row of each distinct text, and the range of all windows of each row that has copies."""
     schema = (
         "text_key binary, row_key bigint, n_windows bigint, "
         "stretches array<struct<anchor: bigint, first: int, windows: int, recurs: boolean>>"
     )
-    scanned = stored(map_batches(texts.select("row_key", "text"), lambda batches: _scan(batches, width), schema))
-    copies = scanned.where("n_windows > 0").groupBy("text_key", "n_windows")
-    copied = stored(copies.agg(F.count("*").alias("copies"), F.min("row_key").alias("chosen")).where("copies > 1"))
-    distinct = join_side(scanned, copied.select("text_key", "chosen"), ["text_key"], "left")
-    distinct = distinct.where("chosen IS NULL OR chosen = row_key")
+    rows = texts.select(F.xxhash64("doc_id").alias("row_key"), "text")
+    scanned = stored(map_batches(rows, lambda batches: _scan(batches, width), schema))
+    same_text = scanned.where("n_windows > 0").groupBy("text_key")
+    copied = stored(same_text.agg(F.count("*").alias("copies"), F.min("row_key").alias("chosen")).where("copies > 1"))
+    scanned = join_side(scanned, copied, ["text_key"], "left")
     whole = F.array(F.lit(0), F.col("n_windows").cast("int")).alias("whole")
-    return distinct.select("text_key", "row_key", F.inline("stretches")), copied.select("text_key", whole)
+    return (
+        scanned.where("chosen IS NULL OR chosen = row_key").select(*_ROW, F.inline("stretches")),
+        scanned.where("chosen IS NOT NULL").select(*_ROW, whole).distinct(),
+    )
+
+
+def _beside_texts(texts: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Join facts about rows to their texts. The id spreads a group of copies, and every use shares one shuffle."""
+    keyed = texts.withColumn("digest", F.coalesce(F.unhex(F.sha2("text", 256)), F.lit(b"")))
+    same_row = (F.col("digest") == F.col("text_key")) & (F.xxhash64("doc_id") == F.col("row_key"))
+    return keyed.join(facts.hint("shuffle_hash"), same_row, how).drop("digest", "row_key")
 
 
 def _in_shared_buckets(stretches: DataFrame) -> DataFrame:
@@ -103,8 +110,7 @@ def _in_shared_buckets(stretches: DataFrame) -> DataFrame:
 def _with_bytes(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     """Each distinct stretch with its ``bytes``, the number of its ``copies``, and where it stands if it has one."""
     stretch = F.struct("anchor", "parts", "first", "windows")
-    wanted = stored(suspects.groupBy("text_key", "row_key").agg(F.collect_set(stretch).alias("stretches")))
-    holders = join_side(texts.drop("doc_id"), wanted, ["text_key", "row_key"]).select("text_key", "text", "stretches")
+    holders = _beside_texts(texts, suspects.groupBy(_ROW).agg(F.collect_set(stretch).alias("stretches")), "inner")
     schema = "text_key binary, anchor bigint, parts bigint, first int, windows int, bytes binary"
     return (
         map_batches(holders, lambda batches: _excerpts(batches, width), schema)
@@ -137,11 +143,20 @@ def _unique_windows(stretches: DataFrame, width: int) -> DataFrame:
     return map_batches(dealt, sort_buckets, "text_key binary, first int, windows int")
 
 
-def _changes(runs: DataFrame, step: int) -> DataFrame:
-    """Runs of windows as a step at their start and its opposite at their end, so that runs can be subtracted."""
-    ends = [(F.col("first"), step), (F.col("first") + F.col("windows"), -step)]
-    steps = (F.struct(place.alias("place"), F.lit(size).alias("step")) for place, size in ends)
-    return runs.distinct().select("text_key", F.inline(F.array(*steps)))
+def _edges_of_difference(suspects: DataFrame, unique: DataFrame) -> DataFrame:
+    """Per row, the ``edges``: where the runs of windows that are suspect and not unique begin and end, in turn.
+
+    A run is a step at its start and the opposite step at its end, so steps cancel wherever runs meet.
+    """
+    runs = suspects.select(*_ROW, "first", "windows").distinct().withColumn("step", F.lit(1))
+    runs = runs.unionByName(unique.withColumn("step", F.lit(-1)), allowMissingColumns=True)
+    return (
+        runs.selectExpr(*_ROW, "stack(2, first, step, first + windows, -step) AS (place, step)")
+        .groupBy("text_key", "place")
+        .agg(F.max("row_key").alias("row_key"), F.when(F.sum("step") != 0, F.col("place")).alias("edge"))
+        .groupBy("text_key")
+        .agg(F.max("row_key").alias("row_key"), F.sort_array(F.collect_list("edge")).alias("edges"))
+    )
 
 
 @dataclass(frozen=True)
@@ -156,24 +171,31 @@ class _Anchoring:
 
     def stretches(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
         """The stretches of each text. ``recurs`` is set wherever the anchor may stand twice within the stretch."""
-        choices = self.width - self.gram + 1
-        hashes = self._gram_hashes(np.concatenate([data, np.zeros(self.width, np.uint8)]))
-        anchors = _sliding(np.minimum, hashes, choices)
-        picked = np.sort(hashes[hashes == _sliding(np.maximum, np.pad(anchors, choices - 1), choices)])
-
+        heads, anchors, picked = map(np.concatenate, zip(*self._runs(data)))
+        heads, anchors, picked = heads[run_heads(anchors)], anchors[run_heads(anchors)], np.sort(picked)
         window_ends = np.maximum(offsets[1:] - self.width + 1, offsets[:-1])
-        cuts = np.union1d(np.flatnonzero(run_heads(anchors)), np.concatenate([offsets, window_ends]))
+        cuts = np.union1d(heads, np.concatenate([offsets, window_ends]))
         pieces = -(-np.diff(cuts) // WINDOWS_PER_STRETCH)
         starts = np.repeat(cuts[:-1], pieces) + WINDOWS_PER_STRETCH * ranges(np.zeros_like(pieces), pieces)
         sizes, owners = np.diff(starts, append=len(data)), np.searchsorted(offsets, starts, "right") - 1
         inside = starts < window_ends[owners]
         starts, sizes, owners = starts[inside], sizes[inside], owners[inside]
-        anchors = anchors[starts]
+        anchors = anchors[np.searchsorted(heads, starts, "right") - 1]
         recurs = np.searchsorted(picked, anchors, "right") - np.searchsorted(picked, anchors) > 1
         fields = [anchors.view(np.int64), (starts - offsets[owners]).astype(np.int32), sizes.astype(np.int32), recurs]
         stretches = pa.StructArray.from_arrays(fields, ["anchor", "first", "windows", "recurs"])
         return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), stretches)
 
+    def _runs(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Block by block: where the anchor changes, to what, and the hash at each place that a window anchors on."""
+        padded, choices = np.pad(data, (0, self.width)), self.width - self.gram + 1
+        for start in range(0, len(data) + 1, _SCAN_BYTES):
+            hashes = self._gram_hashes(padded[start : start + _SCAN_BYTES + self.width - 1])
+            anchors = _sliding(np.minimum, hashes, choices)
+            heads = np.flatnonzero(run_heads(anchors))
+            is_picked = hashes == _sliding(np.maximum, np.pad(anchors, choices - 1), choices)
+            yield start + heads, anchors[heads], hashes[is_picked]
+
     def _gram_hashes(self, data: np.ndarray) -> np.ndarray:
         hashes, span = _BYTE_HASHES[data], 1
         while span < self.gram:
@@ -198,10 +220,9 @@ def _scan(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Sequence]:
     anchoring = _Anchoring(width)
     for part in slices(batches, "text"):
         texts = part["text"].to_pylist()
-        found = [anchoring.stretches(*unpack(few["text"], np.uint8)) for few in slices([part], "text", _SCAN_BYTES)]
         keys = pa.array([hashlib.sha256(text).digest() for text in texts])
         n_windows = pa.array([max(len(text) - width + 1, 0) for text in texts])
-        yield keys, part["row_key"], n_windows, pa.concat_arrays(found)
+        yield keys, part["row_key"], n_windows, anchoring.stretches(*unpack(part["text"], np.uint8))
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Sequence]:

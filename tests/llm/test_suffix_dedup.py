@@ -36,7 +36,7 @@ def test_divided_buckets_and_periodic_texts(spark, monkeypatch, nothing_is_small
     monkeypatch.setattr(suffix_dedup, "WINDOWS_PER_BUCKET", 20)
     draw = random.Random(0)
     rows = [(number, "".join(draw.choices("ab", k=draw.randrange(200)))) for number in range(60)]
-    rows += [(200, "z" * 14), (201, "w" * 15), (202, "uvt" * 6)]
+    rows += [(200, "z" * 14), (201, "w" * 15), (202, "uvt" * 6), (203, "q" * 70_000)]
     result = suffix_dedup.remove_repeats(documents(spark, rows), min_bytes=14)
     assert_same_rows(result.collect(), brute_force.remove_repeats(rows, 14))
 
