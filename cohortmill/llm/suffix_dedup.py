@@ -5,7 +5,7 @@ neighbour in the suffix array. That array is built bucket by bucket, so that no
 
 1. A window's bucket is its *anchor*: the smallest hash of the long substrings in it. Equal windows have the same
    anchor, and so do runs of neighbouring ones, which therefore travel together as one *stretch* of bytes.
-2. A bucket whose anchor stands at only one place cannot hold a tie. Its bytes are never shuffled.
+2. A bucket whose anchor stands at only one place cannot hold a tie, and needs no sorting.
 3. The windows of every other bucket are sorted by the deep-shallow method. Identical stretches are folded into one
    with a count first, and an oversized bucket is divided by a hash of each window.
 
