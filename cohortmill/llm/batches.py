@@ -6,12 +6,25 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortmill.sources.shipping import ship_library
 
 SLICE_BYTES = 2**21
+BATCH_BYTES = 2**23
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has a limit of its own, limit Arrow batches to ``BATCH_BYTES``.
+
+    A batch is held several times over, in the executor and in its Python worker, and by default it is 64 MiB of text.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def with_doc_id(rows: DataFrame, fields: str) -> StructType:
@@ -25,13 +38,14 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields lists of columns, each a numpy or Arrow array."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = schema.names
 
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in transform(batches):
             yield pa.record_batch(list(columns), names=names)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(as_batches, schema)
 

@@ -16,9 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmill.llm.batches import offsets_of, owners_of, pack, ranges, run_heads, unpack, with_doc_id
+from cohortmill.llm.batches import offsets_of, owners_of, pack, prepare_workers, ranges, run_heads, unpack, with_doc_id
 from cohortmill.llm.words import BETWEEN_SPACES, GOLDEN, mix, split_words
-from cohortmill.sources.shipping import ship_library
 
 TEXT_BYTES_PER_SLICE = 2**22
 SLICES_PER_BUCKET = 2
@@ -47,7 +46,7 @@ def ordered_shingle_sets(texts: DataFrame, n: int, similarity: Similarity) -> Da
     For each other set, at least one of its rows also has the ``shingles`` that it shares, in order, their
     ``frequencies``, those of them in its ``prefix``, and a ``family`` that similar sets most likely have in common.
     """
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     n_slices = text_bytes // TEXT_BYTES_PER_SLICE + 1
     n_buckets = n_slices // SLICES_PER_BUCKET + 1

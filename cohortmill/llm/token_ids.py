@@ -21,7 +21,7 @@ from cohortmill.llm.words import split_words, word_rule
 ID_TYPE = np.dtype("<u4")
 # Encoding goes by larger slices than other work, because each slice is compared with the whole memo.
 ENCODE_SLICE_BYTES = 2**22
-MEMO_BYTES = 48 * 2**20
+MEMO_BYTES = 2**25
 
 _RUNS_PER_CALL = 250
 _RUNS = word_rule(ASCII_SPACES, lower_case=False)
@@ -57,7 +57,7 @@ class MemoisedEncoder:
     def __init__(self, tokenizer: Tokenizer, encode: Callable[[list[bytes]], pa.Array]):
         self._encode = encode
         self._by_run = drops_spaces(tokenizer)
-        self._runs = self._ids = pa.array([], pa.binary())
+        self._memo = pa.schema({"run": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if not self._by_run:
@@ -68,18 +68,15 @@ class MemoisedEncoder:
         return pack(ids, run_offsets[runs.offsets])
 
     def _recall(self, runs: pa.Array) -> pa.Array:
-        while self._runs.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._runs, self._ids = (column[: len(column) // 2] for column in (self._runs, self._ids))
+        while self._memo.nbytes > MEMO_BYTES:
+            self._memo = self._memo[: len(self._memo) // 2]
         # Looking the memo up among the runs, not the reverse, keeps the hash table small enough for the CPU's cache.
-        wanted_as = pc.index_in(self._runs, runs)
-        entries = np.full(len(runs), -1)
-        entries[wanted_as.drop_null().to_numpy()] = np.flatnonzero(wanted_as.is_valid())
-        unseen = runs.filter(entries < 0)
-        entries[entries < 0] = len(self._runs) + np.arange(len(unseen))
+        known = self._memo.filter(pc.is_in(self._memo["run"], runs))
+        unseen = runs.filter(pc.invert(pc.is_in(runs, known["run"])))
         calls = (unseen[start : start + _RUNS_PER_CALL].to_pylist() for start in range(0, len(unseen), _RUNS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode, calls)])
-        self._runs = pa.concat_arrays([self._runs, unseen])
-        return self._ids.take(entries)
+        learnt = pa.table({"run": unseen, "ids": pa.concat_arrays([unseen[:0], *map(self._encode, calls)])})
+        self._memo, both = pa.concat_tables([self._memo, learnt]), pa.concat_tables([known, learnt])
+        return both["ids"].combine_chunks().take(pc.index_in(runs, both["run"]))
 
 
 def drops_spaces(tokenizer: Tokenizer) -> bool:

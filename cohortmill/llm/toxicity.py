@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from cohortmill.functions.columns import ColumnOrName, as_column, evaluated_once
 from cohortmill.llm import string_kernel
-from cohortmill.llm.batches import SLICE_BYTES, offsets_of, owners_of, pack, portions, ranges, unpack
+from cohortmill.llm.batches import SLICE_BYTES, offsets_of, owners_of, pack, portions, prepare_workers, ranges, unpack
 from cohortmill.llm.corpus import ASCII_SPACES, utf8
-from cohortmill.sources.shipping import ship_library
 
 # A longer word is read as overlapping pieces of this many bytes.
 PIECE_BYTES = 24
@@ -115,7 +114,7 @@ def _in_pieces(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _score(docs: DataFrame, model: ToxicityModel, text: ColumnOrName) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("double")
     def log_odds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
