@@ -145,7 +145,9 @@ def test_table_location_may_be_relative(spark, sandbox, tmp_path):
     assert ids(tables.read_table(spark, sandbox.table)) == [0, 1]
 
 
-def test_table_made_elsewhere_is_loaded_by_name(spark, sandbox):
+@pytest.mark.parametrize("staged_formats", [["parquet"], []], ids=["staged", "in place"])
+def test_table_made_elsewhere_is_loaded_by_name(spark, sandbox, monkeypatch, staged_formats):
+    monkeypatch.setattr("cohortmill.sources.file_tables.FILE_FORMATS", staged_formats)
     spark.sql(f"CREATE TABLE {sandbox.table} USING parquet AS SELECT 1 AS a, 2 AS b")
     tables.refresh_table(report_rows(spark, [(5, 4, 3)], "c int, b int, a int"), sandbox.table, True, expected_rows=1)
     assert tables.read_table(spark, sandbox.table).collect() == [(3, 4, 5)]
