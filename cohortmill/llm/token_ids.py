@@ -21,7 +21,7 @@ from cohortmill.llm.words import split_words, word_rule
 ID_TYPE = np.dtype("<u4")
 # Encoding goes by larger slices than other work, because each slice is compared with the whole memo.
 ENCODE_SLICE_BYTES = 2**22
-MEMO_BYTES = 2**25
+MEMO_BYTES = 2**26
 
 _RUNS_PER_CALL = 250
 _RUNS = word_rule(ASCII_SPACES, lower_case=False)
