@@ -1,6 +1,7 @@
 """Corrections and history over a folder of datasets. Jobs that write do so in a sandbox."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from cohortmill.functions.dates import dated_folder, day_start
 from cohortmill.functions.predicates import is_true
 from cohortmill.history import corrections
 from cohortmill.history.archive import archive_delivery, read_archive
+from cohortmill.history.erasure import Withdrawals, erase
 from cohortmill.history.profiles import profile_versions
+from cohortmill.history.retention import load_archive_table, maintain
 from cohortmill.operators.compare import differences
 from cohortmill.operators.segments import select_segment
 from cohortmill.operators.sizing import even_files, materialize
@@ -18,6 +21,7 @@ from cohortmill.plans.curate import curate
 from cohortmill.plans.sandbox import Sandbox, aborts_logged
 from cohortmill.sources.datasets import RESULT_SCHEMA, read_changes, read_degrees, read_results
 from cohortmill.sources.snapshots import read_snapshots, write_snapshot, write_snapshots
+from cohortmill.sources.tables import read_table
 
 
 def table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +74,33 @@ def dated_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select(dated_folder("test_day").alias("folder"), "row_count", "second_load_rows")
 
 
+def archive_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the dated results as their deliveries left them, then keep 90 days before March 2026 in merged files."""
+    dated = read_results(spark, data_dir).where(F.col("taken_at").isNotNull())
+    archive = _archive_table(Sandbox(spark), dated, by_delivery=True)
+    return maintain(spark, archive, today="2026-03-01", retention_days=90).report
+
+
+def respondent_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all results and publish the default segment, erase those who withdrew from both, and read both back."""
+    sandbox, results = Sandbox(spark), read_results(spark, data_dir)
+    stores = {
+        "archive": _archive_table(sandbox, results),
+        "table": sandbox.load_table(even_files(select_segment(results, DEFAULT_SEGMENT))),
+    }
+    withdrawals, remaining = Withdrawals.find(read_changes(spark, data_dir), results), []
+    for store, table in stores.items():
+        erase(table, withdrawals)
+        remaining.append(read_table(spark, table).select(F.lit(store).alias("store"), *results.columns))
+    return reduce(DataFrame.unionByName, remaining)
+
+
 def respondent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of every account's profile, which explain why respondents move between segments."""
     return profile_versions(read_results(spark, data_dir))
+
+
+def _archive_table(sandbox: Sandbox, results: DataFrame, by_delivery: bool = False) -> str:
+    table = f"{sandbox.database}.archive"
+    load_archive_table(results, table, sandbox.path("archive"), by_delivery)
+    return table

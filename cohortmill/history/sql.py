@@ -42,6 +42,30 @@ WHERE taken_at IS NOT NULL
 GROUP BY folder
 """
 
+# The file counts are those of deliveries and days of up to a million rows.
+ARCHIVE_MAINTENANCE = """
+SELECT strftime(taken_at, 'year=%Y/month=%m/day=%d') AS folder,
+       if(min(taken_at) < TIMESTAMP '2025-12-01', 'expired', 'kept') AS status,
+       count(*) AS rows_before, if(status = 'kept', rows_before, 0) AS rows_after,
+       count(DISTINCT coalesce(received_at::DATE::VARCHAR, '')) AS files_before,
+       (status = 'kept')::BIGINT AS files_after
+FROM assessments
+WHERE taken_at IS NOT NULL
+GROUP BY folder
+"""
+
+RESPONDENT_ERASURE = f"""
+WITH withdrawn AS (
+    SELECT result_id FROM assessment_changes
+    QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY changed_at DESC, change_id DESC) = 1
+        AND change_type = 'delete'
+),
+accounts AS (SELECT user_id FROM assessments SEMI JOIN withdrawn USING (result_id)),
+remaining AS (SELECT * FROM assessments ANTI JOIN withdrawn USING (result_id) ANTI JOIN accounts USING (user_id))
+SELECT 'archive' AS store, * FROM remaining
+UNION ALL SELECT 'table', * FROM remaining WHERE {in_segment()}
+"""
+
 RESPONDENT_HISTORY = f"""
 WITH instants AS (
     SELECT user_id, taken_at, gender, country, {number("education_level")} AS education

@@ -8,16 +8,28 @@ partition. Earlier loads are left for running queries to finish. One job at a ti
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortmill.functions.columns import quote_name, sql_name, sql_text
-from cohortmill.sources.storage import discard_own_folder, join_path, list_folder, make_folder, make_own_folder
+from cohortmill.errors import ReconciliationError
+from cohortmill.functions.columns import as_column, quote_name, sql_name, sql_text
+from cohortmill.sources.storage import (
+    discard_own_folder,
+    exists,
+    full_path,
+    join_path,
+    list_folder,
+    make_folder,
+    make_own_folder,
+    note_own_subfolder,
+)
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro")
 
@@ -49,6 +61,12 @@ class FileTable:
             return None
         return cls(spark, table, json.loads(spark.sql(f"DESCRIBE EXTENDED {sql_name(table)} AS JSON").first()[0]))
 
+    @classmethod
+    def require(cls, spark: SparkSession, table: str) -> "FileTable":
+        if not (files := cls.find(spark, table)):
+            raise ValueError(f"{table} is not a plain file table; use the maintenance commands of its own format")
+        return files
+
     @property
     def root(self) -> str:
         return re.sub(f"/{_LOAD_NAME}$", "", self.details["location"])
@@ -57,6 +75,20 @@ class FileTable:
     def partition_by(self) -> list[str]:
         return self.details.get("partition_columns", [])
 
+    @property
+    def folder(self) -> Column:
+        """The partition of each row, such as ``year=2026/month=01``, unescaped. Empty if the table has none."""
+        levels = (
+            F.concat(F.lit(f"{name}="), F.coalesce(as_column(name).cast("string"), F.lit(_NULL_PARTITION)))
+            for name in self.partition_by
+        )
+        return F.concat_ws("/", *levels)
+
+    def rows(self, folders: Collection[str] | None = None) -> DataFrame:
+        """All stored rows, or those of some values of ``folder``. No file of any other partition is then opened."""
+        rows = self.spark.table(sql_name(self.name))
+        return rows if folders is None else rows.where(self.folder.isin(list(folders)))
+
     def stage(self, rows: DataFrame) -> Load:
         """Write the rows to a new folder, in the table's format, partitions and buckets."""
         suffix = uuid.uuid4().hex[:8]
@@ -72,6 +104,8 @@ class FileTable:
         staging = f"{self.name}_staging_{suffix}"
         writer.partitionBy(*self.partition_by).saveAsTable(sql_name(staging), path=folder)
         load = Load(folder, self._partitions(staging))
+        for partition in load.partitions:
+            note_own_subfolder(folder, partition)
         self.spark.sql(f"DROP TABLE {sql_name(staging)}")
         return load
 
@@ -83,11 +117,45 @@ class FileTable:
         alter = f"ALTER TABLE {sql_name(self.name)}"
         if not self.partition_by:
             self.spark.sql(f"{alter} SET LOCATION {sql_text(load.folder)}")
-        known = self._partitions(self.name)
+        known, additions = self._partitions(self.name), []
         for partition in {*load.partitions, *(known if replaced is None else known & set(replaced))}:
             location = f"LOCATION {sql_text(make_folder(self.spark, join_path(load.folder, partition)))}"
+            note_own_subfolder(load.folder, partition)
             spec = _partition_spec(partition)
-            self.spark.sql(f"{alter} {spec} SET {location}" if partition in known else f"{alter} ADD {spec} {location}")
+            if partition in known:
+                self.spark.sql(f"{alter} {spec} SET {location}")
+            else:
+                additions.append(f"{spec} {location}")
+        if additions:
+            self.spark.sql(f"{alter} ADD {' '.join(additions)}")
+
+    def rewrite(self, rows: DataFrame, sizes: Mapping[str, int]) -> None:
+        """Put ``rows`` in place of the folders in ``sizes``, once each is seen to hold that many rows as stored.
+
+        A partition of size 0 leaves the catalog. It is first pointed at a new, empty folder, because Spark deletes the
+        files of a managed table's dropped partition. So no old file is touched; ``sweep`` deals with those.
+        """
+        partitions = {unquote(name): name for name in self._partitions(self.name)} if self.partition_by else {"": ""}
+        if unknown := sizes.keys() - partitions.keys():
+            raise ValueError(f"the catalog lists no partitions {sorted(unknown)} of {self.name}")
+        load = self.stage(rows)
+        stored = dict(self.read(load, rows.schema).groupBy(self.folder).count().collect())
+        if wrong := sorted(name for name in {*stored, *sizes} if stored.get(name, 0) != sizes.get(name)):
+            raise ReconciliationError(f"the new files of {self.name} have the wrong number of rows in {wrong}")
+        self.switch_to(load, [partitions[name] for name in sizes])
+        if emptied := [_partition_spec(partitions[name]) for name, size in sizes.items() if name and not size]:
+            self.spark.sql(f"ALTER TABLE {sql_name(self.name)} DROP {', '.join(emptied)}")
+
+    def sweep(self) -> list[str]:
+        """Remove at once what is unused of this application's loads, and return the unused paths that remain.
+
+        Those are all else below the table's location that the catalog does not point at. They are never touched.
+        """
+        unused = self._unused_paths()
+        for path in unused:
+            if re.match(_LOAD_NAME, path.removeprefix(self.root).lstrip("/")):
+                discard_own_folder(self.spark, path)
+        return [path for path in unused if exists(self.spark, path)]
 
     def superseded_loads(self, spare: int = 2) -> list[str]:
         """The load folders that the table no longer uses, except the latest ``spare``, which queries may still read."""
@@ -110,6 +178,24 @@ class FileTable:
     def _options(self) -> dict[str, str]:
         return {key: value for key, value in self.details.get("storage_properties", {}).items() if key != "path"}
 
+    def _unused_paths(self) -> list[str]:
+        if self.partition_by:
+            locations = map(self._location_of, self._partitions(self.name))
+        else:
+            locations = [self.require(self.spark, self.name).details["location"]]
+        in_use = {full_path(self.spark, location) for location in locations}
+        on_the_way = {path for location in in_use for path in accumulate(location.split("/"), "{}/{}".format)}
+
+        def below(folder: str, qualified: str) -> Iterator[str]:
+            for name in list_folder(self.spark, folder):
+                path, qualified_path = join_path(folder, name), join_path(qualified, name)
+                is_live_file = qualified in in_use and not re.fullmatch(_LOAD_NAME, name)
+                if is_live_file or qualified_path in in_use or name == "_SUCCESS":
+                    continue
+                yield from below(path, qualified_path) if qualified_path in on_the_way else [path]
+
+        return list(below(self.root, full_path(self.spark, self.root)))
+
     def _partitions(self, table: str) -> set[str]:
         if not self.partition_by:
             return set()

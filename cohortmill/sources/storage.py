@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +51,19 @@ def make_own_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def note_own_subfolder(folder: str, subfolder: str) -> None:
+    """Record the levels that this process has just made inside a folder of its own, so that each can go alone."""
+    if folder in _own_folders:
+        _own_folders.update(accumulate(subfolder.split("/"), join_path, initial=folder))
+
+
 def discard_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder if this process made it with ``make_own_folder``. Any other path is left alone."""
+    """Remove a folder if this process is on record as having made it. Any other path is left alone."""
     if path in _own_folders:
         file_system, location = _resolve(spark, path)
         file_system.delete(location, True)
         file_system.cancelDeleteOnExit(location)
-        _own_folders.discard(path)
+        _own_folders.difference_update([own for own in list(_own_folders) if f"{own}/".startswith(f"{path}/")])
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
