@@ -1,17 +1,35 @@
 """The wording of common licences and of their short notices, under their SPDX identifiers.
 
 Long licences are recognised by the notice that they ask users to attach. To match their full texts as well, pass
-``scan_licenses`` templates of your own.
+``scan_licenses`` what ``read_templates`` finds in a folder of them.
 """
 
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+TEMPLATE_BYTES = 2**24
+
 
 class Template(NamedTuple):
     license: str
     text: str
 
 
+def read_templates(spark: SparkSession, path: str, max_bytes: int = TEMPLATE_BYTES) -> list[Template]:
+    """One template per UTF-8 file of a folder, named after the file less any ``.txt``, in the order of those names.
+
+    Empty files are skipped. Every task holds all templates, so more than ``max_bytes`` of them are refused unread.
+    """
+    files = spark.read.format("binaryFile").load(path).where("length > 0")
+    size = files.agg(F.sum("length")).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"the templates in {path} take {size} bytes, and at most {max_bytes} are allowed")
+    named = files.select(F.substring_index("path", "/", -1), "content").collect()
+    return sorted(Template(name.removesuffix(".txt"), content.decode(errors="replace")) for name, content in named)
+
+
 _MIT_TERMS = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -60,6 +78,16 @@ _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+_EARLY_MOZILLA_HEADER = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this
+file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/
+"""
+_GNU_DOCUMENTATION_HEADER = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation
+License, Version {version} or any later version published by the Free Software Foundation; with no Invariant Sections,
+no Front-Cover Texts, and no Back-Cover Texts. A copy of the license is included in the section entitled "GNU Free
+Documentation License".
+"""
 _GNU_HEADER = """
 This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
 the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
@@ -67,8 +95,10 @@ the Free Software Foundation, either version {version} of the License, or (at yo
 
 # The identifier, name and version of each GNU licence.
 _GNU = [
+    ("GPL-1.0", "GNU General Public License", "1"),
     ("GPL-2.0", "GNU General Public License", "2"),
     ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3"),
     ("AGPL-3.0", "GNU Affero General Public License", "3"),
@@ -104,10 +134,12 @@ COMMON_LICENSES = (
     Template("BSD-3-Clause", _BSD_TERMS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     Template("ISC", _ISC),
     Template("Apache-2.0", _APACHE_HEADER),
+    Template("MPL-1.1", _EARLY_MOZILLA_HEADER),
     Template("MPL-2.0", _MOZILLA_HEADER),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *(Template(spdx, _GNU_HEADER.format(name=name, version=version)) for spdx, name, version in _GNU),
+    *(Template(f"GFDL-{version}", _GNU_DOCUMENTATION_HEADER.format(version=version)) for version in ("1.2", "1.3")),
     *(Template(spdx, f"{opening} {name}.") for spdx, name in _NAMES for opening in _OPENINGS),
     *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
 )

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from cohortmill.llm.license_templates import COMMON_LICENSES, Template
+from cohortmill.llm.license_templates import COMMON_LICENSES, Template, read_templates
 from cohortmill.llm.licenses import scan_licenses
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_ROWS, documents, edited, prose
@@ -35,6 +35,15 @@ def test_edited_respelt_and_neighbouring_notices(spark):
     assert unrelated == []
 
 
+def test_notices_of_early_versions_are_not_taken_for_later_ones(spark):
+    notice = (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+        "License as published by the Free Software Foundation; either version {}, or (at your option) any later version"
+    )
+    found = scanned(spark, [notice.format("General", 1), notice.format("Library General", 2)])
+    assert [[match.license for match in matches] for matches in found] == [["GPL-1.0"], ["LGPL-2.0"]]
+
+
 def test_size_bounds_lose_no_template(spark):
     draw = random.Random(0)
     phrases = [" ".join(draw.choices("abcde", k=draw.randint(2, 25))) for _ in range(240)]
@@ -61,6 +70,21 @@ def test_odd_rows_have_no_licence_but_the_end_of_a_long_text_is_read(spark, odd_
     assert scanned(spark, [None]) == scanned(spark, ["word"]) == [[]]
 
 
+def test_full_texts_from_a_folder_are_told_from_their_revisions_and_notices(spark, tmp_path):
+    # Made-up licences: a long text that quotes a known notice, and a light revision of it.
+    first = f"{prose(3, 2000)}\nAll rights reserved.\n{prose(4, 1000)}"
+    second = edited(first, 1, 60)
+    for name, text in [("Made Up-1.0.txt", first), ("Made Up-2.0", second), ("blank.txt", "")]:
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    templates = read_templates(spark, str(tmp_path))
+    assert templates == [("Made Up-1.0", first), ("Made Up-2.0", second)]
+    texts = [edited(first, 2, 10), f"Copyright 2026 Nobody\n\n{textwrap.fill(second, 72)}"]
+    found = scanned(spark, texts, templates=[*COMMON_LICENSES, *templates])
+    assert [[match.license for match in matches] for matches in found] == [["Made Up-1.0"], ["Made Up-2.0"]]
+    with pytest.raises(ValueError, match="at most 100"):
+        read_templates(spark, str(tmp_path), max_bytes=100)
+
+
 def test_no_documents(no_docs):
     assert scan_licenses(no_docs).isEmpty()
 
