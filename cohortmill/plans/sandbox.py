@@ -15,7 +15,7 @@ from cohortmill.errors import DataQualityError, EmptySegmentError, EmptySnapshot
 from cohortmill.plans.publish import publish
 from cohortmill.plans.requests import REQUEST_DEFAULTS, Deployment
 from cohortmill.sources.csv_files import write_csv
-from cohortmill.sources.keyed_tables import KeyedTable, buckets_for
+from cohortmill.sources.keyed_tables import KeyedTable, by_fitted_range, layout_for
 from cohortmill.sources.snapshots import has_snapshot, read_snapshot
 from cohortmill.sources.storage import join_path, no_rows, scratch_folder
 from cohortmill.sources.tables import ensure_database, ensure_table, has_table, read_table, refresh_table
@@ -77,7 +77,9 @@ class Sandbox:
 
     def load_keyed_table(self, rows: DataFrame, key: str) -> KeyedTable:
         """Like ``load_table``, for a table that will be merged into by ``key``."""
-        table = KeyedTable.ensure(self.spark, self.table, rows.schema, self.location, key, buckets=buckets_for(rows))
+        partitions, buckets = layout_for(rows)
+        rule = by_fitted_range(rows, key, partitions)
+        table = KeyedTable.ensure(self.spark, self.table, rows.schema, self.location, key, rule, buckets)
         table.load(rows)
         return table
 

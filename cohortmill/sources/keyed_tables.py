@@ -2,9 +2,10 @@
 
 Such a table is an ordinary Parquet table, partitioned by a function of its key and bucketed by the key itself. A merge
 reads and rewrites only the partitions that its keys fall in, and because of the buckets it shuffles only the keys and
-the new rows, never the stored ones.
+the new rows, never the stored ones. Every partition has a file for each bucket, so the two numbers are chosen together.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,23 +18,39 @@ from cohortmill.sources.file_tables import FileTable
 from cohortmill.sources.tables import TABLE_PROPERTIES, align, ensure_table, read_table
 
 PARTITION = "key_partition"
-BYTES_PER_BUCKET = 2**21
+BYTES_PER_FILE = 2**22
+FILES_PER_BUCKET = 8
+MAX_PARTITIONS = 256
 
 _PARTITION_RULE = "cohortmill.partition.rule"
 
 
-def by_range(key: str, width: int = 2**20, partitions: int = 256) -> str:
+def by_range(key: str, width: int = 2**20, partitions: int = MAX_PARTITIONS) -> str:
     """Keeps neighbouring integer keys together, so changes to recent keys touch few partitions. Nulls lie apart."""
     return f"coalesce(pmod({quote_name(key)} div {width}, {partitions}), -1)"
 
 
+def by_fitted_range(rows: DataFrame, key: str, partitions: int) -> str:
+    """``by_range`` with a width that deals the keys of ``rows`` once round the partitions, whatever the outliers."""
+    quartiles = rows.agg(F.percentile_approx(as_column(key), [0.25, 0.75], 100)).first()[0] if partitions > 1 else None
+    lower, upper = map(int, quartiles or (0, 0))
+    return by_range(key, min(1 + 2 * (upper - lower) // partitions, 2**62), partitions)
+
+
 def by_hash(key: str, partitions: int) -> str:
     return f"pmod(xxhash64({quote_name(key)}), {partitions})"
 
 
-def buckets_for(rows: DataFrame) -> int:
-    """As many buckets as shuffle partitions, unless that would make slivers of a table computed from these rows."""
-    return min(shuffle_partitions(rows.sparkSession), 1 + input_bytes(rows) // BYTES_PER_BUCKET)
+def layout_for(rows: DataFrame) -> tuple[int, int]:
+    """The partitions and buckets that cut a table computed from these rows into files of about ``BYTES_PER_FILE``.
+
+    A bucket is a task of a merge, so the cores are filled first. Further files go to more partitions, and beyond
+    ``FILES_PER_BUCKET`` to more buckets, up to the number of shuffle partitions.
+    """
+    spark = rows.sparkSession
+    files, cores = 1 + input_bytes(rows) // BYTES_PER_FILE, spark.sparkContext.defaultParallelism
+    buckets = min(files, shuffle_partitions(spark), cores * math.ceil(files / (cores * FILES_PER_BUCKET)))
+    return min(math.ceil(files / buckets), MAX_PARTITIONS), buckets
 
 
 @dataclass(frozen=True)

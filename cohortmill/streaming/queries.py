@@ -10,7 +10,7 @@ from cohortmill.operators.sizing import pin
 from cohortmill.plans.sandbox import Sandbox
 from cohortmill.segments.membership import valid_segments
 from cohortmill.sources.datasets import read_changes, read_dataset, read_degrees, read_results
-from cohortmill.sources.keyed_tables import buckets_for
+from cohortmill.sources.keyed_tables import layout_for
 from cohortmill.sources.storage import read_folder
 from cohortmill.sources.tables import read_table
 from cohortmill.streaming import alerts
@@ -55,8 +55,9 @@ def segment_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the newest good version of every uploaded file."""
-    replay, sandbox, parts = Replay(spark), Sandbox(spark), buckets_for(read_dataset(spark, data_dir, "csv_uploads"))
-    store = UploadStore(sandbox.table, sandbox.path("uploads"), partitions=min(parts, 64), buckets=parts)
+    replay, sandbox = Replay(spark), Sandbox(spark)
+    partitions, buckets = layout_for(read_dataset(spark, data_dir, "csv_uploads"))
+    store = UploadStore(sandbox.table, sandbox.path("uploads"), partitions, buckets)
     uploads = replay.stream_unordered(data_dir, "csv_uploads", "uploaded_at")
     replay.run(lambda runner: store.ingest(runner, uploads))
     return store.lines(spark).select("object_key", "line_no", "upload_id", "result_id", *KEY_COLUMNS)

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cohortmill.operators.sizing import input_bytes
 from cohortmill.plans.sandbox import Sandbox
-from cohortmill.sources.keyed_tables import KeyedTable, by_range
+from cohortmill.sources.keyed_tables import KeyedTable, by_fitted_range, by_range
 from cohortmill.sources.storage import report_rows
 from tests.comparing import assert_same_rows
 
@@ -49,3 +50,24 @@ def test_stored_rows_are_not_shuffled_when_the_keys_are_too_many_to_broadcast(sp
     table.without(keys(spark, 5), [0]).explain()
     stored_side, _, key_side = capsys.readouterr().out.partition("FileScan")
     assert "SortMergeJoin" in stored_side and "Exchange" not in stored_side and key_side.count("Exchange") == 1
+
+
+def test_the_number_of_files_follows_the_size_however_far_apart_the_keys_lie(spark):
+    rows = spark.range(0, 2**26, 2**6).toDF("key")
+    stored = Sandbox(spark).load_keyed_table(rows, "key").rows()
+    assert stored.count() == 2**20
+    assert stored.select(F.input_file_name()).distinct().count() <= input_bytes(rows) // 2**20
+
+
+def test_fitted_ranges_are_even_and_keep_neighbours_together_despite_outliers(spark):
+    rows = keys(spark, None, -(2**63), 2**63 - 1, *range(0, 8_000_000, 1000))
+    placed = rows.withColumn("partition", F.expr(by_fitted_range(rows, "key", 8)))
+    sizes = dict(placed.groupBy("partition").count().collect())
+    assert sizes.pop(-1) == 1 and list(sizes.values()) == pytest.approx([1000] * 8, rel=0.4)
+    assert placed.where("key BETWEEN 3000000 AND 3900000").select("partition").distinct().count() <= 2
+
+
+@pytest.mark.parametrize("values", [[], [None], [7, 7], [-(2**63), 2**63 - 1]])
+def test_ranges_can_be_fitted_to_any_keys(spark, values):
+    rule = by_fitted_range(keys(spark, *values), "key", 2)
+    assert {number for (number,) in keys(spark, 5, *values).selectExpr(rule).collect()} <= {-1, 0, 1}
