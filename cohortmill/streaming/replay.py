@@ -67,7 +67,7 @@ class Replay:
         """Deliver everything to the streams that ``start_job`` starts."""
         runner = StreamRunner(
             join_path(self._folder, "checkpoint"),
-            state_partitions=min(shuffle_partitions(self.spark), 1 + self._bytes // BYTES_PER_STATE_PARTITION),
+            state_partitions=state_partitions_for(self.spark, self._bytes),
             state_on_disk=self._bytes > small_bytes(self.spark),
         )
 
@@ -99,6 +99,16 @@ class Replay:
                 move(self.spark, waiting, join_path(feed, "inbox", f"delivery-{number}"))
 
 
+def state_partitions_for(spark: SparkSession, size: int) -> int:
+    """The number of state partitions for ``size`` bytes of input, at most that of the shuffle partitions.
+
+    What a stateful task reports to the driver grows with the number of partitions, so a batch's reports grow with its
+    square. Once the cores are filled, the number therefore follows the square root of the input, in whole waves.
+    """
+    shares, cores = 1 + size // BYTES_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism
+    return min(shares, shuffle_partitions(spark), cores * max(math.isqrt(shares) // cores, 1))
+
+
 def _await_first_batch(streams: Sequence[StreamingQuery]) -> None:
     for stream in streams:
         while not stream.status["message"].startswith("Waiting") and not stream.awaitTermination(0.05):

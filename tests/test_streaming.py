@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from cohortmill.assessments import CURATED_SCHEMA, DEFAULT_SEGMENT
 from cohortmill.plans.sandbox import Sandbox
 from cohortmill.segments.membership import valid_segments
+from cohortmill.session import session_settings
 from cohortmill.sources.datasets import SCHEMAS, read_dataset
 from cohortmill.sources.storage import read_folder
 from cohortmill.sources.tables import read_table
@@ -197,3 +198,18 @@ def test_alarms_do_not_depend_on_the_number_of_batches(spark, awkward_dir, out):
     events = replay.stream(read_dataset(spark, awkward_dir, "run_events"), "received_at")
     replay.run(lambda runner: alerts.watch_alarms(runner, events, out))
     assert_matches_sql(read_folder(spark, out, alerts.ALARM_SCHEMA), sql.ALARM_TRANSITIONS_STREAM, awkward_dir)
+
+
+def test_the_square_of_the_state_partitions_grows_no_faster_than_the_input(spark, monkeypatch):
+    events, cores = made_up.frame(spark, "run_events", [closing(1, 0)]), spark.sparkContext.defaultParallelism
+
+    def partitions_for(megabytes):
+        monkeypatch.setattr("cohortmill.streaming.replay.input_bytes", lambda _: megabytes * 2**20)
+        replay, chosen = Replay(spark), set()
+        replay.stream(events, "received_at")
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(1000 * cores)}):
+            replay.run(lambda runner: chosen.add(runner.state_partitions) or [])
+        return chosen
+
+    sizes = [0, 2 * cores, 4 * cores**2, 400 * cores**2]
+    assert list(map(partitions_for, sizes)) == [{1}, {cores}, {2 * cores}, {20 * cores}]
