@@ -15,6 +15,7 @@ from cohortmill.llm.corpus import SCHEMAS
 from cohortmill.sources.datasets import dataset_path
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
+from tests.llm.made_up import documents
 
 
 def stored_rows(data_dir, name, *columns):
@@ -60,6 +61,22 @@ def test_repeated_passages_match_counting_every_window(spark, small_dir, texts):
     assert_same_rows(queries.repeated_passages(spark, small_dir).collect(), expected)
 
 
+def test_passages_go_by_their_bytes_whatever_their_number_of_words(spark, tmp_path):
+    # Made up for the test: 80 words in 399 bytes, and 40 words in 400 bytes but only 280 characters.
+    stays = " ".join(f"w{number:03}" for number in range(80))
+    goes = "".join(f"éüé{number:03} " for number in range(40))
+    contents = [f"({stays})", f"[{stays}]", f"({goes})", f"[{goes}]", f"({goes.upper()})"]
+    documents(spark, list(enumerate(contents))).write.parquet(dataset_path(str(tmp_path), "documents"))
+    expected = [
+        (0, 401, 0, 0, sha256(contents[0].encode())),
+        (1, 401, 0, 0, sha256(contents[1].encode())),
+        (2, 402, 400, 1, sha256(b"()")),
+        (3, 402, 400, 1, sha256(b"[]")),
+        (4, 402, 0, 0, sha256(contents[4].encode())),
+    ]
+    assert_same_rows(queries.repeated_passages(spark, str(tmp_path)).collect(), expected)
+
+
 def test_exactly_the_documents_with_a_notice_have_a_licence(spark, small_dir, texts):
     found = {row.doc_id for row in queries.license_findings(spark, small_dir).collect() if row.license}
     assert found == {doc_id for doc_id, text in texts if "icense" in text or "rights reserved" in text} != set()
